@@ -1,0 +1,141 @@
+"""Folders that every executor can reach, and intermediate results kept in them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meteo_spark.session import runs_on_one_machine
+
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+class SharedPath:
+    """A file or folder on any file system that Spark can use."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._files.makeQualified(self._path).toString()
+
+    def __str__(self) -> str:
+        return self._location
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, f"{self}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
+    def children(self) -> list["SharedPath"]:
+        """What this folder holds directly; nothing if it doesn't exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return [SharedPath(self._spark, entry.getPath().toString()) for entry in entries]
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents."""
+        self._files.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        """The content of a small file that :meth:`write_text` wrote."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file."""
+        stream = self._files.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this file or folder."""
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
+    def new_folder(self, purpose: str) -> "OwnFolder":
+        """Create a folder in this one under a name that nobody else uses."""
+        return OwnFolder(self._spark, str(self), purpose)
+
+
+class OwnFolder(SharedPath):
+    """A folder that this run has just created, and that it alone may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}_{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        """Remove the folder with its content."""
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder with its content when the application ends."""
+        self._files.deleteOnExit(self._path)
+
+
+def shared_folder(spark: SparkSession) -> SharedPath:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a session on one machine may go without the setting; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not location:
+        if not runs_on_one_machine(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="meteo-spark-"))
+        location = context.getCheckpointDir()
+    return SharedPath(spark, location)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder in the shared one. It lasts as long as the :func:`scratch_scope`, or the application."""
+    folder = shared_folder(spark).new_folder(purpose)
+    scope = _current_scope.get()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the ``with`` block at its end, as a stream's batches must."""
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into Parquet in the shared folder, and read them from there.
+
+    The result has no lineage, survives the loss of any executor, and has a size that Spark knows.
+    """
+    location = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def kept_for_reuse(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` inside the ``with`` block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
