@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from meteo_spark.functions.columns import ColumnOrName, as_column
 
-UNREADABLE = "?"
+_DIGITS_TO_OVERFLOW = 309
+_NOT_DECIMAL = r"[^0-9,.:+ eETNa-]|[+-]NaN|[eE]\+?0*[1-9]\d\d|[1-9]\d{200}"
 
 
 def _parse_minute(text: ColumnOrName, separator: str) -> Column:
@@ -26,10 +27,11 @@ def parse_live_time(text: ColumnOrName) -> Column:
 
 
 def mask_non_numeric(line: ColumnOrName) -> Column:
-    """Replace every character of a CSV line that no decimal number, time or ``NaN`` contains.
+    """Spoil the cells of a CSV line that Java takes for numbers although they are no finite decimals.
 
-    Spark's cast to double also takes Java spellings such as ``1d``, ``0x1p3`` and ``Infinity``.
-    One pass over the line makes those cells unreadable, at a fraction of the cost of a pattern
-    match for each cell.
+    Those are spellings such as ``1d``, ``0x1p3``, ``Infinity`` and ``1e999``. One look at the whole
+    line clears nearly all lines, at a fraction of the cost of a pattern match for each cell.
     """
-    return F.regexp_replace(line, "[^0-9,.:+ eETNa-]", UNREADABLE)
+    line = as_column(line)
+    plain = (F.octet_length(line) < _DIGITS_TO_OVERFLOW) & line.rlike(r"\A[0-9,.:T-]*+\z")
+    return F.when(plain, line).otherwise(F.regexp_replace(line, _NOT_DECIMAL, "?"))

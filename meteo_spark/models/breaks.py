@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meteo_spark.climate.temperature import daily_anomalies, monthly_means, warming_trend
 from meteo_spark.operators.joins import side_by_side
-from meteo_spark.operators.proximity import with_neighbour_median
+from meteo_spark.operators.proximity import neighbourhoods, with_neighbour_values
 from meteo_spark.operators.rows import with_calendar
 from meteo_spark.sources.datasets import read_cities, read_observations
 from meteo_spark.sources.storage import materialize
@@ -90,7 +90,8 @@ def series_break_detection(
         return _adjust_city(months, min_months, min_shift_c)
 
     anomalies = daily_anomalies(observations).select("city", "obs_date", F.col("anomaly").alias("value"))
-    days = with_neighbour_median(anomalies, "obs_date", cities, radius_km).where(F.col("n_neighbours") >= min_neighbours)
+    median = F.when(F.count("neighbour_value") >= min_neighbours, F.median("neighbour_value"))
+    days = with_neighbour_values(anomalies, "obs_date", neighbourhoods(cities, radius_km), median.alias("neighbour_median"))
     difference = F.median(F.col("value") - F.col("neighbour_median")).alias("neighbour_difference_c")
     differences = with_calendar(days, "obs_date").groupBy(*_MONTH).agg(difference)
     months = side_by_side([monthly_means(observations), differences], _MONTH)

@@ -49,21 +49,24 @@ def neighbours(cities: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> Dat
     )
 
 
-def with_neighbour_median(values: DataFrame, period: str, cities: DataFrame, radius_km: float) -> DataFrame:
-    """Add ``neighbour_median`` and ``n_neighbours`` to one ``value`` per ``city`` and ``period``.
+def neighbourhoods(cities: DataFrame, radius_km: float) -> DataFrame:
+    """The :func:`neighbours` plus each city paired with itself, computed once and ready for joining."""
+    themselves = cities.select("city", F.col("city").alias("neighbour"))
+    return broadcast_if_small(neighbours(cities, radius_km).union(themselves))
+
+
+def with_neighbour_values(values: DataFrame, period: str, links: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add aggregates of ``neighbour_value`` in the same period to one ``value`` per ``city`` and ``period``.
 
-    Both are over the neighbours that have a value in the same period. Values are shuffled by period,
-    once, and are handed to their neighbours within the task. Cities missing from ``cities`` drop out.
+    ``links`` are :func:`neighbourhoods`; cities that they don't list drop out. Values are shuffled by
+    period, once, and are handed to their neighbours within the task.
     """
-    themselves = cities.select("city", F.col("city").alias("neighbour"))
-    links = broadcast_if_small(neighbours(cities, radius_km).union(themselves))
     handed = values.repartition(period).withColumnRenamed("city", "neighbour").join(links, "neighbour")
     is_own = F.col("city") == F.col("neighbour")
-    theirs = F.when(~is_own, F.col("value"))
-    return handed.groupBy("city", period).agg(
-        F.max(F.when(is_own, F.col("value"))).alias("value"),
-        F.median(theirs).alias("neighbour_median"),
-        F.count(theirs).alias("n_neighbours"),
+    return (
+        handed.withColumn("neighbour_value", F.when(~is_own, F.col("value")))
+        .groupBy("city", period)
+        .agg(F.max(F.when(is_own, F.col("value"))).alias("value"), *aggregates)
     )
 
 

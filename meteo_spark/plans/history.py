@@ -1,26 +1,35 @@
 """The history, table ``data``, and three ways to load a delivery into it: append, reload and upsert.
 
-The table is partitioned by city and year, so a load touches only what the delivery concerns. Beside
-the observation, each row says where it came from (``source_file``, ``line_no``) and how it got
-there (``origin``). Every load can be run again, after it finished or died, with the same outcome.
+The table is partitioned by city, and a large one by year too, so a load touches only what the
+delivery concerns. Beside the observation and its ``year``, each row says where it came from
+(``source_file``, ``line_no``) and how it got there (``origin``). Every load can be run again, after
+it finished or died, with the same outcome.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meteo_spark.operators.rows import not_null
-from meteo_spark.schemas import OBSERVATION_COLUMNS
+from meteo_spark.schemas import OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
 from meteo_spark.sources.csv_files import delivered_rows
 from meteo_spark.sources.datasets import read_csv_lines, read_observations
 from meteo_spark.sources.warehouse import Warehouse
 
 HISTORY = "data"
-HISTORY_PARTITIONS = ("city", "year")
 
+# Below this many rows, a partition for each city and year would hold only a few megabytes.
+YEAR_PARTITIONS_FROM_ROWS = 1_000_000_000
+
+_STORED_SCHEMA = f"{OBSERVATIONS_SCHEMA}, source_file string, line_no bigint, origin string, year int"
 _SOURCE_LINE = ["source_file", "line_no"]
 _OBSERVATION_KEY = ["city", "time"]
 
 
+def _partitioning(by_year: bool) -> list[str]:
+    return ["city", "year"] if by_year else ["city"]
+
+
 def _as_stored(rows: DataFrame, origin: str) -> DataFrame:
     return rows.selectExpr(
         *OBSERVATION_COLUMNS,
@@ -31,10 +40,20 @@ def _as_stored(rows: DataFrame, origin: str) -> DataFrame:
     )
 
 
-def import_history(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Start the history afresh from observations that were loaded elsewhere (origin ``kept``)."""
+def import_history(warehouse: Warehouse, observations: DataFrame, by_year: bool | None = None) -> None:
+    """Start the history afresh from observations that were loaded elsewhere (origin ``kept``).
+
+    ``by_year`` says whether to partition by year too; by default the number of rows decides.
+    """
+    if by_year is None:
+        by_year = observations.count() >= YEAR_PARTITIONS_FROM_ROWS
     unsourced = observations.withColumns({"file_id": F.lit(None), "line_no": F.lit(None)})
-    warehouse.replace(HISTORY, _as_stored(unsourced, "kept"), HISTORY_PARTITIONS)
+    warehouse.replace(HISTORY, _as_stored(unsourced, "kept"), _partitioning(by_year))
+
+
+def create_history(warehouse: Warehouse, by_year: bool = False) -> None:
+    """Start an empty history unless there is one. Every load does this, without ``by_year``."""
+    warehouse.create(HISTORY, StructType.fromDDL(_STORED_SCHEMA), _partitioning(by_year))
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:
@@ -48,15 +67,14 @@ def append_delivery(warehouse: Warehouse, delivered: DataFrame) -> None:
     The history itself is the record of what is loaded, so no separate ledger can disagree with it
     after a crash, even one that left a file half stored. Equal rows from different lines all stay.
     """
-    warehouse.append_missing(HISTORY, _as_stored(delivered, "appended"), _SOURCE_LINE, HISTORY_PARTITIONS)
+    create_history(warehouse)
+    warehouse.append_missing(HISTORY, _as_stored(delivered, "appended"), _SOURCE_LINE)
 
 
 def reload_cities(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Replace the whole history of every city that has a delivered row. Other cities aren't touched."""
-    if warehouse.exists(HISTORY):
-        cities = [row.city for row in delivered.select("city").distinct().collect()]
-        warehouse.clear_partitions(HISTORY, cities)
-    warehouse.append(HISTORY, _as_stored(delivered, "reloaded"), HISTORY_PARTITIONS)
+    create_history(warehouse)
+    warehouse.replace_partitions(HISTORY, _as_stored(delivered, "reloaded"))
 
 
 def latest_delivered(delivered: DataFrame) -> DataFrame:
@@ -74,7 +92,8 @@ def upsert_delivery(warehouse: Warehouse, delivered: DataFrame) -> None:
         marked = winners.join(known, _OBSERVATION_KEY, "left").withColumn("origin", F.coalesce("outcome", "origin"))
         return stored.join(winners, _OBSERVATION_KEY, "left_anti").unionByName(marked.drop("outcome"))
 
-    warehouse.merge(HISTORY, _as_stored(latest_delivered(delivered), "inserted"), overlay, HISTORY_PARTITIONS)
+    create_history(warehouse)
+    warehouse.merge(HISTORY, _as_stored(latest_delivered(delivered), "inserted"), overlay)
 
 
 def extent() -> list[Column]:
@@ -103,7 +122,7 @@ def run_load_city_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_history_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, and list from the table what each city and year holds."""
-    return scratch_history(spark, data_dir).read(HISTORY).groupBy(*HISTORY_PARTITIONS).agg(*extent())
+    return scratch_history(spark, data_dir).read(HISTORY).groupBy("city", "year").agg(*extent())
 
 
 def run_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ from meteo_spark.functions.calendar import day_key, winter_flag
 from meteo_spark.functions.units import seconds_to_hours
 from meteo_spark.operators.ranking import MEAN_DECIMALS, SUM_DECIMALS, top_k, top_k_of_many, top_n, with_rank
 from meteo_spark.operators.rows import in_months, not_null, since_year, with_calendar
+from meteo_spark.plans.history import HISTORY
 from meteo_spark.plans.summaries import cloudy_season, wind_by_date
 from meteo_spark.sources.datasets import read_observations
+from meteo_spark.sources.warehouse import Warehouse
 
 
 def _by_city_and_year(observations: DataFrame) -> GroupedData:
@@ -133,6 +135,32 @@ def hottest_months(observations: DataFrame, n: int = 5) -> DataFrame:
     return top_n(months, [F.desc("max_monthly_temp"), "city", "year", "month"], n)
 
 
+# Each report with the table that it reads.
+STANDARD_REPORTS = {
+    report.__name__: (report, table)
+    for report, table in (
+        (yearly_avg_temperature, HISTORY),
+        (windiest_winter_days, "wind"),
+        (cloudy_days_rank, "cloudy_season"),
+        (peak_wind_100m, HISTORY),
+        (peak_wind_days, HISTORY),
+        (wettest_year, "cloudy_season"),
+        (temperature_radiation_trend, HISTORY),
+        (snowfall_by_year, HISTORY),
+        (snowfall_rank, HISTORY),
+        (cloud_cover_by_city, HISTORY),
+        (sunniest_cities, HISTORY),
+        (hottest_months, HISTORY),
+    )
+}
+
+
+def stored_report(warehouse: Warehouse, name: str, **options: object) -> DataFrame:
+    """One of ``STANDARD_REPORTS`` from the warehouse's tables, as the last build left them."""
+    report, table = STANDARD_REPORTS[name]
+    return report(warehouse.read(table), **options)
+
+
 def run_yearly_avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean temperature of every city in every year."""
     return yearly_avg_temperature(read_observations(spark, data_dir))

@@ -13,7 +13,6 @@ from meteo_spark.functions.calendar import calendar_date, day_key, winter_flag
 from meteo_spark.functions.compass import compass_sector, sector_label
 from meteo_spark.functions.units import count_above, hours_to_days
 from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls
-from meteo_spark.plans.history import HISTORY_PARTITIONS
 from meteo_spark.schemas import OBSERVATION_COLUMNS
 from meteo_spark.sources.csv_files import delivered_rows
 from meteo_spark.sources.datasets import read_csv_lines, read_observations
@@ -116,9 +115,9 @@ def refresh_wind(warehouse: Warehouse, history: DataFrame, delivered: DataFrame)
     key = ["city", "day"]
     days = delivered.select("city", calendar_date("time").alias("day"), F.year("time").alias("year"))
     touched = broadcast_if_small(days.distinct())
-    nearby = history.where(in_partitions_of(touched, HISTORY_PARTITIONS)).withColumn("day", calendar_date("time"))
+    nearby = history.where(in_partitions_of(touched, ["city", "year"])).withColumn("day", calendar_date("time"))
     redone = _stored_wind(join_matching_nulls(nearby, touched, key, "left_semi"))
-    warehouse.upsert("wind", redone, key, SUMMARIES["wind"].partition_by)
+    warehouse.upsert("wind", redone, key)
     return touched.select("city", day_key("day").alias("day"))
 
 

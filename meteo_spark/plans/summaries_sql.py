@@ -41,3 +41,9 @@ FROM observations GROUP BY ALL"""
 REFRESH_DAILY_WIND = f"""
 WITH {APPENDED}
 SELECT {_WIND_MEANS}, bool_or(origin = 'appended') AS refreshed FROM history GROUP BY ALL"""
+
+REPORT_TABLES = f"""
+data AS (FROM observations),
+winter AS ({WINTER_SUMMARY}),
+wind AS (SELECT * REPLACE (day::DATE AS day) FROM ({DAILY_WIND})),
+cloudy_season AS ({CLOUDY_SEASON})"""

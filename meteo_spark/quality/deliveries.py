@@ -5,17 +5,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteo_spark.functions.text import parse_archive_time
+from meteo_spark.functions.text import mask_non_numeric, parse_archive_time
 from meteo_spark.operators.joins import side_by_side
-from meteo_spark.schemas import LOADED_COLUMNS, MEASURES, OBSERVATION_COLUMNS
-from meteo_spark.sources.csv_files import (
-    PROVENANCE,
-    cells_by_header,
-    data_lines,
-    file_headers,
-    normalize_headers,
-    with_declared_types,
-)
+from meteo_spark.schemas import LOADED_COLUMNS, OBSERVATION_COLUMNS
+from meteo_spark.sources.csv_files import PROVENANCE, data_lines, file_headers, prepare_observations, values_by_header
 from meteo_spark.sources.datasets import read_csv_lines
 from meteo_spark.sources.storage import kept_for_reuse
 from meteo_spark.sources.warehouse import Warehouse
@@ -24,16 +17,14 @@ ACCEPTED_LINES = "accepted_lines"
 QUARANTINED_LINES = "quarantined_lines"
 
 _FITS_INT, _FITS_DOUBLE, _FITS_TIMESTAMP = 1, 2, 4
-_DECIMAL_NUMBER = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 
 
 def _fitting_types(value: Column) -> Column:
-    """One bit for each type that the text can be read as."""
-    whole = ~value.contains(".") & value.try_cast("int").isNotNull()
+    """One bit for each type that a masked cell fits. A cast that fails is slow, so hopeless ones aren't tried."""
     return (
-        F.when(whole, _FITS_INT | _FITS_DOUBLE)
-        .when(value.rlike(_DECIMAL_NUMBER), _FITS_DOUBLE)
-        .when(parse_archive_time(value).isNotNull(), _FITS_TIMESTAMP)
+        F.when(value.contains(":"), F.when(parse_archive_time(value).isNotNull(), _FITS_TIMESTAMP).otherwise(0))
+        .when(~value.contains(".") & value.try_cast("int").isNotNull(), _FITS_INT | _FITS_DOUBLE)
+        .when(value.try_cast("double").isNotNull(), _FITS_DOUBLE)
         .otherwise(0)
     )
 
@@ -42,11 +33,11 @@ def schema_report(lines: DataFrame) -> DataFrame:
     """For every column of every file: what it is loaded as, and the narrowest type that fits all its values."""
     key = ["file_id", "position"]
     headers = file_headers(lines).select("file_id", F.posexplode("headers").alias("position", "header"))
-    cells = data_lines(lines).select("file_id", F.posexplode("cells").alias("position", "cell"))
+    split = F.split(mask_non_numeric("line_text"), ",")
+    cells = data_lines(lines).select("file_id", F.posexplode(split).alias("position", "cell"))
     values = cells.select(*key, F.trim("cell").alias("value")).where(F.col("value") != "")
-    found = values.groupBy(*key).agg(
-        F.count("*").alias("n_values"), F.bit_and(_fitting_types(F.col("value"))).alias("fits")
-    )
+    judged = values.withColumn("fits", _fitting_types(F.col("value")))
+    found = judged.groupBy(*key).agg(F.count("*").alias("n_values"), F.bit_and("fits").alias("fits"))
 
     def fits(bit: int) -> Column:
         return F.col("fits").bitwiseAND(bit) != 0
@@ -73,13 +64,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The reasons are, in this order: ``cell_count`` for more or fewer cells than the header has,
     ``bad_time``, and ``bad_number`` for a measure that is neither missing nor a number of its type.
     """
-    measures = f"array({', '.join(MEASURES)})"
-    cells = normalize_headers(cells_by_header(lines))
-    typed = with_declared_types(cells.withColumn("n_given", F.expr(f"size(filter({measures}, cell -> cell <> 'NaN'))")))
+    typed = prepare_observations(values_by_header(lines))
+    n_cells = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(","))) + 1
     reason = (
-        F.when(~F.col("n_cells").eqNullSafe(F.col("n_headers")), "cell_count")
+        F.when(~n_cells.eqNullSafe(F.col("n_headers")), "cell_count")
         .when(F.col("time").isNull(), "bad_time")
-        .when(F.expr(f"size(array_compact({measures})) < n_given"), "bad_number")
+        .when(F.col("flawed").isNotNull(), "bad_number")
     )
     return typed.select(*OBSERVATION_COLUMNS, *PROVENANCE, "line_text", reason.alias("reason"))
 

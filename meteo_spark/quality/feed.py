@@ -88,6 +88,7 @@ def store_feed_summaries(warehouse: Warehouse, messages: DataFrame) -> None:
             F.hll_sketch_agg(F.xxhash64("location_name", "event_time"), _SKETCH_BITS).alias("readings"),
         )
     )
+    warehouse.create(FEED_SUMMARIES, days.schema)
     warehouse.upsert(FEED_SUMMARIES, days, ["event_date"])
 
 

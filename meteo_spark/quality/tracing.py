@@ -12,7 +12,7 @@ _POSITION = ("shard_id", "message_offset")
 
 
 def run_named_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each data line's cells under their plain names, with ``?`` for characters that can't be read."""
+    """Show the text of each data line's cells under their plain column names."""
     cells = normalize_headers(cells_by_header(read_csv_lines(spark, data_dir)))
     return cells.select("file_id", "line_no", *(column.name for column in CSV_COLUMNS))
 

@@ -4,12 +4,9 @@ from meteo_spark.schemas import CSV_COLUMNS, UNUSED_CSV_COLUMNS
 from meteo_spark.sources.csv_files_sql import DATA_LINES, DELIVERED, cell
 from meteo_spark.sources.messages_sql import READING_LIST, READINGS
 
-_MASKED_CELLS = ", ".join(
-    f"""nullif(regexp_replace({cell(column.header)}, '[^0-9.:+ eETNa-]', '?', 'g'), '') AS "{column.name}" """
-    for column in CSV_COLUMNS
-)
+_CELLS = ", ".join(f"nullif({cell(column.header)}, '') AS {column.name}" for column in CSV_COLUMNS)
 
-NAMED_CELLS = f"WITH {DATA_LINES} SELECT file_id, line_no, {_MASKED_CELLS} FROM data_lines"
+NAMED_CELLS = f"WITH {DATA_LINES} SELECT file_id, line_no, {_CELLS} FROM data_lines"
 
 LOADED_CELLS = f"SELECT * EXCLUDE ({', '.join(UNUSED_CSV_COLUMNS)}) FROM ({NAMED_CELLS})"
 

@@ -8,7 +8,7 @@ large file is still spread over many tasks.
 *Lines* have the columns ``file_id``, ``line_no``, ``city``, ``delivered_at`` and ``line_text``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -19,13 +19,16 @@ from meteo_spark.functions.calendar import as_wall_clock
 from meteo_spark.functions.text import mask_non_numeric, parse_archive_time
 from meteo_spark.operators.joins import broadcast_if_small
 from meteo_spark.operators.rows import with_column_once
-from meteo_spark.schemas import CSV_COLUMNS, LOADED_COLUMNS, OBSERVATION_COLUMNS, UNUSED_CSV_COLUMNS
+from meteo_spark.schemas import CSV_COLUMNS, LOADED_COLUMNS, MEASURES, OBSERVATION_COLUMNS, UNUSED_CSV_COLUMNS, CsvColumn
 from meteo_spark.session import temporary_settings
 from meteo_spark.sources.storage import materialize
 
 HEADER_NAMES = {column.header: column.name for column in CSV_COLUMNS}
 PROVENANCE = ("file_id", "line_no", "delivered_at")
 
+# Every comma separates cells, and spaces around a value mean nothing.
+_CELL_OPTIONS = {"quote": "", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: str | None = None) -> DataFrame:
     """Read well-formed files that share one header. Types are inferred unless ``schema`` gives them."""
@@ -71,9 +74,9 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     return number_lines(inbox_text(spark.read, inbox))
 
 
-def read_city_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The lines of the file, folder or pattern given for each city code. A file's id is its path."""
-    cities = (tag_city(_text_lines(spark.read, path), city) for city, path in paths.items())
+def read_city_files(spark: SparkSession, paths: Iterable[tuple[str, str]]) -> DataFrame:
+    """The lines for pairs of a city code and a file, folder or pattern. A file's id is its path."""
+    cities = (tag_city(_text_lines(spark.read, path), city) for city, path in paths)
     return number_lines(reduce(DataFrame.unionByName, cities))
 
 
@@ -85,30 +88,46 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor their file's header, split into ``cells``.
+    """The lines that are neither blank nor their file's header.
 
-    ``n_headers`` is the width of the file, and ``positions`` says for each of ``CSV_COLUMNS`` which
-    cell holds it, or -1.
+    ``n_headers`` is the width of the file. ``positions`` says for each of ``CSV_COLUMNS`` which cell
+    holds it, or -1; it is null for a file that has just these columns in their usual order.
     """
     known = F.split(F.lit(",".join(HEADER_NAMES)), ",")
+    positions = F.transform(known, lambda header: (F.array_position("headers", header) - 1).cast("int"))
     layouts = file_headers(lines).select(
         "file_id",
         "header_text",
         F.size("headers").alias("n_headers"),
-        F.transform(known, lambda header: (F.array_position("headers", header) - 1).cast("int")).alias("positions"),
+        F.when(F.col("headers") != known, positions).alias("positions"),
     )
     filled = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
     described = filled.join(broadcast_if_small(layouts), "file_id", "left")
-    data = described.where(~F.col("line_text").eqNullSafe(F.col("header_text"))).drop("header_text")
-    return with_column_once(data, "cells", F.split(mask_non_numeric("line_text"), ","))
+    return described.where(~F.col("line_text").eqNullSafe(F.col("header_text"))).drop("header_text")
+
+
+def _with_cells(lines: DataFrame, text: Column, schema: str, options: Mapping[str, str]) -> DataFrame:
+    """Put the cells of each data line's ``text`` in the usual order, and read them with one schema."""
+    unusual = F.col("positions").isNotNull()
+    split = with_column_once(data_lines(lines), "cells", F.when(unusual, F.split(text, ",")))
+    reordered = F.expr("array_join(transform(positions, position -> get(cells, position)), ',', '')")
+    record = F.from_csv(F.when(unusual, reordered).otherwise(text), schema, {**_CELL_OPTIONS, **options})
+    return with_column_once(split, "record", record).select(*lines.columns, "n_headers", "record.*")
 
 
 def cells_by_header(lines: DataFrame) -> DataFrame:
-    """The data lines, with one text column for each known header. An absent or empty cell is null."""
-    cells = (
-        f"nullif(trim(get(cells, positions[{index}])), '') AS `{header}`" for index, header in enumerate(HEADER_NAMES)
-    )
-    return data_lines(lines).selectExpr(*lines.columns, "n_headers", "size(cells) AS n_cells", *cells)
+    """The data lines, with the text of the cell under each known header. An absent or empty one is null."""
+    return _with_cells(lines, F.col("line_text"), ", ".join(f"`{header}` string" for header in HEADER_NAMES), {})
+
+
+def values_by_header(lines: DataFrame) -> DataFrame:
+    """Like :func:`cells_by_header`, but with the measures as numbers; ``NaN`` and unreadable ones are null.
+
+    ``flawed`` is null for a line of the right width whose measures are all readable or missing.
+    """
+    fields = (f"`{column.header}` {column.type if column.name in MEASURES else 'string'}" for column in CSV_COLUMNS)
+    options = {"nullValue": "NaN", "columnNameOfCorruptRecord": "flawed"}
+    return _with_cells(lines, mask_non_numeric("line_text"), ", ".join([*fields, "flawed string"]), options)
 
 
 def normalize_headers(rows: DataFrame, names: Mapping[str, str] = HEADER_NAMES) -> DataFrame:
@@ -122,20 +141,18 @@ def drop_unused_columns(rows: DataFrame) -> DataFrame:
 
 
 def with_declared_types(rows: DataFrame) -> DataFrame:
-    """Give the time and the measures their types. What is absent, unreadable or not finite is null."""
+    """Give the time and the measures their types, where they have others. Absent or unreadable is null."""
     present = dict(rows.dtypes)
-    typed = {
-        column.name: F.expr(f"try_cast({column.name if column.name in present else 'NULL'} AS {column.type})")
-        for column in LOADED_COLUMNS
-    }
-    if present.get("time") == "string":
-        typed["time"] = parse_archive_time("time")
-    finite = {
-        column.name: F.expr(f"if(abs({column.name}) < double('Infinity'), {column.name}, NULL)")
-        for column in LOADED_COLUMNS
-        if column.type == "double"
-    }
-    return rows.withColumns(typed).withColumns(finite)
+
+    def converted(column: CsvColumn) -> Column:
+        if column.name not in present:
+            return F.lit(None).cast(column.type)
+        if present[column.name] != "string":
+            return F.col(column.name).try_cast(column.type)
+        text = F.nullif(F.trim(column.name), F.lit("NaN"))
+        return parse_archive_time(text) if column.name == "time" else mask_non_numeric(text).try_cast(column.type)
+
+    return rows.withColumns({known.name: converted(known) for known in LOADED_COLUMNS if present.get(known.name) != known.type})
 
 
 def prepare_observations(rows: DataFrame, city: str | None = None) -> DataFrame:
@@ -146,4 +163,4 @@ def prepare_observations(rows: DataFrame, city: str | None = None) -> DataFrame:
 
 def delivered_rows(lines: DataFrame) -> DataFrame:
     """One observation for each data line, with the file and line that it came from."""
-    return prepare_observations(cells_by_header(lines)).select(*OBSERVATION_COLUMNS, *PROVENANCE)
+    return prepare_observations(values_by_header(lines)).select(*OBSERVATION_COLUMNS, *PROVENANCE)

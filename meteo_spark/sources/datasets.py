@@ -6,6 +6,7 @@ Schemas are declared, so opening a table costs no job however many files it has.
 from pyspark.sql import DataFrame, SparkSession
 
 from meteo_spark import schemas
+from meteo_spark.sources.storage import SharedPath
 
 TABLE_SCHEMAS = {
     "observations": schemas.OBSERVATIONS_SCHEMA,
@@ -15,37 +16,51 @@ TABLE_SCHEMAS = {
     "topic_messages": schemas.MESSAGES_SCHEMA,
 }
 
+# This much compressed text takes about as long to parse as a task takes to start.
+_TEXT_BYTES_PER_TASK = 256 * 1024
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def _spread_text(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
+    """Deal out a table of text that is too small to keep all cores busy, since parsing is the costly part."""
+    spark = rows.sparkSession
+    size, cores = SharedPath(spark, path).size(), spark.sparkContext.defaultParallelism
+    tasks = size // _TEXT_BYTES_PER_TASK
+    return rows.repartition(min(tasks, cores), *unique_key) if 1 < tasks < 16 * cores else rows
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``TABLE_SCHEMAS``, split into tasks as its files are."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as earlier loads left it: normally, but not always, one row per city and hour."""
-    return _read(spark, data_dir, "observations")
+    return read_table(spark, data_dir, "observations")
 
 
 def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of cities: code, name in the live feed, region, country and coordinates."""
-    return _read(spark, data_dir, "cities")
+    return read_table(spark, data_dir, "cities")
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered city CSV files that are not loaded yet, one row per line of text."""
-    return _read(spark, data_dir, "csv_lines")
+    return _spread_text(read_table(spark, data_dir, "csv_lines"), f"{data_dir}/csv_lines.parquet", "file_id", "line_no")
 
 
 def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls to the weather service with their status and answer."""
-    return _read(spark, data_dir, "api_polls")
+    return read_table(spark, data_dir, "api_polls")
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived messages of the live topic."""
-    return _read(spark, data_dir, "topic_messages")
+    messages = read_table(spark, data_dir, "topic_messages")
+    return _spread_text(messages, f"{data_dir}/topic_messages.parquet", "shard_id", "message_offset")
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived messages of the live topic as a stream whose first batch holds them all."""
     # The file source wants a folder or a pattern; the braces make a pattern of a single file too.
-    return spark.readStream.schema(schemas.MESSAGES_SCHEMA).parquet(f"{data_dir}/{{topic_messages.parquet}}")
+    messages = spark.readStream.schema(schemas.MESSAGES_SCHEMA).parquet(f"{data_dir}/{{topic_messages.parquet}}")
+    return _spread_text(messages, f"{data_dir}/topic_messages.parquet", "shard_id", "message_offset")

@@ -1,7 +1,8 @@
 """A catalog database of Parquet tables, written in ways that are safe to repeat after a crash."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,17 @@ def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     return partition.isin([row[0] for row in rows.select(*partition_by).distinct().select(partition).collect()])
 
 
+def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition's rows for few, large files; Spark splits a hot one over many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 class Warehouse:
     """The tables of one database, each in a folder of its name under ``location``.
 
     The tables' definitions are kept there too, so a session without a metastore finds the tables of
-    earlier runs. One job at a time may write a given table.
+    earlier runs. A table keeps the partitioning that it was created with. One job at a time may
+    write a given table.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str = "weather"):
@@ -37,6 +44,9 @@ class Warehouse:
         self.database = database
         self.folder = SharedPath(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=str(self.folder))
+        actual = SharedPath(spark, unquote(spark.catalog.getDatabase(f"`{database}`").locationUri))
+        if str(actual) != str(self.folder):
+            raise ValueError(f"database {database} lies in {actual}, not in {self.folder}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -48,30 +58,30 @@ class Warehouse:
         """The name by which SQL finds a table from any database."""
         return f"`{self.database}`.`{name}`"
 
-    def checkpoint(self, name: str) -> str:
+    def checkpoint(self, name: str) -> SharedPath:
         """Where a stream keeps its progress: with the tables, since neither is valid alone."""
-        return f"{self.folder}/_checkpoints/{name}"
+        return self.folder / f"_checkpoints/{name}"
+
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return sorted(file.name.removesuffix(".json") for file in (self.folder / "_tables").children())
 
     def exists(self, name: str) -> bool:
         """Whether there is such a table. One that the catalog has forgotten is registered again."""
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            return True
         if not self._definition_file(name).exists():
             return False
-        schema, partition_by = self._definition(name)
-        self._register(name, schema, partition_by)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(name))
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            self._register(name, *self._definition(name))
+            self._discover_partitions(name)
         return True
 
     def has_files(self, name: str) -> bool:
         """Whether there is such a table and anything was ever written to it."""
-        return self.exists(name) and (self.folder / name).exists()
+        return (self.folder / name).exists() and self.exists(name)
 
-    def tables(self) -> list[str]:
-        """The names of all tables."""
-        files = (file.name for file in (self.folder / "_tables").children())
-        return sorted(file.removesuffix(".json") for file in files if file.endswith(".json"))
+    def partitioning(self, name: str) -> list[str]:
+        """A table's partition columns."""
+        return self._definition(name)[1]
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now, with whatever streams and other sessions have written to it."""
@@ -80,108 +90,125 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """Only those partitions of a table that ``rows`` fall in."""
+        return self.read(name).where(in_partitions_of(rows, self.partitioning(name)))
+
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Make an empty table unless one of that name exists."""
         if not self.exists(name):
             self._store_definition(name, schema, partition_by)
             self._register(name, schema, partition_by)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to a table, matching columns by name. A missing table is created."""
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table in full, or create it, and return it as stored."""
+        self.recover(name)
+        writer = _by_partition(rows, partition_by).write.partitionBy(*partition_by)
+        writer = writer.options(path=str(self.folder / name), partitionOverwriteMode="static")
+        writer.saveAsTable(self.qualified(name), format="parquet", mode="overwrite")
+        self._store_definition(name, rows.schema, partition_by)
+        return self.spark.table(self.qualified(name))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, matching columns by name."""
         self.recover(name)
-        self.create(name, rows.schema, partition_by)
+        partition_by = self.partitioning(name)
         writer = _by_partition(rows, partition_by).write.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name), format="parquet", mode="append")
 
-    def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> None:
+    def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` the table doesn't hold yet. Only their partitions are searched.
 
         Whatever part of an earlier attempt got stored, another call adds exactly the rest.
         """
         self.recover(name)
         if not self.has_files(name):
-            self.append(name, rows, partition_by)
+            self.append(name, rows)
             return
         with kept_for_reuse(rows):
-            stored = self.read(name).where(in_partitions_of(rows, partition_by)).select(*keys)
-            self.append(name, rows.join(stored, list(keys), "left_anti"), partition_by)
-
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table in full, or create it, and return it as stored."""
-        self.recover(name)
-        writer = _by_partition(rows, partition_by).write.partitionBy(*partition_by)
-        writer = writer.options(path=str(self.folder / name), partitionOverwriteMode="static")
-        writer.saveAsTable(self.qualified(name), format="parquet", mode="overwrite")
-        self._store_definition(name, rows.schema, partition_by)
-        return self.spark.table(self.qualified(name))
+            self.append(name, rows.join(self.read_around(name, rows), list(keys), "left_anti"))
 
-    def clear_partitions(self, name: str, values: Iterable[str]) -> None:
-        """Leave no rows under the given values of a table's first partition column."""
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        """Replace all that is stored under those values of the first partition column that ``rows`` have."""
         self.recover(name)
-        _, (first, *further) = self._definition(name)
-        partitions = ", ".join([f"{first} = {{value}}", *further])
-        nulls = ", ".join("NULL" for column in self.read(name).columns if column != first)
-        statement = f"INSERT OVERWRITE {self.qualified(name)} PARTITION ({partitions}) SELECT {nulls} LIMIT 0"
+        first, *further = partition_by = self.partitioning(name)
+        if not further:
+            self._overwrite_partitions(name, _by_partition(rows, partition_by))
+            return
+        # A dynamic overwrite would leave the inner partitions for which no row comes.
+        spec = ", ".join([f"{first} = {{value}}", *further])
+        nothing = f"SELECT {', '.join('NULL' for column in rows.columns if column != first)} LIMIT 0"
         with temporary_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            for value in values:
-                self.spark.sql(statement, value=value)
-
-    def create_log(self, name: str, schema: StructType) -> None:
-        """Make an empty table for :meth:`write_batch` unless one of that name exists."""
-        self.create(name, StructType([*schema.fields, StructField("batch_id", LongType())]), ["batch_id"])
+            for (value,) in rows.select(first).distinct().collect():
+                self.spark.sql(f"INSERT OVERWRITE {self.qualified(name)} PARTITION ({spec}) {nothing}", value=value)
+        self.append(name, rows)
 
-    def write_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch as the partition of its ``batch_id``, so that a replay adds nothing."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
-
-    def merge(self, name: str, changes: DataFrame, combine: Combine, partition_by: Sequence[str] = ()) -> None:
+    def merge(self, name: str, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(their stored rows, changes)``.
 
-        No other partition is read or written, and ``combine`` must leave rows in each of these.
+        No other partition is read or written, and ``combine`` must leave rows in each of these. If
+        they hold nothing yet, they take the changes as they are.
+
         Swapping partitions isn't atomic, so their new rows are first written aside and noted as
         pending. If the job dies during the swap, :meth:`recover` completes it.
-
-        A missing table counts as an empty one with the columns of ``changes``.
         """
         self.recover(name)
         if not self.has_files(name):
-            self.append(name, combine(changes.limit(0), changes), partition_by)
+            self.append(name, changes)
             return
         with kept_for_reuse(changes):
-            stored = self.read(name).where(in_partitions_of(changes, partition_by))
+            stored = self.read_around(name, changes)
+            if stored.isEmpty():
+                self.append(name, changes)
+                return
             staging = (self.folder / "_merges").new_folder(name)
-            _by_partition(combine(stored, changes), partition_by).write.parquet(f"{staging}/rows")
+            _by_partition(combine(stored, changes), self.partitioning(name)).write.parquet(f"{staging}/rows")
         (staging / "note").write_text(staging.name)
         (staging / "note").move_to(self._pending_note(name))
         self._publish(name, staging)
         staging.remove()
 
-    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let each changed row replace the stored rows with its key, or add it if there are none."""
 
         def overlay(stored: DataFrame, changed: DataFrame) -> DataFrame:
             return join_matching_nulls(stored, changed.select(*keys), keys, "left_anti").unionByName(changed)
 
-        self.merge(name, changes, overlay, partition_by)
+        self.merge(name, changes, overlay)
+
+    def create_log(self, name: str, schema: StructType) -> None:
+        """Make an empty table for :meth:`write_batch` unless one of that name exists."""
+        self.create(name, StructType([*schema.fields, StructField("batch_id", LongType())]), ["batch_id"])
+
+    def write_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch as the partition of its ``batch_id``, so that a replay adds nothing."""
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
 
     def recover(self, name: str) -> None:
         """Complete a merge that died while it swapped partitions. Every write does this first."""
         note = self._pending_note(name)
-        if note.exists() and self.exists(name):
-            self._publish(name, self.folder / "_merges" / note.read_text())
+        if self.exists(name) and note.exists():
+            self._publish(name, self.folder / f"_merges/{note.read_text()}")
 
     def _pending_note(self, name: str) -> SharedPath:
         return self.folder / f"_merges/{name}.pending"
 
     def _publish(self, name: str, staging: SharedPath) -> None:
-        schema, partition_by = self._definition(name)
-        staged = self.spark.read.schema(schema).parquet(f"{staging}/rows")
-        writer = staged.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        schema, _ = self._definition(name)
+        self._overwrite_partitions(name, self.spark.read.schema(schema).parquet(f"{staging}/rows"))
+        self._pending_note(name).move_to(staging / "published")
+
+    def _overwrite_partitions(self, name: str, rows: DataFrame) -> None:
+        writer = rows.write.partitionBy(*self.partitioning(name)).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(str(self.folder / name))
-        if partition_by:
+        self._discover_partitions(name)
+
+    def _discover_partitions(self, name: str) -> None:
+        if self.partitioning(name) and (self.folder / name).exists():
             self.spark.catalog.recoverPartitions(self.qualified(name))
-        self._pending_note(name).move_to(staging / "published")
+        else:
+            self.spark.catalog.refreshTable(self.qualified(name))
 
     def _definition_file(self, name: str) -> SharedPath:
         return self.folder / f"_tables/{name}.json"
@@ -201,8 +228,3 @@ class Warehouse:
             f"USING parquet {partitioning} LOCATION {{folder}}",
             folder=str(self.folder / name),
         )
-
-
-def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows for few, large files; Spark splits a hot one over many tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows

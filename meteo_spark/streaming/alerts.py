@@ -15,7 +15,7 @@ from meteo_spark.operators.series import with_trailing
 from meteo_spark.sources.datasets import stream_messages
 from meteo_spark.sources.messages import located_readings
 from meteo_spark.sources.storage import kept_for_reuse
-from meteo_spark.sources.warehouse import Warehouse, in_partitions_of
+from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger, start_batches
 
 PRESSURES = "pressures"
@@ -53,14 +53,14 @@ def store_pressure_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
     A late reading can raise an alert for a later one. Pressures stored twice change no extreme.
     """
     with kept_for_reuse(_extremes(batch)) as new:
-        warehouse.append(PRESSURES, new, _BY_DATE)
-        needed = in_partitions_of(_dates_reached(new, -ALERT_SPAN_MINUTES, 0, ALERT_SPAN_MINUTES), _BY_DATE)
+        warehouse.append(PRESSURES, new)
+        nearby = warehouse.read_around(PRESSURES, _dates_reached(new, -ALERT_SPAN_MINUTES, 0, ALERT_SPAN_MINUTES))
 
     def greatest(stored: DataFrame, found: DataFrame) -> DataFrame:
         alerts = stored.unionByName(found).groupBy("location_name", "event_time", "event_date")
         return alerts.agg(F.max("drop_mb").alias("drop_mb"))
 
-    warehouse.merge(PRESSURE_ALERTS, _drops(warehouse.read(PRESSURES).where(needed)), greatest, _BY_DATE)
+    warehouse.merge(PRESSURE_ALERTS, _drops(nearby), greatest)
 
 
 def start_pressure_alerts(messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
@@ -72,6 +72,7 @@ def start_pressure_alerts(messages: DataFrame, warehouse: Warehouse, trigger: Tr
         F.col("pressure_mb").alias("lowest"),
         F.col("pressure_mb").alias("highest"),
     )
+    warehouse.create(PRESSURES, pressures.schema, _BY_DATE)
     warehouse.create(PRESSURE_ALERTS, _drops(pressures).schema, _BY_DATE)
     return start_batches(
         pressures, warehouse, PRESSURE_ALERTS, lambda batch, _: store_pressure_alerts(warehouse, batch), trigger

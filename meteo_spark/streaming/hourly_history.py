@@ -1,4 +1,8 @@
-"""An hourly history that the live feed carries on where the archive has nothing yet."""
+"""An hourly history that the live feed carries on where the archive has nothing yet.
+
+The archive's hours are partitioned by year and never written again. Live hours are partitioned by
+day, so a batch rewrites little.
+"""
 
 from functools import partial
 
@@ -6,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meteo_spark.functions.calendar import time_of_hour
+from meteo_spark.functions.calendar import calendar_date, time_of_hour
 from meteo_spark.operators.joins import broadcast_if_small
 from meteo_spark.operators.periods import by_hour
 from meteo_spark.sources.datasets import read_cities, read_observations, stream_messages
 from meteo_spark.sources.messages import city_codes, located_readings
+from meteo_spark.sources.storage import kept_for_reuse
 from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger, require_checkpoint, start_batches
 
@@ -20,7 +25,12 @@ HOURLY_HISTORY = "hourly_history"
 _LIVE_FIELDS = {"temperature_2m_c": "temp_c", "wind_speed_10m_kmh": "wind_kph", "precipitation_mm": "precip_mm"}
 
 _HOUR = ["city", "hour_start"]
-_BY_MONTH = ["month_start"]
+_PARTITIONS = ["origin", "period"]
+
+
+def _placed(hours: DataFrame, origin: str) -> DataFrame:
+    date = calendar_date("hour_start")
+    return hours.withColumns({"origin": F.lit(origin), "period": F.trunc(date, "year") if origin == "archive" else date})
 
 
 def _hourly_rows(rows: DataFrame, origin: str, batch_id: int | None) -> DataFrame:
@@ -28,13 +38,8 @@ def _hourly_rows(rows: DataFrame, origin: str, batch_id: int | None) -> DataFram
     means = (F.avg(measure).alias(measure) for measure in _LIVE_FIELDS)
     counts = (F.count(measure).alias(f"n_{measure}") for measure in _LIVE_FIELDS)
     hours = by_hour(rows, F.count("*").alias("n_rows"), *means, *counts)
-    described = {
-        "hour_start": time_of_hour("hour"),
-        "origin": F.lit(origin),
-        "batch_id": F.lit(batch_id).cast("bigint"),
-        "month_start": F.trunc(time_of_hour("hour"), "month"),
-    }
-    return hours.withColumns(described).drop("hour")
+    described = {"hour_start": time_of_hour("hour"), "batch_id": F.lit(batch_id).cast("bigint")}
+    return _placed(hours.withColumns(described).drop("hour"), origin)
 
 
 def _pooled_mean(measure: str) -> Column:
@@ -44,25 +49,21 @@ def _pooled_mean(measure: str) -> Column:
 def seed_hourly_history(warehouse: Warehouse, observations: DataFrame) -> None:
     """Create the table from the archive's hourly means, unless it is there already."""
     if not warehouse.exists(HOURLY_HISTORY):
-        warehouse.replace(HOURLY_HISTORY, _hourly_rows(observations, "archive", None), _BY_MONTH)
+        warehouse.replace(HOURLY_HISTORY, _hourly_rows(observations, "archive", None), _PARTITIONS)
 
 
 def store_live_hours(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Add a batch's readings to their hours, except to the archive's and to those that have this batch."""
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        archived = F.col("origin") == "archive"
-        unseen = new.join(stored.where(archived | (F.col("batch_id") >= batch_id)), _HOUR, "left_anti")
+        unseen = new.join(stored.where(F.col("batch_id") >= batch_id), _HOUR, "left_anti")
         counts = (F.sum(name).alias(name) for name in ("n_rows", *(f"n_{measure}" for measure in _LIVE_FIELDS)))
-        live = (
-            stored.where(~archived)
-            .unionByName(unseen)
-            .groupBy(*_HOUR, *_BY_MONTH, "origin")
-            .agg(*counts, *map(_pooled_mean, _LIVE_FIELDS), F.max("batch_id").alias("batch_id"))
-        )
-        return stored.where(archived).unionByName(live)
-
-    warehouse.merge(HOURLY_HISTORY, _hourly_rows(batch, "live", batch_id), add, _BY_MONTH)
+        hours = stored.unionByName(unseen).groupBy(*_HOUR, *_PARTITIONS)
+        return hours.agg(*counts, *map(_pooled_mean, _LIVE_FIELDS), F.max("batch_id").alias("batch_id"))
+
+    with kept_for_reuse(_hourly_rows(batch, "live", batch_id)) as live:
+        archive = warehouse.read_around(HOURLY_HISTORY, _placed(live, "archive"))
+        warehouse.merge(HOURLY_HISTORY, live.join(archive, _HOUR, "left_anti"), add)
 
 
 def start_hourly_history(

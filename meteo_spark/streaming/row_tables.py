@@ -99,7 +99,7 @@ def store_distinct_readings(warehouse: Warehouse, batch: DataFrame) -> None:
     """Append the first copy of each reading in ``batch`` that the table doesn't have yet."""
     copy_no = F.row_number().over(Window.partitionBy(*_READING_KEY).orderBy(*ARRIVAL_ORDER))
     firsts = batch.withColumn("copy_no", copy_no).where(F.col("copy_no") == 1).drop("copy_no")
-    warehouse.append_missing(DISTINCT_READINGS, firsts, _READING_KEY, ["event_date"])
+    warehouse.append_missing(DISTINCT_READINGS, firsts, _READING_KEY)
 
 
 def start_distinct_readings(messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:

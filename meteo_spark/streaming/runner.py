@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meteo_spark.session import runs_on_one_machine, temporary_settings
-from meteo_spark.sources.storage import SharedPath
 from meteo_spark.sources.warehouse import Warehouse
 
 Trigger = Mapping[str, Any]
@@ -42,7 +41,7 @@ def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, trigger: T
             settings["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_WRITER
     writer = writer.queryName(f"{warehouse.database}.{name}").trigger(**trigger)
     with temporary_settings(spark, settings):
-        return writer.start(checkpointLocation=warehouse.checkpoint(name))
+        return writer.start(checkpointLocation=str(warehouse.checkpoint(name)))
 
 
 def start_appending(rows: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger) -> StreamingQuery:
@@ -73,19 +72,15 @@ def start_folding(
     """
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        if warehouse.has_files(table):
-            warehouse.merge(table, fold(batch), lambda stored, new: fold(stored.unionByName(new)), partition_by)
-        else:
-            warehouse.append(table, fold(batch), partition_by)
+        warehouse.merge(table, fold(batch), lambda stored, new: fold(stored.unionByName(new)))
 
-    warehouse.recover(table)
     warehouse.create(table, fold(rows).schema, partition_by)
     return start_batches(rows, warehouse, table, store, trigger)
 
 
 def require_checkpoint(warehouse: Warehouse, name: str, table: str) -> None:
     """Refuse to number batches from 0 again in a table that holds numbered batches of another stream."""
-    if warehouse.has_files(table) and not SharedPath(warehouse.spark, warehouse.checkpoint(name)).exists():
+    if warehouse.has_files(table) and not warehouse.checkpoint(name).exists():
         if not warehouse.read(table).where("batch_id IS NOT NULL").isEmpty():
             raise ValueError(f"table {table} was written by a stream whose checkpoint isn't {warehouse.checkpoint(name)}")
 
@@ -93,12 +88,13 @@ def require_checkpoint(warehouse: Warehouse, name: str, table: str) -> None:
 class StreamGroup:
     """Streams that live and die together. If one can't be started, those before it are stopped."""
 
-    def __init__(self, *starts: Callable[[], StreamingQuery]):
+    def __init__(self, *starts: Callable[[], "StreamingQuery | StreamGroup"]):
         self.queries: list[StreamingQuery] = []
         with ExitStack() as on_failure:
             on_failure.callback(self.stop)
             for start in starts:
-                self.queries.append(start())
+                started = start()
+                self.queries += started.queries if isinstance(started, StreamGroup) else [started]
             on_failure.pop_all()
 
     def await_termination(self) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteo_spark.functions.calendar import as_instant, as_wall_clock, period_start
 from meteo_spark.operators.rows import not_null
-from meteo_spark.sources.datasets import read_messages, stream_messages
+from meteo_spark.sources.datasets import read_table, stream_messages
 from meteo_spark.sources.messages import timed_readings
 from meteo_spark.sources.storage import kept_for_reuse
 from meteo_spark.sources.warehouse import Warehouse
@@ -199,7 +199,7 @@ def run_stream_window_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic by half days, and return every version of the temperature windows."""
     warehouse = Warehouse.scratch(spark)
-    replay(read_messages(spark, data_dir), warehouse, start_temperature_log)
+    replay(read_table(spark, data_dir, "topic_messages"), warehouse, start_temperature_log)
     return warehouse.read(TEMPERATURE_LOG).select(
         *WINDOW_KEY,
         period_start("last_arrival", HALF_DAY_HOURS).alias("batch_start"),
@@ -212,7 +212,7 @@ def run_stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic by half days, and return the precipitation windows as the lateness limit leaves them."""
     warehouse = Warehouse.scratch(spark)
-    replay(read_messages(spark, data_dir), warehouse, start_counted_precipitation)
+    replay(read_table(spark, data_dir, "topic_messages"), warehouse, start_counted_precipitation)
     return latest_rows(warehouse.read(COUNTED_PRECIPITATION)).select(*WINDOW_KEY, "n_readings", "total_precip_mm")
 
 
