@@ -142,7 +142,7 @@ def _add_topic(parser: argparse.ArgumentParser) -> None:
 
 def _add_trigger(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(trigger=EVERY_MINUTE)
-    parser.add_argument("--once", dest="trigger", action="store_const", const=UNTIL_CAUGHT_UP, help="stop when caught up")
+    parser.add_argument("--once", dest="trigger", action="store_const", const=UNTIL_CAUGHT_UP, help="catch up and stop")
 
 
 def _parser() -> argparse.ArgumentParser:

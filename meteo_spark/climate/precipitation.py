@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meteo_spark.functions.calendar import HOURS_PER_DAY, time_of_hour, winter_year
 from meteo_spark.functions.units import count_above
 from meteo_spark.operators.components import connected_components
+from meteo_spark.operators.joins import join_matching_nulls
 from meteo_spark.operators.periods import by_date, by_hour, hourly_means, hours_by_date
 from meteo_spark.operators.proximity import NEIGHBOUR_RADIUS_KM, neighbours
 from meteo_spark.operators.ranking import SUM_DECIMALS, with_rank
@@ -95,7 +96,8 @@ def storm_systems(
     labelled = members.join(connected_components(links), "node", "left")
     labelled = labelled.withColumn("storm", F.coalesce("component", "node"))
     sizes = labelled.groupBy("storm").agg(F.count("*").alias("storm_size"))
-    return labelled.join(sizes, "storm").select("city", "obs_date", "day_total_mm", "storm.*", "storm_size")
+    storms = join_matching_nulls(labelled, sizes, ["storm"])
+    return storms.select("city", "obs_date", "day_total_mm", "storm.*", "storm_size")
 
 
 def winter_season_ranking(observations: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ days AS (SELECT city, hour_start::DATE AS obs_date, round(sum(value), 6) AS day_
 
 YEARLY_RAIN_AND_CLOUD = """
 WITH hours AS (
-    SELECT city, date_trunc('hour', time) AS hour_start, avg(precipitation_mm) AS rain, avg(cloud_cover_percent) AS cloud
+    SELECT city, date_trunc('hour', time) AS hour_start,
+           avg(precipitation_mm) AS rain, avg(cloud_cover_percent) AS cloud
     FROM observations WHERE time IS NOT NULL GROUP BY ALL
 ),
 days AS (SELECT city, hour_start::DATE AS obs_date, sum(rain) AS rain, avg(cloud) AS cloud FROM hours GROUP BY ALL)

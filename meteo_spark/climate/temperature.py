@@ -131,7 +131,7 @@ def degree_days(observations: DataFrame, base_c: float = 18.0) -> DataFrame:
     }
     so_far = Window.partitionBy("city", F.year("obs_date")).orderBy("obs_date")
     return days.withColumns(demand).withColumns(
-        {"heating_to_date": F.sum("heating_degrees").over(so_far), "cooling_to_date": F.sum("cooling_degrees").over(so_far)}
+        {f"{kind}_to_date": F.sum(f"{kind}_degrees").over(so_far) for kind in ("heating", "cooling")}
     )
 
 

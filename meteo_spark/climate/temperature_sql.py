@@ -42,7 +42,8 @@ hot AS (
     SELECT *, obs_date - (row_number() OVER (PARTITION BY city ORDER BY obs_date))::INT AS run
     FROM days WHERE highest >= 30
 )
-SELECT city, min(obs_date) AS start_date, max(obs_date) AS end_date, count(*) AS n_days, max(highest) AS peak_temperature
+SELECT city, min(obs_date) AS start_date, max(obs_date) AS end_date, count(*) AS n_days,
+       max(highest) AS peak_temperature
 FROM hot GROUP BY city, run HAVING n_days >= 3"""
 
 RECORD_HIGHS = f"""

@@ -41,7 +41,7 @@ def _splits(series: np.ndarray, min_months: int) -> list[int]:
         return []
     centred = series - series.mean()
     explained = np.cumsum(centred)[before - 1] ** 2 * size / (before * (size - before))
-    if explained.max() * (size - 2) <= _SIGNIFICANT_T**2 * (centred @ centred - explained.max()):
+    if explained.max() * (size - 2) <= _SIGNIFICANT_T**2 * max(centred @ centred - explained.max(), 1e-9):
         return []
     at = int(before[explained.argmax()])
     return [*_splits(series[:at], min_months), at, *(at + later for later in _splits(series[at:], min_months))]
@@ -91,7 +91,8 @@ def series_break_detection(
 
     anomalies = daily_anomalies(observations).select("city", "obs_date", F.col("anomaly").alias("value"))
     median = F.when(F.count("neighbour_value") >= min_neighbours, F.median("neighbour_value"))
-    days = with_neighbour_values(anomalies, "obs_date", neighbourhoods(cities, radius_km), median.alias("neighbour_median"))
+    links = neighbourhoods(cities, radius_km)
+    days = with_neighbour_values(anomalies, "obs_date", links, median.alias("neighbour_median"))
     difference = F.median(F.col("value") - F.col("neighbour_median")).alias("neighbour_difference_c")
     differences = with_calendar(days, "obs_date").groupBy(*_MONTH).agg(difference)
     months = side_by_side([monthly_means(observations), differences], _MONTH)

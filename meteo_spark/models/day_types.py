@@ -28,16 +28,18 @@ def weather_day_types(observations: DataFrame, n_types: int = 6, seed: int = 0)
     """
     means = (F.avg(measure).alias(name) for name, measure in _DAILY_MEANS.items())
     days = materialize(not_null(by_date(observations, *means), *_DAILY_MEANS))
-    scales = days.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _DAILY_MEANS)).first()
-    if scales[0][0] is None:
-        return days.withColumn("day_type", F.lit(None).cast("int"))
+    different = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*(F.round(name, 6) for name in _DAILY_MEANS))))
+    moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in _DAILY_MEANS)
+    n_different, *scales = days.agg(different, *moments).first()
+    if n_different < 2:
+        return days.withColumn("day_type", F.lit(0))
 
     standardised = (
         (F.col(name) - mean) / spread if spread > _CONSTANT_BELOW else F.lit(0.0)
         for name, (mean, spread) in zip(_DAILY_MEANS, scales, strict=True)
     )
     points = days.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=n_types, seed=seed, maxIter=100, tol=0.02).fit(points)
+    model = KMeans(k=min(n_types, n_different), seed=seed, maxIter=100, tol=0.02).fit(points)
 
     warmth = [(centre[0], cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(warmth).index(cluster) for cluster in warmth])

@@ -23,7 +23,8 @@ def apparent_temperature_model(observations: DataFrame) -> DataFrame:
         **{name: F.col("coefficients")[index] for index, name in enumerate(_FEATURES)},
         "rmse": F.col("rmse"),
     }
-    return fits.select("city", "n_rows", *(F.when(F.col("is_unique"), term).alias(name) for name, term in terms.items()))
+    if_unique = (F.when(F.col("is_unique"), term).alias(name) for name, term in terms.items())
+    return fits.select("city", "n_rows", *if_unique)
 
 
 def run_apparent_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:

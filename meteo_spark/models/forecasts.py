@@ -64,7 +64,8 @@ def forecast_next_day_temperature(observations: DataFrame, first_test_year: int
     fit = least_squares(examples, "change", list(features)).first()
     forecast = F.col("previous_c")
     if fit.n_rows > 10 * len(features):
-        forecast += fit.intercept + sum(F.col(name) * weight for name, weight in zip(features, fit.coefficients, strict=True))
+        terms = (F.col(name) * weight for name, weight in zip(features, fit.coefficients, strict=True))
+        forecast += fit.intercept + sum(terms)
     return pairs.where(~for_learning).select(
         "city", F.col("obs_date").alias("target_date"), "previous_c", "actual_c", forecast.alias("forecast_c")
     )

@@ -34,7 +34,7 @@ PROFILES_PER_BROADCAST = 4096
 _GROUP = ["city", "season"]
 _SUMS_SCHEMA = "city string, season string, sums binary"
 _SCORES_SCHEMA = (
-    "city string, time timestamp_ntz, season string, score double, "
+    "city string, time timestamp_ntz, season string, score double, max_sigmas double, "
     "suspect_measure string, suspect_value double, n_impossible int"
 )
 _TASKS_PER_MERGE = 512
@@ -124,13 +124,15 @@ def _score(rows: pd.DataFrame, profile: bytes) -> pd.DataFrame:
     filled = _fill_expected(standardised, precision)
     pull = filled @ precision
     surprise = np.where(present, np.abs(pull) / np.sqrt(precision.diagonal()), -1.0)
-    suspect = _MEASURE_OF_FEATURE[surprise.argmax(axis=1)]
+    impossible = _overshoot(values) > 0
+    suspect = np.where(impossible.any(axis=1), impossible.argmax(axis=1), _MEASURE_OF_FEATURE[surprise.argmax(axis=1)])
     n_present = np.where(present.any(axis=1), present.sum(axis=1), np.nan)
     return rows[["city", "time", "season"]].assign(
         score=np.sqrt(np.abs((pull * filled).sum(axis=1)) / n_present),
+        max_sigmas=np.where(present.any(axis=1), surprise.max(axis=1), np.nan),
         suspect_measure=np.where(present.any(axis=1), np.array(MEASURES, dtype=object)[suspect], None),
         suspect_value=values[np.arange(len(rows)), suspect],
-        n_impossible=(_overshoot(values) > 0).sum(axis=1).astype("int32"),
+        n_impossible=impossible.sum(axis=1).astype("int32"),
     )
 
 
@@ -140,17 +142,19 @@ def _score_task(profiles: Broadcast, batches: Iterator[pd.DataFrame]) -> Iterato
 
 
 def unusual_observations(
-    observations: DataFrame, threshold: float = 2.5, profiles_per_broadcast: int = PROFILES_PER_BROADCAST
+    observations: DataFrame, threshold_sigmas: float = 8.0, profiles_per_broadcast: int = PROFILES_PER_BROADCAST
 ) -> DataFrame:
     """Every observation with its ``score``, about 1 or less for an ordinary one and null without measures.
 
-    ``suspect_measure`` is the one that the others explain least, ``n_impossible`` counts values outside
-    their physical limits, and ``is_unusual`` marks any of those or a score above ``threshold``. Rows
-    without a time are compared with each other, as the season ``unknown``.
+    ``n_impossible`` counts values outside their physical limits. ``suspect_measure`` is one of these,
+    or else the measure that the others explain least; ``max_sigmas`` is by how many standard deviations
+    that one misses what they predict. ``is_unusual`` marks an impossible value or more than
+    ``threshold_sigmas``. Rows without a time are compared with each other, as the season ``unknown``.
 
     If there are more profiles than one broadcast may hold, the rows are scored in several shares.
     """
-    rows = observations.select("city", "time", F.coalesce(season_name("time"), F.lit("unknown")).alias("season"), *MEASURES)
+    season = F.coalesce(season_name("time"), F.lit("unknown"))
+    rows = observations.select("city", "time", season.alias("season"), *MEASURES)
     task_sums = rows.sortWithinPartitions(*_GROUP).mapInPandas(_sum_task, _SUMS_SCHEMA)
     profiles = materialize(
         task_sums.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
@@ -167,7 +171,7 @@ def unusual_observations(
         lookup = {(city, season): bytes(profile) for city, season, profile in profiles.where(in_share).collect()}
         score_task = partial(_score_task, observations.sparkSession.sparkContext.broadcast(lookup))
         shares.append(rows.where(in_share).sortWithinPartitions(*_GROUP).mapInPandas(score_task, _SCORES_SCHEMA))
-    unusual = (F.col("n_impossible") > 0) | F.coalesce(F.col("score") > threshold, F.lit(False))
+    unusual = (F.col("n_impossible") > 0) | F.coalesce(F.col("max_sigmas") > threshold_sigmas, F.lit(False))
     return reduce(DataFrame.union, shares).withColumn("is_unusual", unusual)
 
 

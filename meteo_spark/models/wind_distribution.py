@@ -80,7 +80,7 @@ def weibull_wind_fit(observations: DataFrame) -> DataFrame:
     fits = broadcast_if_small(_improve(speeds, _first_guess(speeds)))
     while not fits.where("moving").isEmpty():
         fits = broadcast_if_small(_improve(speeds, fits))
-    return fits.select("city", "n_values", F.col("shape").alias("weibull_shape"), F.col("scale").alias("weibull_scale_kmh"))
+    return fits.selectExpr("city", "n_values", "shape AS weibull_shape", "scale AS weibull_scale_kmh")
 
 
 def run_weibull_wind_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ grows, long chains shrink by half or more in each pass, and no component is gath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteo_spark.operators.joins import join_matching_nulls
 from meteo_spark.sources.storage import materialize
 
 
@@ -17,19 +18,22 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the least neighbour of its smaller end."""
     least = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(least, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    joined = join_matching_nulls(links, least, ["parent"], "left")
+    return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and all of its parents at the least of these parents."""
     follower = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_least_parents(links), "node").select(follower.alias("node"), F.col("least").alias("parent"))
+    joined = join_matching_nulls(links, _least_parents(links), ["node"])
+    return joined.select(follower.alias("node"), F.col("least").alias("parent"))
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether each node that has a parent has no other link."""
     ends = links.select(F.stack(F.lit(2), "node", F.lit(True), "parent", F.lit(False)).alias("node", "has_parent"))
-    return ends.groupBy("node").agg((F.bool_or("has_parent") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg((F.bool_or("has_parent") & (F.count("*") > 1)).alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -37,7 +37,11 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with null equal to null, as in a grouping. The left side's keys are kept."""
+    """Join on ``keys`` with null equal to null, as in a grouping. The left side's keys are kept.
+
+    Spark can split a hot key of this join even where one side is an aggregate by the same keys, which
+    it can't for a plain join, because there that side has no shuffle of its own.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -67,6 +67,7 @@ def with_neighbour_values(values: DataFrame, period: str, links: DataFrame, *agg
         handed.withColumn("neighbour_value", F.when(~is_own, F.col("value")))
         .groupBy("city", period)
         .agg(F.max(F.when(is_own, F.col("value"))).alias("value"), *aggregates)
+        .where(F.col("value").isNotNull())
     )
 
 

@@ -10,5 +10,6 @@ def distance_km(a: str, b: str) -> str:
 NEIGHBOURS = f"""
 placed AS (FROM cities WHERE lat IS NOT NULL AND lon IS NOT NULL),
 neighbours AS (
-    SELECT a.city, b.city AS neighbour FROM placed a JOIN placed b ON a.city <> b.city AND {distance_km("a", "b")} <= 100
+    SELECT a.city, b.city AS neighbour
+    FROM placed a JOIN placed b ON a.city <> b.city AND {distance_km("a", "b")} <= 100
 )"""

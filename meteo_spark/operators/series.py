@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteo_spark.functions.columns import ColumnOrName, as_column
+from meteo_spark.sources.storage import materialize
 
 # How many numbered days, hours or minutes of one series a task handles together.
 POSITIONS_PER_BLOCK = 2048
@@ -16,6 +17,15 @@ def block_of(position: ColumnOrName, size: int = POSITIONS_PER_BLOCK) -> Column:
     return F.floor(as_column(position) / size)
 
 
+def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` for :func:`with_earlier_max` to rows whose number the calendar doesn't bound.
+
+    The borders are drawn from the rows themselves, so blocks are of like size whatever crowds into one
+    series or one instant. They are stored, since a second run would draw them differently.
+    """
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
+
+
 def with_earlier_max(
     rows: DataFrame, name: str, value: ColumnOrName, keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:

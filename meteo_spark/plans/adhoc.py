@@ -22,9 +22,9 @@ SAVED_STATEMENTS = {
     "cloudy_days_of_snowy_years": """
         SELECT city, year, cloudy_days
         FROM cloudy_season JOIN winter USING (city, year) WHERE winter = 1 AND avg_snow_depth > 0""",
-    "rain_on_frozen_ground": """
+    "rain_on_snow": """
         SELECT city, year(time) AS year, count(*) AS observations
-        FROM data WHERE rain_mm > 0 AND soil_temperature_0_to_7cm_c <= 0 GROUP BY ALL""",
+        FROM data WHERE rain_mm > 0 AND snow_depth_m > 0 GROUP BY ALL""",
 }
 
 

@@ -103,7 +103,7 @@ def regional_rollup(observations: DataFrame, cities: DataFrame) -> DataFrame:
             F.max("wind_gusts_10m_kmh").alias("max_gust_kmh"),
         )
     )
-    level = F.when(F.grouping("country") == 1, "all").when(F.grouping("region_name") == 1, "country").otherwise("region")
+    level = F.expr("CASE WHEN grouping(country) = 1 THEN 'all' WHEN grouping_id() > 0 THEN 'country' ELSE 'region' END")
     area = ["year", "country", "region_name"]
     totals = (
         city_years.join(cities, "city", "left")

@@ -58,7 +58,8 @@ def run_snow_against_winter_mean(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_precipitation_against_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every observation's precipitation next to its day's total."""
-    rows = read_observations(spark, data_dir).select("city", "time", calendar_date("time").alias("day"), "precipitation_mm")
+    day = calendar_date("time").alias("day")
+    rows = read_observations(spark, data_dir).select("city", "time", day, "precipitation_mm")
     return with_group_values(rows, ["city", "day"], F.sum("precipitation_mm").alias("daily_total_precipitation"))
 
 
@@ -141,5 +142,6 @@ def run_deepest_snow_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_strongest_gusts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the ten strongest gusts ever observed; ties go by city and time."""
-    gusts = not_null(read_observations(spark, data_dir), "wind_gusts_10m_kmh").select("city", "time", "wind_gusts_10m_kmh")
+    measured = not_null(read_observations(spark, data_dir), "wind_gusts_10m_kmh")
+    gusts = measured.select("city", "time", "wind_gusts_10m_kmh")
     return top_n(gusts, [F.desc("wind_gusts_10m_kmh"), "city", "time"], 10)

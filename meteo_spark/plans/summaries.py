@@ -51,7 +51,9 @@ def daily_wind(observations: DataFrame) -> DataFrame:
     return wind_by_date(observations).withColumn("day", day_key("day"))
 
 
-def cloudy_season(observations: DataFrame, threshold: int = CLOUDY_ABOVE_PERCENT, true_total: bool = False) -> DataFrame:
+def cloudy_season(
+    observations: DataFrame, threshold: int = CLOUDY_ABOVE_PERCENT, true_total: bool = False
+) -> DataFrame:
     """Cloudy days and precipitation per city and year, as the established reports define them.
 
     Neither is what its name suggests. ``cloudy_days`` is the number of rows with more cloud than

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteo_spark.functions.calendar import hour_number, time_of_hour
-from meteo_spark.operators.periods import hourly_means
+from meteo_spark.functions.calendar import HOURS_PER_DAY, time_of_hour
+from meteo_spark.operators.periods import by_date, hourly_means
 from meteo_spark.operators.proximity import NEIGHBOUR_RADIUS_KM, neighbourhoods, with_neighbour_values
 from meteo_spark.operators.ranking import SUM_DECIMALS
 from meteo_spark.operators.rows import not_null
@@ -81,18 +81,32 @@ def _with_previous_hour(hours: DataFrame, value: Column) -> DataFrame:
     return with_earlier_max(hours, "previous", value, ["city"], ["hour"], block_of("hour"))
 
 
+def _edges_of_coverage(observations: DataFrame) -> DataFrame:
+    """The first (``opens``) and last ``hour`` of each run of covered hours within a city's day.
+
+    A day's hours are shuffled as the bits of one number, and a complete day leaves two rows.
+    """
+    days = by_date(observations, F.expr("bit_or(shiftleft(2, hour(time))) AS covered"))
+    hour = F.col("hour_of_day")
+    before, this, after = (F.getbit("covered", hour + offset) == 1 for offset in range(3))
+    return (
+        days.withColumn("hour_of_day", F.explode(F.lit(list(range(HOURS_PER_DAY)))))
+        .where(this & ~(before & after))
+        .select("city", (F.unix_date("obs_date") * HOURS_PER_DAY + hour).alias("hour"), (~before).alias("opens"))
+    )
+
+
 def coverage_gaps(observations: DataFrame) -> DataFrame:
     """The runs of clock hours without any row that lie between two covered hours of a city."""
-    hours = not_null(observations, "time").select("city", hour_number("time").alias("hour")).distinct()
     first_missing = F.col("previous") + 1
     return (
-        _with_previous_hour(hours, F.col("hour"))
-        .where(first_missing < F.col("hour"))
+        _with_previous_hour(_edges_of_coverage(observations), F.col("hour"))
+        .where(F.col("opens") & (first_missing < F.col("hour")))
         .select(
             "city",
             time_of_hour(first_missing).alias("gap_start"),
             time_of_hour("hour").alias("gap_end"),
-            (F.col("hour") - first_missing).alias("missing_hours"),
+            (F.col("hour") - first_missing).cast("bigint").alias("missing_hours"),
         )
     )
 

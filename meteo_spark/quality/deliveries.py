@@ -43,7 +43,8 @@ def schema_report(lines: DataFrame) -> DataFrame:
         return F.col("fits").bitwiseAND(bit) != 0
 
     loaded_as = F.create_map(*map(F.lit, chain.from_iterable((known.header, known.name) for known in LOADED_COLUMNS)))
-    narrowest = F.when(fits(_FITS_INT), "int").when(fits(_FITS_DOUBLE), "double").when(fits(_FITS_TIMESTAMP), "timestamp")
+    numeric = F.when(fits(_FITS_INT), "int").when(fits(_FITS_DOUBLE), "double")
+    narrowest = numeric.when(fits(_FITS_TIMESTAMP), "timestamp")
     return (
         side_by_side([headers, found], key)
         .where(F.col("header").isNotNull())

@@ -15,7 +15,9 @@ CSV_SCHEMA_REPORT = f"""
 WITH {DATA_LINES},
 known (header, column_name) AS (VALUES {_KNOWN_HEADERS}),
 named AS (SELECT file_id, generate_subscripts(headers, 1)::INT AS column_no, unnest(headers) AS header FROM headers),
-cells AS (SELECT file_id, generate_subscripts(cells, 1) AS column_no, trim(unnest(cells), ' ') AS value FROM data_lines),
+cells AS (
+    SELECT file_id, generate_subscripts(cells, 1) AS column_no, trim(unnest(cells), ' ') AS value FROM data_lines
+),
 found AS (
     SELECT file_id, column_no, count(*) AS n_values,
            CASE WHEN bool_and({typed("value", "int")} IS NOT NULL) THEN 'int'

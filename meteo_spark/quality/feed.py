@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteo_spark.functions.calendar import calendar_date, hour_number, minute_number, time_of_minute
+from meteo_spark.functions.calendar import calendar_date, minute_number, time_of_minute
 from meteo_spark.operators.joins import broadcast_if_small
 from meteo_spark.operators.proximity import with_nearest_city
 from meteo_spark.operators.ranking import MEAN_DECIMALS
 from meteo_spark.operators.rows import not_null
-from meteo_spark.operators.series import block_of, with_earlier_max, with_trailing
+from meteo_spark.operators.series import block_of, with_earlier_max, with_even_blocks, with_trailing
 from meteo_spark.sources.datasets import read_cities, read_messages, read_observations, read_polls
 from meteo_spark.sources.messages import (
     ARRIVAL_ORDER,
@@ -55,11 +55,10 @@ def poll_outages(polls: DataFrame) -> DataFrame:
 
     The polls that follow the same success are one run of failures and the success that ends it.
     """
-    poll, succeeded = F.struct("polled_at", "poll_id"), F.col("succeeded")
-    outcomes = polls.select("asked_name", "polled_at", "poll_id", poll_succeeded().alias("succeeded"))
-    placed = with_earlier_max(
-        outcomes, "last_success", F.when(succeeded, poll), ["asked_name"], ["polled_at", "poll_id"], hour_number("polled_at")
-    )
+    series, order = ["asked_name"], ["polled_at", "poll_id"]
+    poll, succeeded = F.struct(*order), F.col("succeeded")
+    outcomes = with_even_blocks(polls.select(*series, *order, poll_succeeded().alias("succeeded")), series, order)
+    placed = with_earlier_max(outcomes, "last_success", F.when(succeeded, poll), series, order, F.col("block"))
     runs = placed.groupBy("asked_name", "last_success").agg(
         F.min(poll).alias("first"),
         F.count_if(~succeeded).alias("n_failed"),
@@ -116,44 +115,51 @@ def nearest_archive_city(messages: DataFrame, cities: DataFrame, observations: D
     return with_nearest_city(locations.select("location_name", "last.lat", "last.lon"), materialize(with_history))
 
 
-def live_vs_archive(
-    messages: DataFrame, cities: DataFrame, observations: DataFrame, tolerance_minutes: int = 60
-) -> DataFrame:
-    """Per city, how the live temperatures differ from the latest archived one at most an hour before.
+def _archive_values(minutes: DataFrame, observations: DataFrame, tolerance_minutes: int) -> DataFrame:
+    """The latest ``archive_c`` within the tolerance, for each ``city`` and numbered ``minute`` that has one.
 
-    Both sides go on one timeline of minutes, where each reading looks back; nothing is paired up.
-    Only the stretch of the history that the feed covers is read.
+    Both sides go on one timeline, where each minute looks back; nothing is paired up. Only the stretch
+    of the history that the minutes cover is read.
     """
-    live = materialize(
-        not_null(located_readings(messages, "temp_c"), "temp_c")
-        .groupBy("location_name", minute_number("event_time").alias("minute"), "temp_c")
-        .agg(F.count("*").alias("n_readings"))
-        .join(city_codes(cities), "location_name")
-        .drop("location_name")
-    )
-    first, last = (F.lit(minute).cast("bigint") for minute in live.agg(F.min("minute"), F.max("minute")).first())
+    first, last = (F.lit(minute).cast("bigint") for minute in minutes.agg(F.min("minute"), F.max("minute")).first())
     covered = F.col("time").between(time_of_minute(first - tolerance_minutes), time_of_minute(last))
-    times = not_null(observations, "temperature_2m_c").where(covered).groupBy("city", "time")
     next_full_minute = minute_number(F.col("time") - F.expr("INTERVAL 1 MICROSECOND")) + 1
     archive = (
-        times.agg(F.avg("temperature_2m_c").alias("value"))
+        not_null(observations, "temperature_2m_c")
+        .where(covered)
+        .groupBy("city", "time")
+        .agg(F.avg("temperature_2m_c").alias("archive_c"))
         .groupBy("city", next_full_minute.alias("minute"))
-        .agg(F.max(F.struct("time", "value")).alias("archived"))
+        .agg(F.max(F.struct("time", "archive_c")).alias("archived"))
+    )
+    timeline = minutes.distinct().unionByName(archive, allowMissingColumns=True)
+    recent = F.col("latest.time") >= time_of_minute(F.col("minute") - tolerance_minutes)
+    return (
+        with_trailing(timeline, {"latest": F.max("archived")}, ["city"], "minute", tolerance_minutes)
+        .where(F.col("archived").isNull() & recent)
+        .select("city", "minute", "latest.archive_c")
     )
 
-    timeline = live.unionByName(archive, allowMissingColumns=True)
-    looked_back = with_trailing(timeline, {"latest": F.max("archived")}, ["city"], "minute", tolerance_minutes)
-    matched = F.col("latest.time") >= time_of_minute(F.col("minute") - tolerance_minutes)
-    weight = F.when(matched, F.col("n_readings"))
-    difference = F.col("temp_c") - F.col("latest.value")
+
+def live_vs_archive(
+    messages: DataFrame, cities: DataFrame, observations: DataFrame, tolerance_minutes: int = 60
+) -> DataFrame:
+    """Per city, how the live temperatures differ from the latest archived one at most an hour before."""
+    live = materialize(
+        not_null(located_readings(messages, "temp_c"), "temp_c")
+        .join(broadcast_if_small(city_codes(cities)), "location_name")
+        .select("city", minute_number("event_time").alias("minute"), "temp_c")
+    )
+    matches = _archive_values(live.select("city", "minute"), observations, tolerance_minutes)
+    difference = F.col("temp_c") - F.col("archive_c")
     return (
-        not_null(looked_back, "n_readings")
+        live.join(broadcast_if_small(matches), ["city", "minute"], "left")
         .groupBy("city")
         .agg(
-            F.sum("n_readings").alias("n_readings"),
-            F.coalesce(F.sum(weight), F.lit(0)).alias("n_matched"),
-            F.round(F.sum(weight * difference) / F.sum(weight), MEAN_DECIMALS).alias("bias_c"),
-            F.round(F.sum(weight * F.abs(difference)) / F.sum(weight), MEAN_DECIMALS).alias("mean_abs_diff_c"),
+            F.count("*").alias("n_readings"),
+            F.count(difference).alias("n_matched"),
+            F.round(F.avg(difference), MEAN_DECIMALS).alias("bias_c"),
+            F.round(F.avg(F.abs(difference)), MEAN_DECIMALS).alias("mean_abs_diff_c"),
         )
     )
 

@@ -19,7 +19,8 @@ POLL_OUTAGES = """
 WITH outcomes AS (SELECT *, status_code = 200 AND response IS NOT NULL AS succeeded FROM api_polls),
 placed AS (
     SELECT *, count(*) FILTER (succeeded) OVER polls AS run,
-           min(polled_at) FILTER (succeeded) OVER (polls ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS recovered_at
+           min(polled_at) FILTER (succeeded)
+               OVER (polls ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS recovered_at
     FROM outcomes WINDOW polls AS (PARTITION BY asked_name ORDER BY polled_at, poll_id)
 )
 SELECT asked_name, first(poll_id ORDER BY polled_at, poll_id) AS first_poll_id, min(polled_at) AS started_at,
@@ -30,10 +31,13 @@ NEAREST_ARCHIVE_CITY = f"""
 WITH {READINGS},
 places AS (
     SELECT location_name, lat, lon FROM readings WHERE location_name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY location_name ORDER BY arrived_at DESC, shard_id DESC, message_offset DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY location_name ORDER BY arrived_at DESC, shard_id DESC, message_offset DESC
+    ) = 1
 ),
 candidates AS (FROM cities SEMI JOIN observations USING (city))
-SELECT places.*, city, CASE WHEN city IS NOT NULL THEN round({distance_km("places", "candidates")}, 3) END AS distance_km
+SELECT places.*, city,
+       CASE WHEN city IS NOT NULL THEN round({distance_km("places", "candidates")}, 3) END AS distance_km
 FROM places LEFT JOIN candidates ON candidates.lat IS NOT NULL AND candidates.lon IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY places.location_name ORDER BY distance_km, city) = 1"""
 

@@ -19,16 +19,20 @@ from meteo_spark.functions.calendar import as_wall_clock
 from meteo_spark.functions.text import mask_non_numeric, parse_archive_time
 from meteo_spark.operators.joins import broadcast_if_small
 from meteo_spark.operators.rows import with_column_once
-from meteo_spark.schemas import CSV_COLUMNS, LOADED_COLUMNS, MEASURES, OBSERVATION_COLUMNS, UNUSED_CSV_COLUMNS, CsvColumn
+from meteo_spark.schemas import (
+    CSV_COLUMNS,
+    LOADED_COLUMNS,
+    MEASURES,
+    OBSERVATION_COLUMNS,
+    UNUSED_CSV_COLUMNS,
+    CsvColumn,
+)
 from meteo_spark.session import temporary_settings
 from meteo_spark.sources.storage import materialize
 
 HEADER_NAMES = {column.header: column.name for column in CSV_COLUMNS}
 PROVENANCE = ("file_id", "line_no", "delivered_at")
 
-# Every comma separates cells, and spaces around a value mean nothing.
-_CELL_OPTIONS = {"quote": "", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
-
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: str | None = None) -> DataFrame:
     """Read well-formed files that share one header. Types are inferred unless ``schema`` gives them."""
@@ -111,13 +115,16 @@ def _with_cells(lines: DataFrame, text: Column, schema: str, options: Mapping[st
     unusual = F.col("positions").isNotNull()
     split = with_column_once(data_lines(lines), "cells", F.when(unusual, F.split(text, ",")))
     reordered = F.expr("array_join(transform(positions, position -> get(cells, position)), ',', '')")
-    record = F.from_csv(F.when(unusual, reordered).otherwise(text), schema, {**_CELL_OPTIONS, **options})
+    without_surplus = F.substring_index(text, ",", len(CSV_COLUMNS))
+    in_order = F.when(unusual, reordered).when(F.col("n_headers").isNotNull(), without_surplus)
+    record = F.from_csv(in_order, schema, {"quote": "", **options})
     return with_column_once(split, "record", record).select(*lines.columns, "n_headers", "record.*")
 
 
 def cells_by_header(lines: DataFrame) -> DataFrame:
     """The data lines, with the text of the cell under each known header. An absent or empty one is null."""
-    return _with_cells(lines, F.col("line_text"), ", ".join(f"`{header}` string" for header in HEADER_NAMES), {})
+    unpadded = F.regexp_replace(F.trim("line_text"), "(?<! ) ++(?=,)|(?<=,) +", "")
+    return _with_cells(lines, unpadded, ", ".join(f"`{header}` string" for header in HEADER_NAMES), {})
 
 
 def values_by_header(lines: DataFrame) -> DataFrame:
@@ -126,7 +133,12 @@ def values_by_header(lines: DataFrame) -> DataFrame:
     ``flawed`` is null for a line of the right width whose measures are all readable or missing.
     """
     fields = (f"`{column.header}` {column.type if column.name in MEASURES else 'string'}" for column in CSV_COLUMNS)
-    options = {"nullValue": "NaN", "columnNameOfCorruptRecord": "flawed"}
+    options = {
+        "ignoreLeadingWhiteSpace": "true",
+        "ignoreTrailingWhiteSpace": "true",
+        "nullValue": "NaN",
+        "columnNameOfCorruptRecord": "flawed",
+    }
     return _with_cells(lines, mask_non_numeric("line_text"), ", ".join([*fields, "flawed string"]), options)
 
 
@@ -152,7 +164,8 @@ def with_declared_types(rows: DataFrame) -> DataFrame:
         text = F.nullif(F.trim(column.name), F.lit("NaN"))
         return parse_archive_time(text) if column.name == "time" else mask_non_numeric(text).try_cast(column.type)
 
-    return rows.withColumns({known.name: converted(known) for known in LOADED_COLUMNS if present.get(known.name) != known.type})
+    mistyped = (column for column in LOADED_COLUMNS if present.get(column.name) != column.type)
+    return rows.withColumns({column.name: converted(column) for column in mistyped})
 
 
 def prepare_observations(rows: DataFrame, city: str | None = None) -> DataFrame:

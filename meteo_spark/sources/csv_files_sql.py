@@ -12,7 +12,9 @@ TYPE_PATTERNS = {
 def typed(text: str, type_name: str) -> str:
     """An expression that reads ``text`` as the given type, and is null where it can't."""
     value = (
-        f"try_strptime({text}, '%Y-%m-%dT%H:%M')" if type_name == "timestamp_ntz" else f"try_cast({text} AS {type_name})"
+        f"try_strptime({text}, '%Y-%m-%dT%H:%M')"
+        if type_name == "timestamp_ntz"
+        else f"try_cast({text} AS {type_name})"
     )
     return f"CASE WHEN regexp_full_match({text}, '{TYPE_PATTERNS[type_name]}') THEN {value} END"
 

@@ -43,10 +43,14 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.folder = SharedPath(spark, location)
+        definitions = self.folder / "_tables"
+        if not definitions.exists() and self.folder.children():
+            raise ValueError(f"{self.folder} holds other files, which writing a table might overwrite")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=str(self.folder))
         actual = SharedPath(spark, unquote(spark.catalog.getDatabase(f"`{database}`").locationUri))
         if str(actual) != str(self.folder):
             raise ValueError(f"database {database} lies in {actual}, not in {self.folder}")
+        definitions.make_folder()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

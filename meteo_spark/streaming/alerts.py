@@ -12,11 +12,11 @@ from meteo_spark.functions.calendar import calendar_date, minute_number, time_of
 from meteo_spark.operators.ranking import MEAN_DECIMALS
 from meteo_spark.operators.rows import not_null
 from meteo_spark.operators.series import with_trailing
-from meteo_spark.sources.datasets import stream_messages
 from meteo_spark.sources.messages import located_readings
 from meteo_spark.sources.storage import kept_for_reuse
 from meteo_spark.sources.warehouse import Warehouse
-from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger, start_batches
+from meteo_spark.streaming.replay import consume_archive
+from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, start_batches
 
 PRESSURES = "pressures"
 PRESSURE_ALERTS = "pressure_alerts"
@@ -81,6 +81,5 @@ def start_pressure_alerts(messages: DataFrame, warehouse: Warehouse, trigger: Tr
 
 def run_stream_pressure_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into alerts for a fall in pressure of 4 millibars or more within three hours."""
-    warehouse = Warehouse.scratch(spark)
-    start_pressure_alerts(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_pressure_alerts)
     return warehouse.read(PRESSURE_ALERTS).drop("event_date")

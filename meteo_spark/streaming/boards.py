@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from meteo_spark.functions.calendar import calendar_date, period_start
 from meteo_spark.operators.ranking import top_k
 from meteo_spark.operators.rows import not_null
-from meteo_spark.sources.datasets import stream_messages
 from meteo_spark.sources.messages import ARRIVAL_ORDER, located_readings
 from meteo_spark.sources.warehouse import Warehouse
-from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger, start_folding
+from meteo_spark.streaming.replay import consume_archive
+from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, start_folding
 
 CURRENT_CONDITIONS = "current_conditions"
 WINDIEST_LOCATIONS = "windiest_locations"
@@ -28,7 +28,9 @@ def _newest_per_location(rows: DataFrame) -> DataFrame:
     return rows.groupBy("location_name").agg(newest).select("location_name", "newest.*")
 
 
-def start_current_conditions(messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+def start_current_conditions(
+    messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
     """Keep one row per location: its reading with the newest event time, of equals the last to arrive."""
     rows = located_readings(messages, *_CONDITIONS).select("location_name", "event_time", *ARRIVAL_ORDER, *_CONDITIONS)
     return start_folding(rows, warehouse, CURRENT_CONDITIONS, _newest_per_location, trigger)
@@ -43,7 +45,8 @@ def start_windiest_locations(
     """
 
     def leaders(rows: DataFrame) -> DataFrame:
-        peaks = rows.groupBy("event_date", "hour_start", "location_name").agg(F.max("max_wind_kph").alias("max_wind_kph"))
+        hours = rows.groupBy("event_date", "hour_start", "location_name")
+        peaks = hours.agg(F.max("max_wind_kph").alias("max_wind_kph"))
         return top_k(peaks, "wind_rank", "max_wind_kph", k, ["hour_start"])
 
     speeds = not_null(located_readings(messages, "wind_kph"), "wind_kph").select(
@@ -57,13 +60,11 @@ def start_windiest_locations(
 
 def run_stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into a table of every location's latest weather."""
-    warehouse = Warehouse.scratch(spark)
-    start_current_conditions(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_current_conditions)
     return warehouse.read(CURRENT_CONDITIONS).drop(*ARRIVAL_ORDER)
 
 
 def run_stream_windiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into a list of the three windiest locations of every hour."""
-    warehouse = Warehouse.scratch(spark)
-    start_windiest_locations(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_windiest_locations)
     return warehouse.read(WINDIEST_LOCATIONS).drop("event_date")

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteo_spark.functions.calendar import calendar_date, minute_number, time_of_minute
 from meteo_spark.operators.series import as_spans, merge_spans
-from meteo_spark.sources.datasets import stream_messages
 from meteo_spark.sources.messages import located_readings
 from meteo_spark.sources.warehouse import Warehouse
-from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger, start_folding
+from meteo_spark.streaming.replay import consume_archive
+from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, start_folding
 
 WET_SPANS = "wet_spans"
 ACTIVE_SPANS = "active_spans"
@@ -85,13 +85,11 @@ def silences(warehouse: Warehouse) -> DataFrame:
 
 def run_stream_rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into each location's episodes of continuous precipitation."""
-    warehouse = Warehouse.scratch(spark)
-    start_rain_episodes(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_rain_episodes)
     return rain_episodes(warehouse)
 
 
 def run_stream_silent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic, and list where a location's feed stopped updating for more than an hour."""
-    warehouse = Warehouse.scratch(spark)
-    start_silence_watch(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_silence_watch)
     return silences(warehouse)

@@ -5,9 +5,12 @@ from meteo_spark.sources.messages_sql import READINGS
 STREAM_RAIN_EPISODES = f"""
 WITH {READINGS},
 wet AS (SELECT location_name, event_time, max(precip_mm) AS peak FROM located WHERE precip_mm > 0 GROUP BY ALL),
-paused AS (SELECT *, event_time - lag(event_time) OVER (PARTITION BY location_name ORDER BY event_time) AS pause FROM wet),
+paused AS (
+    SELECT *, event_time - lag(event_time) OVER (PARTITION BY location_name ORDER BY event_time) AS pause FROM wet
+),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY location_name ORDER BY event_time) AS episode
+    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES)
+                  OVER (PARTITION BY location_name ORDER BY event_time) AS episode
     FROM paused
 )
 SELECT location_name, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS n_times,

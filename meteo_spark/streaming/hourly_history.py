@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from meteo_spark.functions.calendar import calendar_date, time_of_hour
 from meteo_spark.operators.joins import broadcast_if_small
 from meteo_spark.operators.periods import by_hour
-from meteo_spark.sources.datasets import read_cities, read_observations, stream_messages
+from meteo_spark.sources.datasets import read_cities, read_observations
 from meteo_spark.sources.messages import city_codes, located_readings
 from meteo_spark.sources.storage import kept_for_reuse
 from meteo_spark.sources.warehouse import Warehouse
-from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger, require_checkpoint, start_batches
+from meteo_spark.streaming.replay import consume_archive
+from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, require_checkpoint, start_batches
 
 HOURLY_HISTORY = "hourly_history"
 
@@ -30,7 +31,8 @@ _PARTITIONS = ["origin", "period"]
 
 def _placed(hours: DataFrame, origin: str) -> DataFrame:
     date = calendar_date("hour_start")
-    return hours.withColumns({"origin": F.lit(origin), "period": F.trunc(date, "year") if origin == "archive" else date})
+    period = F.trunc(date, "year") if origin == "archive" else date
+    return hours.withColumns({"origin": F.lit(origin), "period": period})
 
 
 def _hourly_rows(rows: DataFrame, origin: str, batch_id: int | None) -> DataFrame:
@@ -67,11 +69,12 @@ def store_live_hours(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> N
 
 
 def start_hourly_history(
-    messages: DataFrame, cities: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE
+    messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE, *, cities: DataFrame
 ) -> StreamingQuery:
     """Merge the readings of the register's cities into the hourly history, however late they come."""
     require_checkpoint(warehouse, HOURLY_HISTORY, HOURLY_HISTORY)
-    known = located_readings(messages, *_LIVE_FIELDS.values()).join(broadcast_if_small(city_codes(cities)), "location_name")
+    codes = broadcast_if_small(city_codes(cities))
+    known = located_readings(messages, *_LIVE_FIELDS.values()).join(codes, "location_name")
     measures = (F.col(field).alias(measure) for measure, field in _LIVE_FIELDS.items())
     rows = known.select("city", F.col("event_time").alias("time"), *measures)
     return start_batches(rows, warehouse, HOURLY_HISTORY, partial(store_live_hours, warehouse), trigger)
@@ -86,6 +89,5 @@ def run_stream_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the archive up to hours, let the topic fill in the hours that it lacks, and return the table."""
     warehouse = Warehouse.scratch(spark)
     seed_hourly_history(warehouse, read_observations(spark, data_dir))
-    messages, cities = stream_messages(spark, data_dir), read_cities(spark, data_dir)
-    start_hourly_history(messages, cities, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    consume_archive(spark, data_dir, partial(start_hourly_history, cities=read_cities(spark, data_dir)), warehouse)
     return hourly_history(warehouse)

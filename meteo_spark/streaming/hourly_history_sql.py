@@ -11,7 +11,8 @@ archive AS (
     FROM observations WHERE time IS NOT NULL GROUP BY ALL
 ),
 live AS (
-    SELECT city, date_trunc('hour', event_time) AS hour_start, 'live', count(*), avg(temp_c), avg(wind_kph), avg(precip_mm)
+    SELECT city, date_trunc('hour', event_time) AS hour_start, 'live', count(*),
+           avg(temp_c), avg(wind_kph), avg(precip_mm)
     FROM located JOIN cities USING (location_name) GROUP BY ALL
 )
 FROM archive UNION ALL FROM live ANTI JOIN archive USING (city, hour_start)"""

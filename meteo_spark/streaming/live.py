@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteo_spark.operators.joins import side_by_side
-from meteo_spark.sources.datasets import stream_messages
 from meteo_spark.sources.messages import with_event_time
 from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.streaming.publish import scratch_topic
+from meteo_spark.streaming.replay import consume_archive
 from meteo_spark.streaming.row_tables import PROCESSED, RAW, start_processed, start_raw
 from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, StreamGroup, Trigger
 from meteo_spark.streaming.windows import WINDOW_KEY, WINDOW_TABLES, latest_rows, start_window_tables, windowed
@@ -34,8 +34,7 @@ def live_overview(warehouse: Warehouse) -> DataFrame:
 
 def run_stream_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into all five live tables, and show what they hold for each window."""
-    warehouse = Warehouse.scratch(spark)
-    start_live_tables(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).await_termination()
+    warehouse = consume_archive(spark, data_dir, start_live_tables)
     return live_overview(warehouse)
 
 

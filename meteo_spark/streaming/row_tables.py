@@ -9,17 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from meteo_spark.functions.calendar import calendar_date
 from meteo_spark.functions.text import parse_live_time
 from meteo_spark.schemas import READING_COLUMNS
-from meteo_spark.sources.datasets import stream_messages
 from meteo_spark.sources.messages import ARRIVAL_ORDER, flatten_reading, located_readings, parse_messages, readings
 from meteo_spark.sources.warehouse import Warehouse
-from meteo_spark.streaming.runner import (
-    EVERY_MINUTE,
-    UNTIL_CAUGHT_UP,
-    StreamGroup,
-    Trigger,
-    start_appending,
-    start_batches,
-)
+from meteo_spark.streaming.replay import consume_archive
+from meteo_spark.streaming.runner import EVERY_MINUTE, StreamGroup, Trigger, start_appending, start_batches
 
 RAW = "raw"
 PROCESSED = "processed"
@@ -102,7 +95,9 @@ def store_distinct_readings(warehouse: Warehouse, batch: DataFrame) -> None:
     warehouse.append_missing(DISTINCT_READINGS, firsts, _READING_KEY)
 
 
-def start_distinct_readings(messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+def start_distinct_readings(
+    messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
     """Store one reading per location and event time, however often and however late it is sent.
 
     A watermark would let late copies through, and without one Spark's state would grow for ever. So
@@ -118,22 +113,19 @@ def start_distinct_readings(messages: DataFrame, warehouse: Warehouse, trigger:
 
 def run_stream_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into table ``raw``, and return that table."""
-    warehouse = Warehouse.scratch(spark)
-    start_raw(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_raw)
     return warehouse.read(RAW)
 
 
 def run_stream_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into table ``processed``, and return that table."""
-    warehouse = Warehouse.scratch(spark)
-    start_processed(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_processed)
     return warehouse.read(PROCESSED)
 
 
 def run_stream_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic from its earliest message, and show how much of each shard is held."""
-    warehouse = Warehouse.scratch(spark)
-    start_message_archive(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_message_archive)
     shards = warehouse.read(MESSAGE_ARCHIVE).groupBy("shard_id")
     return shards.agg(
         F.count("*").alias("n_messages"),
@@ -145,13 +137,11 @@ def run_stream_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the topic's messages, and return those that were set aside with their reason."""
-    warehouse = Warehouse.scratch(spark)
-    start_quarantine(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).await_termination()
+    warehouse = consume_archive(spark, data_dir, start_quarantine)
     return warehouse.read(QUARANTINED_MESSAGES).select(*_POSITION, "message_key", "reason", "value_bytes")
 
 
 def run_stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each of the topic's readings once, and return the main measures of the kept copies."""
-    warehouse = Warehouse.scratch(spark)
-    start_distinct_readings(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_distinct_readings)
     return warehouse.read(DISTINCT_READINGS).select(*_READING_KEY, *_POSITION, "temp_c", "wind_kph", "precip_mm")

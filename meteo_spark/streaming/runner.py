@@ -27,8 +27,14 @@ _SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# On a local disk Spark's default checkpoint writer starts several processes for every file.
-_LOCAL_CHECKPOINT_WRITER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+# On a local disk, Spark's default checkpoint writer starts several processes for every file, and its
+# checksums repeat those that Hadoop keeps there anyway.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, trigger: Trigger) -> StreamingQuery:
@@ -38,7 +44,7 @@ def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, trigger: T
         partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         settings["spark.sql.shuffle.partitions"] = str(partitions)
         if str(warehouse.folder).startswith("file:"):
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_WRITER
+            settings |= _LOCAL_DISK_SETTINGS
     writer = writer.queryName(f"{warehouse.database}.{name}").trigger(**trigger)
     with temporary_settings(spark, settings):
         return writer.start(checkpointLocation=str(warehouse.checkpoint(name)))
@@ -47,7 +53,8 @@ def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, trigger: T
 def start_appending(rows: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger) -> StreamingQuery:
     """Append a stream to a table, each row exactly once, through Spark's transactional file sink."""
     warehouse.create(table, rows.schema)
-    return _start(rows.writeStream.format("parquet").option("path", str(warehouse.folder / table)), warehouse, table, trigger)
+    writer = rows.writeStream.format("parquet").option("path", str(warehouse.folder / table))
+    return _start(writer, warehouse, table, trigger)
 
 
 def start_batches(
@@ -82,7 +89,7 @@ def require_checkpoint(warehouse: Warehouse, name: str, table: str) -> None:
     """Refuse to number batches from 0 again in a table that holds numbered batches of another stream."""
     if warehouse.has_files(table) and not warehouse.checkpoint(name).exists():
         if not warehouse.read(table).where("batch_id IS NOT NULL").isEmpty():
-            raise ValueError(f"table {table} was written by a stream whose checkpoint isn't {warehouse.checkpoint(name)}")
+            raise ValueError(f"table {table} holds batches, but there is no checkpoint {warehouse.checkpoint(name)}")
 
 
 class StreamGroup:

@@ -1,6 +1,7 @@
 """Live temperatures seen in the light of the history: against their normal, and an hour ahead."""
 
 import json
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from meteo_spark.operators.periods import hourly_means
 from meteo_spark.operators.ranking import MEAN_DECIMALS
 from meteo_spark.operators.rows import not_null
 from meteo_spark.operators.series import with_previous
-from meteo_spark.sources.datasets import read_cities, read_messages, read_observations, stream_messages
+from meteo_spark.sources.datasets import read_cities, read_messages, read_observations
 from meteo_spark.sources.messages import city_codes, located_readings, timed_readings
 from meteo_spark.sources.warehouse import Warehouse
-from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger, start_appending
+from meteo_spark.streaming.replay import consume_archive
+from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, start_appending
 
+NORMALS = "normals"
 TEMPERATURE_ANOMALIES = "temperature_anomalies"
 NOWCAST_MODEL = "nowcast_model"
 NOWCASTS = "nowcasts"
@@ -35,21 +38,23 @@ def _live_temperatures(messages: DataFrame) -> DataFrame:
     return not_null(located_readings(messages, "temp_c"), "temp_c").select(*_SHOWN)
 
 
+def store_normals(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Store each city's mean temperature per calendar month and hour, for the stream to look up."""
+    normals = hourly_normals(observations).selectExpr("city", "month", "hour", "normal_temperature AS normal_c")
+    warehouse.replace(NORMALS, normals)
+
+
 def start_temperature_anomalies(
-    messages: DataFrame, cities: DataFrame, normals: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE
+    messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE, *, cities: DataFrame
 ) -> StreamingQuery:
-    """Append every live temperature with its city's normal for that month and hour, where there is one.
-
-    ``normals`` are those of :func:`~meteo_spark.climate.temperature.hourly_normals`. They are
-    computed once at the start, not again for every batch.
-    """
-    usual = normals.select("city", "month", "hour", F.col("normal_temperature").alias("normal_c"))
+    """Append every live temperature with its city's stored normal for that month and hour, if there is one."""
     compared = (
         _live_temperatures(messages)
         .withColumns({"month": F.month("event_time"), "hour": F.hour("event_time")})
         .join(broadcast_if_small(city_codes(cities)), "location_name", "left")
-        .join(broadcast_if_small(usual), ["city", "month", "hour"], "left")
-        .select(*_SHOWN, "city", "normal_c", F.round(F.col("temp_c") - F.col("normal_c"), MEAN_DECIMALS).alias("anomaly_c"))
+        .join(broadcast_if_small(warehouse.read(NORMALS)), ["city", "month", "hour"], "left")
+        .select(*_SHOWN, "city", "normal_c")
+        .withColumn("anomaly_c", F.round(F.col("temp_c") - F.col("normal_c"), MEAN_DECIMALS))
     )
     return start_appending(compared, warehouse, TEMPERATURE_ANOMALIES, trigger)
 
@@ -87,10 +92,10 @@ def start_nowcasts(messages: DataFrame, warehouse: Warehouse, trigger: Trigger =
 
 def run_stream_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic, comparing each temperature with what is normal for its city, month and hour."""
-    warehouse, normals = Warehouse.scratch(spark), hourly_normals(read_observations(spark, data_dir))
-    messages, cities = stream_messages(spark, data_dir), read_cities(spark, data_dir)
-    start_temperature_anomalies(messages, cities, normals, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
-    return warehouse.read(TEMPERATURE_ANOMALIES)
+    warehouse = Warehouse.scratch(spark)
+    store_normals(warehouse, read_observations(spark, data_dir))
+    start = partial(start_temperature_anomalies, cities=read_cities(spark, data_dir))
+    return consume_archive(spark, data_dir, start, warehouse).read(TEMPERATURE_ANOMALIES)
 
 
 def run_stream_temperature_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +104,4 @@ def run_stream_temperature_nowcast(spark: SparkSession, data_dir: str) -> DataFr
     first_minute = timed_readings(read_messages(spark, data_dir)).agg(minute_number(F.min("event_time"))).first()[0]
     feed_start = time_of_minute(F.lit(first_minute).cast("bigint"))
     train_nowcast(warehouse, read_observations(spark, data_dir).where(F.col("time") < feed_start))
-    start_nowcasts(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
-    return warehouse.read(NOWCASTS)
+    return consume_archive(spark, data_dir, start_nowcasts, warehouse).read(NOWCASTS)

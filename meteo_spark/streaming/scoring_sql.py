@@ -5,7 +5,8 @@ from meteo_spark.sources.messages_sql import READINGS
 STREAM_TEMPERATURE_ANOMALY = f"""
 WITH {READINGS},
 normals AS (
-    SELECT city, month(time) AS month, hour(time) AS hour, avg(temperature_2m_c) AS normal_c FROM observations GROUP BY ALL
+    SELECT city, month(time) AS month, hour(time) AS hour, avg(temperature_2m_c) AS normal_c
+    FROM observations GROUP BY ALL
 )
 SELECT shard_id, message_offset, location_name, event_time, temp_c, cities.city, normal_c,
        round(temp_c - normal_c, 9) AS anomaly_c

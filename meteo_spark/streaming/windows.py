@@ -5,6 +5,7 @@ so a dashboard sees a window while it is still open. :func:`latest_rows` gives t
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,12 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteo_spark.functions.calendar import as_instant, as_wall_clock, period_start
 from meteo_spark.operators.rows import not_null
-from meteo_spark.sources.datasets import read_table, stream_messages
 from meteo_spark.sources.messages import timed_readings
 from meteo_spark.sources.storage import kept_for_reuse
 from meteo_spark.sources.warehouse import Warehouse
-from meteo_spark.streaming.replay import HALF_DAY_HOURS, replay
-from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger, require_checkpoint, start_batches
+from meteo_spark.streaming.replay import HALF_DAY_HOURS, consume_archive, replay_archive
+from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, require_checkpoint, start_batches
 
 # The live windows' length, the time between their starts, and how long they wait for late readings.
 WINDOW_SIZE = "1 hour"
@@ -65,7 +65,8 @@ def windowed(
 
     In a stream, a window closes once the newest event time of all keys is ``lateness`` past its end.
     Its state is then dropped, and a late reading counts only in its windows that are still open.
-    With ``lateness=None`` no window ever closes.
+    Spark's watermark starts at 1970, so anything dated earlier is late from the outset. With
+    ``lateness=None`` no window ever closes.
     """
     timed = readings.withColumn("instant", as_instant("event_time"))
     if lateness is not None:
@@ -79,7 +80,7 @@ def start_change_log(updates: DataFrame, warehouse: Warehouse, table: str, trigg
     """Append each batch's updated rows of a streaming aggregate to ``table``."""
     require_checkpoint(warehouse, table, table)
     warehouse.create_log(table, updates.schema)
-    return start_batches(updates, warehouse, table, lambda rows, batch: warehouse.write_batch(table, rows, batch), trigger)
+    return start_batches(updates, warehouse, table, partial(warehouse.write_batch, table), trigger)
 
 
 def latest_rows(log: DataFrame, keys: Sequence[str] = WINDOW_KEY) -> DataFrame:
@@ -90,7 +91,10 @@ def latest_rows(log: DataFrame, keys: Sequence[str] = WINDOW_KEY) -> DataFrame:
 
 
 def start_window_tables(
-    messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE, tables: Sequence[str] = tuple(WINDOW_TABLES)
+    messages: DataFrame,
+    warehouse: Warehouse,
+    trigger: Trigger = EVERY_MINUTE,
+    tables: Sequence[str] = tuple(WINDOW_TABLES),
 ) -> StreamingQuery:
     """Keep the given ``WINDOW_TABLES`` from one pass over the topic and one store of open windows."""
     name, metrics = "-".join(tables), [WINDOW_TABLES[table] for table in tables]
@@ -156,7 +160,8 @@ def start_gust_percentiles(
         keys=("country", "region"),
         slide=WINDOW_SIZE,
     )
-    updates = hours.selectExpr("country", "region", "window_start AS hour_start", "n_values", "p[0] AS p50", "p[1] AS p95")
+    estimates = "p[0] AS p50", "p[1] AS p95"
+    updates = hours.selectExpr("country", "region", "window_start AS hour_start", "n_values", *estimates)
     return start_change_log(updates, warehouse, GUST_PERCENTILES, trigger)
 
 
@@ -169,8 +174,7 @@ def start_feed_volume(messages: DataFrame, warehouse: Warehouse, trigger: Trigge
 
 
 def _run_window_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    start_window_tables(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP, [table]).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, partial(start_window_tables, tables=[table]))
     return latest_rows(warehouse.read(table))
 
 
@@ -191,15 +195,13 @@ def run_stream_total_precip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_window_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into one table with all three metrics of each location's sliding hours."""
-    warehouse = Warehouse.scratch(spark)
-    start_window_overview(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_window_overview)
     return latest_rows(warehouse.read(WINDOW_OVERVIEW))
 
 
 def run_stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic by half days, and return every version of the temperature windows."""
-    warehouse = Warehouse.scratch(spark)
-    replay(read_table(spark, data_dir, "topic_messages"), warehouse, start_temperature_log)
+    warehouse = replay_archive(spark, data_dir, start_temperature_log)
     return warehouse.read(TEMPERATURE_LOG).select(
         *WINDOW_KEY,
         period_start("last_arrival", HALF_DAY_HOURS).alias("batch_start"),
@@ -211,20 +213,17 @@ def run_stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic by half days, and return the precipitation windows as the lateness limit leaves them."""
-    warehouse = Warehouse.scratch(spark)
-    replay(read_table(spark, data_dir, "topic_messages"), warehouse, start_counted_precipitation)
+    warehouse = replay_archive(spark, data_dir, start_counted_precipitation)
     return latest_rows(warehouse.read(COUNTED_PRECIPITATION)).select(*WINDOW_KEY, "n_readings", "total_precip_mm")
 
 
 def run_stream_gust_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into estimates of the usual and the strong gusts per region and hour."""
-    warehouse = Warehouse.scratch(spark)
-    start_gust_percentiles(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_gust_percentiles)
     return latest_rows(warehouse.read(GUST_PERCENTILES), ["country", "region", "hour_start"])
 
 
 def run_stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into a table of the messages that each shard got in each hour."""
-    warehouse = Warehouse.scratch(spark)
-    start_feed_volume(stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    warehouse = consume_archive(spark, data_dir, start_feed_volume)
     return latest_rows(warehouse.read(FEED_VOLUME), ["shard_id", "hour_start"])

@@ -49,4 +49,5 @@ SELECT location_name, window_start, window_end, count(*) AS n_readings, sum(prec
 FROM marked WHERE watermark IS NULL OR window_end > watermark GROUP BY ALL"""
 
 STREAM_FEED_VOLUME = """
-SELECT shard_id, date_trunc('hour', arrived_at) AS hour_start, count(*) AS n_messages FROM topic_messages GROUP BY ALL"""
+SELECT shard_id, date_trunc('hour', arrived_at) AS hour_start, count(*) AS n_messages
+FROM topic_messages GROUP BY ALL"""

@@ -6,7 +6,7 @@ Everything here is made up for the tests, the corrupted lines and messages inclu
 import random
 from datetime import timedelta
 
-from meteo_spark.schemas import LOADED_COLUMNS
+from meteo_spark.schemas import CSV_COLUMNS, LOADED_COLUMNS
 from tests.tables import at, city, csv_file, hours_from, messages, nest, observation, reading, write_tables
 
 # Stretches across the start of 1970, a leap day, midsummer, both daylight-saving changes and New Year.
@@ -92,6 +92,15 @@ def _csv_lines():
         *csv_file(9, "01", _HEADER, "2000-01-01T05:00,9,9,9,9", "2000-01-01T05:00,8,8,8,8"),
         *csv_file(10, "01", _HEADER, "2000-01-01T05:00,,7,7,7"),
         *csv_file(11, "QQ", "temperature_2m (°C)", "4.5", "5"),
+        *csv_file(12, "QQ", "the header is lost", "2000-01-01T00:00,1.5")[1:],
+        *csv_file(
+            13,
+            "DD",
+            ",".join(column.header for column in CSV_COLUMNS),
+            *("2025-01-06T00:00" + f",{cell}" * 42 for cell in ("1", " 2 ", "1.5", "NaN", "", "#", '"3"', "\t4")),
+            "2025-01-06T01:00,1,2",
+            "2025-01-06T02:00" + ",7" * 30_000,
+        ),
     ]
 
 
@@ -131,10 +140,12 @@ def _topic_messages(dice):
 def _api_polls(dice):
     rows = []
     for poll_id in dice.sample(range(1000), 150):
-        name, time = dice.choice(["Town AA", "Town AA", "town aa", "Niš"]), dice.choice(hours_from("2025-01-10", 40, 0.25))
+        name = dice.choice(["Town AA", "Town AA", "town aa", "Niš"])
+        time = dice.choice(hours_from("2025-01-10", 40, 0.25))
         answer = nest(location_name=name, last_updated=f"{time:%Y-%m-%d %H:%M}", **_live_fields(dice))
-        status, response = dice.choice([(200, answer), (200, answer), (200, {}), (200, None), (503, None), (429, answer)])
-        rows.append({"poll_id": poll_id, "polled_at": time, "asked_name": name, "status_code": status, "response": response})
+        outcomes = [(200, answer), (200, answer), (200, {}), (200, None), (503, None), (429, answer)]
+        status, response = dice.choice(outcomes)
+        rows.append(dict(poll_id=poll_id, polled_at=time, asked_name=name, status_code=status, response=response))
     return rows
 
 

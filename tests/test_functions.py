@@ -40,7 +40,8 @@ def test_clock_arithmetic_ignores_the_sessions_zone(spark, time):
 
 
 def test_only_the_feeds_own_form_is_a_live_time(spark):
-    others = ["2025-02-29 10:00", "2025-01-01 24:00", "2025-01-01T10:00", "2025-01-01 10:00\n", "2025-1-1 1:00", "2025", ""]
+    others = ["2025-02-29 10:00", "2025-01-01 24:00", "2025-01-01T10:00", "2025-01-01 10:00\n"]
+    others += ["2025-1-1 1:00", "2025", ""]
     parsed = evaluate(spark, text.parse_live_time, "string", ["2024-02-29 23:45", *others])
     assert parsed == [at("2024-02-29 23:45")] + [None] * len(others)
 

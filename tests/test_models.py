@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meteo_spark.climate.covariation import run_temperature_patterns
 from meteo_spark.climate.temperature import run_approx_temperature_percentiles
+from meteo_spark.climate.temperature_sql import TEMPERATURES
 from meteo_spark.models import breaks, day_types, felt_temperature, forecasts, outliers, wind_distribution
 from meteo_spark.quality.feed import run_approx_feed_coverage
 from meteo_spark.sources.datasets import read_observations
@@ -60,7 +61,8 @@ def test_gust_percentiles(spark, data_dir):
 def test_feed_coverage(spark, request, tables):
     folder = request.getfixturevalue(tables)
     exact = f"""WITH {READINGS}
-                SELECT event_time::DATE, count(*), count(DISTINCT location_name), count(DISTINCT (location_name, event_time))
+                SELECT event_time::DATE, count(*), count(DISTINCT location_name),
+                       count(DISTINCT (location_name, event_time))
                 FROM located GROUP BY ROLLUP (1)"""
     expected = {date: counts for date, *counts in run_sql(folder, exact).fetchall()}
     found = {date: counts for date, *counts in run_approx_feed_coverage(spark, folder).collect()}
@@ -136,9 +138,10 @@ def test_day_types_are_tight_clusters_numbered_from_cold_to_warm(spark, sample_d
 
 
 def test_day_types_of_identical_days(spark):
-    weather = {"temperature_2m_c": 0.1, "relative_humidity_2m_percent": 1, "cloud_cover_percent": 1, "wind_speed_10m_kmh": 1.0}
-    rows = [observation("AA", day, **weather) for day in hours_from("2000-01-01", 3, 24)] + [observation("BB", "2000-01-01")]
-    assert [row.day_type for row in day_types.weather_day_types(frame(spark, "observations", rows)).collect()] == [0] * 3
+    weather = dict(temperature_2m_c=0.1, relative_humidity_2m_percent=1, cloud_cover_percent=1, wind_speed_10m_kmh=1.0)
+    rows = [observation("AA", day, **weather) for day in hours_from("2000-01-01", 3, 24)]
+    found = day_types.weather_day_types(frame(spark, "observations", [*rows, observation("BB", "2000-01-01")]))
+    assert [row.day_type for row in found.collect()] == [0] * 3
 
 
 def test_temperature_forecast_beats_yesterdays_weather(spark, large_dir):
@@ -161,7 +164,8 @@ def test_forecasts_cover_every_period_that_follows_a_known_one(spark, data_dir):
                               FROM observations WHERE precipitation_mm IS NOT NULL GROUP BY ALL)
                SELECT b.* FROM hours a JOIN hours b ON a.city = b.city AND a.hour + INTERVAL 1 HOUR = b.hour
                WHERE year(b.hour) >= 2015"""
-    for job, periods in ((forecasts.run_forecast_next_day_temperature, days), (forecasts.run_forecast_next_hour_rain, hours)):
+    jobs = {forecasts.run_forecast_next_day_temperature: days, forecasts.run_forecast_next_hour_rain: hours}
+    for job, periods in jobs.items():
         rows = job(spark, data_dir).collect()
         assert all(math.isfinite(row[-1]) for row in rows)
         assert_same_rows([row[:-1] for row in rows], run_sql(data_dir, periods).fetchall())
@@ -206,10 +210,12 @@ def test_a_value_that_contradicts_the_other_measures_stands_out(spark, profiles_
         row("AA", "2001-07-03", 20.0, 20.0, 20.0, wind_direction_10m=999),
         row("AA", None, None, None, None),
     ]
-    scored = outliers.unusual_observations(frame(spark, "observations", rows), profiles_per_broadcast=profiles_per_broadcast)
+    table = frame(spark, "observations", rows)
+    scored = outliers.unusual_observations(table, profiles_per_broadcast=profiles_per_broadcast)
     scores = scored.collect()
     assert len(scores) == len(rows)
-    assert {(row.time, row.suspect_measure, row.suspect_value, row.n_impossible) for row in scores if row.is_unusual} == {
+    flagged = [row for row in scores if row.is_unusual]
+    assert {(row.time, row.suspect_measure, row.suspect_value, row.n_impossible) for row in flagged} == {
         (at("2001-07-01"), "temperature_2m_c", 27, 0),
         (at("2001-07-03"), "wind_direction_10m", 999, 1),
     }
@@ -247,3 +253,17 @@ def test_a_moved_station_is_found_and_corrected_and_its_neighbours_are_not(spark
     trends = {row.city: row for row in breaks.corrected_warming_trend(series).collect()}
     assert trends["AA"].corrected_c_per_decade == pytest.approx(trends["BB"].measured_c_per_decade, abs=0.25)
     assert trends["AA"].measured_c_per_decade > trends["BB"].measured_c_per_decade + 0.8
+
+
+def test_the_corrected_series_has_exactly_the_measured_months(spark, data_dir):
+    series = breaks.run_series_break_detection(spark, data_dir).collect()
+    assert_same_rows([row[:4] for row in series], run_sql(data_dir, f"WITH {TEMPERATURES} FROM months").fetchall())
+    assert all(math.isfinite(row.corrected_temperature) for row in series)
+
+
+def test_every_observation_is_scored_and_nearly_all_spikes_are_flagged(spark, large_dir):
+    scored = outliers.run_unusual_observations(spark, large_dir).toPandas()
+    assert len(scored) == len(run_sql(large_dir, "FROM observations"))
+    assert scored.is_unusual.mean() < 0.01
+    apart = "SELECT city, time FROM observations WHERE abs(temperature_2m_c - apparent_temperature_c) > 15"
+    assert scored.merge(run_sql(large_dir, apart).df().dropna()).is_unusual.mean() > 0.9

@@ -33,7 +33,8 @@ def haversine_km(a, b):
 def scattered(dice, count):
     """Points in clusters at a pole, on the date line and where equator and prime meridian cross."""
     centres = dice.choices([(89.0, 0.0, 180), (-20.0, 180.0, 1), (0.0, 0.0, 1)], k=count)
-    return [(lat + dice.uniform(-1, 1), (lon + dice.uniform(-wide, wide) + 180) % 360 - 180) for lat, lon, wide in centres]
+    points = ((lat + dice.uniform(-1, 1), lon + dice.uniform(-wide, wide)) for lat, lon, wide in centres)
+    return [(lat, (lon + 180) % 360 - 180) for lat, lon in points]
 
 
 @pytest.mark.parametrize("k", [1, 3])
@@ -54,12 +55,14 @@ def test_side_by_side_matches_null_keys(spark):
 
 
 def test_earlier_max_reaches_across_empty_blocks(spark, dice):
-    rows = [(key, at, dice.choice([None, dice.randrange(99)])) for key in ("a", None) for at in dice.sample(range(-99, 99), 30)]
+    places = [(key, at) for key in ("a", None) for at in dice.sample(range(-99, 99), 30)]
+    rows = [(*place, dice.choice([None, dice.randrange(99)])) for place in places]
     table = spark.createDataFrame(rows, "key string, at int, value int")
     found = series.with_earlier_max(table, "earlier", "value", ["key"], ["at"], series.block_of("at", 7))
 
     def earlier(key, at, _):
-        return max((value for other, then, value in rows if other == key and then < at and value is not None), default=None)
+        values = (value for other, then, value in rows if other == key and then < at and value is not None)
+        return max(values, default=None)
 
     assert_same_rows(found.collect(), [(*row, earlier(*row)) for row in rows])
 
@@ -132,19 +135,22 @@ def test_eigenvectors_of_matrices_of_any_rank(spark, direct_limit, rank):
     factors = np.random.default_rng(3).normal(size=(rank, 20)) * 0.6 ** np.arange(rank)[:, None]
     matrix = factors.T @ factors
     half = [(f"{i:02}", f"{j:02}", float(matrix[i, j])) for i in range(20) for j in range(i, 20)]
-    found = tuples(leading_eigenvectors(spark.createDataFrame(half, "a string, b string, value double"), 20, 3, direct_limit))
+    entries = spark.createDataFrame(half, "a string, b string, value double")
+    found = tuples(leading_eigenvectors(entries, 20, 3, direct_limit))
     vectors = np.array([row[3] for row in found]).reshape(3, 20)
     eigenvalues = np.linalg.eigvalsh(matrix)[::-1][:3]
     assert vectors @ vectors.T == pytest.approx(np.eye(3), abs=1e-6)
     assert vectors @ matrix == pytest.approx(eigenvalues[:, None] * vectors, abs=1e-4)
-    assert [row[2] for row in found[::20]] == (pytest.approx(eigenvalues / matrix.trace(), abs=1e-9) if rank else [None] * 3)
+    shares = pytest.approx(eigenvalues / matrix.trace(), abs=1e-9) if rank else [None] * 3
+    assert [row[2] for row in found[::20]] == shares
 
 
 def test_least_squares_equals_numpy_and_notices_dependent_features(spark, dice):
     free = [("free", dice.uniform(990, 1010), dice.uniform(0, 9), dice.gauss(0, 5)) for _ in range(50)]
     dependent = [("dependent", x, 0.1 * x + 3, 2 * x + 1) for x in map(float, range(20))]
     constant = [("constant", 0.1, x, x) for x in map(float, range(20))]
-    table = spark.createDataFrame([*free, *dependent, *constant, ("one", 1.0, 2.0, 3.0)], "key string, a double, b double, y double")
+    rows = [*free, *dependent, *constant, ("one", 1.0, 2.0, 3.0)]
+    table = spark.createDataFrame(rows, "key string, a double, b double, y double")
     fits = {fit.key: fit for fit in least_squares(table, "y", ["a", "b"], ["key"]).collect()}
 
     solution, [squares], *_ = np.linalg.lstsq([(1, a, b) for _, a, b, _ in free], [row[3] for row in free])

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from meteo_spark.jobs import all_jobs
 from meteo_spark.operators.joins import BROADCAST_LIMIT_SETTING
+from meteo_spark.operators.series import with_even_blocks
 from meteo_spark.plans import history
 from meteo_spark.plans.dashboards import observations_in_context
 from meteo_spark.session import temporary_settings
-from meteo_spark.sources.datasets import read_observations
+from meteo_spark.sources.datasets import read_observations, read_polls
 from tests.tables import assert_matches_sql
 from tests.test_against_sql import statement_for
 
@@ -38,7 +39,9 @@ def plan_of(spark, sample_dir):
 def with_a_hot_day(spark, sample_dir):
     """The sample's observations, and ten times as many for one city on one day."""
     hot = spark.range(200_000).selectExpr(
-        "'AA' AS city", "timestampadd(MILLISECOND, id, TIMESTAMP_NTZ '2000-01-01') AS time", "rand(1) AS temperature_2m_c"
+        "'AA' AS city",
+        "timestampadd(MILLISECOND, id, TIMESTAMP_NTZ '2000-01-01') AS time",
+        "rand(1) AS temperature_2m_c",
     )
     return read_observations(spark, sample_dir).unionByName(hot, allowMissingColumns=True)
 
@@ -95,3 +98,10 @@ def test_a_hot_city_is_written_by_several_tasks(spark, warehouse, with_a_hot_day
     with temporary_settings(spark, TINY_PARTITIONS):
         history.import_history(warehouse, with_a_hot_day)
     assert sum("/city=AA/" in path for path in warehouse.read(history.HISTORY).inputFiles()) > 1
+
+
+def test_outages_run_across_the_blocks_of_a_crowded_series(spark, awkward_dir):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        polls = read_polls(spark, awkward_dir).where("asked_name = 'Town AA'")
+        assert with_even_blocks(polls, ["asked_name"], ["poll_id"]).select("block").distinct().count() == 8
+        assert_matches_sql(JOBS["poll_outages"](spark, awkward_dir), awkward_dir, statement_for("poll_outages"))

@@ -14,7 +14,9 @@ def history(spark):
     return lambda *rows: frame(spark, "observations", rows)
 
 
-@pytest.mark.parametrize(("amounts", "weighted", "plain"), [([0.5] * 24, 288, 12), ([1.0, 2.0, None], 9, 3), ([None], None, None)])
+@pytest.mark.parametrize(
+    ("amounts", "weighted", "plain"), [([0.5] * 24, 288, 12), ([1.0, 2.0, None], 9, 3), ([None], None, None)]
+)
 def test_precipitation_counts_once_for_each_row_of_its_day(history, amounts, weighted, plain):
     hours = hours_from("2000-05-01", len(amounts))
     day = history(*(observation("AA", hour, precipitation_mm=mm) for hour, mm in zip(hours, amounts, strict=True)))
@@ -33,7 +35,8 @@ def test_cloudy_days_are_cloudy_rows_over_24_rounded_up(history):
 
 def test_a_years_winter_is_its_own_january_and_december(history):
     readings = {"2000-01-05": -4.0, "2000-12-05": 2.0, "2000-07-05": 20.0, "1999-12-31": -9.0}
-    table = summaries.winter_summary(history(*(observation("AA", day, temperature_2m_c=c) for day, c in readings.items())))
+    rows = (observation("AA", day, temperature_2m_c=degrees) for day, degrees in readings.items())
+    table = summaries.winter_summary(history(*rows))
     assert [row[1:4] for row in tuples(table)] == [(1999, 1, -9), (2000, 0, 20), (2000, 1, -1)]
 
 

@@ -21,7 +21,8 @@ def test_cells_go_by_their_own_files_header(spark):
         *csv_file(1, "AA", "time,temperature_2m (°C),rain (mm)", "2000-01-01T00:00,1.5,2"),
         *csv_file(2, "BB", "rain (mm),unknown,time", '3,"x,2000-01-01T01:00', "n/a,,never"),
     ]
-    rows = csv_files.delivered_rows(frame(spark, "csv_lines", lines)).select("city", "time", "temperature_2m_c", "rain_mm")
+    delivered = csv_files.delivered_rows(frame(spark, "csv_lines", lines))
+    rows = delivered.select("city", "time", "temperature_2m_c", "rain_mm")
     assert set(rows.collect()) == {
         ("AA", at("2000-01-01 00:00"), 1.5, 2.0),
         ("BB", at("2000-01-01 01:00"), None, 3.0),
@@ -34,8 +35,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (tmp_path / "long.csv").write_bytes("\r\n".join(text).encode("utf-8-sig"))
     (tmp_path / "short.csv").write_text("time\n\nlast")
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = csv_files.read_city_files(spark, [("AA", str(tmp_path / "long.csv")), ("BB", str(tmp_path / "short.csv"))])
-    expected = [("AA", number, line) for number, line in enumerate(text, 1)] + [("BB", 1, "time"), ("BB", 2, ""), ("BB", 3, "last")]
+        lines = csv_files.read_city_files(spark, [("AA", f"{tmp_path}/long.csv"), ("BB", f"{tmp_path}/short.csv")])
+    expected = [("AA", number, line) for number, line in enumerate(text, 1)]
+    expected += [("BB", 1, "time"), ("BB", 2, ""), ("BB", 3, "last")]
     assert sorted(lines.select("city", "line_no", "line_text").collect()) == expected
 
 
@@ -48,7 +50,8 @@ def test_a_plain_file_is_read_with_inferred_types_and_prepared(spark, tmp_path):
 
     prepared = csv_files.prepare_observations(raw, "AA")
     assert "et0_fao_evapotranspiration" not in prepared.columns
-    assert tuples(prepared.select("time", "cloud_cover_percent", "rain_mm", "snowfall_cm", "is_day", "note", "city")) == [
+    shown = prepared.select("time", "cloud_cover_percent", "rain_mm", "snowfall_cm", "is_day", "note", "city")
+    assert tuples(shown) == [
         (at("2024-03-31 02:00"), 80, 1.0, None, None, "kept", "AA"),
         (at("2024-03-31 03:00"), None, 2.0, 0.5, None, "too", "AA"),
     ]
@@ -58,13 +61,14 @@ def test_a_mistyped_field_is_null_by_itself(spark):
     value = reading("Niš", "2025-01-01 00:00", temp_c="n/a", humidity={"value": 5}, wind_kph=7, localtime_epoch=2**33)
     [row] = readings(frame(spark, "topic_messages", messages(value))).collect()
     present = {name: row[name] for name in READING_COLUMNS if row[name] is not None}
-    assert present == {"location_name": "Niš", "last_updated": "2025-01-01 00:00", "wind_kph": 7, "localtime_epoch": 2**33}
+    assert present == dict(location_name="Niš", last_updated="2025-01-01 00:00", wind_kph=7, localtime_epoch=2**33)
 
 
 @pytest.mark.parametrize("columns", [READING_COLUMNS, ["location_name"]])
 def test_damaged_messages_are_objects_exactly_when_python_says_so(spark, columns):
     # A made-up message, cut at every length and with single bytes dropped or changed.
-    dice, whole = random.Random(5), reading("Town", "2025-01-01 00:00", lat=1.5, temp_c=-2.5, condition_text="Fog", uv=None)
+    dice = random.Random(5)
+    whole = reading("Town", "2025-01-01 00:00", lat=1.5, temp_c=-2.5, condition_text="Fog", uv=None)
     damaged = [whole[:end] for end in range(len(whole) + 1)]
     for position in range(len(whole)):
         replacements = [b"", *(bytes([byte]) for byte in dice.sample(b'{}[]",:\\x0 \'', 4))]

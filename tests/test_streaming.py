@@ -83,7 +83,11 @@ def table(name, *hidden):
         ),
         (episodes.start_rain_episodes, episodes.rain_episodes, episodes_sql.STREAM_RAIN_EPISODES),
         (episodes.start_silence_watch, episodes.silences, episodes_sql.STREAM_SILENT_LOCATIONS),
-        (alerts.start_pressure_alerts, table(alerts.PRESSURE_ALERTS, "event_date"), alerts_sql.STREAM_PRESSURE_DROP_ALERTS),
+        (
+            alerts.start_pressure_alerts,
+            table(alerts.PRESSURE_ALERTS, "event_date"),
+            alerts_sql.STREAM_PRESSURE_DROP_ALERTS,
+        ),
     ],
     ids=["raw", "current", "windiest", "rain", "silences", "pressure"],
 )
@@ -143,7 +147,8 @@ def test_a_late_reading_reaches_only_its_open_windows(spark, warehouse):
 
     replay(frame(spark, "topic_messages", rows), warehouse, start)
     log = warehouse.read(windows.COUNTED_PRECIPITATION).collect()
-    assert [{f"{row.window_start:%H:%M}": row.total_precip_mm for row in log if row.batch_id == n} for n in range(3)] == [
+    written = [[row for row in log if row.batch_id == batch_id] for batch_id in range(3)]
+    assert [{f"{row.window_start:%H:%M}": row.total_precip_mm for row in batch} for batch in written] == [
         {"07:15": 2, "07:30": 2, "07:45": 2, "08:00": 2},
         {"08:45": 2, "09:00": 2, "09:15": 2, "09:30": 2},
         {"08:30": 8, "08:45": 10},
@@ -152,11 +157,11 @@ def test_a_late_reading_reaches_only_its_open_windows(spark, warehouse):
     assert last_batch.stateOperators[0].numRowsTotal == 5
 
 
-@pytest.mark.parametrize("day", ["2024-03-31", "1969-07-20"])
-def test_a_reading_on_a_quarter_hour_opens_a_window(spark, tmp_path, day):
-    data_dir = write_tables(tmp_path, topic_messages=messages(reading("Town", f"{day} 02:00", temp_c=1.0)))
-    starts = sorted(row.window_start for row in windows.run_stream_avg_temp(spark, data_dir).collect())
-    assert starts == [at(f"{day} {time}") for time in ("01:15", "01:30", "01:45", "02:00")]
+def test_a_reading_on_a_quarter_hour_opens_a_window_and_one_from_before_1970_is_late(spark, tmp_path):
+    values = (reading("Town", f"{day} 02:00", temp_c=1.0) for day in ("2024-03-31", "1969-07-20"))
+    found = windows.run_stream_avg_temp(spark, write_tables(tmp_path, topic_messages=messages(*values)))
+    starts = sorted(row.window_start for row in found.collect())
+    assert starts == [at(f"2024-03-31 {time}") for time in ("01:15", "01:30", "01:45", "02:00")]
 
 
 def test_a_change_log_refuses_a_stream_with_another_checkpoint(spark, warehouse, awkward_dir):

@@ -11,7 +11,7 @@ from meteo_spark.sources import storage
 from meteo_spark.sources.csv_files import delivered_rows
 from meteo_spark.sources.datasets import read_csv_lines, read_observations
 from meteo_spark.sources.warehouse import Warehouse
-from tests.tables import assert_same_rows, at, csv_file, frame, observation, tuples
+from tests.tables import assert_same_rows, csv_file, frame, observation, tuples
 
 HEADER = "time,temperature_2m (°C)"
 
@@ -113,6 +113,9 @@ def test_mistaken_names_are_refused(spark, warehouse, tmp_path):
         warehouse.read("missing")
     with pytest.raises(ValueError, match="lies in"):
         Warehouse(spark, str(tmp_path), warehouse.database)
+    (tmp_path / "data").mkdir()
+    with pytest.raises(ValueError, match="other files"):
+        Warehouse(spark, str(tmp_path), "elsewhere")
 
 
 def test_refreshing_wind_equals_a_rebuild_and_leaves_other_years_alone(spark, warehouse, sample_dir):
@@ -124,7 +127,8 @@ def test_refreshing_wind_equals_a_rebuild_and_leaves_other_years_alone(spark, wa
     recent = delivered_rows(read_csv_lines(spark, sample_dir)).where("time IS NULL OR year(time) >= 2000")
     history.append_delivery(warehouse, recent)
     summaries.refresh_wind(warehouse, warehouse.read(history.HISTORY), recent)
-    assert_same_rows(warehouse.read("wind").drop("year").collect(), summaries.daily_wind(history.read_history(warehouse)).collect())
+    rebuilt = summaries.daily_wind(history.read_history(warehouse))
+    assert_same_rows(warehouse.read("wind").drop("year").collect(), rebuilt.collect())
     assert others and set(local(warehouse).glob("wind/year=1980/*.parquet")) == others
 
 
@@ -159,8 +163,11 @@ def test_reports_from_stored_tables_equal_those_from_the_observations(spark, awk
         assert_same_rows(reports.stored_report(warehouse, name).collect(), direct.collect())
 
 
-def test_intermediate_results_go_to_the_shared_folder_and_end_with_their_scope(spark, tmp_path):
-    (tmp_path / "other").mkdir()
-    with temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), storage.scratch_scope():
-        assert all(str(tmp_path) in path for path in storage.materialize(spark.range(5)).inputFiles())
-    assert [path.name for path in tmp_path.iterdir()] == ["other"]
+def test_intermediate_results_go_to_the_shared_folder_and_end_with_their_scope(spark):
+    shared = Path(str(storage.shared_folder(spark)).removeprefix("file:"))
+    lasting = storage.materialize(spark.range(5))
+    with storage.scratch_scope():
+        files = [Path(path.removeprefix("file:")) for path in storage.materialize(spark.range(5)).inputFiles()]
+        assert files and all(path.exists() and path.is_relative_to(shared) for path in files)
+    assert not any(path.exists() for path in files)
+    assert lasting.count() == 5
