@@ -20,6 +20,7 @@ from meteo_spark.sources.csv_files import delivered_rows, read_city_files, read_
 from meteo_spark.sources.topic import FolderTopic, KafkaTopic, Topic
 from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.streaming import alerts, boards, episodes, live, row_tables, windows
+from meteo_spark.streaming.compaction import compact_log
 from meteo_spark.streaming.inbox import start_inbox
 from meteo_spark.streaming.publish import publish_readings
 from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, StreamGroup
@@ -86,7 +87,7 @@ def _build(options: argparse.Namespace) -> None:
         quarantine_lines(warehouse, lines)
     rows = warehouse.read(ACCEPTED_LINES) if options.quarantine else delivered_rows(lines)
     history.create_history(warehouse, bool(options.by_year))
-    build_warehouse(warehouse, rows, LOADS[options.mode])
+    build_warehouse(warehouse, rows, LOADS[options.mode], options.incremental)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -114,6 +115,13 @@ def _live(options: argparse.Namespace) -> None:
     StreamGroup(*starts).await_termination()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Fold the window tables' new batches into tables with one row per window."""
+    warehouse = _warehouse(options)
+    for table in windows.WINDOW_TABLES:
+        compact_log(warehouse, table)
+
+
 def _watch(options: argparse.Namespace) -> None:
     """Append city CSV files to the history as they arrive in a folder."""
     start_inbox(options.inbox, _warehouse(options), options.trigger).awaitTermination()
@@ -169,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--inbox", help="folder with the files of each city in city=<code>/")
     files.add_argument("--city", nargs=2, action="append", metavar=("CODE", "PATH"), help="a city's file or folder")
     build.add_argument("--mode", choices=LOADS, default="append")
+    build.add_argument("--incremental", action="store_true", help="redo only the touched part of the summaries")
     build.add_argument("--quarantine", action="store_true", help="set bad lines aside instead of loading them")
 
     command("report", _report, _add_warehouse, _add_output).add_argument("report", choices=STANDARD_REPORTS)
@@ -182,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     consume = command("live", _live, _add_warehouse, _add_topic, _add_trigger)
     consume.add_argument("--streams", nargs="+", choices=STREAMS, default=["live_tables"])
 
+    command("compact", _compact, _add_warehouse)
+
     command("watch", _watch, _add_warehouse, _add_trigger).add_argument("inbox")
     return parser
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from meteo_spark.operators.joins import side_by_side
 from meteo_spark.plans.adhoc import expose_tables
-from meteo_spark.plans.history import HISTORY, append_delivery, scratch_history
-from meteo_spark.plans.summaries import REPORT_TABLES, rebuild_summary
+from meteo_spark.plans.history import HISTORY, append_delivery, reload_cities, scratch_history
+from meteo_spark.plans.summaries import REPORT_TABLES, rebuild_summary, refresh_summary, touched_days
 from meteo_spark.sources.csv_files import delivered_rows
 from meteo_spark.sources.datasets import read_csv_lines
 from meteo_spark.sources.warehouse import Warehouse
@@ -54,29 +54,36 @@ def _attempt(stage: str, work: Callable[[], object]) -> StageResult:
     return result
 
 
-def _rebuild_report_tables(warehouse: Warehouse) -> list[StageResult]:
+def _update_report_tables(warehouse: Warehouse, touched: DataFrame | None) -> list[StageResult]:
     """The summaries read different columns and don't depend on each other, so they run at once."""
     history = warehouse.read(HISTORY)
-    with_callers_job_group = inheritable_thread_target(warehouse.spark)
+    update = rebuild_summary if touched is None else partial(refresh_summary, touched=touched)
     with ThreadPoolExecutor(len(REPORT_TABLES)) as pool:
-        running = [
-            pool.submit(with_callers_job_group(_attempt), name, partial(rebuild_summary, warehouse, name, history))
-            for name in REPORT_TABLES
-        ]
+        running = []
+        for name in REPORT_TABLES:
+            attempt_in_callers_job_group = inheritable_thread_target(warehouse.spark)(_attempt)
+            running.append(pool.submit(attempt_in_callers_job_group, name, partial(update, warehouse, name, history)))
     return [stage.result() for stage in running]
 
 
-def build_warehouse(warehouse: Warehouse, delivered: DataFrame, load: Load = append_delivery) -> list[StageResult]:
+def build_warehouse(
+    warehouse: Warehouse, delivered: DataFrame, load: Load = append_delivery, incremental: bool = False
+) -> list[StageResult]:
     """Load the delivered rows into table ``data``, then replace ``winter``, ``wind`` and ``cloudy_season``.
 
+    ``incremental`` redoes only the days and years that the delivery touches, which spares a scan of the
+    whole history. The summaries must have been up to date before.
+
     Every stage is logged. A failed load skips the summaries; a failed summary doesn't hold up the
     others. Either ends in :class:`BuildFailed`, after which the same call can simply be made again.
     """
+    if incremental and load is reload_cities:
+        raise ValueError("a reload also removes days that the delivery doesn't touch, so it needs a full rebuild")
     stages = [_attempt("load", partial(load, warehouse, delivered))]
     if stages[0].error:
         stages += [StageResult(name, "skipped") for name in REPORT_TABLES]
     else:
-        stages += _rebuild_report_tables(warehouse)
+        stages += _update_report_tables(warehouse, touched_days(delivered) if incremental else None)
     errors = [result.error for result in stages if result.error]
     if errors:
         raise BuildFailed(stages) from errors[0]
@@ -103,3 +110,12 @@ def run_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     build_warehouse(warehouse, delivered_rows(read_csv_lines(spark, data_dir)))
     expose_tables(warehouse)
     return yearly_overview(warehouse)
+
+
+def run_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered files to a warehouse that is up to date, redoing only what they touch."""
+    warehouse = scratch_history(spark, data_dir)
+    for name in REPORT_TABLES:
+        rebuild_summary(warehouse, name, warehouse.read(HISTORY))
+    build_warehouse(warehouse, delivered_rows(read_csv_lines(spark, data_dir)), incremental=True)
+    return yearly_overview(warehouse)

@@ -15,3 +15,5 @@ years AS (
 )
 SELECT years.*, cloudy_days, total_precipitation_mm
 FROM years JOIN season ON season.city = years.city AND season.year IS NOT DISTINCT FROM years.year"""
+
+REFRESH_WAREHOUSE = BUILD_WAREHOUSE

@@ -87,16 +87,17 @@ def _stored_wind(observations: DataFrame) -> DataFrame:
 
 
 class Summary(NamedTuple):
-    """How a derived table follows from the history, and how it is partitioned."""
+    """A derived table: how it follows from the history, its partitions, and the least part that can be redone."""
 
     derive: Callable[[DataFrame], DataFrame]
     partition_by: tuple[str, ...] = ()
+    grain: tuple[str, ...] = ()
 
 
 SUMMARIES = {
-    "winter": Summary(winter_summary),
-    "wind": Summary(_stored_wind, partition_by=("year",)),
-    "cloudy_season": Summary(cloudy_season),
+    "winter": Summary(winter_summary, grain=("city", "year")),
+    "wind": Summary(_stored_wind, partition_by=("year",), grain=("city", "day")),
+    "cloudy_season": Summary(cloudy_season, grain=("city", "year")),
     "wind_by_direction": Summary(wind_by_direction),
 }
 REPORT_TABLES = ("winter", "wind", "cloudy_season")
@@ -108,19 +109,27 @@ def rebuild_summary(warehouse: Warehouse, name: str, observations: DataFrame) ->
     return warehouse.replace(name, summary.derive(observations), summary.partition_by)
 
 
-def refresh_wind(warehouse: Warehouse, history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Redo the days of table ``wind`` that a delivery touches, and return their ``city`` and ``day``.
+def touched_days(delivered: DataFrame) -> DataFrame:
+    """The different ``city``, ``day`` and ``year`` of a delivery, computed once and ready for joining."""
+    days = delivered.select("city", calendar_date("time").alias("day")).distinct()
+    return broadcast_if_small(days.select("city", day_key("day").alias("day"), F.year("day").alias("year")))
 
-    ``history`` already holds the delivery and has the column ``year``, as table ``data`` does. Only
-    its touched partitions are read, and only the touched years of ``wind`` are written.
+
+def refresh_summary(warehouse: Warehouse, name: str, history: DataFrame, touched: DataFrame) -> None:
+    """Redo only the city-days or city-years of a summary that hold :func:`touched_days`.
+
+    ``history`` already holds the delivery and has the column ``year``, as table ``data`` does; only
+    its touched partitions are read. A table that is missing or has no such grain is built in full.
     """
-    key = ["city", "day"]
-    days = delivered.select("city", calendar_date("time").alias("day"), F.year("time").alias("year"))
-    touched = broadcast_if_small(days.distinct())
-    nearby = history.where(in_partitions_of(touched, ["city", "year"])).withColumn("day", calendar_date("time"))
-    redone = _stored_wind(join_matching_nulls(nearby, touched, key, "left_semi"))
-    warehouse.upsert("wind", redone, key)
-    return touched.select("city", day_key("day").alias("day"))
+    summary = SUMMARIES[name]
+    if not (summary.grain and warehouse.exists(name)):
+        rebuild_summary(warehouse, name, history)
+        return
+    affected = history.where(in_partitions_of(touched, ["city", "year"]))
+    if "day" in summary.grain:
+        dated = affected.withColumn("day", day_key("time"))
+        affected = join_matching_nulls(dated, touched.drop("year"), summary.grain, "left_semi")
+    warehouse.upsert(name, summary.derive(affected), summary.grain)
 
 
 def _run_rebuild(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -160,6 +169,8 @@ def run_refresh_daily_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuild_summary(warehouse, "wind", observations)
     delivered = delivered_rows(read_csv_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)
     history = observations.unionByName(delivered).withColumn("year", F.year("time"))
-    redone = refresh_wind(warehouse, history, delivered).withColumn("refreshed", F.lit(True))
+    touched = touched_days(delivered)
+    refresh_summary(warehouse, "wind", history, touched)
+    redone = touched.select("city", "day", F.lit(True).alias("refreshed"))
     wind = warehouse.read("wind").drop("year")
     return join_matching_nulls(wind, redone, ["city", "day"], "left").fillna({"refreshed": False})

@@ -47,7 +47,7 @@ class KafkaTopic:
     def publish(self, records: DataFrame) -> None:
         """Send records of ``key``, ``value`` and ``headers``, each at least once."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        records.write.format("kafka").options(**{**options, **self.options}).save()
+        records.write.format("kafka").mode("append").options(**{**options, **self.options}).save()
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,10 @@
 """A catalog database of Parquet tables, written in ways that are safe to repeat after a crash."""
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,15 +18,29 @@ from meteo_spark.sources.storage import SharedPath, kept_for_reuse, scratch_fold
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def _is_among(column: str, values: Sequence[object]) -> Column:
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.col(column).isNull() if None in values else listed
+
+
 def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     """A filter for the partitions that ``rows`` fall in, which Spark applies before reading files.
 
-    One short text per partition is fetched, so no more than the catalog lists for the table.
+    One row per partition is fetched, so no more than the catalog lists for the table. The column with
+    the most values is matched against lists, which keeps the filter shallow.
     """
     if not partition_by:
         return F.lit(True)
-    partition = F.to_json(F.struct(*partition_by))
-    return partition.isin([row[0] for row in rows.select(*partition_by).distinct().select(partition).collect()])
+    partitions = rows.select(*partition_by).distinct().collect()
+    *coarse, finest = sorted(partition_by, key=lambda column: len({partition[column] for partition in partitions}))
+    lists = defaultdict(list)
+    for partition in partitions:
+        lists[tuple((column, partition[column]) for column in coarse)].append(partition[finest])
+    alternatives = (
+        reduce(and_, (_is_among(column, [value]) for column, value in fixed), _is_among(finest, values))
+        for fixed, values in lists.items()
+    )
+    return reduce(or_, alternatives, F.lit(False))
 
 
 def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -83,11 +83,15 @@ def start_change_log(updates: DataFrame, warehouse: Warehouse, table: str, trigg
     return start_batches(updates, warehouse, table, partial(warehouse.write_batch, table), trigger)
 
 
+def latest_versions(log: DataFrame, keys: Sequence[str] = WINDOW_KEY) -> DataFrame:
+    """The row with the highest ``batch_id`` for each key of a change log."""
+    latest = (F.max_by(column, "batch_id").alias(column) for column in log.columns if column not in keys)
+    return log.groupBy(*keys).agg(*latest).select(*log.columns)
+
+
 def latest_rows(log: DataFrame, keys: Sequence[str] = WINDOW_KEY) -> DataFrame:
-    """The last version of each key in a change log, without ``batch_id``."""
-    shown = [column for column in log.columns if column != "batch_id"]
-    latest = (F.max_by(column, "batch_id").alias(column) for column in shown if column not in keys)
-    return log.groupBy(*keys).agg(*latest).select(*shown)
+    """The current state of a change log: its :func:`latest_versions` without ``batch_id``."""
+    return latest_versions(log, keys).drop("batch_id")
 
 
 def start_window_tables(

@@ -59,4 +59,6 @@ def test_polls_are_published_and_consumed(spark, command, ask, awkward_dir, tmp_
     main(["publish", f"{awkward_dir}/api_polls.parquet", *topic])
     command("live", *topic, "--once", "--streams", "live_tables", "current_conditions")
     assert ask("SELECT count(*) FROM raw") == [(spark.read.parquet(topic[1]).count(),)]
+    command("compact")
+    assert ask("SELECT count(*) FROM max_wind_compacted") == ask("SELECT count(*) FROM max_wind")
     assert ask("SELECT location_name FROM current_conditions") == [("Niš",), ("Town AA",), ("town aa",)]

@@ -3,6 +3,7 @@
 import random
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from meteo_spark.streaming import (
     alerts_sql,
     boards,
     boards_sql,
+    compaction,
     episodes,
     episodes_sql,
     hourly_history,
@@ -30,7 +32,17 @@ from meteo_spark.streaming import (
 from meteo_spark.streaming.inbox import start_inbox
 from meteo_spark.streaming.replay import replay
 from meteo_spark.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, StreamGroup, start_appending
-from tests.tables import add_rows, assert_matches_sql, at, frame, messages, reading, tuples, write_tables
+from tests.tables import (
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    messages,
+    reading,
+    tuples,
+    write_tables,
+)
 
 
 def forget_last_commit(warehouse):
@@ -133,6 +145,27 @@ def test_all_live_tables_resume_with_their_open_windows(spark, warehouse, tmp_pa
     assert [len(warehouse.read(name).columns) for name in ("raw", "processed")] == [33, 31]
 
 
+def test_compaction_never_changes_the_current_windows(spark, warehouse, monkeypatch):
+    schema = "location_name string, window_start timestamp_ntz, window_end timestamp_ntz, value int"
+    dice = random.Random(8)
+    keys = [(name, at(day), at(f"{day} 01:00")) for name in ("Town", None) for day in ("2025-01-01", "2025-01-02")]
+
+    def compact_and_die():
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(compaction, "_note_progress", Mock(side_effect=OSError("the application was killed")))
+            compaction.compact_log(warehouse, "log")
+
+    compact = partial(compaction.compact_log, warehouse, "log")
+    for batch_id, afterwards in enumerate([compact, Mock(), compact, compact_and_die, compact]):
+        batch = spark.createDataFrame([(*key, batch_id) for key in dice.sample(keys, 2)], schema)
+        warehouse.create_log("log", batch.schema)
+        warehouse.write_batch("log", batch, batch_id)
+        afterwards()
+        expected = windows.latest_rows(warehouse.read("log")).collect()
+        assert_same_rows(compaction.current_windows(warehouse, "log").collect(), expected)
+    assert warehouse.read("log_compacted").count() == len(expected)
+
+
 def test_a_late_reading_reaches_only_its_open_windows(spark, warehouse):
     batches = [[("08:05", 1), ("08:05", 1)], [("09:30", 2)], [("08:50", 8), ("07:00", 16)]]
     rows = []

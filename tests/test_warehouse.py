@@ -126,12 +126,26 @@ def test_refreshing_wind_equals_a_rebuild_and_leaves_other_years_alone(spark, wa
 
     recent = delivered_rows(read_csv_lines(spark, sample_dir)).where("time IS NULL OR year(time) >= 2000")
     history.append_delivery(warehouse, recent)
-    summaries.refresh_wind(warehouse, warehouse.read(history.HISTORY), recent)
+    summaries.refresh_summary(warehouse, "wind", warehouse.read(history.HISTORY), summaries.touched_days(recent))
     rebuilt = summaries.daily_wind(history.read_history(warehouse))
     assert_same_rows(warehouse.read("wind").drop("year").collect(), rebuilt.collect())
     assert others and set(local(warehouse).glob("wind/year=1980/*.parquet")) == others
 
 
+@pytest.mark.parametrize("load", [history.append_delivery, history.upsert_delivery])
+def test_an_incremental_build_equals_a_full_one(stocked, delivered, load):
+    build.build_warehouse(stocked, delivered.limit(0), incremental=True)
+    build.build_warehouse(stocked, delivered, load, incremental=True)
+    for name in summaries.REPORT_TABLES:
+        rebuilt = summaries.SUMMARIES[name].derive(history.read_history(stocked))
+        assert_same_rows(stocked.read(name).collect(), rebuilt.collect())
+
+
+def test_a_reload_cannot_be_incremental(warehouse, delivered):
+    with pytest.raises(ValueError, match="full rebuild"):
+        build.build_warehouse(warehouse, delivered, history.reload_cities, incremental=True)
+
+
 def broken(*_):
     raise OSError("the disk is full")
 
