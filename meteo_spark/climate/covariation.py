@@ -7,7 +7,7 @@ from meteo_spark.climate.temperature import daily_anomalies
 from meteo_spark.operators.crossproducts import pair_sums
 from meteo_spark.operators.eigen import leading_eigenvectors
 from meteo_spark.sources.datasets import read_observations
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 # A series whose variation is below this share of its sum of squares is constant but for rounding.
 _CONSTANT_TOLERANCE = 1e-12

@@ -17,7 +17,7 @@ from meteo_spark.operators.rows import in_months
 from meteo_spark.operators.series import as_spans, merge_spans, with_trailing
 from meteo_spark.plans.summaries import CLOUDY_ABOVE_PERCENT
 from meteo_spark.sources.datasets import read_cities, read_observations
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 PRECIPITATION = "precipitation_mm"
 

@@ -27,7 +27,8 @@ def monthly_means(observations: DataFrame) -> DataFrame:
 
 def daily_anomalies(observations: DataFrame) -> DataFrame:
     """Each city-day's ``avg_temperature``, and its ``anomaly`` from the city's days of that calendar month."""
-    days = by_date(temperatures(observations), F.avg(TEMPERATURE).alias("avg_temperature"))
+    mean, count = F.avg(TEMPERATURE).alias("avg_temperature"), F.count("*").alias("n_rows")
+    days = by_date(temperatures(observations), mean, count)
     usual = F.avg("avg_temperature").over(Window.partitionBy("city", F.month("obs_date")))
     return days.withColumn("anomaly", F.round(F.col("avg_temperature") - usual, MEAN_DECIMALS))
 

@@ -13,12 +13,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteo_spark.climate.temperature import daily_anomalies, monthly_means, warming_trend
+from meteo_spark.climate.temperature import daily_anomalies, warming_trend
 from meteo_spark.operators.joins import side_by_side
 from meteo_spark.operators.proximity import neighbourhoods, with_neighbour_values
 from meteo_spark.operators.rows import with_calendar
 from meteo_spark.sources.datasets import read_cities, read_observations
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 # Tasks carry this module's functions with them, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,6 +67,14 @@ def _adjust_city(months: pd.DataFrame, min_months: int, min_shift_c: float) -> p
     return months.assign(break_shift_c=shift, adjustment_c=still_to_come)
 
 
+def _neighbour_differences(days: DataFrame, links: DataFrame, min_neighbours: int) -> DataFrame:
+    anomalies = days.select("city", "obs_date", F.col("anomaly").alias("value"))
+    median = F.when(F.count("neighbour_value") >= min_neighbours, F.median("neighbour_value"))
+    compared = with_neighbour_values(anomalies, "obs_date", links, median.alias("neighbour_median"))
+    difference = F.median(F.col("value") - F.col("neighbour_median")).alias("neighbour_difference_c")
+    return with_calendar(compared, "obs_date").groupBy(*_MONTH).agg(difference)
+
+
 def series_break_detection(
     observations: DataFrame,
     cities: DataFrame,
@@ -89,13 +97,10 @@ def series_break_detection(
     def adjust(months: pd.DataFrame) -> pd.DataFrame:
         return _adjust_city(months, min_months, min_shift_c)
 
-    anomalies = daily_anomalies(observations).select("city", "obs_date", F.col("anomaly").alias("value"))
-    median = F.when(F.count("neighbour_value") >= min_neighbours, F.median("neighbour_value"))
-    links = neighbourhoods(cities, radius_km)
-    days = with_neighbour_values(anomalies, "obs_date", links, median.alias("neighbour_median"))
-    difference = F.median(F.col("value") - F.col("neighbour_median")).alias("neighbour_difference_c")
-    differences = with_calendar(days, "obs_date").groupBy(*_MONTH).agg(difference)
-    months = side_by_side([monthly_means(observations), differences], _MONTH)
+    days = materialize(daily_anomalies(observations))
+    mean = (F.sum(F.col("avg_temperature") * F.col("n_rows")) / F.sum("n_rows")).alias("avg_temperature")
+    differences = _neighbour_differences(days, neighbourhoods(cities, radius_km), min_neighbours)
+    months = side_by_side([with_calendar(days, "obs_date").groupBy(*_MONTH).agg(mean), differences], _MONTH)
     adjusted = months.groupBy("city").applyInPandas(adjust, _RESULT_SCHEMA)
     return adjusted.withColumn("corrected_temperature", F.col("avg_temperature") + F.col("adjustment_c"))
 

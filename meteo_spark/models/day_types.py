@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteo_spark.operators.periods import by_date
 from meteo_spark.operators.rows import not_null
 from meteo_spark.sources.datasets import read_observations
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 _DAILY_MEANS = {
     "avg_temperature": "temperature_2m_c",

@@ -13,7 +13,7 @@ from meteo_spark.operators.regression import least_squares
 from meteo_spark.operators.rows import not_null
 from meteo_spark.operators.series import with_previous
 from meteo_spark.sources.datasets import read_observations
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 FIRST_TEST_YEAR = 2015
 

@@ -23,7 +23,7 @@ from meteo_spark.functions.calendar import season_name
 from meteo_spark.quality.archive import physical_limits
 from meteo_spark.schemas import MEASURES
 from meteo_spark.sources.datasets import read_observations
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 # Tasks carry this module's functions with them, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteo_spark.operators.joins import broadcast_if_small
+from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls
 from meteo_spark.sources.datasets import read_observations
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 # Newton's method squares its error, so after a relative step this small about 1e-12 is left.
 _FINAL_STEP = 1e-6
@@ -41,7 +41,7 @@ def _improve(speeds: DataFrame, fits: DataFrame) -> DataFrame:
     weight = F.col("count") * F.exp(shape * below_top)
     mean = F.sum(weight * below_top) / F.sum(weight)
     moments = (
-        speeds.join(fits, "city")
+        join_matching_nulls(speeds, fits, ["city"])
         .groupBy(*known)
         .agg(
             F.sum(weight).alias("weight"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteo_spark.operators.joins import join_matching_nulls
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteo_spark.operators.joins import broadcast_if_small
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 # Up to this many rows, the matrix takes 8 MB and is solved directly.
 DIRECT_SIZE_LIMIT = 1024

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.meteo.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -39,8 +39,8 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, as in a grouping. The left side's keys are kept.
 
-    Spark can split a hot key of this join even where one side is an aggregate by the same keys, which
-    it can't for a plain join, because there that side has no shuffle of its own.
+    It is also the join for keys that may be hot. Spark won't split a hot key if a step before or after
+    the join shares its shuffle, and no step shares that of a null-safe join.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A feature of whose variance the features before it leave less than this share adds nothing new.
+# If less than this share of a variable's variance is left unexplained, the rest is rounding noise.
 _DEPENDENCE_TOLERANCE = 1e-11
 
 
@@ -14,6 +14,11 @@ def _entry(row: int, column: int) -> str:
     return f"_cov_{min(row, column)}_{max(row, column)}"
 
 
+def _has_variance_left(index: int) -> Column:
+    enough = F.col(_entry(index, index)) > _DEPENDENCE_TOLERANCE * F.col(f"_variance_{index}")
+    return F.coalesce(enough, F.lit(False))
+
+
 def _sweep(size: int, pivot: int, usable: Column) -> dict[str, Column]:
     """The covariance matrix after the sweep operator has regressed all variables on one of them."""
     inverse = F.when(usable, 1 / F.col(_entry(pivot, pivot))).otherwise(0.0)
@@ -41,7 +46,7 @@ def least_squares(rows: DataFrame, target: str, features: Sequence[str], by: Seq
         *(F.avg(name).alias(f"_mean_{index}") for index, name in enumerate(variables)),
         *(
             F.when(F.max(name) > F.min(name), F.covar_pop(name, name)).alias(f"_variance_{index}")
-            for index, name in enumerate(features)
+            for index, name in enumerate(variables)
         ),
         *(
             F.covar_pop(variables[row], variables[column]).alias(_entry(row, column))
@@ -50,8 +55,7 @@ def least_squares(rows: DataFrame, target: str, features: Sequence[str], by: Seq
     )
     fits = fits.withColumn("is_unique", F.lit(True))
     for pivot in range(last):
-        enough_left = F.col(_entry(pivot, pivot)) > _DEPENDENCE_TOLERANCE * F.col(f"_variance_{pivot}")
-        usable = F.coalesce(enough_left, F.lit(False))
+        usable = _has_variance_left(pivot)
         fits = fits.withColumns({**_sweep(size, pivot, usable), "is_unique": F.col("is_unique") & usable})
 
     coefficients = [F.col(_entry(index, last)) for index in range(last)]
@@ -61,6 +65,6 @@ def least_squares(rows: DataFrame, target: str, features: Sequence[str], by: Seq
         "n_rows",
         (F.col(f"_mean_{last}") - explained_mean).alias("intercept"),
         F.array(*coefficients).alias("coefficients"),
-        F.sqrt(F.greatest(_entry(last, last), F.lit(0.0))).alias("rmse"),
+        F.when(_has_variance_left(last), F.sqrt(_entry(last, last))).otherwise(0.0).alias("rmse"),
         "is_unique",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteo_spark.functions.columns import ColumnOrName, as_column
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 # How many numbered days, hours or minutes of one series a task handles together.
 POSITIONS_PER_BLOCK = 2048

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meteo_spark.operators.joins import join_matching_nulls
 from meteo_spark.operators.rows import not_null
 from meteo_spark.schemas import OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
 from meteo_spark.sources.csv_files import delivered_rows
@@ -90,7 +91,8 @@ def upsert_delivery(warehouse: Warehouse, delivered: DataFrame) -> None:
     def overlay(stored: DataFrame, winners: DataFrame) -> DataFrame:
         known = stored.select(*_OBSERVATION_KEY).distinct().withColumn("outcome", F.lit("replaced"))
         marked = winners.join(known, _OBSERVATION_KEY, "left").withColumn("origin", F.coalesce("outcome", "origin"))
-        return stored.join(winners, _OBSERVATION_KEY, "left_anti").unionByName(marked.drop("outcome"))
+        kept = join_matching_nulls(stored, winners, _OBSERVATION_KEY, "left_anti")
+        return kept.unionByName(marked.drop("outcome"))
 
     create_history(warehouse)
     warehouse.merge(HISTORY, _as_stored(latest_delivered(delivered), "inserted"), overlay)

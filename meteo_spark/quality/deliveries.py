@@ -10,8 +10,8 @@ from meteo_spark.operators.joins import side_by_side
 from meteo_spark.schemas import LOADED_COLUMNS, OBSERVATION_COLUMNS
 from meteo_spark.sources.csv_files import PROVENANCE, data_lines, file_headers, prepare_observations, values_by_header
 from meteo_spark.sources.datasets import read_csv_lines
-from meteo_spark.sources.storage import kept_for_reuse
 from meteo_spark.sources.warehouse import Warehouse
+from meteo_spark.storage import kept_for_reuse
 
 ACCEPTED_LINES = "accepted_lines"
 QUARANTINED_LINES = "quarantined_lines"

@@ -18,8 +18,8 @@ from meteo_spark.sources.messages import (
     readings,
     timed_readings,
 )
-from meteo_spark.sources.storage import materialize
 from meteo_spark.sources.warehouse import Warehouse
+from meteo_spark.storage import materialize
 
 FEED_SUMMARIES = "feed_summaries"
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from meteo_spark.functions.calendar import as_wall_clock
 from meteo_spark.functions.text import mask_non_numeric, parse_archive_time
-from meteo_spark.operators.joins import broadcast_if_small
+from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls
 from meteo_spark.operators.rows import with_column_once
 from meteo_spark.schemas import (
     CSV_COLUMNS,
@@ -28,7 +28,7 @@ from meteo_spark.schemas import (
     CsvColumn,
 )
 from meteo_spark.session import temporary_settings
-from meteo_spark.sources.storage import materialize
+from meteo_spark.storage import materialize
 
 HEADER_NAMES = {column.header: column.name for column in CSV_COLUMNS}
 PROVENANCE = ("file_id", "line_no", "delivered_at")
@@ -106,7 +106,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("headers") != known, positions).alias("positions"),
     )
     filled = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
-    described = filled.join(broadcast_if_small(layouts), "file_id", "left")
+    described = join_matching_nulls(filled, broadcast_if_small(layouts), ["file_id"], "left")
     return described.where(~F.col("line_text").eqNullSafe(F.col("header_text"))).drop("header_text")
 
 

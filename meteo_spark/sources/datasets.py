@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from meteo_spark import schemas
-from meteo_spark.sources.storage import SharedPath
+from meteo_spark.storage import SharedPath
 
 TABLE_SCHEMAS = {
     "observations": schemas.OBSERVATIONS_SCHEMA,

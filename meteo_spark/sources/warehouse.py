@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from meteo_spark.operators.joins import join_matching_nulls
 from meteo_spark.session import temporary_settings
-from meteo_spark.sources.storage import SharedPath, kept_for_reuse, scratch_folder
+from meteo_spark.storage import SharedPath, kept_for_reuse, scratch_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 

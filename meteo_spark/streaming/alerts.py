@@ -13,8 +13,8 @@ from meteo_spark.operators.ranking import MEAN_DECIMALS
 from meteo_spark.operators.rows import not_null
 from meteo_spark.operators.series import with_trailing
 from meteo_spark.sources.messages import located_readings
-from meteo_spark.sources.storage import kept_for_reuse
 from meteo_spark.sources.warehouse import Warehouse
+from meteo_spark.storage import kept_for_reuse
 from meteo_spark.streaming.replay import consume_archive
 from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, start_batches
 

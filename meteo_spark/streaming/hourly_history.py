@@ -15,8 +15,8 @@ from meteo_spark.operators.joins import broadcast_if_small
 from meteo_spark.operators.periods import by_hour
 from meteo_spark.sources.datasets import read_cities, read_observations
 from meteo_spark.sources.messages import city_codes, located_readings
-from meteo_spark.sources.storage import kept_for_reuse
 from meteo_spark.sources.warehouse import Warehouse
+from meteo_spark.storage import kept_for_reuse
 from meteo_spark.streaming.replay import consume_archive
 from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, require_checkpoint, start_batches
 

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteo_spark.plans.history import append_delivery
 from meteo_spark.sources.csv_files import delivered_rows, inbox_text, number_lines
-from meteo_spark.sources.storage import scratch_scope
 from meteo_spark.sources.warehouse import Warehouse
+from meteo_spark.storage import scratch_scope
 from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, start_batches
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from meteo_spark.sources.datasets import read_polls
 from meteo_spark.sources.messages import encode_messages, readings
-from meteo_spark.sources.storage import scratch_folder
 from meteo_spark.sources.topic import FolderTopic, Topic, as_messages
+from meteo_spark.storage import scratch_folder
 
 
 def publish_readings(polls: DataFrame, topic: Topic) -> None:

@@ -15,8 +15,8 @@ from meteo_spark.functions.calendar import hour_number
 from meteo_spark.operators.series import block_of
 from meteo_spark.session import temporary_settings
 from meteo_spark.sources.datasets import read_table, stream_messages, worthwhile_tasks
-from meteo_spark.sources.storage import scratch_folder
 from meteo_spark.sources.warehouse import Warehouse
+from meteo_spark.storage import scratch_folder
 from meteo_spark.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, StreamGroup, Trigger
 
 HALF_DAY_HOURS = 12

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from meteo_spark.functions.calendar import as_instant, as_wall_clock, period_start
 from meteo_spark.operators.rows import not_null
 from meteo_spark.sources.messages import timed_readings
-from meteo_spark.sources.storage import kept_for_reuse
 from meteo_spark.sources.warehouse import Warehouse
+from meteo_spark.storage import kept_for_reuse
 from meteo_spark.streaming.replay import HALF_DAY_HOURS, consume_archive, replay_archive
 from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, require_checkpoint, start_batches
 

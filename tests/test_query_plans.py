@@ -10,8 +10,9 @@ from meteo_spark.operators.joins import BROADCAST_LIMIT_SETTING
 from meteo_spark.operators.series import with_even_blocks
 from meteo_spark.plans import history
 from meteo_spark.plans.dashboards import observations_in_context
+from meteo_spark.quality.deliveries import schema_report
 from meteo_spark.session import temporary_settings
-from meteo_spark.sources.datasets import read_observations, read_polls
+from meteo_spark.sources.datasets import read_csv_lines, read_observations, read_polls
 from tests.tables import assert_matches_sql
 from tests.test_against_sql import statement_for
 
@@ -94,6 +95,13 @@ def test_a_hot_key_of_a_large_join_is_split(spark, with_a_hot_day):
         assert "skew=true" in final_plan(observations_in_context(with_a_hot_day))
 
 
+def test_a_hot_file_is_split_although_the_next_step_groups_by_file(spark, sample_dir):
+    hot = spark.range(1000, 50_000).selectExpr("1L AS file_id", "id AS line_no", "string(rand(1)) AS line_text")
+    lines = read_csv_lines(spark, sample_dir).unionByName(hot, allowMissingColumns=True)
+    with temporary_settings(spark, NO_BROADCASTS | TINY_PARTITIONS):
+        assert "skew=true" in final_plan(schema_report(lines))
+
+
 def test_a_hot_city_is_written_by_several_tasks(spark, warehouse, with_a_hot_day):
     with temporary_settings(spark, TINY_PARTITIONS):
         history.import_history(warehouse, with_a_hot_day)

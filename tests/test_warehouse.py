@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from meteo_spark import storage
 from meteo_spark.plans import build, history, reports, summaries
 from meteo_spark.plans.adhoc import expose_tables
 from meteo_spark.session import temporary_settings
-from meteo_spark.sources import storage
 from meteo_spark.sources.csv_files import delivered_rows
 from meteo_spark.sources.datasets import read_csv_lines, read_observations
 from meteo_spark.sources.warehouse import Warehouse
