@@ -37,4 +37,4 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into it, once for
     each mention. It can't do so with the output of a generator, so the value is passed through one.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

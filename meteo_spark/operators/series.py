@@ -1,8 +1,8 @@
 """Operators along ordered series. A long series is cut into blocks of time that run in parallel."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meteo_spark.functions.columns import ColumnOrName, as_column
@@ -53,6 +53,20 @@ def with_earlier_max(
     )
 
 
+def _over_blocks(
+    rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], keys: Sequence[str], position: str, reach: int
+) -> DataFrame:
+    """Add window columns that look at most ``reach`` back. Each block borrows the end of the one before."""
+    size = max(POSITIONS_PER_BLOCK, reach)
+    home, last_reached = block_of(position, size), block_of(F.col(position) + reach, size)
+    return (
+        rows.withColumn("_block", F.explode(F.sequence(home, last_reached)))
+        .withColumns(columns(Window.partitionBy(*keys, "_block").orderBy(position)))
+        .where(F.col("_block") == home)
+        .drop("_block")
+    )
+
+
 def with_trailing(
     rows: DataFrame,
     aggregates: Mapping[str, Column],
@@ -63,24 +77,24 @@ def with_trailing(
 ) -> DataFrame:
     """Add aggregates over the rows of the same series that lie at most ``reach`` positions back.
 
-    ``position`` is a whole number, such as an hour's. Rows near the end of a block are lent to the
-    next one, so every block has all that it needs.
+    ``position`` is a whole number, such as an hour's.
     """
-    size = max(POSITIONS_PER_BLOCK, reach)
-    home, last_reached = block_of(position, size), block_of(F.col(position) + reach, size)
-    frame = Window.partitionBy(*keys, "_block").orderBy(position).rangeBetween(-reach, 0 if include_current else -1)
-    return (
-        rows.withColumn("_block", F.explode(F.sequence(home, last_reached)))
-        .withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
-        .where(F.col("_block") == home)
-        .drop("_block")
-    )
+
+    def trailing(series: WindowSpec) -> dict[str, Column]:
+        frame = series.rangeBetween(-reach, 0 if include_current else -1)
+        return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
+
+    return _over_blocks(rows, trailing, keys, position, reach)
 
 
 def with_previous(rows: DataFrame, value: Column, keys: Sequence[str], position: str) -> DataFrame:
-    """The rows whose series has a row at the position just before, with its ``value`` as ``previous``."""
-    looked_back = with_trailing(rows, {"previous": F.first(value)}, keys, position, 1, include_current=False)
-    return looked_back.where(F.col("previous").isNotNull())
+    """Of one row per position, those that directly follow another, with its ``value`` as ``previous``."""
+
+    def previous(series: WindowSpec) -> dict[str, Column]:
+        adjacent = F.lag(position).over(series) == F.col(position) - 1
+        return {"previous": F.when(adjacent, F.lag(value).over(series))}
+
+    return _over_blocks(rows, previous, keys, position, 1).where(F.col("previous").isNotNull())
 
 
 def as_spans(rows: DataFrame, position: ColumnOrName) -> DataFrame:

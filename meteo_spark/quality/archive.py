@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteo_spark.functions.calendar import HOURS_PER_DAY, time_of_hour
+from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls
 from meteo_spark.operators.periods import by_date, hourly_means
 from meteo_spark.operators.proximity import NEIGHBOUR_RADIUS_KM, neighbourhoods, with_neighbour_values
 from meteo_spark.operators.ranking import SUM_DECIMALS
 from meteo_spark.operators.rows import not_null
 from meteo_spark.operators.series import block_of, with_earlier_max
-from meteo_spark.schemas import MEASURES, OBSERVATION_COLUMNS
+from meteo_spark.schemas import MEASURES
 from meteo_spark.sources.datasets import read_cities, read_observations
 from meteo_spark.sources.warehouse import Warehouse
 
@@ -46,15 +47,20 @@ def deduplicate(observations: DataFrame) -> DataFrame:
 
     ``n_copies`` counts the rows that there were, ``n_versions`` the different ones among them, and
     ``n_missing`` the nulls of the one kept. Of equally complete versions the same one is always kept.
-    Both steps aggregate within each task first, so any number of copies may share one time.
+
+    Few times are repeated, so these are found from the keys alone, and only their rows are compared.
+    That aggregates within each task first, so any number of copies may share one time.
     """
-    versions = not_null(observations, "time").groupBy(*OBSERVATION_COLUMNS).count()
+    key = ["city", "time"]
     n_missing = " + ".join(f"int({measure} IS NULL)" for measure in MEASURES)
-    fullest = F.expr(f"min(struct({n_missing} AS n_missing, {', '.join(MEASURES)}))")
-    kept = versions.groupBy("city", "time").agg(
-        F.sum("count").alias("n_copies"), F.count("*").alias("n_versions"), fullest.alias("kept")
-    )
-    return kept.select("city", "time", "n_copies", "n_versions", "kept.*")
+    rows = not_null(observations, "time").selectExpr(*key, f"{n_missing} AS n_missing", *MEASURES)
+    repeated = broadcast_if_small(rows.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+
+    versions = join_matching_nulls(rows, repeated, key, "left_semi").groupBy(*rows.columns).count()
+    fullest = F.min(F.struct("n_missing", *MEASURES)).alias("kept")
+    chosen = versions.groupBy(*key).agg(F.sum("count").alias("n_copies"), F.count("*").alias("n_versions"), fullest)
+    single = join_matching_nulls(rows, repeated, key, "left_anti").selectExpr("*", "1L AS n_copies", "1L AS n_versions")
+    return single.unionByName(chosen.select(*key, "n_copies", "n_versions", "kept.*"))
 
 
 def _profile_measures(observations: DataFrame, measures: Sequence[str]) -> DataFrame:

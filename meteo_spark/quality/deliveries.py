@@ -36,8 +36,8 @@ def schema_report(lines: DataFrame) -> DataFrame:
     split = F.split(mask_non_numeric("line_text"), ",")
     cells = data_lines(lines).select("file_id", F.posexplode(split).alias("position", "cell"))
     values = cells.select(*key, F.trim("cell").alias("value")).where(F.col("value") != "")
-    judged = values.withColumn("fits", _fitting_types(F.col("value")))
-    found = judged.groupBy(*key).agg(F.count("*").alias("n_values"), F.bit_and("fits").alias("fits"))
+    classified = values.withColumn("fits", _fitting_types(F.col("value")))
+    found = classified.groupBy(*key).agg(F.count("*").alias("n_values"), F.bit_and("fits").alias("fits"))
 
     def fits(bit: int) -> Column:
         return F.col("fits").bitwiseAND(bit) != 0

@@ -28,7 +28,7 @@ _SKETCH_BITS = 15
 
 
 def late_reading_audit(messages: DataFrame, lateness_minutes: int = 10, window_minutes: int = 60) -> DataFrame:
-    """Per location, how far its readings lag behind the feed's front, to judge the lateness limit by.
+    """Per location, how far its readings lag behind the feed's front, to set the lateness limit by.
 
     The front is the newest event time of all readings that arrived in an earlier minute. A reading
     is late if it lags by more than the limit, and lost if all of its windows had closed by then.

@@ -116,7 +116,8 @@ def _with_cells(lines: DataFrame, text: Column, schema: str, options: Mapping[st
     split = with_column_once(data_lines(lines), "cells", F.when(unusual, F.split(text, ",")))
     reordered = F.expr("array_join(transform(positions, position -> get(cells, position)), ',', '')")
     without_surplus = F.substring_index(text, ",", len(CSV_COLUMNS))
-    in_order = F.when(unusual, reordered).when(F.col("n_headers").isNotNull(), without_surplus)
+    # A file without a header gets empty cells. Given a null here, from_csv would repeat the previous row.
+    in_order = F.when(unusual, reordered).when(F.col("n_headers").isNotNull(), without_surplus).otherwise(",")
     record = F.from_csv(in_order, schema, {"quote": "", **options})
     return with_column_once(split, "record", record).select(*lines.columns, "n_headers", "record.*")
 

@@ -26,8 +26,9 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = READING_COLUMNS
     body_type = nested_type(field for field in READING_FIELDS if field.name in columns)
     enveloped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
     envelope = F.from_json(enveloped, f"body {body_type}, complete boolean, flawed string", _STRICT_JSON)
-    whole = F.col("envelope.complete") & (F.col("envelope.flawed").isNull() | F.try_parse_json(text).isNotNull())
-    parsed = with_column_once(messages, "envelope", envelope)
+    flawed_text = F.col("envelope.flawed")
+    whole = F.col("envelope.complete") & (flawed_text.isNull() | F.try_parse_json(flawed_text).isNotNull())
+    parsed = messages.withColumn("envelope", envelope)
     return with_column_once(parsed, "reading", F.when(whole, F.col("envelope.body"))).drop("envelope")
 
 

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteo_spark.session import runs_on_one_machine
+from meteo_spark.session import runs_on_one_machine, temporary_settings
 
 _current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -138,8 +138,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def kept_for_reuse(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` inside the ``with`` block. What a lost executor held is computed again."""
+    """Cache ``rows`` inside the ``with`` block, in as few partitions as their size needs.
+
+    What a lost executor held is computed again.
+    """
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -121,6 +121,11 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def stored_rows(folder, table):
+    """The rows of an input table, as :func:`write_tables` takes them."""
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
 def frame(spark, table, rows):
     """Rows as a DataFrame with the columns of an input table."""
     return spark.createDataFrame(list(rows), datasets.TABLE_SCHEMAS[table])

@@ -18,7 +18,18 @@ from meteo_spark.sources.datasets import read_observations
 from meteo_spark.sources.messages_sql import READINGS
 from meteo_spark.streaming.scoring import run_stream_temperature_nowcast
 from meteo_spark.streaming.windows import run_stream_gust_percentiles
-from tests.tables import assert_same_rows, at, city, frame, hours_from, observation, run_sql, tuples
+from tests.tables import (
+    assert_same_rows,
+    at,
+    city,
+    frame,
+    hours_from,
+    observation,
+    run_sql,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -191,6 +202,33 @@ def test_nowcast_beats_the_present_temperature(spark, large_dir):
     assert rmse(tried.forecast_c - tried.outcome) < 0.9 * rmse(tried.temp_c - tried.outcome)
 
 
+def test_nowcast_covers_every_usable_reading_and_ignores_the_history_from_the_feed_on(spark, awkward_dir, tmp_path):
+    usable = f"""WITH {READINGS}
+                 SELECT shard_id, message_offset, location_name, event_time, temp_c
+                 FROM located WHERE temp_c IS NOT NULL"""
+    rows = run_stream_temperature_nowcast(spark, awkward_dir).collect()
+    assert_same_rows([row[:-1] for row in rows], run_sql(awkward_dir, usable).fetchall())
+
+    feed_start = min(row.event_time for row in rows)
+    earlier = [row for row in stored_rows(awkward_dir, "observations") if row["time"] and row["time"] < feed_start]
+    cut_short = write_tables(tmp_path, observations=earlier, topic_messages=stored_rows(awkward_dir, "topic_messages"))
+    assert_same_rows(run_stream_temperature_nowcast(spark, cut_short).collect(), rows)
+
+
+def test_awkward_rows_all_get_a_day_type_and_a_score(spark, awkward_dir):
+    days = """FROM (SELECT city, time::DATE, avg(temperature_2m_c), avg(relative_humidity_2m_percent),
+                           avg(cloud_cover_percent), avg(wind_speed_10m_kmh) FROM observations GROUP BY ALL)
+              WHERE COLUMNS(*) IS NOT NULL"""
+    typed = day_types.run_weather_day_types(spark, awkward_dir).collect()
+    assert_same_rows([row[:-1] for row in typed], run_sql(awkward_dir, days).fetchall())
+    assert {row.day_type for row in typed} == set(range(6))
+
+    scored = outliers.run_unusual_observations(spark, awkward_dir).collect()
+    everything = run_sql(awkward_dir, "SELECT city, time FROM observations").fetchall()
+    assert_same_rows([row[:2] for row in scored], everything)
+    assert all(row.score is None if row.city == "NN" else math.isfinite(row.score) for row in scored)
+
+
 @pytest.mark.parametrize("profiles_per_broadcast", [1, 100])
 def test_a_value_that_contradicts_the_other_measures_stands_out(spark, profiles_per_broadcast):
     dice = random.Random(2)

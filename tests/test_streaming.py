@@ -5,7 +5,6 @@ from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -40,6 +39,7 @@ from tests.tables import (
     frame,
     messages,
     reading,
+    stored_rows,
     tuples,
     write_tables,
 )
@@ -66,7 +66,7 @@ def consume_in_instalments(spark, warehouse, folder, start, instalments):
 
 @pytest.fixture(scope="module")
 def feed(awkward_dir):
-    return pq.read_table(f"{awkward_dir}/topic_messages.parquet").to_pylist()
+    return stored_rows(awkward_dir, "topic_messages")
 
 
 @pytest.fixture(scope="module")
