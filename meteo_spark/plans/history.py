@@ -67,6 +67,7 @@ def append_delivery(warehouse: Warehouse, delivered: DataFrame) -> None:
 
     The history itself is the record of what is loaded, so no separate ledger can disagree with it
     after a crash, even one that left a file half stored. Equal rows from different lines all stay.
+    A line whose row a reload or upsert has since removed counts as not loaded.
     """
     create_history(warehouse)
     warehouse.append_missing(HISTORY, _as_stored(delivered, "appended"), _SOURCE_LINE)

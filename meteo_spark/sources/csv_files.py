@@ -56,7 +56,8 @@ def _text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
 
 def inbox_text(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
     """The text of all files below the ``city=<code>`` folders of ``inbox``, for :func:`number_lines`."""
-    return tag_city(_text_lines(reader, f"{inbox}/city=*"), F.regexp_extract("file_id", ".*/city=([^/]+)/", 1))
+    in_city_folders = _text_lines(reader, inbox).where(F.col("file_id").contains("/city="))
+    return tag_city(in_city_folders, F.substring_index(F.substring_index("file_id", "/city=", -1), "/", 1))
 
 
 def number_lines(text: DataFrame) -> DataFrame:

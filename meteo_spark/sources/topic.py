@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteo_spark.functions.calendar import as_wall_clock
+from meteo_spark.storage import SharedPath
 
 _RECORD_SCHEMA = (
     "key binary, value binary, headers array<struct<key: string, value: binary>>, "
@@ -59,6 +60,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of messages, from the earliest unless a checkpoint knows better."""
+        SharedPath(spark, self.path).make_folder()
         return as_messages(spark.readStream.schema(_RECORD_SCHEMA).options(**self.options).parquet(self.path))
 
     def publish(self, records: DataFrame) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from meteo_spark.operators.joins import join_matching_nulls
 from meteo_spark.session import temporary_settings
-from meteo_spark.storage import SharedPath, kept_for_reuse, scratch_folder
+from meteo_spark.storage import SharedPath, at_end_of_scope, kept_for_reuse, scratch_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -61,7 +61,7 @@ class Warehouse:
         self.database = database
         self.folder = SharedPath(spark, location)
         definitions = self.folder / "_tables"
-        if not definitions.exists() and self.folder.children():
+        if not definitions.exists() and not self.folder.is_empty():
             raise ValueError(f"{self.folder} holds other files, which writing a table might overwrite")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=str(self.folder))
         actual = SharedPath(spark, unquote(spark.catalog.getDatabase(f"`{database}`").locationUri))
@@ -71,8 +71,9 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the cluster's shared folder that lasts as long as the application."""
+        """An empty warehouse in a scratch folder. With a metastore, make it inside a ``scratch_scope``."""
         folder = scratch_folder(spark, "warehouse")
+        at_end_of_scope(lambda: spark.sql(f"DROP DATABASE IF EXISTS `{folder.name}` CASCADE"))
         return cls(spark, str(folder), database=folder.name)
 
     def qualified(self, name: str) -> str:
@@ -98,7 +99,7 @@ class Warehouse:
 
     def has_files(self, name: str) -> bool:
         """Whether there is such a table and anything was ever written to it."""
-        return (self.folder / name).exists() and self.exists(name)
+        return not (self.folder / name).is_empty() and self.exists(name)
 
     def partitioning(self, name: str) -> list[str]:
         """A table's partition columns."""
@@ -226,7 +227,7 @@ class Warehouse:
         self._discover_partitions(name)
 
     def _discover_partitions(self, name: str) -> None:
-        if self.partitioning(name) and (self.folder / name).exists():
+        if self.partitioning(name):
             self.spark.catalog.recoverPartitions(self.qualified(name))
         else:
             self.spark.catalog.refreshTable(self.qualified(name))
@@ -243,6 +244,7 @@ class Warehouse:
         self._definition_file(name).write_text(json.dumps(definition))
 
     def _register(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        (self.folder / name).make_folder()
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema.toNullable().toDDL()}) "

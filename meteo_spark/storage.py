@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -37,6 +37,10 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether this folder holds nothing or doesn't exist."""
+        return not self.exists() or len(self._files.listStatus(self._path)) == 0
+
     def children(self) -> list["SharedPath"]:
         """What this folder holds directly; nothing if it doesn't exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -110,17 +114,22 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in the shared one. It lasts as long as the :func:`scratch_scope`, or the application."""
     folder = shared_folder(spark).new_folder(purpose)
-    scope = _current_scope.get()
-    if scope is None:
+    if not at_end_of_scope(folder.remove):
         folder.remove_on_exit()
-    else:
-        scope.callback(folder.remove)
     return folder
 
 
+def at_end_of_scope(clean_up: Callable[[], object]) -> bool:
+    """Have the enclosing :func:`scratch_scope` make this call when it ends, and say whether there is one."""
+    scope = _current_scope.get()
+    if scope is not None:
+        scope.callback(clean_up)
+    return scope is not None
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the ``with`` block at its end, as a stream's batches must."""
+    """Remove the scratch folders and warehouses made inside the ``with`` block at its end."""
     with ExitStack() as scope:
         scope.callback(_current_scope.reset, _current_scope.set(scope))
         yield

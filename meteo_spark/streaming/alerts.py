@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meteo_spark.functions.calendar import calendar_date, minute_number, time_of_minute
+from meteo_spark.operators.joins import join_matching_nulls
 from meteo_spark.operators.ranking import MEAN_DECIMALS
 from meteo_spark.operators.rows import not_null
 from meteo_spark.operators.series import with_trailing
@@ -35,32 +36,35 @@ def _extremes(pressures: DataFrame) -> DataFrame:
 
 def _drops(pressures: DataFrame) -> DataFrame:
     before = {"highest_before": F.max("highest")}
-    minutes = with_trailing(_extremes(pressures), before, ["location_name"], "minute", ALERT_SPAN_MINUTES, False)
+    series = _extremes(pressures)
+    minutes = with_trailing(series, before, ["location_name"], "minute", ALERT_SPAN_MINUTES, include_current=False)
     drop = F.round(F.col("highest_before") - F.col("lowest"), MEAN_DECIMALS)
     return minutes.where(drop >= ALERT_DROP_MB).select(
         "location_name", time_of_minute("minute").alias("event_time"), drop.alias("drop_mb"), "event_date"
     )
 
 
-def _dates_reached(pressures: DataFrame, *offsets: int) -> DataFrame:
+def _dates_within_reach(pressures: DataFrame) -> DataFrame:
+    offsets = (-ALERT_SPAN_MINUTES, 0, ALERT_SPAN_MINUTES)
     dates = (calendar_date(time_of_minute(F.col("minute") + offset)) for offset in offsets)
     return pressures.select(F.explode(F.array(*dates)).alias("event_date"))
 
 
+def _greatest_drops(stored: DataFrame, found: DataFrame) -> DataFrame:
+    alerts = stored.unionByName(found).groupBy("location_name", "event_time", "event_date")
+    return alerts.agg(F.max("drop_mb").alias("drop_mb"))
+
+
 def store_pressure_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Remember a batch's pressures, and work out again the alerts of the days that they bear on.
+    """Remember a batch's pressures, and redo the alerts of the locations and days that they bear on.
 
     A late reading can raise an alert for a later one. Pressures stored twice change no extreme.
     """
     with kept_for_reuse(_extremes(batch)) as new:
         warehouse.append(PRESSURES, new)
-        nearby = warehouse.read_around(PRESSURES, _dates_reached(new, -ALERT_SPAN_MINUTES, 0, ALERT_SPAN_MINUTES))
-
-    def greatest(stored: DataFrame, found: DataFrame) -> DataFrame:
-        alerts = stored.unionByName(found).groupBy("location_name", "event_time", "event_date")
-        return alerts.agg(F.max("drop_mb").alias("drop_mb"))
-
-    warehouse.merge(PRESSURE_ALERTS, _drops(nearby), greatest)
+        days = warehouse.read_around(PRESSURES, _dates_within_reach(new))
+        nearby = join_matching_nulls(days, new.select("location_name").distinct(), ["location_name"], "left_semi")
+        warehouse.merge(PRESSURE_ALERTS, _drops(nearby), _greatest_drops)
 
 
 def start_pressure_alerts(messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:

@@ -36,17 +36,24 @@ _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_OFF_THE_HEAP = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _settings_for(warehouse: Warehouse) -> dict[str, str]:
+    spark = warehouse.spark
+    if not runs_on_one_machine(spark):
+        # Catching up on a long backlog can open more windows than fit in memory.
+        return {**_SETTINGS, _STATE_STORE: spark.conf.get(_STATE_STORE, _STATE_OFF_THE_HEAP)}
+    # Each state partition costs files in every batch, and Spark never merges them.
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    disk = _LOCAL_DISK_SETTINGS if str(warehouse.folder).startswith("file:") else {}
+    return {**_SETTINGS, **disk, "spark.sql.shuffle.partitions": str(partitions)}
+
 
 def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, trigger: Trigger) -> StreamingQuery:
-    spark, settings = warehouse.spark, dict(_SETTINGS)
-    if runs_on_one_machine(spark):
-        # Each state partition costs files in every batch, and Spark never merges them.
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-        if str(warehouse.folder).startswith("file:"):
-            settings |= _LOCAL_DISK_SETTINGS
     writer = writer.queryName(f"{warehouse.database}.{name}").trigger(**trigger)
-    with temporary_settings(spark, settings):
+    with temporary_settings(warehouse.spark, _settings_for(warehouse)):
         return writer.start(checkpointLocation=str(warehouse.checkpoint(name)))
 
 
@@ -87,9 +94,10 @@ def start_folding(
 
 def require_checkpoint(warehouse: Warehouse, name: str, table: str) -> None:
     """Refuse to number batches from 0 again in a table that holds numbered batches of another stream."""
-    if warehouse.has_files(table) and not warehouse.checkpoint(name).exists():
-        if not warehouse.read(table).where("batch_id IS NOT NULL").isEmpty():
-            raise ValueError(f"table {table} holds batches, but there is no checkpoint {warehouse.checkpoint(name)}")
+    if warehouse.checkpoint(name).exists() or not warehouse.has_files(table):
+        return
+    if not warehouse.read(table).where("batch_id IS NOT NULL").isEmpty():
+        raise ValueError(f"table {table} holds batches, but there is no checkpoint {warehouse.checkpoint(name)}")
 
 
 class StreamGroup:

@@ -56,6 +56,8 @@ def test_a_history_is_imported_only_once(command, ask, awkward_dir):
 
 def test_polls_are_published_and_consumed(spark, command, ask, awkward_dir, tmp_path):
     topic = ["--topic-folder", str(tmp_path / "topic")]
+    command("live", *topic, "--once")
+    assert ask("SELECT count(*) FROM raw") == [(0,)]
     main(["publish", f"{awkward_dir}/api_polls.parquet", *topic])
     command("live", *topic, "--once", "--streams", "live_tables", "current_conditions")
     assert ask("SELECT count(*) FROM raw") == [(spark.read.parquet(topic[1]).count(),)]

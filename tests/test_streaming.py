@@ -135,7 +135,9 @@ def test_every_message_is_accepted_or_quarantined_with_its_bytes(spark, warehous
     assert set_aside and all(row.message_value == sent[row.shard_id, row.message_offset] for row in set_aside)
 
 
-def test_all_live_tables_resume_with_their_open_windows(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("one_machine", [True, False], ids=["local_settings", "cluster_settings"])
+def test_all_live_tables_resume_with_their_open_windows(spark, warehouse, tmp_path, monkeypatch, one_machine):
+    monkeypatch.setattr("meteo_spark.streaming.runner.runs_on_one_machine", lambda _: one_machine)
     instalments = [
         messages(reading("Town", f"2025-01-01 {time}", temp_c=value, wind_kph=value, precip_mm=value), shard_id=shard)
         for shard, (time, value) in enumerate([("10:00", 4.0), ("10:20", 1.0), ("10:15", 2.0)])
@@ -226,6 +228,7 @@ def test_the_inbox_loads_each_file_once(warehouse, tmp_path):
     deliveries = [
         ("city=AA/first.csv", "time,rain (mm)\n2000-01-01T00:00,1\n"),
         ("city=AA/same again.csv", "time,rain (mm)\n2000-01-01T00:00,1\n"),
+        ("stray.csv", "time,rain (mm)\n2000-01-01T00:00,9\n"),
         ("city=BB/2025/other.csv", "rain (mm),time\n2,2000-01-01T00:00\n"),
     ]
     for name, text in deliveries:

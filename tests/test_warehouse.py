@@ -1,6 +1,7 @@
 """Loads and builds: what they leave untouched, and that they can be repeated after a crash."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -181,7 +182,15 @@ def test_intermediate_results_go_to_the_shared_folder_and_end_with_their_scope(s
     shared = Path(str(storage.shared_folder(spark)).removeprefix("file:"))
     lasting = storage.materialize(spark.range(5))
     with storage.scratch_scope():
+        database = Warehouse.scratch(spark).database
         files = [Path(path.removeprefix("file:")) for path in storage.materialize(spark.range(5)).inputFiles()]
         assert files and all(path.exists() and path.is_relative_to(shared) for path in files)
     assert not any(path.exists() for path in files)
+    assert not spark.catalog.databaseExists(database)
     assert lasting.count() == 5
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(cluster)
