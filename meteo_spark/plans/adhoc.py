@@ -29,10 +29,10 @@ SAVED_STATEMENTS = {
 
 
 def expose_tables(warehouse: Warehouse) -> None:
-    """Let this session's SQL find every table of the warehouse by its bare name."""
+    """Let this session's SQL find every table of the warehouse, as it is now, by its bare name."""
     for name in warehouse.tables():
-        if warehouse.exists(name):
-            warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS TABLE {warehouse.qualified(name)}")
+        warehouse.refresh(name)
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS TABLE {warehouse.qualified(name)}")
 
 
 def expose_observations(observations: DataFrame) -> None:

@@ -105,11 +105,15 @@ class Warehouse:
         """A table's partition columns."""
         return self._definition(name)[1]
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now, with whatever streams and other sessions have written to it."""
+    def refresh(self, name: str) -> None:
+        """Make this session see what streams and other sessions have written to a table."""
         if not self.exists(name):
             raise LookupError(f"there is no table {name} in {self.folder}")
         self.spark.catalog.refreshTable(self.qualified(name))
+
+    def read(self, name: str) -> DataFrame:
+        """A table as it is now."""
+        self.refresh(name)
         return self.spark.table(self.qualified(name))
 
     def read_around(self, name: str, rows: DataFrame) -> DataFrame:
