@@ -13,10 +13,10 @@ from meteo_spark.functions.calendar import calendar_date, day_key, winter_flag
 from meteo_spark.functions.compass import compass_sector, sector_label
 from meteo_spark.functions.units import count_above, hours_to_days
 from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls
-from meteo_spark.schemas import OBSERVATION_COLUMNS
 from meteo_spark.sources.csv_files import delivered_rows
 from meteo_spark.sources.datasets import read_csv_lines, read_observations
 from meteo_spark.sources.warehouse import Warehouse, in_partitions_of
+from meteo_spark.storage import materialize
 
 CLOUDY_ABOVE_PERCENT = 50
 
@@ -110,9 +110,9 @@ def rebuild_summary(warehouse: Warehouse, name: str, observations: DataFrame) ->
 
 
 def touched_days(delivered: DataFrame) -> DataFrame:
-    """The different ``city``, ``day`` and ``year`` of a delivery, computed once and ready for joining."""
+    """The different ``city``, ``day`` (a date) and ``year`` of a delivery, computed once and ready for joining."""
     days = delivered.select("city", calendar_date("time").alias("day")).distinct()
-    return broadcast_if_small(days.select("city", day_key("day").alias("day"), F.year("day").alias("year")))
+    return broadcast_if_small(days.withColumn("year", F.year("day")))
 
 
 def refresh_summary(warehouse: Warehouse, name: str, history: DataFrame, touched: DataFrame) -> None:
@@ -127,7 +127,7 @@ def refresh_summary(warehouse: Warehouse, name: str, history: DataFrame, touched
         return
     affected = history.where(in_partitions_of(touched, ["city", "year"]))
     if "day" in summary.grain:
-        dated = affected.withColumn("day", day_key("time"))
+        dated = affected.withColumn("day", calendar_date("time"))
         affected = join_matching_nulls(dated, touched.drop("year"), summary.grain, "left_semi")
     warehouse.upsert(name, summary.derive(affected), summary.grain)
 
@@ -167,10 +167,10 @@ def run_refresh_daily_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build table ``wind``, bring it up to date with the delivered files, and mark the redone days."""
     warehouse, observations = Warehouse.scratch(spark), read_observations(spark, data_dir)
     rebuild_summary(warehouse, "wind", observations)
-    delivered = delivered_rows(read_csv_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)
-    history = observations.unionByName(delivered).withColumn("year", F.year("time"))
+    delivered = materialize(delivered_rows(read_csv_lines(spark, data_dir)).select("city", "time", *_WIND_MEASURES))
+    history = observations.select(*delivered.columns).union(delivered).withColumn("year", F.year("time"))
     touched = touched_days(delivered)
     refresh_summary(warehouse, "wind", history, touched)
-    redone = touched.select("city", "day", F.lit(True).alias("refreshed"))
+    redone = touched.select("city", day_key("day").alias("day"), F.lit(True).alias("refreshed"))
     wind = warehouse.read("wind").drop("year")
     return join_matching_nulls(wind, redone, ["city", "day"], "left").fillna({"refreshed": False})

@@ -4,7 +4,7 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,12 +35,12 @@ def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     *coarse, finest = sorted(partition_by, key=lambda column: len({partition[column] for partition in partitions}))
     lists = defaultdict(list)
     for partition in partitions:
-        lists[tuple((column, partition[column]) for column in coarse)].append(partition[finest])
-    alternatives = (
-        reduce(and_, (_is_among(column, [value]) for column, value in fixed), _is_among(finest, values))
-        for fixed, values in lists.items()
-    )
-    return reduce(or_, alternatives, F.lit(False))
+        lists[tuple(partition[column] for column in coarse)].append(partition[finest])
+    touched = F.lit(False)
+    for fixed, listed in lists.items():
+        allowed = {finest: listed, **{column: [value] for column, value in zip(coarse, fixed, strict=True)}}
+        touched |= reduce(and_, (_is_among(column, allowed[column]) for column in partition_by))
+    return touched
 
 
 def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
