@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from meteo_spark.jobs import all_jobs
 from meteo_spark.plans import history
@@ -14,17 +15,18 @@ from meteo_spark.plans.adhoc import expose_tables
 from meteo_spark.plans.build import build_warehouse
 from meteo_spark.plans.reports import STANDARD_REPORTS, stored_report
 from meteo_spark.quality.deliveries import ACCEPTED_LINES, quarantine_lines
-from meteo_spark.schemas import OBSERVATIONS_SCHEMA, POLLS_SCHEMA
+from meteo_spark.schemas import CITIES_SCHEMA, OBSERVATIONS_SCHEMA, POLLS_SCHEMA
 from meteo_spark.session import build_session
 from meteo_spark.sources.csv_files import delivered_rows, read_city_files, read_inbox
 from meteo_spark.sources.topic import FolderTopic, KafkaTopic, Topic
 from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.storage import scratch_scope
-from meteo_spark.streaming import alerts, boards, episodes, live, row_tables, windows
+from meteo_spark.streaming import alerts, boards, episodes, hourly_history, live, row_tables, scoring, windows
 from meteo_spark.streaming.compaction import compact_log
 from meteo_spark.streaming.inbox import start_inbox
 from meteo_spark.streaming.publish import publish_readings
 from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, StreamGroup
+from meteo_spark.streaming.views import expose_live_views
 
 LOADS = {"append": history.append_delivery, "reload": history.reload_cities, "upsert": history.upsert_delivery}
 
@@ -41,7 +43,13 @@ STREAMS = {
     "rain_episodes": episodes.start_rain_episodes,
     "silence_watch": episodes.start_silence_watch,
     "pressure_alerts": alerts.start_pressure_alerts,
+    "nowcasts": scoring.start_nowcasts,
 }
+STREAMS_WITH_CITIES = {
+    "hourly_history": hourly_history.start_hourly_history,
+    "temperature_anomalies": scoring.start_temperature_anomalies,
+}
+CITIES = "cities"
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
@@ -100,6 +108,7 @@ def _sql(options: argparse.Namespace) -> None:
     """Run an SQL statement against a warehouse's tables."""
     warehouse = _warehouse(options)
     expose_tables(warehouse)
+    expose_live_views(warehouse)
     _deliver(warehouse.spark.sql(options.statement or options.file.read_text(encoding="utf-8")), options)
 
 
@@ -108,12 +117,27 @@ def _publish(options: argparse.Namespace) -> None:
     publish_readings(build_session().read.schema(POLLS_SCHEMA).parquet(options.polls), _topic(options))
 
 
+def _prepare_live(options: argparse.Namespace) -> None:
+    """Store what streams need from the history: the cities, hourly means, normals and nowcast model."""
+    warehouse = _warehouse(options)
+    observations = history.read_history(warehouse)
+    warehouse.replace(CITIES, warehouse.spark.read.schema(CITIES_SCHEMA).parquet(options.cities))
+    hourly_history.seed_hourly_history(warehouse, observations)
+    scoring.store_normals(warehouse, observations)
+    scoring.train_nowcast(warehouse, observations)
+
+
 def _live(options: argparse.Namespace) -> None:
     """Consume the topic into a warehouse's live tables."""
     warehouse = _warehouse(options)
     messages = _topic(options).subscribe(warehouse.spark)
-    starts = (partial(STREAMS[name], messages, warehouse, options.trigger) for name in options.streams)
-    StreamGroup(*starts).await_termination()
+
+    def start(name: str) -> StreamingQuery | StreamGroup:
+        if name in STREAMS_WITH_CITIES:
+            return STREAMS_WITH_CITIES[name](messages, warehouse, options.trigger, cities=warehouse.read(CITIES))
+        return STREAMS[name](messages, warehouse, options.trigger)
+
+    StreamGroup(*(partial(start, name) for name in options.streams)).await_termination()
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -189,8 +213,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish", _publish, _add_topic).add_argument("polls")
 
+    command("prepare-live", _prepare_live, _add_warehouse).add_argument("cities", help="the register, in Parquet")
+
     consume = command("live", _live, _add_warehouse, _add_topic, _add_trigger)
-    consume.add_argument("--streams", nargs="+", choices=STREAMS, default=["live_tables"])
+    consume.add_argument("--streams", nargs="+", choices=[*STREAMS, *STREAMS_WITH_CITIES], default=["live_tables"])
 
     command("compact", _compact, _add_warehouse)
 

@@ -17,13 +17,13 @@ class SharedPath:
     """A file or folder on any file system that Spark can use."""
 
     def __init__(self, spark: SparkSession, location: str):
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._location = self._files.makeQualified(self._path).toString()
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
 
     def __str__(self) -> str:
-        return self._location
+        return self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")

@@ -4,7 +4,8 @@ import uuid
 
 import pytest
 
-from meteo_spark.cli import main
+from meteo_spark.cli import STREAMS, STREAMS_WITH_CITIES, main
+from meteo_spark.streaming.views import LIVE_VIEWS
 from tests.tables import tuples
 
 
@@ -64,3 +65,15 @@ def test_polls_are_published_and_consumed(spark, command, ask, awkward_dir, tmp_
     command("compact")
     assert ask("SELECT count(*) FROM max_wind_compacted") == ask("SELECT count(*) FROM max_wind")
     assert ask("SELECT location_name FROM current_conditions") == [("Niš",), ("Town AA",), ("town aa",)]
+
+
+def test_all_streams_run_side_by_side_in_one_warehouse(command, ask, awkward_dir, tmp_path):
+    topic = ["--topic-folder", str(tmp_path / "topic")]
+    main(["publish", f"{awkward_dir}/api_polls.parquet", *topic])
+    command("import-history", f"{awkward_dir}/observations.parquet")
+    command("prepare-live", f"{awkward_dir}/cities.parquet")
+    command("live", *topic, "--once", "--streams", *STREAMS, *STREAMS_WITH_CITIES)
+
+    names = sorted([*LIVE_VIEWS, "nowcasts", "temperature_anomalies", "pressure_alerts", "distinct_readings"])
+    assert ask(" UNION ".join(f"SELECT '{name}' AS name FROM {name}" for name in names)) == [(name,) for name in names]
+    assert ask("SELECT DISTINCT origin FROM hourly_history") == [("archive",), ("live",)]
