@@ -167,7 +167,7 @@ def unusual_observations(
     n_shares = max(1, math.ceil(profiles.count() / profiles_per_broadcast))
     shares = []
     for share in range(n_shares):
-        in_share = F.pmod(F.hash(*_GROUP), F.lit(n_shares)) == share
+        in_share = F.pmod(F.hash(*_GROUP), F.lit(n_shares)) == share if n_shares > 1 else F.lit(True)
         lookup = {(city, season): bytes(profile) for city, season, profile in profiles.where(in_share).collect()}
         score_task = partial(_score_task, observations.sparkSession.sparkContext.broadcast(lookup))
         shares.append(rows.where(in_share).sortWithinPartitions(*_GROUP).mapInPandas(score_task, _SCORES_SCHEMA))

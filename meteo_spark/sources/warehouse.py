@@ -43,6 +43,16 @@ def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     return touched
 
 
+def _within_range_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter for values between the extremes that ``rows`` have, by which Parquet skips row groups."""
+    extremes = rows.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns)).first()
+    ranges = (
+        F.col(name).between(*(F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds))
+        for name, bounds in zip(columns, extremes, strict=True)
+    )
+    return reduce(and_, ranges)
+
+
 def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows for few, large files; Spark splits a hot one over many tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -152,7 +162,8 @@ class Warehouse:
             self.append(name, rows)
             return
         with kept_for_reuse(rows):
-            self.append(name, rows.join(self.read_around(name, rows), list(keys), "left_anti"))
+            stored = self.read_around(name, rows).where(_within_range_of(rows, keys))
+            self.append(name, rows.join(stored, list(keys), "left_anti"))
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace all that is stored under those values of the first partition column that ``rows`` have."""
