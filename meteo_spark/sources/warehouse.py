@@ -1,6 +1,7 @@
 """A catalog database of Parquet tables, written in ways that are safe to repeat after a crash."""
 
 import json
+import secrets
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -107,6 +108,11 @@ class Warehouse:
             self._discover_partitions(name)
         return True
 
+    def require(self, name: str) -> None:
+        """Raise ``LookupError`` unless there is such a table."""
+        if not self.exists(name):
+            raise LookupError(f"there is no table {name} in {self.folder}")
+
     def has_files(self, name: str) -> bool:
         """Whether there is such a table and anything was ever written to it."""
         return not (self.folder / name).is_empty() and self.exists(name)
@@ -117,8 +123,7 @@ class Warehouse:
 
     def refresh(self, name: str) -> None:
         """Make this session see what streams and other sessions have written to a table."""
-        if not self.exists(name):
-            raise LookupError(f"there is no table {name} in {self.folder}")
+        self.require(name)
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def read(self, name: str) -> DataFrame:
@@ -148,9 +153,7 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
         self.recover(name)
-        partition_by = self.partitioning(name)
-        writer = _by_partition(rows, partition_by).write.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name), format="parquet", mode="append")
+        self._add_files(name, rows)
 
     def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` the table doesn't hold yet. Only their partitions are searched.
@@ -159,11 +162,11 @@ class Warehouse:
         """
         self.recover(name)
         if not self.has_files(name):
-            self.append(name, rows)
+            self._add_files(name, rows)
             return
         with kept_for_reuse(rows):
             stored = self.read_around(name, rows).where(_within_range_of(rows, keys))
-            self.append(name, rows.join(stored, list(keys), "left_anti"))
+            self._add_files(name, rows.join(stored, list(keys), "left_anti"))
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace all that is stored under those values of the first partition column that ``rows`` have."""
@@ -178,7 +181,7 @@ class Warehouse:
         with temporary_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
             for (value,) in rows.select(first).distinct().collect():
                 self.spark.sql(f"INSERT OVERWRITE {self.qualified(name)} PARTITION ({spec}) {nothing}", value=value)
-        self.append(name, rows)
+        self._add_files(name, rows)
 
     def merge(self, name: str, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(their stored rows, changes)``.
@@ -191,12 +194,12 @@ class Warehouse:
         """
         self.recover(name)
         if not self.has_files(name):
-            self.append(name, changes)
+            self._add_files(name, changes)
             return
         with kept_for_reuse(changes):
             stored = self.read_around(name, changes)
             if stored.isEmpty():
-                self.append(name, changes)
+                self._add_files(name, changes)
                 return
             staging = (self.folder / "_merges").new_folder(name)
             _by_partition(combine(stored, changes), self.partitioning(name)).write.parquet(f"{staging}/rows")
@@ -223,10 +226,17 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
 
     def recover(self, name: str) -> None:
-        """Complete a merge that died while it swapped partitions. Every write does this first."""
+        """Complete what a killed job left half done. Every write does this first.
+
+        That is a pending swap of partitions, or partitions that a lasting catalog never heard of.
+        """
+        if not self.exists(name):
+            return
         note = self._pending_note(name)
-        if self.exists(name) and note.exists():
+        if note.exists():
             self._publish(name, self.folder / f"_merges/{note.read_text()}")
+        elif self.has_files(name):
+            self._discover_partitions(name)
 
     def _pending_note(self, name: str) -> SharedPath:
         return self.folder / f"_merges/{name}.pending"
@@ -236,6 +246,15 @@ class Warehouse:
         self._overwrite_partitions(name, self.spark.read.schema(schema).parquet(f"{staging}/rows"))
         self._pending_note(name).move_to(staging / "published")
 
+    def _add_files(self, name: str, rows: DataFrame) -> None:
+        self.require(name)
+        schema, partition_by = self._definition(name)
+        writer = _by_partition(rows.to(schema.toNullable()), partition_by).write.partitionBy(*partition_by)
+        # Jobs with the same attempt number share a folder, and would commit what a killed one left in it.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(str(self.folder / name))
+        self._discover_partitions(name)
+
     def _overwrite_partitions(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.partitionBy(*self.partitioning(name)).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(str(self.folder / name))
@@ -256,7 +275,13 @@ class Warehouse:
 
     def _store_definition(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
         definition = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
-        self._definition_file(name).write_text(json.dumps(definition))
+        file, text = self._definition_file(name), json.dumps(definition)
+        if not file.exists():
+            draft = self.folder / f"_{name}.draft"
+            draft.write_text(text)
+            draft.move_to(file)
+        elif file.read_text() != text:
+            file.write_text(text)
 
     def _register(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
         (self.folder / name).make_folder()

@@ -71,7 +71,8 @@ def store_live_hours(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> N
 def start_hourly_history(
     messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE, *, cities: DataFrame
 ) -> StreamingQuery:
-    """Merge the readings of the register's cities into the hourly history, however late they come."""
+    """Merge the readings of the register's cities into the seeded table, however late they come."""
+    warehouse.require(HOURLY_HISTORY)
     require_checkpoint(warehouse, HOURLY_HISTORY, HOURLY_HISTORY)
     codes = broadcast_if_small(city_codes(cities))
     known = located_readings(messages, *_LIVE_FIELDS.values()).join(codes, "location_name")

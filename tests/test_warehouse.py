@@ -83,6 +83,29 @@ def test_a_half_stored_file_is_completed(stocked, delivered):
     assert temperatures(stocked) == LOADS[0][1]
 
 
+def test_what_the_tasks_of_a_killed_append_left_behind_is_not_stored(stocked, delivered):
+    table = local(stocked) / "data"
+    before = set(table.rglob("*.parquet"))
+    history.append_delivery(stocked, delivered)
+    # Put the new files back where finished tasks keep them until their job commits.
+    for path in set(table.rglob("*.parquet")) - before:
+        uncommitted = table / "_temporary/0/task_202501010000_0001_m_000000" / path.relative_to(table)
+        uncommitted.parent.mkdir(parents=True, exist_ok=True)
+        path.rename(uncommitted)
+
+    restarted = reopened(stocked)
+    history.append_delivery(restarted, delivered)
+    assert temperatures(restarted) == LOADS[0][1]
+
+
+def test_files_that_the_catalog_never_heard_of_count_as_loaded(spark, stocked, delivered):
+    history.append_delivery(stocked, delivered)
+    partition = "city = 'AA', year = 2001" if "year" in stocked.partitioning("data") else "city = 'AA'"
+    spark.sql(f"ALTER TABLE {stocked.qualified('data')} DROP PARTITION ({partition})")
+    history.append_delivery(stocked, delivered)
+    assert temperatures(stocked) == LOADS[0][1]
+
+
 def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(stocked, delivered, monkeypatch):
     def die_after_taking_the_old_files_away(warehouse, name, rows):
         for path in local(warehouse).glob("data/city=AA/**/*.parquet"):
