@@ -24,12 +24,14 @@ FROM history
 WHERE origin = 'appended' OR city NOT IN (SELECT city FROM delivered)
 GROUP BY ALL"""
 
-UPSERT_OBSERVATIONS = f"""
-WITH {DELIVERED},
+WINNERS = f"""{DELIVERED},
 winners AS (
     SELECT * FROM delivered WHERE time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY city, time ORDER BY delivered_at DESC, file_id DESC, line_no DESC) = 1
-)
+)"""
+
+UPSERT_OBSERVATIONS = f"""
+WITH {WINNERS}
 SELECT city, time, temperature_2m_c, precipitation_mm, wind_speed_10m_kmh, 'kept' AS origin
 FROM observations ANTI JOIN winners USING (city, time)
 UNION ALL

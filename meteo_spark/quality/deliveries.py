@@ -6,12 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteo_spark.functions.text import mask_non_numeric, parse_archive_time
-from meteo_spark.operators.joins import side_by_side
-from meteo_spark.schemas import LOADED_COLUMNS, OBSERVATION_COLUMNS
-from meteo_spark.sources.csv_files import PROVENANCE, data_lines, file_headers, prepare_observations, values_by_header
-from meteo_spark.sources.datasets import read_csv_lines
+from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls, side_by_side
+from meteo_spark.plans.history import latest_delivered
+from meteo_spark.schemas import LOADED_COLUMNS, MEASURES, OBSERVATION_COLUMNS
+from meteo_spark.sources.csv_files import (
+    PROVENANCE,
+    data_lines,
+    delivered_rows,
+    file_headers,
+    prepare_observations,
+    values_by_header,
+)
+from meteo_spark.sources.datasets import read_csv_lines, read_observations
 from meteo_spark.sources.warehouse import Warehouse
-from meteo_spark.storage import kept_for_reuse
+from meteo_spark.storage import kept_for_reuse, materialize
 
 ACCEPTED_LINES = "accepted_lines"
 QUARANTINED_LINES = "quarantined_lines"
@@ -87,6 +95,39 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> None:
         warehouse.replace(QUARANTINED_LINES, failed)
 
 
+def upsert_preview(observations: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per file and city, what an upsert would do with the rows that have the last word on their time.
+
+    Each is ``n_new``, ``n_unchanged`` (equal to a stored row) or ``n_revised``. ``n_poorer`` counts those
+    with fewer measures than a stored row, which warns of a file that would wipe values out.
+    """
+    key = ["city", "time"]
+    measures = f"array({', '.join(MEASURES)})"
+    described = f"{measures} AS measures", f"size(array_compact({measures})) AS n_measures"
+    winners = materialize(latest_delivered(delivered).selectExpr(*key, "file_id", *described))
+    concerned = join_matching_nulls(observations, broadcast_if_small(winners.select(*key)), key, "left_semi")
+    stored = concerned.distinct().selectExpr(*key, *described).toDF(*key, "stored", "n_stored")
+    verdicts = (
+        join_matching_nulls(stored, winners, key)
+        .groupBy(*key, "file_id")
+        .agg(F.expr("bool_or(stored = measures) AS unchanged"), F.expr("bool_or(n_stored > n_measures) AS poorer"))
+        .groupBy("file_id", "city")
+        .agg(
+            F.count_if("unchanged").alias("n_unchanged"),
+            F.count_if(~F.col("unchanged")).alias("n_revised"),
+            F.count_if("poorer").alias("n_poorer"),
+        )
+    )
+    files = side_by_side([winners.groupBy("file_id", "city").count(), verdicts], ["file_id", "city"]).fillna(0)
+    n_new = F.col("count") - F.col("n_unchanged") - F.col("n_revised")
+    return files.select("file_id", "city", n_new.alias("n_new"), "n_unchanged", "n_revised", "n_poorer")
+
+
+def run_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what merging the delivered files would add to the history and change in it."""
+    return upsert_preview(read_observations(spark, data_dir), delivered_rows(read_csv_lines(spark, data_dir)))
+
+
 def run_csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types, and show which headers the load knows."""
     return schema_report(read_csv_lines(spark, data_dir))

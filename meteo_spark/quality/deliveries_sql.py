@@ -1,6 +1,7 @@
 """What :mod:`meteo_spark.quality.deliveries` must give, in DuckDB SQL over the input tables."""
 
-from meteo_spark.schemas import LOADED_COLUMNS
+from meteo_spark.plans.history_sql import WINNERS
+from meteo_spark.schemas import LOADED_COLUMNS, MEASURES
 from meteo_spark.sources.csv_files_sql import DATA_LINES, TYPE_PATTERNS, cell, typed
 
 _KNOWN_HEADERS = ", ".join(f"('{column.header}', '{column.name}')" for column in LOADED_COLUMNS)
@@ -36,3 +37,16 @@ SELECT file_id, line_no, city,
             WHEN {_ANY_BAD_NUMBER} THEN 'bad_number' END AS reason,
        line_text
 FROM data_lines WHERE reason IS NOT NULL"""
+
+UPSERT_PREVIEW = f"""
+WITH {WINNERS},
+stored AS (SELECT city, time, list([{", ".join(MEASURES)}]) AS versions FROM observations GROUP BY ALL),
+compared AS (
+    SELECT file_id, city, versions, [{", ".join(MEASURES)}] AS own,
+           len([version FOR version IN versions IF version IS NOT DISTINCT FROM own]) > 0 AS unchanged,
+           list_max([list_count(version) FOR version IN versions]) > list_count(own) AS poorer
+    FROM winners LEFT JOIN stored USING (city, time)
+)
+SELECT file_id, city, count(*) FILTER (versions IS NULL) AS n_new, count(*) FILTER (unchanged) AS n_unchanged,
+       count(*) FILTER (NOT unchanged) AS n_revised, count(*) FILTER (poorer) AS n_poorer
+FROM compared GROUP BY ALL"""

@@ -1,6 +1,6 @@
 """Audits of the live feed after the fact: lateness, outages, coverage and agreement with the history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteo_spark.functions.calendar import calendar_date, minute_number, time_of_minute
@@ -115,6 +115,24 @@ def nearest_archive_city(messages: DataFrame, cities: DataFrame, observations: D
     return with_nearest_city(locations.select("location_name", "last.lat", "last.lon"), materialize(with_history))
 
 
+def location_name_variants(messages: DataFrame, cities: DataFrame) -> DataFrame:
+    """Live names that miss a city's name only by case, surrounding spaces or Unicode form.
+
+    Names are matched exactly everywhere else, so these readings never reach their city.
+    """
+
+    def loosely(name: str) -> Column:
+        return F.collate(F.trim(name), "UNICODE_CI")
+
+    names = readings(messages, ["location_name"]).groupBy("location_name").agg(F.count("*").alias("n_messages"))
+    registered = cities.select("city", F.col("location_name").alias("registered_name"))
+    return (
+        names.join(cities, "location_name", "left_anti")
+        .join(registered, loosely("location_name") == loosely("registered_name"))
+        .select("location_name", "city", "registered_name", "n_messages")
+    )
+
+
 def _archive_values(minutes: DataFrame, observations: DataFrame, tolerance_minutes: int) -> DataFrame:
     """The latest ``archive_c`` within the tolerance, for each ``city`` and numbered ``minute`` that has one.
 
@@ -188,6 +206,11 @@ def run_nearest_archive_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the misspelt live names whose readings miss their city."""
+    return location_name_variants(read_messages(spark, data_dir), read_cities(spark, data_dir))
+
+
 def run_live_vs_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the live feed against the history where they overlap, giving each city's bias."""
     return live_vs_archive(

@@ -54,3 +54,10 @@ matched AS (
 SELECT city, count(*) AS n_readings, count(difference) AS n_matched, round(avg(difference), 9) AS bias_c,
        round(avg(abs(difference)), 9) AS mean_abs_diff_c
 FROM matched GROUP BY ALL"""
+
+LOCATION_NAME_VARIANTS = f"""
+WITH {READINGS}
+SELECT unknown.location_name, city, cities.location_name AS registered_name, count(*) AS n_messages
+FROM (FROM readings ANTI JOIN cities USING (location_name)) unknown
+    JOIN cities ON lower(nfc_normalize(trim(unknown.location_name))) = lower(nfc_normalize(trim(cities.location_name)))
+GROUP BY ALL"""

@@ -111,6 +111,26 @@ def start_distinct_readings(
     )
 
 
+def daily_summary(warehouse: Warehouse) -> DataFrame:
+    """Each location's days so far, from its distinct readings.
+
+    Unlike the sums of table ``total_prec``, the precipitation is the true amount: every reading gives
+    that of the past hour, so they are averaged per clock hour before the hours are added up.
+    """
+    day = ["location_name", "event_date"]
+    extremes = {"min_temp_c": (F.min, "temp_c"), "max_temp_c": (F.max, "temp_c"), "max_gust_kph": (F.max, "gust_kph")}
+    hours = (
+        warehouse.read(DISTINCT_READINGS)
+        .groupBy(*day, F.hour("event_time"))
+        .agg(F.avg("precip_mm").alias("amount"), *(pick(field).alias(name) for name, (pick, field) in extremes.items()))
+    )
+    return hours.groupBy(*day).agg(
+        F.count("*").alias("n_hours"),
+        *(pick(name).alias(name) for name, (pick, _) in extremes.items()),
+        F.sum("amount").alias("precipitation_mm"),
+    )
+
+
 def run_stream_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into table ``raw``, and return that table."""
     warehouse = consume_archive(spark, data_dir, start_raw)
@@ -145,3 +165,8 @@ def run_stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFram
     """Store each of the topic's readings once, and return the main measures of the kept copies."""
     warehouse = consume_archive(spark, data_dir, start_distinct_readings)
     return warehouse.read(DISTINCT_READINGS).select(*_READING_KEY, *_POSITION, "temp_c", "wind_kph", "precip_mm")
+
+
+def run_stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic, and give each location's daily extremes and true precipitation."""
+    return daily_summary(consume_archive(spark, data_dir, start_distinct_readings))

@@ -21,7 +21,21 @@ SELECT shard_id, message_offset, message_key,
        coalesce(octet_length(message_value), 0) AS value_bytes
 FROM readings WHERE reason IS NOT NULL"""
 
+_FIRST_COPIES = """
+FROM located
+QUALIFY row_number() OVER (PARTITION BY location_name, event_time ORDER BY arrived_at, shard_id, message_offset) = 1"""
+
 STREAM_DISTINCT_READINGS = f"""
 WITH {READINGS}
-SELECT location_name, event_time, shard_id, message_offset, temp_c, wind_kph, precip_mm FROM located
-QUALIFY row_number() OVER (PARTITION BY location_name, event_time ORDER BY arrived_at, shard_id, message_offset) = 1"""
+SELECT location_name, event_time, shard_id, message_offset, temp_c, wind_kph, precip_mm FROM ({_FIRST_COPIES})"""
+
+STREAM_DAILY_SUMMARY = f"""
+WITH {READINGS},
+weighted AS (
+    SELECT *, precip_mm / count(precip_mm) OVER (PARTITION BY location_name, date_trunc('hour', event_time)) AS share
+    FROM ({_FIRST_COPIES})
+)
+SELECT location_name, event_time::DATE AS event_date, count(DISTINCT hour(event_time)) AS n_hours,
+       min(temp_c) AS min_temp_c, max(temp_c) AS max_temp_c, max(gust_kph) AS max_gust_kph,
+       sum(share) AS precipitation_mm
+FROM weighted GROUP BY ALL"""

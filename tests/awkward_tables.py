@@ -12,6 +12,7 @@ from tests.tables import at, city, csv_file, hours_from, messages, nest, observa
 # Stretches across the start of 1970, a leap day, midsummer, both daylight-saving changes and New Year.
 _STRETCHES = ("1969-12-30", "1979-12-30", "1999-12-30", "2000-02-27", "2000-06-29", "2024-03-30", "2024-10-26")
 _FEED_START = "2024-12-31 18:00"
+_LIVE_NAMES = ["Town AA"] * 4 + ["Town BB", "Town BB ", "town bb", "Town ZZ", "Lešt", "Les\u030ct", "", None]
 
 _HEADER = "time,temperature_2m (°C),cloud_cover (%),precipitation (mm),wind_speed_10m (km/h)"
 
@@ -26,6 +27,7 @@ def _cities():
         city("01", -16.5, 179.9, country="Islands"),
         city("NA", -16.4, -179.8, country="Islands"),
         city("ZZ", 45.01, 20.01),
+        city("LE", location_name="Lešt"),
     ]
 
 
@@ -123,7 +125,7 @@ def _live_fields(dice):
 def _topic_messages(dice):
     rows = []
     for offset in range(400):
-        name = dice.choice(["Town AA"] * 4 + ["Town BB", "Town BB ", "town bb", "Town ZZ", "Niš", "Niš", "", None])
+        name = dice.choice(_LIVE_NAMES)
         event = at(dice.choice([_FEED_START] * 9 + ["2024-03-30 20:00"])) + timedelta(minutes=5 * dice.randrange(240))
         arrived = event + timedelta(minutes=dice.choice([0, 1, 2, 11, 45, 70, 400]))
         [row] = messages(reading(name, f"{event:%Y-%m-%d %H:%M}", **_live_fields(dice)), arrived_at=arrived)
@@ -140,7 +142,7 @@ def _topic_messages(dice):
 def _api_polls(dice):
     rows = []
     for poll_id in dice.sample(range(1000), 150):
-        name = dice.choice(["Town AA", "Town AA", "town aa", "Niš"])
+        name = dice.choice(["Town AA", "Town AA", "town aa", "Lešt"])
         time = dice.choice(hours_from("2025-01-10", 40, 0.25))
         answer = nest(location_name=name, last_updated=f"{time:%Y-%m-%d %H:%M}", **_live_fields(dice))
         outcomes = [(200, answer), (200, answer), (200, {}), (200, None), (503, None), (429, answer)]

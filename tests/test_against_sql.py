@@ -1,6 +1,7 @@
 """Every job whose result can be stated in SQL gives what DuckDB gives for that statement."""
 
 import importlib
+import re
 
 import pytest
 
@@ -44,7 +45,9 @@ def empty_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - WITHOUT_SQL))
 def test_job_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_for(name))
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, statement_for(name))
+    assert not re.search("Cartesian|NestedLoop|EvalPython", result._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))

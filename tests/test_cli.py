@@ -64,7 +64,7 @@ def test_polls_are_published_and_consumed(spark, command, ask, awkward_dir, tmp_
     assert ask("SELECT count(*) FROM raw") == [(spark.read.parquet(topic[1]).count(),)]
     command("compact")
     assert ask("SELECT count(*) FROM max_wind_compacted") == ask("SELECT count(*) FROM max_wind")
-    assert ask("SELECT location_name FROM current_conditions") == [("Niš",), ("Town AA",), ("town aa",)]
+    assert ask("SELECT location_name FROM current_conditions") == [("Lešt",), ("Town AA",), ("town aa",)]
 
 
 def test_all_streams_run_side_by_side_in_one_warehouse(command, ask, awkward_dir, tmp_path):

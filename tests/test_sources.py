@@ -58,10 +58,10 @@ def test_a_plain_file_is_read_with_inferred_types_and_prepared(spark, tmp_path):
 
 
 def test_a_mistyped_field_is_null_by_itself(spark):
-    value = reading("Niš", "2025-01-01 00:00", temp_c="n/a", humidity={"value": 5}, wind_kph=7, localtime_epoch=2**33)
+    value = reading("Lešt", "2025-01-01 00:00", temp_c="n/a", humidity={"value": 5}, wind_kph=7, localtime_epoch=2**33)
     [row] = readings(frame(spark, "topic_messages", messages(value))).collect()
     present = {name: row[name] for name in READING_COLUMNS if row[name] is not None}
-    assert present == dict(location_name="Niš", last_updated="2025-01-01 00:00", wind_kph=7, localtime_epoch=2**33)
+    assert present == dict(location_name="Lešt", last_updated="2025-01-01 00:00", wind_kph=7, localtime_epoch=2**33)
 
 
 @pytest.mark.parametrize("columns", [READING_COLUMNS, ["location_name"]])
