@@ -14,7 +14,7 @@ from meteo_spark.climate.temperature import run_approx_temperature_percentiles
 from meteo_spark.climate.temperature_sql import TEMPERATURES
 from meteo_spark.models import breaks, day_types, felt_temperature, forecasts, outliers, wind_distribution
 from meteo_spark.quality.feed import run_approx_feed_coverage
-from meteo_spark.sources.datasets import read_observations
+from meteo_spark.sources.datasets import read_cities, read_observations
 from meteo_spark.sources.messages_sql import READINGS
 from meteo_spark.streaming.scoring import run_stream_temperature_nowcast
 from meteo_spark.streaming.windows import run_stream_gust_percentiles
@@ -305,3 +305,11 @@ def test_every_observation_is_scored_and_nearly_all_spikes_are_flagged(spark, la
     assert scored.is_unusual.mean() < 0.01
     apart = "SELECT city, time FROM observations WHERE abs(temperature_2m_c - apparent_temperature_c) > 15"
     assert scored.merge(run_sql(large_dir, apart).df().dropna()).is_unusual.mean() > 0.9
+
+
+def test_a_jump_planted_in_the_sample_is_dated_and_sized(spark, large_dir):
+    moved = F.when((F.col("city") == "TR") & (F.year("time") >= 1999), 1.5).otherwise(0)
+    observations = read_observations(spark, large_dir).withColumn("temperature_2m_c", F.col("temperature_2m_c") + moved)
+    series = breaks.series_break_detection(observations, read_cities(spark, large_dir))
+    found = series.where("abs(break_shift_c) > 1").select("city", "year", "month", "break_shift_c")
+    assert tuples(found) == [("TR", 1999, 1, pytest.approx(1.5, abs=0.3))]
