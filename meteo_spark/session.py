@@ -20,7 +20,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether every executor shares this machine's disk and cores."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -33,6 +33,11 @@ class SharedPath:
         """The last part of the path."""
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The path with its special characters escaped, as libraries other than Spark take it."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
@@ -135,14 +140,25 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder, and read them from there.
 
     The result has no lineage, survives the loss of any executor, and has a size that Spark knows.
     """
-    location = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def intermediate_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`scratch_scope` that gives a function to materialize one result which outlasts it."""
+    lasting = scratch_folder(spark, "rows")
+    with scratch_scope():
+        yield lambda rows: _store(rows, lasting)
 
 
 @contextmanager
