@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from meteo_spark.functions.columns import ColumnOrName, as_column
 
 _DIGITS_TO_OVERFLOW = 309
-_NOT_DECIMAL = r"[^0-9,.:+ eETNa-]|[+-]NaN|[eE]\+?0*[1-9]\d\d|[1-9]\d{200}"
+_NOT_DECIMAL = r"[^0-9,.:+ eETNa-]|[+-]NaN"
+_MAY_OVERFLOW = r"[eE]\+?0*[1-9]\d\d|[1-9]\d{200}"
 
 
 def _parse_minute(text: ColumnOrName, separator: str) -> Column:
@@ -26,6 +27,10 @@ def parse_live_time(text: ColumnOrName) -> Column:
     return _parse_minute(text, " ")
 
 
+def _mask_infinite(cell: Column) -> Column:
+    return F.when(F.abs(cell.try_cast("double")) == float("inf"), "?").otherwise(cell)
+
+
 def mask_non_numeric(line: ColumnOrName) -> Column:
     """Spoil the cells of a CSV line that Java takes for numbers although they are no finite decimals.
 
@@ -34,4 +39,6 @@ def mask_non_numeric(line: ColumnOrName) -> Column:
     """
     line = as_column(line)
     plain = (F.octet_length(line) < _DIGITS_TO_OVERFLOW) & line.rlike(r"\A[0-9,.:T-]*+\z")
-    return F.when(plain, line).otherwise(F.regexp_replace(line, _NOT_DECIMAL, "?"))
+    masked = F.regexp_replace(line, _NOT_DECIMAL, "?")
+    finite = F.array_join(F.transform(F.split(masked, ","), _mask_infinite), ",")
+    return F.when(plain, line).when(line.rlike(_MAY_OVERFLOW), finite).otherwise(masked)

@@ -2,7 +2,7 @@
 
 from meteo_spark.plans.history_sql import WINNERS
 from meteo_spark.schemas import LOADED_COLUMNS, MEASURES
-from meteo_spark.sources.csv_files_sql import DATA_LINES, TYPE_PATTERNS, cell, typed
+from meteo_spark.sources.csv_files_sql import DATA_LINES, cell, typed
 
 _KNOWN_HEADERS = ", ".join(f"('{column.header}', '{column.name}')" for column in LOADED_COLUMNS)
 
@@ -22,7 +22,7 @@ cells AS (
 found AS (
     SELECT file_id, column_no, count(*) AS n_values,
            CASE WHEN bool_and({typed("value", "int")} IS NOT NULL) THEN 'int'
-                WHEN bool_and(regexp_full_match(value, 'NaN|{TYPE_PATTERNS["double"]}')) THEN 'double'
+                WHEN bool_and(value = 'NaN' OR {typed("value", "double")} IS NOT NULL) THEN 'double'
                 WHEN bool_and({typed("value", "timestamp_ntz")} IS NOT NULL) THEN 'timestamp' END AS inferred_type
     FROM cells WHERE value <> '' GROUP BY ALL
 )

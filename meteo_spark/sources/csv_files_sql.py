@@ -4,7 +4,7 @@ from meteo_spark.schemas import LOADED_COLUMNS
 
 TYPE_PATTERNS = {
     "int": r"[+-]?\d+",
-    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
     "timestamp_ntz": r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d",
 }
 
@@ -16,7 +16,7 @@ def typed(text: str, type_name: str) -> str:
         if type_name == "timestamp_ntz"
         else f"try_cast({text} AS {type_name})"
     )
-    return f"CASE WHEN regexp_full_match({text}, '{TYPE_PATTERNS[type_name]}') THEN {value} END"
+    return f"CASE WHEN regexp_full_match({text}, '{TYPE_PATTERNS[type_name]}') AND isfinite({value}) THEN {value} END"
 
 
 def cell(header: str) -> str:

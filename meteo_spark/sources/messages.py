@@ -1,5 +1,6 @@
 """Live messages: from JSON bytes to flat readings and back. All of it works on streams and tables."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,23 +14,28 @@ ARRIVAL_ORDER = ("arrived_at", "shard_id", "message_offset")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
+# A field name that no message can know, and so none can forge.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def parse_messages(messages: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """Add ``reading``: the nested fields behind ``columns``, or null for anything but a whole JSON object.
 
     A field that is missing or of the wrong type is null by itself. Spark's parser forgives more
     than that: it stops at the first closing brace, and keeps what it read around a syntax error. So
-    the text is parsed inside an envelope whose last field is reached only if nothing is cut off or
-    trails behind, and the few messages in which the parser met any flaw get a strict second reading.
+    the text is parsed as the first item of a list, whose second item is a seal only if nothing is cut
+    off or trails behind. The few messages in which the parser met any flaw get a strict second reading.
     """
     text = F.try_validate_utf8(F.col("message_value").cast("string"))
     body_type = nested_type(field for field in READING_FIELDS if field.name in columns)
-    enveloped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    envelope = F.from_json(enveloped, f"body {body_type}, complete boolean, flawed string", _STRICT_JSON)
+    item_type = f"{body_type.removesuffix('>')}, {_SEAL}: boolean>"
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    envelope = F.from_json(enveloped, f"{_SEAL} array<{item_type}>, flawed string", _STRICT_JSON)
+    body, seal = (F.get(f"envelope.{_SEAL}", index) for index in (0, 1))
     flawed_text = F.col("envelope.flawed")
-    whole = F.col("envelope.complete") & (flawed_text.isNull() | F.try_parse_json(flawed_text).isNotNull())
-    parsed = messages.withColumn("envelope", envelope)
-    return with_column_once(parsed, "reading", F.when(whole, F.col("envelope.body"))).drop("envelope")
+    whole = seal[_SEAL] & (flawed_text.isNull() | F.try_parse_json(flawed_text).isNotNull())
+    parsed = with_column_once(messages.withColumn("envelope", envelope), "reading", F.when(whole, body))
+    return parsed.withColumn("reading", F.col("reading").dropFields(_SEAL)).drop("envelope")
 
 
 def flatten_reading(parsed: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:

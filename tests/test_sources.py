@@ -30,6 +30,13 @@ def test_cells_go_by_their_own_files_header(spark):
     }
 
 
+def test_every_finite_number_is_loaded(spark):
+    cells = ["1e100", "-1.7e308", "1" + "0" * 250, "1e-400", "1.8e308", "-1e999"]
+    lines = frame(spark, "csv_lines", csv_file(1, "AA", "rain (mm),is_day ()", *(f"{cell},1" for cell in cells)))
+    rows = csv_files.delivered_rows(lines).orderBy("line_no").select("rain_mm", "is_day").collect()
+    assert rows == [(value, 1) for value in (1e100, -1.7e308, 1e250, 0, None, None)]
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     text = ["time", *(f"line {number}" for number in range(2, 400))]
     (tmp_path / "long.csv").write_bytes("\r\n".join(text).encode("utf-8-sig"))
@@ -66,10 +73,12 @@ def test_a_mistyped_field_is_null_by_itself(spark):
 
 @pytest.mark.parametrize("columns", [READING_COLUMNS, ["location_name"]])
 def test_damaged_messages_are_objects_exactly_when_python_says_so(spark, columns):
-    # A made-up message, cut at every length and with single bytes dropped or changed.
+    # A made-up message, cut at every length, with text behind it, and with single bytes dropped or changed.
     dice = random.Random(5)
     whole = reading("Town", "2025-01-01 00:00", lat=1.5, temp_c=-2.5, condition_text="Fog", uv=None)
     damaged = [whole[:end] for end in range(len(whole) + 1)]
+    endings = (b" \n", b"}", b"]", b"]}", b",{}", b',"x":1', b',"complete":true} junk', b'],"x":[1', b",{}]}", whole)
+    damaged += [whole + ending for ending in endings] + [b"[" + whole + b"]", b"null", b"1," + whole]
     for position in range(len(whole)):
         replacements = [b"", *(bytes([byte]) for byte in dice.sample(b'{}[]",:\\x0 \'', 4))]
         damaged += [whole[:position] + new + whole[position + 1 :] for new in replacements]
