@@ -3,12 +3,9 @@
 Schemas are declared, so opening a table costs no job however many files it has.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meteo_spark import schemas
-from meteo_spark.storage import SharedPath
 
 TABLE_SCHEMAS = {
     "observations": schemas.OBSERVATIONS_SCHEMA,
@@ -18,32 +15,12 @@ TABLE_SCHEMAS = {
     "topic_messages": schemas.MESSAGES_SCHEMA,
 }
 
-# Less compressed text than this isn't worth a task of its own, and a row group holds about this much.
-_LEAST_TASK_BYTES = 512 * 1024
-_ROW_GROUP_BYTES = 4 * 1024 * 1024
-
-_UNIQUE_KEYS = {"csv_lines": ("file_id", "line_no"), "topic_messages": ("shard_id", "message_offset")}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``TABLE_SCHEMAS``, split into tasks as its files are."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def worthwhile_tasks(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The most tasks that it pays to share a table of text among."""
-    return max(1, math.ceil(SharedPath(spark, f"{data_dir}/{name}.parquet").size() / _LEAST_TASK_BYTES))
-
-
-def _spread_text(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out a table of text that has fewer row groups than there are cores, since parsing is the costly part."""
-    spark = rows.sparkSession
-    tasks, cores = worthwhile_tasks(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if tasks == 1 or tasks * _LEAST_TASK_BYTES >= cores * _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(min(tasks, cores), *_UNIQUE_KEYS[name])
-
-
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as earlier loads left it: normally, but not always, one row per city and hour."""
     return read_table(spark, data_dir, "observations")
@@ -56,7 +33,7 @@ def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered city CSV files that are not loaded yet, one row per line of text."""
-    return _spread_text(read_table(spark, data_dir, "csv_lines"), data_dir, "csv_lines")
+    return read_table(spark, data_dir, "csv_lines")
 
 
 def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +43,10 @@ def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived messages of the live topic."""
-    return _spread_text(read_table(spark, data_dir, "topic_messages"), data_dir, "topic_messages")
+    return read_table(spark, data_dir, "topic_messages")
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived messages of the live topic as a stream whose first batch holds them all."""
     # The file source wants a folder or a pattern; the braces make a pattern of a single file too.
-    messages = spark.readStream.schema(schemas.MESSAGES_SCHEMA).parquet(f"{data_dir}/{{topic_messages.parquet}}")
-    return _spread_text(messages, data_dir, "topic_messages")
+    return spark.readStream.schema(schemas.MESSAGES_SCHEMA).parquet(f"{data_dir}/{{topic_messages.parquet}}")

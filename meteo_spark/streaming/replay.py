@@ -5,7 +5,6 @@ readings and all, and serves to try another lateness limit.
 """
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteo_spark.functions.calendar import hour_number
 from meteo_spark.operators.series import block_of
-from meteo_spark.session import temporary_settings
-from meteo_spark.sources.datasets import read_table, stream_messages, worthwhile_tasks
+from meteo_spark.sources.datasets import read_table, stream_messages
 from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.storage import scratch_folder
 from meteo_spark.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, StreamGroup, Trigger
@@ -48,27 +46,17 @@ def replay(messages: DataFrame, warehouse: Warehouse, start: StartJob, batch_hou
         job.stop()
 
 
-def _state_sized_for(spark: SparkSession, data_dir: str) -> AbstractContextManager[None]:
-    """Spark never merges a stream's state partitions, so a small archive gets no more than it can use."""
-    setting = "spark.sql.shuffle.partitions"
-    partitions = min(int(spark.conf.get(setting)), worthwhile_tasks(spark, data_dir, "topic_messages"))
-    return temporary_settings(spark, {setting: str(partitions)})
-
-
 def consume_archive(
     spark: SparkSession, data_dir: str, start: StartJob, warehouse: Warehouse | None = None
 ) -> Warehouse:
     """Run the job over the messages of ``data_dir`` as one batch, by default into a scratch warehouse."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    with _state_sized_for(spark, data_dir):
-        job = StreamGroup(partial(start, stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP))
-    job.await_termination()
+    StreamGroup(partial(start, stream_messages(spark, data_dir), warehouse, UNTIL_CAUGHT_UP)).await_termination()
     return warehouse
 
 
 def replay_archive(spark: SparkSession, data_dir: str, start: StartJob) -> Warehouse:
     """Run the job over the messages of ``data_dir`` by half days of arrival, into a scratch warehouse."""
     warehouse = Warehouse.scratch(spark)
-    with _state_sized_for(spark, data_dir):
-        replay(read_table(spark, data_dir, "topic_messages"), warehouse, start)
+    replay(read_table(spark, data_dir, "topic_messages"), warehouse, start)
     return warehouse
