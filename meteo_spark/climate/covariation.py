@@ -13,15 +13,12 @@ from meteo_spark.storage import materialize
 _CONSTANT_TOLERANCE = 1e-12
 
 
-def _anomaly_sums(observations: DataFrame) -> tuple[DataFrame, int]:
-    """The :func:`pair_sums` of the cities' daily anomalies, and the number of cities."""
-    values = materialize(
+def _anomalies(observations: DataFrame) -> DataFrame:
+    return materialize(
         daily_anomalies(observations).select(
             F.col("city").alias("series"), F.unix_date("obs_date").alias("position"), F.col("anomaly").alias("value")
         )
     )
-    n_cities = values.select("series").distinct().count()
-    return pair_sums(values, n_cities), n_cities
 
 
 def _variation(total: str, squares: str) -> Column:
@@ -31,7 +28,8 @@ def _variation(total: str, squares: str) -> Column:
 
 def city_temperature_correlation(observations: DataFrame, min_days: int = 3) -> DataFrame:
     """The correlation of every two cities' daily anomalies over their common dates; null if one is constant."""
-    sums, _ = _anomaly_sums(observations)
+    anomalies = _anomalies(observations)
+    sums = pair_sums(anomalies, anomalies.select("series").distinct().count())
     covariation = F.col("sum_ab") - F.col("sum_a") * F.col("sum_b") / F.col("n")
     return sums.where((F.col("a") < F.col("b")) & (F.col("n") >= min_days)).select(
         F.col("a").alias("city_a"),
@@ -47,8 +45,7 @@ def temperature_patterns(observations: DataFrame, n_patterns: int = 3) -> DataFr
     They are the leading eigenvectors of the cities' products of daily anomalies, where a missing
     day counts as a usual one. ``variance_share`` is the part of all variation that a pattern explains.
     """
-    sums, n_cities = _anomaly_sums(observations)
-    vectors = leading_eigenvectors(sums.select("a", "b", F.col("sum_ab").alias("value")), n_cities, n_patterns)
+    vectors = leading_eigenvectors(_anomalies(observations), n_patterns)
     return vectors.toDF("pattern_no", "city", "variance_share", "loading")
 
 

@@ -17,8 +17,8 @@ from meteo_spark.storage import materialize
 
 FIRST_TEST_YEAR = 2015
 
-# A larger departure is a sensor's spike more often than weather, and is cut back to this.
-_MAX_DEPARTURE_C = 10.0
+# A learned change is drawn toward none as if this many more days had shown none.
+_PRIOR_DAYS = 30
 
 # Lower bounds, in mm per hour, of the classes of precipitation.
 _INTENSITY_CLASSES_MM = (0.0, 0.2, 0.5, 1.0, 2.0)
@@ -27,17 +27,20 @@ _INTENSITY_CLASSES_MM = (0.0, 0.2, 0.5, 1.0, 2.0)
 _PRIOR_HOURS = 10
 
 
-def _departure(value: Column, base: Column) -> Column:
+def _departure(value: Column, base: Column, limit: float) -> Column:
     difference = F.coalesce(value - base, F.lit(0.0))
-    return F.least(F.greatest(difference, F.lit(-_MAX_DEPARTURE_C)), F.lit(_MAX_DEPARTURE_C))
+    return F.least(F.greatest(difference, F.lit(-limit)), F.lit(limit))
 
 
-def forecast_next_day_temperature(observations: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+def forecast_next_day_temperature(
+    observations: DataFrame, first_test_year: int = FIRST_TEST_YEAR, max_departure_c: float = 10.0
+) -> DataFrame:
     """Each city's mean temperature, forecast from the day before, for the dates from ``first_test_year`` on.
 
     One linear model for all cities gives the change to the next day. A day that ended warm and began
     cold is part of a warming that goes on, while a day far from the month's normal tends back to it.
-    With nothing to learn from, the forecast is that nothing changes.
+    The less there is to learn from, the nearer the forecast is to no change. A departure beyond
+    ``max_departure_c`` is a sensor's spike more often than weather, and counts as only that much.
     """
     temperature, hour, mean = F.col(TEMPERATURE), F.hour("time"), F.col("mean")
     days = by_date(
@@ -49,9 +52,9 @@ def forecast_next_day_temperature(observations: DataFrame, first_test_year: int
     for_learning = F.year("obs_date") < first_test_year
     normal = F.avg(F.when(for_learning, mean)).over(Window.partitionBy("city", F.month("obs_date")))
     features = {
-        "anomaly": _departure(mean, normal),
-        "night": _departure(F.col("night"), mean),
-        "evening": _departure(F.col("evening"), mean),
+        "anomaly": _departure(mean, normal, max_departure_c),
+        "night": _departure(F.col("night"), mean, max_departure_c),
+        "evening": _departure(F.col("evening"), mean, max_departure_c),
     }
     described = days.withColumns({**features, "day": F.unix_date("obs_date")})
     pairs = materialize(
@@ -62,10 +65,9 @@ def forecast_next_day_temperature(observations: DataFrame, first_test_year: int
 
     examples = pairs.where(for_learning).withColumn("change", F.col("actual_c") - F.col("previous_c"))
     fit = least_squares(examples, "change", list(features)).first()
-    forecast = F.col("previous_c")
-    if fit.n_rows > 10 * len(features):
-        terms = (F.col(name) * weight for name, weight in zip(features, fit.coefficients, strict=True))
-        forecast += fit.intercept + sum(terms)
+    terms = (F.col(name) * (weight or 0.0) for name, weight in zip(features, fit.coefficients, strict=True))
+    trust = fit.n_rows / (fit.n_rows + _PRIOR_DAYS)
+    forecast = F.col("previous_c") + trust * ((fit.intercept or 0.0) + sum(terms))
     return pairs.where(~for_learning).select(
         "city", F.col("obs_date").alias("target_date"), "previous_c", "actual_c", forecast.alias("forecast_c")
     )

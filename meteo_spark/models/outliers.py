@@ -2,24 +2,23 @@
 
 Each city and season has a profile: the means of all measures and how they vary together. The score
 is the Mahalanobis distance from it, so 25 degrees in July stands out if dew point, soil and felt
-temperature all say 10. Profiles are added up from sums that each task makes of its own rows, and
-rows are scored where they are read; the observations are never shuffled.
+temperature all say 10. Profiles are added up from sums that each task makes of its own rows. Rows then
+meet their profile in one shuffle, in which a large group is split into parts of bounded size.
 """
 
-import math
 import sys
 from collections.abc import Iterator
-from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteo_spark.functions.calendar import season_name
+from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls
 from meteo_spark.quality.archive import physical_limits
 from meteo_spark.schemas import MEASURES
 from meteo_spark.sources.datasets import read_observations
@@ -28,11 +27,8 @@ from meteo_spark.storage import materialize
 # Tasks carry this module's functions with them, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A profile takes 15 kB, which keeps a broadcast of this many under 64 MB.
-PROFILES_PER_BROADCAST = 4096
-
 _GROUP = ["city", "season"]
-_SUMS_SCHEMA = "city string, season string, sums binary"
+_SUMS_SCHEMA = "city string, season string, n_rows bigint, sums binary"
 _SCORES_SCHEMA = (
     "city string, time timestamp_ntz, season string, score double, max_sigmas double, "
     "suspect_measure string, suspect_value double, n_impossible int"
@@ -81,11 +77,15 @@ def _products(rows: pd.DataFrame) -> np.ndarray:
 
 def _sum_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for key, parts in groupby(_groups(batches), itemgetter(0)):
-        yield pd.DataFrame([(*key, sum(_products(rows) for _, rows in parts).tobytes())], columns=[*_GROUP, "sums"])
+        n_rows, sums = 0, 0.0
+        for _, rows in parts:
+            n_rows, sums = n_rows + len(rows), sums + _products(rows)
+        yield pd.DataFrame([(*key, n_rows, sums.tobytes())], columns=[*_GROUP, "n_rows", "sums"])
 
 
 def _add_sums(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([(*key[:2], sum(map(np.frombuffer, parts["sums"])).tobytes())], columns=[*_GROUP, "sums"])
+    sums = sum(map(np.frombuffer, parts["sums"]))
+    return pd.DataFrame([(*key[:2], parts["n_rows"].sum(), sums.tobytes())], columns=[*_GROUP, "n_rows", "sums"])
 
 
 def _profile(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
@@ -100,7 +100,7 @@ def _profile(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
     correlation = centred / np.outer(spread * np.sqrt(n), spread * np.sqrt(n))
     np.fill_diagonal(correlation, 1 + _RIDGE)
     profile = np.vstack([mean, spread, np.linalg.inv(correlation)])
-    return pd.DataFrame([(*key, profile.tobytes())], columns=[*_GROUP, "profile"])
+    return pd.DataFrame([(*key, parts["n_rows"].sum(), profile.tobytes())], columns=[*_GROUP, "n_rows", "profile"])
 
 
 def _fill_expected(standardised: np.ndarray, precision: np.ndarray) -> np.ndarray:
@@ -136,13 +136,12 @@ def _score(rows: pd.DataFrame, profile: bytes) -> pd.DataFrame:
     )
 
 
-def _score_task(profiles: Broadcast, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for key, rows in _groups(batches):
-        yield _score(rows, profiles.value[key])
+def _score_part(rows: pd.DataFrame, profiles: pd.DataFrame) -> pd.DataFrame:
+    return _score(rows, profiles["profile"][0])
 
 
 def unusual_observations(
-    observations: DataFrame, threshold_sigmas: float = 8.0, profiles_per_broadcast: int = PROFILES_PER_BROADCAST
+    observations: DataFrame, threshold_sigmas: float = 8.0, rows_per_part: int = 20_000
 ) -> DataFrame:
     """Every observation with its ``score``, about 1 or less for an ordinary one and null without measures.
 
@@ -151,7 +150,7 @@ def unusual_observations(
     that one misses what they predict. ``is_unusual`` marks an impossible value or more than
     ``threshold_sigmas``. Rows without a time are compared with each other, as the season ``unknown``.
 
-    If there are more profiles than one broadcast may hold, the rows are scored in several shares.
+    A task scores about ``rows_per_part`` rows at a time.
     """
     season = F.coalesce(season_name("time"), F.lit("unknown"))
     rows = observations.select("city", "time", season.alias("season"), *MEASURES)
@@ -161,18 +160,17 @@ def unusual_observations(
         .groupBy(*_GROUP, "tasks")
         .applyInPandas(_add_sums, _SUMS_SCHEMA)
         .groupBy(*_GROUP)
-        .applyInPandas(_profile, "city string, season string, profile binary")
+        .applyInPandas(_profile, "city string, season string, n_rows bigint, profile binary")
     )
 
-    n_shares = max(1, math.ceil(profiles.count() / profiles_per_broadcast))
-    shares = []
-    for share in range(n_shares):
-        in_share = F.pmod(F.hash(*_GROUP), F.lit(n_shares)) == share if n_shares > 1 else F.lit(True)
-        lookup = {(city, season): bytes(profile) for city, season, profile in profiles.where(in_share).collect()}
-        score_task = partial(_score_task, observations.sparkSession.sparkContext.broadcast(lookup))
-        shares.append(rows.where(in_share).sortWithinPartitions(*_GROUP).mapInPandas(score_task, _SCORES_SCHEMA))
+    parted = profiles.withColumn("n_parts", F.ceil(F.col("n_rows") / rows_per_part))
+    copies = parted.select(*_GROUP, "profile", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"))
+    drawn = rows.withColumn("part", F.xxhash64("time", F.spark_partition_id()))
+    sized = join_matching_nulls(drawn, broadcast_if_small(parted.select(*_GROUP, "n_parts")), _GROUP)
+    parts = sized.withColumn("part", F.pmod("part", "n_parts")).groupBy(*_GROUP, "part")
+    scores = parts.cogroup(copies.groupBy(*_GROUP, "part")).applyInPandas(_score_part, _SCORES_SCHEMA)
     unusual = (F.col("n_impossible") > 0) | F.coalesce(F.col("max_sigmas") > threshold_sigmas, F.lit(False))
-    return reduce(DataFrame.union, shares).withColumn("is_unusual", unusual)
+    return scores.withColumn("is_unusual", unusual)
 
 
 def run_unusual_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,93 +1,89 @@
-"""The leading eigenvectors of a matrix of sums of products."""
+"""The leading eigenvectors of the sums of products of many series, without forming those sums.
 
-from itertools import product
+With the series as the columns of a matrix A, subspace iteration applies A and then its transpose to a few
+vectors until the best mixes of them stand still. A pass is linear in the values, and the vectors stay on
+the cluster; only their products with each other are fetched, a few thousand numbers at any size.
+"""
+
+import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteo_spark.operators.joins import broadcast_if_small
+from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls
 from meteo_spark.storage import materialize
 
-# Up to this many rows, the matrix takes 8 MB and is solved directly.
-DIRECT_SIZE_LIMIT = 1024
+log = logging.getLogger(__name__)
 
-_RESULT = "vector_no int, name string, share double, entry double"
-_SPARE_VECTORS = 9
+_SPARE_VECTORS = 29
 _RELATIVE_RESIDUAL = 1e-6
-_MAX_PASSES = 500
 
 
-def leading_eigenvectors(entries: DataFrame, size: int, k: int, direct_limit: int = DIRECT_SIZE_LIMIT) -> DataFrame:
-    """The unit eigenvectors with the ``k`` largest eigenvalues of a positive semi-definite matrix.
+def _mixed(column: str, weights: np.ndarray) -> Column:
+    """A row of vectors, held in an array column, times a small matrix."""
 
-    ``entries`` holds its diagonal and upper half as ``a <= b`` and ``value``; it has ``size`` rows.
-    The result has, for each ``vector_no`` from 1 and each ``name``, the eigenvalue's ``share`` of the
-    trace and the vector's ``entry``. A matrix beyond ``direct_limit`` never leaves the cluster.
-    """
-    k = min(k, size)
-    if k == 0:
-        return entries.sparkSession.createDataFrame([], _RESULT)
-    return _solve_directly(entries, k) if size <= direct_limit else _solve_by_iteration(entries, size, k)
+    def multiply(rows: pd.Series) -> pd.Series:
+        return pd.Series(list(np.vstack(rows) @ weights))
 
+    return F.pandas_udf(multiply, "array<double>")(column)
 
-def _share(eigenvalue: float, trace: float) -> float | None:
-    return float(max(eigenvalue, 0.0) / trace) if trace > 0 else None
 
+def _with_images(values: DataFrame, vectors: DataFrame, width: int, shift: float) -> DataFrame:
+    """Each series' row ``x`` of the vectors, and its row ``y`` of their images under the shifted matrix."""
+    terms = join_matching_nulls(values, broadcast_if_small(vectors), ["series"])
+    at_position = (F.sum(F.col("value") * F.col("x")[i]).over(Window.partitionBy("position")) for i in range(width))
+    image = (F.sum(F.col("value") * F.col("ax")[i]) + shift * F.first(F.col("x")[i]) for i in range(width))
+    own = (F.first(F.col("x")[i]) for i in range(width))
+    by_series = terms.withColumn("ax", F.array(*at_position)).groupBy("series")
+    return materialize(by_series.agg(F.array(*own).alias("x"), F.array(*image).alias("y")))
 
-def _solve_directly(entries: DataFrame, k: int) -> DataFrame:
-    half = entries.toArrow().to_pandas()
-    names = pd.Index(sorted(half["a"].unique()))
-    matrix = np.zeros((len(names), len(names)))
-    matrix[names.get_indexer(half["a"]), names.get_indexer(half["b"])] = half["value"]
-    eigenvalues, vectors = np.linalg.eigh(matrix, UPLO="U")
-    vectors *= np.where(vectors.sum(axis=0) < 0, -1, 1)
-    rows = [
-        (number, name, _share(eigenvalues[-number], matrix.trace()), float(entry))
-        for number in range(1, k + 1)
-        for name, entry in zip(names, vectors[:, -number], strict=True)
-    ]
-    return entries.sparkSession.createDataFrame(rows, _RESULT)
 
+def _products(both: DataFrame, size: int) -> np.ndarray:
+    """The sums of products of all columns of ``x``, of ``y`` and a last column of ones."""
 
-def _mixed(column: str, weights: np.ndarray) -> Column:
-    """A row of vectors, held in an array column, times a small matrix."""
-    sums = (" + ".join(f"{column}[{i}] * {weight:.17e}" for i, weight in enumerate(mix)) for mix in weights.T)
-    return F.expr(f"array({', '.join(sums)})")
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in (np.vstack(batch["row"]) for batch in batches):
+            yield pd.DataFrame({"cell": range(size * size), "product": (rows.T @ rows).ravel()})
+
+    rows = both.select(F.concat("x", "y", F.array(F.lit(1.0))).alias("row"))
+    sums = rows.mapInPandas(multiply, "cell int, product double").groupBy("cell").sum("product").collect()
+    return np.array(sorted(sums))[:, 1].reshape(size, size)
 
 
-def _solve_by_iteration(entries: DataFrame, size: int, k: int) -> DataFrame:
-    """Subspace iteration: multiply a few vectors by the matrix until the best mixes of them stand still.
+def leading_eigenvectors(values: DataFrame, k: int, max_passes: int = 200) -> DataFrame:
+    """The unit eigenvectors with the ``k`` largest eigenvalues, for one ``value`` per ``series`` and ``position``.
 
-    The matrix is shifted by a sliver of its trace, which keeps the vectors independent at any rank.
+    The result has, for each ``vector_no`` from 1 and each ``series``, the eigenvalue's ``share`` of the trace
+    and the vector's ``entry``; a vector's entries add up to 0 or more. If dozens of eigenvalues are so close
+    that ``max_passes`` don't separate them, the best vectors found are returned with a warning.
     """
-    width = min(size, k + _SPARE_VECTORS)
-    half = materialize(entries)
-    trace = half.where(F.col("a") == F.col("b")).agg(F.sum("value")).first()[0]
+    squares = materialize(values.groupBy("series").agg(F.sum(F.col("value") ** 2).alias("square")))
+    size, trace = squares.agg(F.count("*"), F.sum("square")).first()
+    k, width = min(k, size), min(k + _SPARE_VECTORS, size)
+    if k == 0:
+        return values.sparkSession.createDataFrame([], "vector_no int, series string, share double, entry double")
+
+    # Shifting the matrix by a sliver of its trace keeps the vectors independent at any rank.
     shift = trace / size * 1e-3 or 1.0
-    shifted = half.withColumn("value", F.col("value") + F.when(F.col("a") == F.col("b"), shift).otherwise(0.0))
-    matrix = shifted.union(half.where(F.col("a") != F.col("b")).select("b", "a", "value"))
-
-    start = F.array(*(F.xxhash64("a", F.lit(i)) / 2.0**63 for i in range(width)))
-    vectors = half.where(F.col("a") == F.col("b")).select(F.col("a").alias("name"), start.alias("x"))
-    for _ in range(_MAX_PASSES):
-        vectors = broadcast_if_small(vectors)
-        image = F.array(*(F.sum(F.col("value") * F.col("x")[i]) for i in range(width))).alias("y")
-        images = matrix.join(vectors, F.col("b") == F.col("name")).groupBy(F.col("a").alias("name")).agg(image)
-        both = materialize(images.join(vectors, "name"))
-        cells = product(("xx", "xy", "yy"), range(width), range(width))
-        sums = both.selectExpr(*(f"sum({left}[{i}] * {right}[{j}])" for (left, right), i, j in cells)).first()
-        xx, xy, yy = np.reshape(sums, (3, width, width))
-
-        orthonormal = np.linalg.inv(np.linalg.cholesky(xx)).T
-        ascending, rotation = np.linalg.eigh(orthonormal.T @ xy @ orthonormal)
+    start = F.array(*(F.xxhash64("series", F.lit(i)) / 2.0**63 for i in range(width)))
+    vectors, x, y = squares.select("series", start.alias("x")), slice(width), slice(width, 2 * width)
+    for _ in range(max_passes):
+        both = _with_images(values, vectors, width, shift)
+        products = _products(both, 2 * width + 1)
+        orthonormal = np.linalg.inv(np.linalg.cholesky(products[x, x])).T
+        ascending, rotation = np.linalg.eigh(orthonormal.T @ products[x, y] @ orthonormal)
         eigenvalues, mixes = ascending[::-1], (orthonormal @ rotation)[:, ::-1]
-        squared_residuals = np.diag(mixes.T @ yy @ mixes) / eigenvalues**2 - 1
-        if squared_residuals[:k].max() < _RELATIVE_RESIDUAL**2:
-            shares = F.array(*(F.lit(_share(value - shift, trace)).cast("double") for value in eigenvalues[:k]))
-            found = both.select("name", F.posexplode(_mixed("x", mixes[:, :k])).alias("index", "entry"))
-            index = F.col("index")
-            return found.select((index + 1).alias("vector_no"), "name", shares[index].alias("share"), "entry")
-        vectors = both.select("name", _mixed("y", mixes / eigenvalues).alias("x"))
-    raise ArithmeticError(f"the eigenvectors didn't settle in {_MAX_PASSES} passes")
+        squared_residuals = np.diag(mixes.T @ products[y, y] @ mixes) - eigenvalues**2
+        if squared_residuals[:k].max() < (_RELATIVE_RESIDUAL * eigenvalues[0]) ** 2:
+            break
+        vectors = both.select("series", _mixed("y", mixes / eigenvalues).alias("x"))
+    else:
+        log.warning("the eigenvectors were still moving after %d passes", max_passes)
+
+    mixes = mixes[:, :k] * np.where(products[-1, x] @ mixes[:, :k] < 0, -1, 1)
+    share = F.try_divide(F.lit((eigenvalues[:k] - shift).clip(0).tolist())[F.col("index")], F.lit(trace))
+    found = both.select("series", F.posexplode(_mixed("x", mixes)).alias("index", "entry"))
+    return found.select((F.col("index") + 1).alias("vector_no"), "series", share.alias("share"), "entry")

@@ -4,23 +4,22 @@ A straight line is never longer than the way along the surface, so everything wi
 of a point lies in the cubes that a box of that reach around it touches. Only those are compared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteo_spark.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
-from meteo_spark.operators.joins import broadcast_if_small
+from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls
 from meteo_spark.operators.rows import not_null
 
 NEIGHBOUR_RADIUS_KM = 100.0
 
 _CELL = ["_x", "_y", "_z"]
 
-# A cube of level n has edges of 2 ** n km. One cube of the coarsest level holds the whole globe.
-_FINEST_LEVEL = 4
-_COARSEST_LEVEL = 14
+# The edges of nested cubes, each a quarter of the one before. A cube of four times the first holds the globe.
+_EDGES_KM = (4096, 1024, 256, 64, 16)
 
 
-def _with_cells(places: DataFrame, edge_km: Column | float, reach_km: Column | float = 0.0) -> DataFrame:
+def _with_cells(places: DataFrame, edge_km: float, reach_km: float = 0.0) -> DataFrame:
     """One row for each place and cube within its reach."""
     for name, coordinate in zip(_CELL, cartesian_km("lat", "lon"), strict=True):
         low, high = (F.floor((coordinate + EARTH_RADIUS_KM + sign * reach_km) / edge_km) for sign in (-1, 1))
@@ -71,32 +70,49 @@ def with_neighbour_values(values: DataFrame, period: str, links: DataFrame, *agg
     )
 
 
-def with_nearest_city(places: DataFrame, cities: DataFrame, decimals: int = 3) -> DataFrame:
-    """Add the nearest ``city``, however far, and its ``distance_km`` to distinct rows with coordinates.
+def _cube_number(edge_km: Column | int) -> Column:
+    x, y, z = (F.floor((coordinate + EARTH_RADIUS_KM) / edge_km) for coordinate in cartesian_km("lat", "lon"))
+    return (x * 1024 + y) * 1024 + z
+
 
-    Distances are compared at ``decimals`` places, and ties go to the first code. A first join meets
-    one city in each of a place's cubes, from fine to coarse, which bounds the distance. A second
-    looks at all cities within that bound, in cubes of a fitting size.
+def nearest_candidates(places: DataFrame, cities: DataFrame, slack_km: float) -> DataFrame:
+    """Each distinct place with the few cities that may lie within ``slack_km`` of its nearest, or with nulls.
+
+    The search goes from coarse cubes to fine ones. One city of each cube bounds the distance from above, and
+    the box around its cities from below. Only the cubes that can still hold the nearest city are opened.
     """
-    levels = F.explode(F.sequence(F.lit(_FINEST_LEVEL), F.lit(_COARSEST_LEVEL)))
-    edge_km = F.pow(2.0, "_level")
-    cube = ["_level", *_CELL]
-    candidates = not_null(cities, "lat", "lon").select("city", "lat", "lon").withColumn("_level", levels)
-    homes = _as_other(_with_cells(candidates, edge_km))
-
-    one_per_cube = homes.groupBy(*cube).agg(F.min(F.struct("_other_lat", "_other_lon")).alias("one"))
-    bounded = (
-        _with_cells(places.withColumn("_level", levels), edge_km)
-        .join(one_per_cube.select(*cube, "one.*"), cube, "left")
-        .groupBy(*places.columns)
-        .agg((F.coalesce(F.min(_distance_km()), F.lit(0.0)) + 2 * 10.0**-decimals).alias("_reach"))
+    located, axes = not_null(cities, "lat", "lon").select("city", "lat", "lon"), cartesian_km("lat", "lon")
+    nested = located.withColumns(dict(zip(_CELL, axes))).withColumn("_edge", F.explode(F.lit(list(_EDGES_KM))))
+    outer, inner = _cube_number(4 * F.col("_edge")).alias("_cube"), _cube_number(F.col("_edge")).alias("_inner")
+    cubes = broadcast_if_small(
+        nested.groupBy("_edge", outer, inner).agg(
+            *(F.min(axis).alias(f"_low{axis}") for axis in _CELL),
+            *(F.max(axis).alias(f"_high{axis}") for axis in _CELL),
+            *(F.min(F.struct(*_CELL))[axis].alias(f"_one{axis}") for axis in _CELL),
+        )
     )
+    gaps = (F.greatest(F.col(f"_low{axis}") - F.col(axis), F.col(axis) - F.col(f"_high{axis}")) for axis in _CELL)
+    at_least = F.sqrt(sum(F.greatest(gap, F.lit(0.0)) ** 2 for gap in gaps))
+    to_one = F.sqrt(sum((F.col(f"_one{axis}") - F.col(axis)) ** 2 for axis in _CELL))
+    at_most = F.min(to_one).over(Window.partitionBy(*places.columns))
+
+    found = places.withColumns({**dict(zip(_CELL, axes)), "_cube": _cube_number(4 * _EDGES_KM[0])})
+    for edge_km in _EDGES_KM:
+        opened = join_matching_nulls(found, cubes.where(F.col("_edge") == edge_km), ["_cube"], "left")
+        hopeful = opened.withColumn("_too_far", (at_least > at_most + slack_km).eqNullSafe(True)).where("NOT _too_far")
+        found = hopeful.select(*places.columns, *_CELL, F.col("_inner").alias("_cube"))
+    homes = _as_other(located.withColumn("_cube", _cube_number(_EDGES_KM[-1])))
+    return join_matching_nulls(found, homes, ["_cube"], "left")
 
-    fitting = F.least(F.greatest(F.ceil(F.log2("_reach")), F.lit(_FINEST_LEVEL)), F.lit(_COARSEST_LEVEL))
+
+def with_nearest_city(places: DataFrame, cities: DataFrame, decimals: int = 3) -> DataFrame:
+    """Add the nearest ``city``, however far, and its ``distance_km`` to distinct rows with coordinates.
+
+    Distances are compared at ``decimals`` places, and ties go to the first code.
+    """
     match = F.when(F.col("city").isNotNull(), F.struct(F.round(_distance_km(), decimals).alias("distance_km"), "city"))
     return (
-        _with_cells(bounded.withColumn("_level", fitting.cast("int")), edge_km, F.col("_reach"))
-        .join(homes, cube, "left")
+        nearest_candidates(places, cities, 2 * 10.0**-decimals)
         .groupBy(*places.columns)
         .agg(F.min(match).alias("_nearest"))
         .select(*places.columns, "_nearest.city", "_nearest.distance_km")

@@ -76,29 +76,32 @@ def poll_outages(polls: DataFrame) -> DataFrame:
 def store_feed_summaries(warehouse: Warehouse, messages: DataFrame) -> None:
     """Store, for each day of event time in ``messages``, their number and sketches of what they carry.
 
-    Those days' earlier summaries are replaced, and other days stay.
+    A day may get messages in several deliveries. Each has its own summary, which is known by the positions
+    of its messages, so storing a delivery again changes nothing.
     """
     days = (
         located_readings(messages)
         .groupBy(calendar_date("event_time").alias("event_date"))
         .agg(
+            F.bit_xor(F.xxhash64("shard_id", "message_offset")).alias("delivery"),
             F.count("*").alias("n_messages"),
             F.hll_sketch_agg(F.xxhash64("location_name"), _SKETCH_BITS).alias("locations"),
             F.hll_sketch_agg(F.xxhash64("location_name", "event_time"), _SKETCH_BITS).alias("readings"),
         )
     )
-    warehouse.create(FEED_SUMMARIES, days.schema)
-    warehouse.upsert(FEED_SUMMARIES, days, ["event_date"])
+    warehouse.create(FEED_SUMMARIES, days.schema, ["event_date"])
+    warehouse.upsert(FEED_SUMMARIES, days, ["event_date", "delivery"])
 
 
 def feed_coverage(summaries: DataFrame) -> DataFrame:
     """Estimated numbers of different locations and readings per day, and overall under a null date."""
-    merged = summaries.agg(
+    merged = (
         F.coalesce(F.sum("n_messages"), F.lit(0)).alias("n_messages"),
         F.hll_union_agg("locations").alias("locations"),
         F.hll_union_agg("readings").alias("readings"),
     )
-    return summaries.unionByName(merged, allowMissingColumns=True).select(
+    days = summaries.groupBy("event_date").agg(*merged)
+    return days.unionByName(summaries.agg(*merged), allowMissingColumns=True).select(
         "event_date",
         "n_messages",
         F.hll_sketch_estimate("locations").alias("approx_locations"),

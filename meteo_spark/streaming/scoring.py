@@ -25,9 +25,6 @@ TEMPERATURE_ANOMALIES = "temperature_anomalies"
 NOWCAST_MODEL = "nowcast_model"
 NOWCASTS = "nowcasts"
 
-# A greater change from one hour to the next is a sensor's spike, and nothing to learn from.
-_MAX_HOURLY_CHANGE_C = 8.0
-
 # A learned change is drawn toward none as if this many more hours had shown none.
 _PRIOR_HOURS = 10
 
@@ -59,16 +56,17 @@ def start_temperature_anomalies(
     return start_appending(compared, warehouse, TEMPERATURE_ANOMALIES, trigger)
 
 
-def train_nowcast(warehouse: Warehouse, observations: DataFrame) -> None:
+def train_nowcast(warehouse: Warehouse, observations: DataFrame, max_change_c: float = 8.0) -> None:
     """Learn and store the daily cycle: by how much it gets warmer after each hour of each calendar month.
 
-    The model is the same for all places, so it also serves those without a history.
+    The model is the same for all places, so it also serves those without a history. A change of more
+    than ``max_change_c`` from one hour to the next is taken for a sensor's spike, and isn't learned from.
     """
     change = F.col(TEMPERATURE) - F.col("previous")
     hours = with_previous(hourly_means(observations, TEMPERATURE), F.col(TEMPERATURE), ["city"], "hour")
     start = time_of_hour(F.col("hour") - 1)
     model = (
-        hours.where(F.abs(change) <= _MAX_HOURLY_CHANGE_C)
+        hours.where(F.abs(change) <= max_change_c)
         .groupBy(F.month(start).alias("month"), F.hour(start).alias("hour"))
         .agg((F.sum(change) / (F.count("*") + _PRIOR_HOURS)).alias("change_c"))
     )

@@ -13,7 +13,7 @@ from meteo_spark.climate.covariation import run_temperature_patterns
 from meteo_spark.climate.temperature import run_approx_temperature_percentiles
 from meteo_spark.climate.temperature_sql import TEMPERATURES
 from meteo_spark.models import breaks, day_types, felt_temperature, forecasts, outliers, wind_distribution
-from meteo_spark.quality.feed import run_approx_feed_coverage
+from meteo_spark.quality.feed import FEED_SUMMARIES, feed_coverage, run_approx_feed_coverage, store_feed_summaries
 from meteo_spark.sources.datasets import read_cities, read_observations
 from meteo_spark.sources.messages_sql import READINGS
 from meteo_spark.streaming.scoring import run_stream_temperature_nowcast
@@ -24,7 +24,9 @@ from tests.tables import (
     city,
     frame,
     hours_from,
+    messages,
     observation,
+    reading,
     run_sql,
     stored_rows,
     tuples,
@@ -229,8 +231,8 @@ def test_awkward_rows_all_get_a_day_type_and_a_score(spark, awkward_dir):
     assert all(row.score is None if row.city == "NN" else math.isfinite(row.score) for row in scored)
 
 
-@pytest.mark.parametrize("profiles_per_broadcast", [1, 100])
-def test_a_value_that_contradicts_the_other_measures_stands_out(spark, profiles_per_broadcast):
+@pytest.mark.parametrize("rows_per_part", [4, 20_000])
+def test_a_value_that_contradicts_the_other_measures_stands_out(spark, rows_per_part):
     dice = random.Random(2)
     related = ("temperature_2m_c", "dew_point_2m_c", "apparent_temperature_c")
 
@@ -249,7 +251,8 @@ def test_a_value_that_contradicts_the_other_measures_stands_out(spark, profiles_
         row("AA", None, None, None, None),
     ]
     table = frame(spark, "observations", rows)
-    scored = outliers.unusual_observations(table, profiles_per_broadcast=profiles_per_broadcast)
+    scored = outliers.unusual_observations(table, rows_per_part=rows_per_part)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
     scores = scored.collect()
     assert len(scores) == len(rows)
     flagged = [row for row in scores if row.is_unusual]
@@ -313,3 +316,36 @@ def test_a_jump_planted_in_the_sample_is_dated_and_sized(spark, large_dir):
     series = breaks.series_break_detection(observations, read_cities(spark, large_dir))
     found = series.where("abs(break_shift_c) > 1").select("city", "year", "month", "break_shift_c")
     assert tuples(found) == [("TR", 1999, 1, pytest.approx(1.5, abs=0.3))]
+
+
+def test_hits_and_false_alarms_over_many_planted_jumps(spark):
+    dice, codes = random.Random(9), [(region, f"{region}-{index}") for region in range(30) for index in range(6)]
+    jumps = {f"{region}-0": (dice.randrange(12, 60), dice.choice([-2, -1, 1, 2])) for region in range(30)}
+    rows = []
+    for month in range(72):
+        for day in (f"{2000 + month // 12}-{month % 12 + 1:02}-{day}" for day in (10, 20)):
+            weather = [dice.gauss(10, 3) for _ in range(30)]
+            for region, code in codes:
+                since, size = jumps.get(code, (0, 0))
+                value = weather[region] + size * (month >= since) + dice.gauss(0, 0.3)
+                rows.append(observation(code, day, temperature_2m_c=value))
+    cities = frame(spark, "cities", [city(code, dice.random() / 2, 5.0 * region) for region, code in codes])
+    series = breaks.series_break_detection(frame(spark, "observations", rows), cities)
+    found = [(row.city, 12 * (row.year - 2000) + row.month - 1) for row in series.where("break_shift_c <> 0").collect()]
+    hits = [code for code, month in found if code in jumps and abs(month - jumps[code][0]) <= 2]
+    assert len(hits) >= 0.9 * len(jumps) and len(found) - len(hits) <= 0.02 * len(codes)
+
+
+def test_two_deliveries_for_one_day_both_count_and_a_replay_does_not(spark, warehouse):
+    first = messages(*(reading(name, "2025-01-01 10:00") for name in ("A", "B", "B")))
+    late = messages(reading("A", "2025-01-01 11:00"), shard_id=1)
+    for delivery in (first, late, late):
+        store_feed_summaries(warehouse, frame(spark, "topic_messages", delivery))
+    assert [row[1:] for row in feed_coverage(warehouse.read(FEED_SUMMARIES)).collect()] == [(4, 2, 3)] * 2
+
+
+def test_few_examples_give_a_small_share_of_the_learned_change(spark):
+    days = hours_from("2014-01-01", 11, step=24) + hours_from("2015-06-01", 2, step=24)
+    rows = [observation("AA", day, temperature_2m_c=float(index)) for index, day in enumerate(days)]
+    [row] = forecasts.forecast_next_day_temperature(frame(spark, "observations", rows)).collect()
+    assert row.forecast_c == pytest.approx(11 + 10 / (10 + 30))

@@ -13,7 +13,7 @@ from meteo_spark.operators.components import connected_components
 from meteo_spark.operators.crossproducts import pair_sums
 from meteo_spark.operators.eigen import leading_eigenvectors
 from meteo_spark.operators.joins import side_by_side
-from meteo_spark.operators.proximity import neighbours, with_nearest_city
+from meteo_spark.operators.proximity import nearest_candidates, neighbours, with_nearest_city
 from meteo_spark.operators.ranking import top_k_of_many
 from meteo_spark.operators.regression import least_squares
 from tests.tables import assert_same_rows, tuples
@@ -104,6 +104,15 @@ def test_nearest_city_however_far(spark, dice, n_cities):
     assert_same_rows(found.collect(), [(*place, *nearest(place)) for place in places])
 
 
+def test_far_places_meet_few_cities(spark, dice):
+    cities = [(f"c{index}", dice.uniform(42, 46), dice.uniform(19, 23)) for index in range(400)]
+    places = [(dice.uniform(40, 42), dice.uniform(-75, -73)) for _ in range(50)]
+    tables = spark.createDataFrame(places, ["lat", "lon"]), spark.createDataFrame(cities, ["city", "lat", "lon"])
+    met = set(nearest_candidates(*tables, slack_km=0.002).select("lat", "lon", "city").collect())
+    assert met >= {(*place, min(cities, key=lambda row: haversine_km(place, row[1:]))[0]) for place in places}
+    assert len(met) < 0.02 * len(places) * len(cities)
+
+
 def test_components_of_chains_stars_and_random_links(spark, dice):
     shuffled = dice.sample(range(200, 300), 100)
     edges = [*itertools.pairwise(range(100)), *itertools.pairwise(shuffled), *((399, leaf) for leaf in range(300, 350))]
@@ -129,20 +138,19 @@ def test_pair_sums_equal_those_of_a_join(spark, dice, series_per_tile):
     assert_same_rows(pair_sums(table, len(values), series_per_tile).collect(), expected)
 
 
-@pytest.mark.parametrize("direct_limit", [0, 100])
-@pytest.mark.parametrize("rank", [0, 1, 20])
-def test_eigenvectors_of_matrices_of_any_rank(spark, direct_limit, rank):
-    factors = np.random.default_rng(3).normal(size=(rank, 20)) * 0.6 ** np.arange(rank)[:, None]
-    matrix = factors.T @ factors
-    half = [(f"{i:02}", f"{j:02}", float(matrix[i, j])) for i in range(20) for j in range(i, 20)]
-    entries = spark.createDataFrame(half, "a string, b string, value double")
-    found = tuples(leading_eigenvectors(entries, 20, 3, direct_limit))
-    vectors = np.array([row[3] for row in found]).reshape(3, 20)
+@pytest.mark.parametrize(("size", "rank"), [(20, 0), (20, 1), (20, 20), (60, 1), (60, 50)])
+def test_eigenvectors_of_matrices_of_any_rank(spark, size, rank):
+    factors = np.random.default_rng(3).normal(size=(rank, size)) * 0.85 ** np.arange(rank)[:, None]
+    matrix, rows = factors.T @ factors, np.vstack([factors, np.zeros(size)])
+    values = [(f"{name:02}", position, float(value)) for (position, name), value in np.ndenumerate(rows)]
+    found = tuples(leading_eigenvectors(spark.createDataFrame(values, "series string, position int, value double"), 3))
+    vectors = np.array([row[3] for row in found]).reshape(3, size)
+    assert (vectors.sum(axis=1) >= 0).all()
     eigenvalues = np.linalg.eigvalsh(matrix)[::-1][:3]
     assert vectors @ vectors.T == pytest.approx(np.eye(3), abs=1e-6)
     assert vectors @ matrix == pytest.approx(eigenvalues[:, None] * vectors, abs=1e-4)
     shares = pytest.approx(eigenvalues / matrix.trace(), abs=1e-9) if rank else [None] * 3
-    assert [row[2] for row in found[::20]] == shares
+    assert [row[2] for row in found[::size]] == shares
 
 
 def test_least_squares_equals_numpy_and_notices_dependent_features(spark, dice):
