@@ -5,7 +5,8 @@ scan the columns of the first, so deliveries are read as lines of text instead,
 joined to the header of its own file. One scan then serves any number of files and layouts, and a
 large file is still spread over many tasks.
 
-*Lines* have the columns ``file_id``, ``line_no``, ``city``, ``delivered_at`` and ``line_text``.
+*Lines* have the columns ``file_id``, ``line_no``, ``city``, ``delivered_at`` and ``line_text``. The id
+of a real file is its path, size and time of modification, so a new delivery may reuse an old name.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -46,8 +47,9 @@ def tag_city(rows: DataFrame, city: str | Column) -> DataFrame:
 
 
 def _text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    version = F.col("_metadata.file_size"), F.unix_millis("_metadata.file_modification_time")
     return reader.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
+        F.concat_ws("#", "_metadata.file_path", *(number.cast("string") for number in version)).alias("file_id"),
         F.col("_metadata.file_block_start").alias("block_start"),
         as_wall_clock("_metadata.file_modification_time").alias("delivered_at"),
         F.col("value").alias("line_text"),
@@ -75,12 +77,12 @@ def number_lines(text: DataFrame) -> DataFrame:
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of all files below the ``city=<code>`` folders of ``inbox``. A file's id is its path."""
+    """The lines of all files below the ``city=<code>`` folders of ``inbox``."""
     return number_lines(inbox_text(spark.read, inbox))
 
 
 def read_city_files(spark: SparkSession, paths: Iterable[tuple[str, str]]) -> DataFrame:
-    """The lines for pairs of a city code and a file, folder or pattern. A file's id is its path."""
+    """The lines for pairs of a city code and a file, folder or pattern."""
     cities = (tag_city(_text_lines(spark.read, path), city) for city, path in paths)
     return number_lines(reduce(DataFrame.unionByName, cities))
 

@@ -9,16 +9,21 @@ from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.storage import scratch_scope
 from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, start_batches
 
+# By default, Spark ignores a file that is a week older than the newest one, and a moved file keeps its age.
+_ANY_AGE = {"maxFileAge": "1000000d"}
+
 
 def start_inbox(inbox: str, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
     """Append every new file below ``inbox/city=<code>/`` to the history, read by its own header.
 
     A file must appear whole, so write it elsewhere and move it in. The checkpoint remembers which
     files were seen, and a batch that is replayed after a crash adds only the lines still missing.
+    It remembers them by path, so give each delivery a new name; only a batch load sees a reused one.
     """
 
     def load(text: DataFrame, _batch_id: int) -> None:
         with scratch_scope():
             append_delivery(warehouse, delivered_rows(number_lines(text)))
 
-    return start_batches(inbox_text(warehouse.spark.readStream, inbox), warehouse, "inbox", load, trigger)
+    arriving = inbox_text(warehouse.spark.readStream.options(**_ANY_AGE), inbox)
+    return start_batches(arriving, warehouse, "inbox", load, trigger)
