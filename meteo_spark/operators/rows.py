@@ -21,9 +21,13 @@ def in_months(rows: DataFrame, column: str = "time", months: Sequence[int] = WIN
 def since_year(rows: DataFrame, year: int | None) -> DataFrame:
     """The rows from the start of ``year`` on, or all of them for ``None``.
 
-    The time itself is compared rather than its year, so that Parquet can skip row groups.
+    The time itself is compared rather than its year, so that Parquet can skip row groups. The stored
+    history also has the partition column ``year``, by which whole folders are skipped.
     """
-    return rows if year is None else rows.where(F.col("time") >= year_start(year))
+    if year is None:
+        return rows
+    recent = rows.where(F.col("time") >= year_start(year))
+    return recent.where(F.col("year") >= year) if "year" in rows.columns else recent
 
 
 def with_calendar(rows: DataFrame, column: str = "time") -> DataFrame:

@@ -1,7 +1,7 @@
 """The history, table ``data``, and three ways to load a delivery into it: append, reload and upsert.
 
-The table is partitioned by city, and a large one by year too, so a load touches only what the
-delivery concerns. Beside the observation and its ``year``, each row says where it came from
+The table is partitioned by city and year, so a load touches only what the delivery
+concerns. Beside the observation and its ``year``, each row says where it came from
 (``source_file``, ``line_no``) and how it got there (``origin``). Every load can be run again, after
 it finished or died, with the same outcome.
 """
@@ -19,18 +19,12 @@ from meteo_spark.sources.warehouse import Warehouse
 
 HISTORY = "data"
 
-# Below this many rows, a partition for each city and year would hold only a few megabytes.
-YEAR_PARTITIONS_FROM_ROWS = 1_000_000_000
-
+_PARTITIONS = ["city", "year"]
 _STORED_SCHEMA = f"{OBSERVATIONS_SCHEMA}, source_file string, line_no bigint, origin string, year int"
 _SOURCE_LINE = ["source_file", "line_no"]
 _OBSERVATION_KEY = ["city", "time"]
 
 
-def _partitioning(by_year: bool) -> list[str]:
-    return ["city", "year"] if by_year else ["city"]
-
-
 def _as_stored(rows: DataFrame, origin: str) -> DataFrame:
     return rows.selectExpr(
         *OBSERVATION_COLUMNS,
@@ -41,20 +35,15 @@ def _as_stored(rows: DataFrame, origin: str) -> DataFrame:
     )
 
 
-def import_history(warehouse: Warehouse, observations: DataFrame, by_year: bool | None = None) -> None:
-    """Start the history afresh from observations that were loaded elsewhere (origin ``kept``).
-
-    ``by_year`` says whether to partition by year too; by default the number of rows decides.
-    """
-    if by_year is None:
-        by_year = observations.count() >= YEAR_PARTITIONS_FROM_ROWS
+def import_history(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Start the history afresh from observations that were loaded elsewhere (origin ``kept``)."""
     unsourced = observations.withColumns({"file_id": F.lit(None), "line_no": F.lit(None)})
-    warehouse.replace(HISTORY, _as_stored(unsourced, "kept"), _partitioning(by_year))
+    warehouse.replace(HISTORY, _as_stored(unsourced, "kept"), _PARTITIONS)
 
 
-def create_history(warehouse: Warehouse, by_year: bool = False) -> None:
-    """Start an empty history unless there is one. Every load does this, without ``by_year``."""
-    warehouse.create(HISTORY, StructType.fromDDL(_STORED_SCHEMA), _partitioning(by_year))
+def create_history(warehouse: Warehouse) -> None:
+    """Start an empty history unless there is one. Every load does this."""
+    warehouse.create(HISTORY, StructType.fromDDL(_STORED_SCHEMA), _PARTITIONS)
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:

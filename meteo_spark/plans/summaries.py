@@ -95,9 +95,9 @@ class Summary(NamedTuple):
 
 
 SUMMARIES = {
-    "winter": Summary(winter_summary, grain=("city", "year")),
+    "winter": Summary(winter_summary, partition_by=("year",), grain=("city", "year")),
     "wind": Summary(_stored_wind, partition_by=("year",), grain=("city", "day")),
-    "cloudy_season": Summary(cloudy_season, grain=("city", "year")),
+    "cloudy_season": Summary(cloudy_season, partition_by=("year",), grain=("city", "year")),
     "wind_by_direction": Summary(wind_by_direction),
 }
 REPORT_TABLES = ("winter", "wind", "cloudy_season")
@@ -160,7 +160,7 @@ def run_switch_to_true_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite table ``cloudy_season`` with a version whose precipitation is the plain yearly sum."""
     warehouse, observations = Warehouse.scratch(spark), read_observations(spark, data_dir)
     rebuild_summary(warehouse, "cloudy_season", observations)
-    return warehouse.replace("cloudy_season", cloudy_season(observations, true_total=True))
+    return warehouse.replace("cloudy_season", cloudy_season(observations, true_total=True), ["year"])
 
 
 def run_refresh_daily_wind(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 import json
 import secrets
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -18,6 +18,9 @@ from meteo_spark.storage import SharedPath, at_end_of_scope, kept_for_reuse, scr
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A log has a partition ``batch_day`` for every so many batches, which is a day at one batch a minute.
+BATCHES_PER_DAY = 1440
+
 
 def _is_among(column: str, values: Sequence[object]) -> Column:
     listed = F.col(column).isin([value for value in values if value is not None])
@@ -54,6 +57,13 @@ def _within_range_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     return reduce(and_, ranges)
 
 
+def _partition_clause(values: Mapping[str, object]) -> str:
+    def literal(value: object) -> str:
+        return "NULL" if value in (None, "") else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    return f"PARTITION ({', '.join(f'{column} = {literal(value)}' for column, value in values.items())})"
+
+
 def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows for few, large files; Spark splits a hot one over many tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -79,6 +89,7 @@ class Warehouse:
         if str(actual) != str(self.folder):
             raise ValueError(f"database {database} lies in {actual}, not in {self.folder}")
         definitions.make_folder()
+        self._catalog_is_current: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -105,7 +116,7 @@ class Warehouse:
             return False
         if not self.spark.catalog.tableExists(self.qualified(name)):
             self._register(name, *self._definition(name))
-            self._discover_partitions(name)
+            self._sync_partitions(name)
         return True
 
     def require(self, name: str) -> None:
@@ -127,9 +138,10 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def read(self, name: str) -> DataFrame:
-        """A table as it is now."""
+        """A table as it is now, with its columns in the order in which they were defined."""
         self.refresh(name)
-        return self.spark.table(self.qualified(name))
+        columns = (f"`{column}`" for column in self._definition(name)[0].names)
+        return self.spark.table(self.qualified(name)).selectExpr(*columns)
 
     def read_around(self, name: str, rows: DataFrame) -> DataFrame:
         """Only those partitions of a table that ``rows`` fall in."""
@@ -142,13 +154,14 @@ class Warehouse:
             self._register(name, schema, partition_by)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table in full, or create it, and return it as stored."""
+        """Replace a table in full, or create it, and return it as stored. Old rows stay until the new are written."""
         self.recover(name)
-        writer = _by_partition(rows, partition_by).write.partitionBy(*partition_by)
-        writer = writer.options(path=str(self.folder / name), partitionOverwriteMode="static")
-        writer.saveAsTable(self.qualified(name), format="parquet", mode="overwrite")
-        self._store_definition(name, rows.schema, partition_by)
-        return self.spark.table(self.qualified(name))
+        if self.exists(name):
+            writer = _by_partition(rows, partition_by).write
+            self._stage(name, writer, "table", schema=rows.schema.jsonValue(), partition_by=list(partition_by))
+        else:
+            self._overwrite_table(name, _by_partition(rows, partition_by), partition_by)
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
@@ -166,31 +179,29 @@ class Warehouse:
             return
         with kept_for_reuse(rows):
             stored = self.read_around(name, rows).where(_within_range_of(rows, keys))
-            self._add_files(name, rows.join(stored, list(keys), "left_anti"))
+            self._add_files(name, rows if stored.isEmpty() else rows.join(stored, list(keys), "left_anti"))
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace all that is stored under those values of the first partition column that ``rows`` have."""
+        """Replace all that is stored under those values of the first partition column that ``rows`` have.
+
+        The new folders are written aside and then swapped in. The old ones are kept below ``_replaced``.
+        """
         self.recover(name)
-        first, *further = partition_by = self.partitioning(name)
-        if not further:
-            self._overwrite_partitions(name, _by_partition(rows, partition_by))
-            return
-        # A dynamic overwrite would leave the inner partitions for which no row comes.
-        spec = ", ".join([f"{first} = {{value}}", *further])
-        nothing = f"SELECT {', '.join('NULL' for column in rows.columns if column != first)} LIMIT 0"
+        partition_by = self.partitioning(name)
+        self._stage(name, _by_partition(rows, partition_by).write.partitionBy(*partition_by), "folders")
+
+    def empty_partition(self, name: str, **values: object) -> None:
+        """Take all rows out of one partition."""
+        nothing = ", ".join("NULL" for column in self.read(name).columns if column not in values)
+        partition = f"{self.qualified(name)} {_partition_clause(values)}"
         with temporary_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            for (value,) in rows.select(first).distinct().collect():
-                self.spark.sql(f"INSERT OVERWRITE {self.qualified(name)} PARTITION ({spec}) {nothing}", value=value)
-        self._add_files(name, rows)
+            self.spark.sql(f"INSERT OVERWRITE {partition} SELECT {nothing} LIMIT 0")
 
     def merge(self, name: str, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(their stored rows, changes)``.
 
         No other partition is read or written, and ``combine`` must leave rows in each of these. If
         they hold nothing yet, they take the changes as they are.
-
-        Swapping partitions isn't atomic, so their new rows are first written aside and noted as
-        pending. If the job dies during the swap, :meth:`recover` completes it.
         """
         self.recover(name)
         if not self.has_files(name):
@@ -201,12 +212,7 @@ class Warehouse:
             if stored.isEmpty():
                 self._add_files(name, changes)
                 return
-            staging = (self.folder / "_merges").new_folder(name)
-            _by_partition(combine(stored, changes), self.partitioning(name)).write.parquet(f"{staging}/rows")
-        (staging / "note").write_text(staging.name)
-        (staging / "note").move_to(self._pending_note(name))
-        self._publish(name, staging)
-        staging.remove()
+            self._stage(name, _by_partition(combine(stored, changes), self.partitioning(name)).write, "partitions")
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let each changed row replace the stored rows with its key, or add it if there are none."""
@@ -218,54 +224,120 @@ class Warehouse:
 
     def create_log(self, name: str, schema: StructType) -> None:
         """Make an empty table for :meth:`write_batch` unless one of that name exists."""
-        self.create(name, StructType([*schema.fields, StructField("batch_id", LongType())]), ["batch_id"])
+        numbers = [StructField(column, LongType()) for column in ("batch_id", "batch_day")]
+        self.create(name, StructType([*schema.fields, *numbers]), ["batch_day"])
 
     def write_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch as the partition of its ``batch_id``, so that a replay adds nothing."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
+        """Store a micro-batch in files that are named by its ``batch_id``, so that a replay adds nothing."""
+        self.recover(name)
+        if self._batch_file(name, batch_id, "stored").exists():
+            # A stream updates its state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            self._stage(name, numbered.write, "batch", batch_id=batch_id)
 
     def recover(self, name: str) -> None:
         """Complete what a killed job left half done. Every write does this first.
 
-        That is a pending swap of partitions, or partitions that a lasting catalog never heard of.
+        That is partitions that a lasting catalog never heard of, which are looked for once, and staged rows.
         """
-        if not self.exists(name):
-            return
-        note = self._pending_note(name)
-        if note.exists():
-            self._publish(name, self.folder / f"_merges/{note.read_text()}")
-        elif self.has_files(name):
-            self._discover_partitions(name)
+        if name not in self._catalog_is_current and self.has_files(name):
+            self._sync_partitions(name)
+        self._catalog_is_current.add(name)
+        if self._pending_note(name).exists():
+            self._publish(name)
 
     def _pending_note(self, name: str) -> SharedPath:
-        return self.folder / f"_merges/{name}.pending"
+        return self.folder / f"_staged/{name}.pending"
 
-    def _publish(self, name: str, staging: SharedPath) -> None:
-        schema, _ = self._definition(name)
-        self._overwrite_partitions(name, self.spark.read.schema(schema).parquet(f"{staging}/rows"))
+    def _stage(self, name: str, writer: DataFrameWriter, kind: str, **details: object) -> None:
+        """Write rows aside, note them as pending, and publish them.
+
+        A failure before the note changes nothing. After it, :meth:`recover` can publish them again.
+        """
+        staging = (self.folder / "_staged").new_folder(name)
+        writer.parquet(f"{staging}/rows")
+        (staging / "note").write_text(json.dumps({"folder": staging.name, "kind": kind, **details}))
+        (staging / "note").move_to(self._pending_note(name))
+        self._publish(name)
+        staging.remove()
+
+    def _publish(self, name: str) -> None:
+        note = json.loads(self._pending_note(name).read_text())
+        staging = self.folder / f"_staged/{note['folder']}"
+        match note["kind"]:
+            case "table":
+                staged = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(f"{staging}/rows")
+                self._overwrite_table(name, staged, note["partition_by"])
+            case "partitions":
+                staged = self.spark.read.schema(self._definition(name)[0]).parquet(f"{staging}/rows")
+                self._overwrite_partitions(name, staged)
+            case "folders":
+                self._swap_folders(name, staging)
+            case "batch":
+                self._move_batch(name, staging, note["batch_id"])
         self._pending_note(name).move_to(staging / "published")
 
+    def _overwrite_table(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        writer = rows.write.partitionBy(*partition_by)
+        writer = writer.options(path=str(self.folder / name), partitionOverwriteMode="static")
+        writer.saveAsTable(self.qualified(name), format="parquet", mode="overwrite")
+        self._store_definition(name, rows.schema, partition_by)
+
+    def _swap_folders(self, name: str, staging: SharedPath) -> None:
+        replaced = self.folder / f"_replaced/{staging.name}"
+        for new in (child for child in (staging / "rows").children() if "=" in child.name):
+            place = self.folder / f"{name}/{new.name}"
+            if place.exists():
+                replaced.make_folder()
+                place.move_to(replaced / new.name)
+            new.move_to(place)
+        self._sync_partitions(name)
+
+    def _batch_file(self, name: str, batch_id: int, part: str) -> SharedPath:
+        hidden = "" if part.endswith(".parquet") else "_"
+        return self.folder / f"{name}/batch_day={batch_id // BATCHES_PER_DAY}/{hidden}batch-{batch_id}-{part}"
+
+    def _move_batch(self, name: str, staging: SharedPath, batch_id: int) -> None:
+        day = batch_id // BATCHES_PER_DAY
+        (self.folder / f"{name}/batch_day={day}").make_folder()
+        self._add_partitions(name, [{"batch_day": day}])
+        for file in (child for child in (staging / "rows").children() if child.name.endswith(".parquet")):
+            file.move_to(self._batch_file(name, batch_id, file.name))
+        self._batch_file(name, batch_id, "stored").write_text("")
+
     def _add_files(self, name: str, rows: DataFrame) -> None:
         self.require(name)
         schema, partition_by = self._definition(name)
-        writer = _by_partition(rows.to(schema.toNullable()), partition_by).write.partitionBy(*partition_by)
         # Jobs with the same attempt number share a folder, and would commit what a killed one left in it.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").parquet(str(self.folder / name))
-        self._discover_partitions(name)
+        options = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._write(name, _by_partition(rows.to(schema.toNullable()), partition_by), "append", options)
 
     def _overwrite_partitions(self, name: str, rows: DataFrame) -> None:
-        writer = rows.write.partitionBy(*self.partitioning(name)).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(str(self.folder / name))
-        self._discover_partitions(name)
-
-    def _discover_partitions(self, name: str) -> None:
-        if self.partitioning(name):
-            self.spark.catalog.recoverPartitions(self.qualified(name))
+        self._write(name, rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+
+    def _write(self, name: str, rows: DataFrame, mode: str, options: Mapping[str, object]) -> None:
+        """Write into a table's folder, and tell the catalog of just the partitions that got rows."""
+        partition_by, written = self.partitioning(name), Observation()
+        if partition_by:
+            rows = rows.observe(written, F.to_json(F.collect_set(F.struct(*partition_by))).alias("partitions"))
+        self._catalog_is_current.discard(name)
+        rows.write.partitionBy(*partition_by).options(**options).mode(mode).parquet(str(self.folder / name))
+        partitions = json.loads(written.get["partitions"]) if partition_by else []
+        self._add_partitions(name, (dict.fromkeys(partition_by) | values for values in partitions))
+        self._catalog_is_current.add(name)
+
+    def _add_partitions(self, name: str, partitions: Iterable[Mapping[str, object]]) -> None:
+        if clauses := " ".join(map(_partition_clause, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {clauses}")
         else:
             self.spark.catalog.refreshTable(self.qualified(name))
 
+    def _sync_partitions(self, name: str) -> None:
+        if self.partitioning(name):
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)} SYNC PARTITIONS")
+
     def _definition_file(self, name: str) -> SharedPath:
         return self.folder / f"_tables/{name}.json"
 

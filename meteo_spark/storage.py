@@ -51,9 +51,9 @@ class SharedPath:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [SharedPath(self._spark, entry.getPath().toString()) for entry in entries]
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def set_modified(self, epoch_millis: int) -> None:
+        """Set this file's time of modification."""
+        self._files.setTimes(self._path, epoch_millis, -1)
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""

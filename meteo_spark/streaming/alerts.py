@@ -56,14 +56,15 @@ def _greatest_drops(stored: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def store_pressure_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Remember a batch's pressures, and redo the alerts of the locations and days that they bear on.
+    """Remember a batch's pressures, and redo the alerts of the locations and hours that they bear on.
 
     A late reading can raise an alert for a later one. Pressures stored twice change no extreme.
     """
     with kept_for_reuse(_extremes(batch)) as new:
         warehouse.append(PRESSURES, new)
-        days = warehouse.read_around(PRESSURES, _dates_within_reach(new))
-        nearby = join_matching_nulls(days, new.select("location_name").distinct(), ["location_name"], "left_semi")
+        first, last = new.agg(F.min("minute") - ALERT_SPAN_MINUTES, F.max("minute") + ALERT_SPAN_MINUTES).first()
+        hours = warehouse.read_around(PRESSURES, _dates_within_reach(new)).where(F.col("minute").between(first, last))
+        nearby = join_matching_nulls(hours, new.select("location_name").distinct(), ["location_name"], "left_semi")
         warehouse.merge(PRESSURE_ALERTS, _drops(nearby), _greatest_drops)
 
 

@@ -1,6 +1,6 @@
 """Keeping the window tables quick to read.
 
-A change log gains a partition every minute and holds each window many times. Compaction folds its
+A change log gains files every minute and holds each window many times. Compaction folds its
 new batches into ``<log>_compacted``, which has one row per window in a partition per day. Run it as
 often as suits, while the stream goes on; readers then need only that table and the log's last batches.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteo_spark.functions.calendar import calendar_date
-from meteo_spark.sources.warehouse import Warehouse
+from meteo_spark.sources.warehouse import BATCHES_PER_DAY, Warehouse
 from meteo_spark.streaming.replay import replay_archive
 from meteo_spark.streaming.windows import (
     COUNTED_PRECIPITATION,
@@ -30,10 +30,11 @@ def _progress(log: str) -> str:
 
 def _recent_batches(warehouse: Warehouse, log: str) -> DataFrame:
     """The log from the last compacted batch on. That one may have been in the midst of being written."""
-    batches = warehouse.read(log)
-    if not warehouse.has_files(_progress(log)):
-        return batches
-    return batches.where(F.col("batch_id") >= (warehouse.read(_progress(log)).agg(F.max("batch_id")).first()[0] or 0))
+    first = 0
+    if warehouse.has_files(_progress(log)):
+        first = warehouse.read(_progress(log)).agg(F.max("batch_id")).first()[0] or 0
+    recent = (F.col("batch_day") >= first // BATCHES_PER_DAY) & (F.col("batch_id") >= first)
+    return warehouse.read(log).where(recent).drop("batch_day")
 
 
 def _note_progress(warehouse: Warehouse, log: str, batch_id: int) -> None:

@@ -6,12 +6,13 @@ from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.streaming.compaction import current_windows
 from meteo_spark.streaming.episodes import ACTIVE_SPANS, WET_SPANS, rain_episodes, silences
 from meteo_spark.streaming.row_tables import DISTINCT_READINGS, daily_summary
-from meteo_spark.streaming.windows import WINDOW_TABLES
+from meteo_spark.streaming.windows import FEED_VOLUME, WINDOW_TABLES, shard_volumes
 
 # Each view with the table that it needs and the function that reads it.
 LIVE_VIEWS = {
     "daily_summary": (DISTINCT_READINGS, daily_summary),
     "rain_episodes": (WET_SPANS, rain_episodes),
+    "shard_volumes": (FEED_VOLUME, shard_volumes),
     "silences": (ACTIVE_SPANS, silences),
     **{f"{log}_current": (log, partial(current_windows, log=log)) for log in WINDOW_TABLES},
 }

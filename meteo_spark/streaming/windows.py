@@ -25,6 +25,9 @@ WINDOW_SIZE = "1 hour"
 WINDOW_SLIDE = "15 minutes"
 LATENESS = "10 minutes"
 
+# Spark's watermark starts at 1970, so event times are moved by these 2,000 years, a whole number of weeks.
+_CLOCK_SHIFT = "INTERVAL 730485 DAYS"
+
 WINDOW_KEY = ("location_name", "window_start", "window_end")
 
 TEMPERATURE_LOG = "temperature_log"
@@ -65,19 +68,18 @@ def windowed(
 
     In a stream, a window closes once the newest event time of all keys is ``lateness`` past its end.
     Its state is then dropped, and a late reading counts only in its windows that are still open.
-    Spark's watermark starts at 1970, so anything dated earlier is late from the outset. With
-    ``lateness=None`` no window ever closes.
+    With ``lateness=None`` no window ever closes.
     """
-    timed = readings.withColumn("instant", as_instant("event_time"))
+    timed = readings.withColumn("instant", as_instant(F.col("event_time") + F.expr(_CLOCK_SHIFT)))
     if lateness is not None:
         timed = timed.withWatermark("instant", lateness)
     windows = timed.groupBy(*keys, F.window("instant", size, slide)).agg(*aggregates)
-    bounds = {"window_start": as_wall_clock("window.start"), "window_end": as_wall_clock("window.end")}
+    bounds = {f"window_{end}": as_wall_clock(f"window.{end}") - F.expr(_CLOCK_SHIFT) for end in ("start", "end")}
     return windows.withColumns(bounds).drop("window")
 
 
 def start_change_log(updates: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger) -> StreamingQuery:
-    """Append each batch's updated rows of a streaming aggregate to ``table``."""
+    """Append each batch's new or updated rows to ``table``."""
     require_checkpoint(warehouse, table, table)
     warehouse.create_log(table, updates.schema)
     return start_batches(updates, warehouse, table, partial(warehouse.write_batch, table), trigger)
@@ -85,8 +87,9 @@ def start_change_log(updates: DataFrame, warehouse: Warehouse, table: str, trigg
 
 def latest_versions(log: DataFrame, keys: Sequence[str] = WINDOW_KEY) -> DataFrame:
     """The row with the highest ``batch_id`` for each key of a change log."""
-    latest = (F.max_by(column, "batch_id").alias(column) for column in log.columns if column not in keys)
-    return log.groupBy(*keys).agg(*latest).select(*log.columns)
+    columns = log.drop("batch_day").columns
+    latest = (F.max_by(column, "batch_id").alias(column) for column in columns if column not in keys)
+    return log.groupBy(*keys).agg(*latest).select(*columns)
 
 
 def latest_rows(log: DataFrame, keys: Sequence[str] = WINDOW_KEY) -> DataFrame:
@@ -170,11 +173,26 @@ def start_gust_percentiles(
 
 
 def start_feed_volume(messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-    """Keep the number of messages per shard and hour of arrival, in which a stalled shard shows at once."""
-    arrivals = messages.select("shard_id", period_start("arrived_at").alias("event_time"))
-    hours = windowed(arrivals, F.count("*").alias("n_messages"), keys=["shard_id"], slide=WINDOW_SIZE, lateness="1 day")
-    updates = hours.selectExpr("shard_id", "window_start AS hour_start", "n_messages")
-    return start_change_log(updates, warehouse, FEED_VOLUME, trigger)
+    """Store each batch's number of messages per shard and hour of arrival, for :func:`shard_volumes`.
+
+    No state is held and no watermark applies, so a shard counts however far behind the others it is read.
+    """
+
+    def counts(batch: DataFrame) -> DataFrame:
+        hours = batch.groupBy("shard_id", period_start("arrived_at").alias("hour_start"))
+        return hours.agg(F.count("*").alias("n_messages"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        warehouse.write_batch(FEED_VOLUME, counts(batch), batch_id)
+
+    require_checkpoint(warehouse, FEED_VOLUME, FEED_VOLUME)
+    warehouse.create_log(FEED_VOLUME, counts(messages).schema)
+    return start_batches(messages.select("shard_id", "arrived_at"), warehouse, FEED_VOLUME, store, trigger)
+
+
+def shard_volumes(warehouse: Warehouse) -> DataFrame:
+    """The number of messages per shard and hour of arrival, in which a stalled shard shows at once."""
+    return warehouse.read(FEED_VOLUME).groupBy("shard_id", "hour_start").agg(F.sum("n_messages").alias("n_messages"))
 
 
 def _run_window_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -229,5 +247,4 @@ def run_stream_gust_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into a table of the messages that each shard got in each hour."""
-    warehouse = consume_archive(spark, data_dir, start_feed_volume)
-    return latest_rows(warehouse.read(FEED_VOLUME), ["shard_id", "hour_start"])
+    return shard_volumes(consume_archive(spark, data_dir, start_feed_volume))
