@@ -1,19 +1,18 @@
 """The command line. A command that fails ends with an error and a non-zero exit code."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from meteo_spark.jobs import all_jobs
 from meteo_spark.plans import history
 from meteo_spark.plans.adhoc import expose_tables
+from meteo_spark.plans.analyses import ANALYSES, CITIES, analyse
 from meteo_spark.plans.build import build_warehouse
-from meteo_spark.plans.reports import STANDARD_REPORTS, stored_report
 from meteo_spark.quality.deliveries import ACCEPTED_LINES, quarantine_lines
 from meteo_spark.schemas import CITIES_SCHEMA, OBSERVATIONS_SCHEMA, POLLS_SCHEMA
 from meteo_spark.session import build_session
@@ -21,43 +20,34 @@ from meteo_spark.sources.csv_files import delivered_rows, read_city_files, read_
 from meteo_spark.sources.topic import FolderTopic, KafkaTopic, Topic
 from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.storage import scratch_scope
-from meteo_spark.streaming import alerts, boards, episodes, hourly_history, live, row_tables, scoring, windows
+from meteo_spark.streaming import hourly_history, retention, scoring, windows
 from meteo_spark.streaming.compaction import compact_log
+from meteo_spark.streaming.consumer import STREAMS, STREAMS_WITH_CITIES, consume_topic
 from meteo_spark.streaming.inbox import start_inbox
 from meteo_spark.streaming.publish import publish_readings
-from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, StreamGroup
+from meteo_spark.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP
 from meteo_spark.streaming.views import expose_live_views
 
 LOADS = {"append": history.append_delivery, "reload": history.reload_cities, "upsert": history.upsert_delivery}
 
-STREAMS = {
-    "live_tables": live.start_live_tables,
-    "message_archive": row_tables.start_message_archive,
-    "quarantine": row_tables.start_quarantine,
-    "distinct_readings": row_tables.start_distinct_readings,
-    "window_overview": windows.start_window_overview,
-    "gust_percentiles": windows.start_gust_percentiles,
-    "feed_volume": windows.start_feed_volume,
-    "current_conditions": boards.start_current_conditions,
-    "windiest_locations": boards.start_windiest_locations,
-    "rain_episodes": episodes.start_rain_episodes,
-    "silence_watch": episodes.start_silence_watch,
-    "pressure_alerts": alerts.start_pressure_alerts,
-    "nowcasts": scoring.start_nowcasts,
-}
-STREAMS_WITH_CITIES = {
-    "hourly_history": hourly_history.start_hourly_history,
-    "temperature_anomalies": scoring.start_temperature_anomalies,
-}
-CITIES = "cities"
-
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse, options.database)
 
 
 def _topic(options: argparse.Namespace) -> Topic:
-    return KafkaTopic(options.kafka, options.topic) if options.kafka else FolderTopic(options.topic_folder)
+    settings = dict(options.topic_option)
+    if options.kafka:
+        return KafkaTopic(options.kafka, options.topic, settings)
+    return FolderTopic(options.topic_folder, settings)
+
+
+def _typed(value: str) -> object:
+    """A number, ``true``, ``false`` or ``null`` as such, and anything else as text."""
+    try:
+        return json.loads(value.lower())
+    except ValueError:
+        return value
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -84,7 +74,7 @@ def _import_history(options: argparse.Namespace) -> None:
     if warehouse.has_files(history.HISTORY):
         raise SystemExit(f"{warehouse.folder} has a history already")
     observations = warehouse.spark.read.schema(OBSERVATIONS_SCHEMA).parquet(options.observations)
-    history.import_history(warehouse, observations, options.by_year)
+    history.import_history(warehouse, observations)
 
 
 def _build(options: argparse.Namespace) -> None:
@@ -95,13 +85,19 @@ def _build(options: argparse.Namespace) -> None:
     if options.quarantine:
         quarantine_lines(warehouse, lines)
     rows = warehouse.read(ACCEPTED_LINES) if options.quarantine else delivered_rows(lines)
-    history.create_history(warehouse, bool(options.by_year))
     build_warehouse(warehouse, rows, LOADS[options.mode], options.incremental)
 
 
+def _import_cities(options: argparse.Namespace) -> None:
+    """Store the register of cities, which the analyses that compare or name cities need."""
+    warehouse = _warehouse(options)
+    warehouse.replace(CITIES, warehouse.spark.read.schema(CITIES_SCHEMA).parquet(options.cities))
+
+
 def _report(options: argparse.Namespace) -> None:
-    """Give a standard report from a warehouse."""
-    _deliver(stored_report(_warehouse(options), options.report), options)
+    """Run a report, climate statistic, quality check or model on a warehouse's stored tables."""
+    chosen = {name: _typed(value) for name, value in options.option}
+    _deliver(analyse(_warehouse(options), options.analysis, **chosen), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -121,7 +117,7 @@ def _prepare_live(options: argparse.Namespace) -> None:
     """Store what streams need from the history: the cities, hourly means, normals and nowcast model."""
     warehouse = _warehouse(options)
     observations = history.read_history(warehouse)
-    warehouse.replace(CITIES, warehouse.spark.read.schema(CITIES_SCHEMA).parquet(options.cities))
+    _import_cities(options)
     hourly_history.seed_hourly_history(warehouse, observations)
     scoring.store_normals(warehouse, observations)
     scoring.train_nowcast(warehouse, observations)
@@ -129,15 +125,12 @@ def _prepare_live(options: argparse.Namespace) -> None:
 
 def _live(options: argparse.Namespace) -> None:
     """Consume the topic into a warehouse's live tables."""
-    warehouse = _warehouse(options)
-    messages = _topic(options).subscribe(warehouse.spark)
+    consume_topic(_topic(options), _warehouse(options), options.streams, options.trigger).await_termination()
 
-    def start(name: str) -> StreamingQuery | StreamGroup:
-        if name in STREAMS_WITH_CITIES:
-            return STREAMS_WITH_CITIES[name](messages, warehouse, options.trigger, cities=warehouse.read(CITIES))
-        return STREAMS[name](messages, warehouse, options.trigger)
 
-    StreamGroup(*(partial(start, name) for name in options.streams)).await_termination()
+def _archive_raw(options: argparse.Namespace) -> None:
+    """Move the finished days of stream raw_by_day into the compact archive, while that stream is stopped."""
+    retention.archive_finished_days(_warehouse(options))
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -157,8 +150,15 @@ def _add_warehouse(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--database", default="weather", help="their database in the catalog")
 
 
-def _add_layout(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--by-year", action=argparse.BooleanOptionalAction, help="partition a new history by year too")
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _add_assignments(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    parser.add_argument(flag, type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=meaning)
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
@@ -171,6 +171,7 @@ def _add_topic(parser: argparse.ArgumentParser) -> None:
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     place.add_argument("--topic-folder", help="a folder that stands in for Kafka")
     parser.add_argument("--topic", default="raw", help="the topic's name in Kafka")
+    _add_assignments(parser, "--topic-option", "an option of the source or sink, such as maxOffsetsPerTrigger=500000")
 
 
 def _add_trigger(parser: argparse.ArgumentParser) -> None:
@@ -195,9 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="one of those that `jobs` lists")
     run.add_argument("data_dir", help="folder of the input tables")
 
-    command("import-history", _import_history, _add_warehouse, _add_layout).add_argument("observations")
+    command("import-history", _import_history, _add_warehouse).add_argument("observations")
+
+    command("import-cities", _import_cities, _add_warehouse).add_argument("cities", help="the register, in Parquet")
 
-    build = command("build", _build, _add_warehouse, _add_layout)
+    build = command("build", _build, _add_warehouse)
     files = build.add_mutually_exclusive_group(required=True)
     files.add_argument("--inbox", help="folder with the files of each city in city=<code>/")
     files.add_argument("--city", nargs=2, action="append", metavar=("CODE", "PATH"), help="a city's file or folder")
@@ -205,7 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--incremental", action="store_true", help="redo only the touched part of the summaries")
     build.add_argument("--quarantine", action="store_true", help="set bad lines aside instead of loading them")
 
-    command("report", _report, _add_warehouse, _add_output).add_argument("report", choices=STANDARD_REPORTS)
+    report = command("report", _report, _add_warehouse, _add_output)
+    report.add_argument("analysis", choices=sorted(ANALYSES))
+    _add_assignments(report, "--option", "a keyword option of the analysis, such as winter_only=true")
 
     text = command("sql", _sql, _add_warehouse, _add_output).add_mutually_exclusive_group(required=True)
     text.add_argument("--statement", "-e")
@@ -220,6 +225,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("compact", _compact, _add_warehouse)
 
+    command("archive-raw", _archive_raw, _add_warehouse)
+
     command("watch", _watch, _add_warehouse, _add_trigger).add_argument("inbox")
     return parser
 

@@ -17,7 +17,6 @@ from meteo_spark.operators.rows import in_months, not_null, since_year, with_cal
 from meteo_spark.plans.history import HISTORY
 from meteo_spark.plans.summaries import cloudy_season, wind_by_date
 from meteo_spark.sources.datasets import read_observations
-from meteo_spark.sources.warehouse import Warehouse
 
 
 def _by_city_and_year(observations: DataFrame) -> GroupedData:
@@ -155,12 +154,6 @@ STANDARD_REPORTS = {
 }
 
 
-def stored_report(warehouse: Warehouse, name: str, **options: object) -> DataFrame:
-    """One of ``STANDARD_REPORTS`` from the warehouse's tables, as the last build left them."""
-    report, table = STANDARD_REPORTS[name]
-    return report(warehouse.read(table), **options)
-
-
 def run_yearly_avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean temperature of every city in every year."""
     return yearly_avg_temperature(read_observations(spark, data_dir))

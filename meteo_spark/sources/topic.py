@@ -4,14 +4,16 @@ Both hold Kafka's records, and both hand them on as *messages* with the columns
 ``message_value``, ``shard_id``, ``message_offset`` and ``arrived_at``.
 """
 
+import re
 import secrets
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteo_spark.functions.calendar import as_wall_clock
+from meteo_spark.functions.calendar import as_wall_clock, year_start
 from meteo_spark.storage import SharedPath
 
 _RECORD_SCHEMA = (
@@ -19,6 +21,9 @@ _RECORD_SCHEMA = (
     "partition bigint, offset bigint, timestamp timestamp"
 )
 
+# Spark names a file by the number of its task and its number within that task.
+_PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.")
+
 
 def as_messages(records: DataFrame, *keep: str) -> DataFrame:
     """Kafka's records as messages, plus the columns named in ``keep``."""
@@ -53,15 +58,46 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder that stands in for a topic. ``options`` go to Spark's file source unchanged."""
+    """A folder that stands in for a topic, in files of at most ``file_messages`` messages.
+
+    ``options`` go to Spark's file source. As with Kafka, ``maxOffsetsPerTrigger`` limits the messages in a batch.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    file_messages: int = 100_000
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of messages, from the earliest unless a checkpoint knows better."""
+        options = {name.lower(): value for name, value in self.options.items()}
+        if "maxoffsetspertrigger" in options:
+            options["maxfilespertrigger"] = int(options.pop("maxoffsetspertrigger")) // self.file_messages
+            if options["maxfilespertrigger"] < 1:
+                raise ValueError(f"a batch must have room for one file of {self.file_messages} messages")
         SharedPath(spark, self.path).make_folder()
-        return as_messages(spark.readStream.schema(_RECORD_SCHEMA).options(**self.options).parquet(self.path))
+        return as_messages(spark.readStream.schema(_RECORD_SCHEMA).options(**options).parquet(self.path))
+
+    def restore(self, messages: DataFrame) -> None:
+        """Add archived messages at their own positions, such that a consumer gets each shard in order."""
+        since_1970 = (F.col("arrived_at") - year_start(1970)).cast("decimal(20, 6)")
+        records = messages.select(
+            F.col("message_key").cast("binary").alias("key"),
+            F.col("message_value").alias("value"),
+            F.col("shard_id").alias("partition"),
+            F.col("message_offset").alias("offset"),
+            F.timestamp_seconds(since_1970).alias("timestamp"),
+        )
+        folder = SharedPath(messages.sparkSession, self.path)
+        staging = folder.new_folder("_restoring")
+        writer = records.orderBy("offset", "partition").write.option("maxRecordsPerFile", self.file_messages)
+        writer.parquet(f"{staging}/rows")
+        numbered = ((_PART_FILE.match(file.name), file) for file in (staging / "rows").children())
+        files = {(int(match[1]), int(match[2])): file for match, file in numbered if match}
+        # The file source takes files in the order of their modification times.
+        for millis, number in enumerate(sorted(files), time.time_ns() // 1_000_000 - len(files)):
+            files[number].set_modified(millis)
+            files[number].move_to(folder / files[number].name)
+        staging.remove()
 
     def publish(self, records: DataFrame) -> None:
         """Add records of ``key``, ``value`` and ``headers``.
@@ -73,7 +109,8 @@ class FolderTopic:
             "offset": F.monotonically_increasing_id(),
             "timestamp": F.current_timestamp(),
         }
-        records.withColumns(position).write.mode("append").parquet(self.path)
+        writer = records.withColumns(position).write.option("maxRecordsPerFile", self.file_messages)
+        writer.mode("append").parquet(self.path)
 
     def records(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, as a table."""

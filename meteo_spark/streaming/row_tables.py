@@ -13,11 +13,13 @@ from meteo_spark.sources.messages import ARRIVAL_ORDER, flatten_reading, located
 from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.streaming.replay import consume_archive
 from meteo_spark.streaming.runner import EVERY_MINUTE, StreamGroup, Trigger, start_appending, start_batches
+from meteo_spark.streaming.windows import start_change_log
 
 RAW = "raw"
 PROCESSED = "processed"
 MESSAGE_ARCHIVE = "message_archive"
 READING_LOG = "reading_log"
+BATCHED_READINGS = "batched_readings"
 ACCEPTED_READINGS = "accepted_readings"
 QUARANTINED_MESSAGES = "quarantined_messages"
 DISTINCT_READINGS = "distinct_readings"
@@ -62,6 +64,14 @@ def start_reading_log(
     return start_appending(logged, warehouse, READING_LOG, trigger)
 
 
+def start_batched_readings(
+    messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
+    """Append every reading with its place in the topic and its ``batch_id``, to follow how a backlog is worked off."""
+    logged = readings(messages).select(*_POSITION, *READING_COLUMNS)
+    return start_change_log(logged, warehouse, BATCHED_READINGS, trigger)
+
+
 def check_messages(messages: DataFrame) -> DataFrame:
     """Every message with its reading and the ``reason`` to set it aside, if any.
 

@@ -77,3 +77,27 @@ def test_all_streams_run_side_by_side_in_one_warehouse(command, ask, awkward_dir
     names = sorted([*LIVE_VIEWS, "nowcasts", "temperature_anomalies", "pressure_alerts", "distinct_readings"])
     assert ask(" UNION ".join(f"SELECT '{name}' AS name FROM {name}" for name in names)) == [(name,) for name in names]
     assert ask("SELECT DISTINCT origin FROM hourly_history") == [("archive",), ("live",)]
+
+
+def test_analyses_take_options_on_a_built_warehouse(spark, command, tmp_path):
+    def report(*arguments):
+        output = tmp_path / uuid.uuid4().hex
+        command("report", *arguments, "--output", output)
+        return spark.read.parquet(str(output)).collect()
+
+    lines = ["time,temperature_2m (°C),snowfall (cm)", "2000-01-01T00:00,0,2"]
+    lines += [f"2000-07-0{day}T12:00,28.5,1" for day in (1, 2, 3)]
+    (tmp_path / "aa.csv").write_text("\n".join(lines), encoding="utf-8")
+    command("build", "--city", "AA", tmp_path / "aa.csv")
+    assert [row.n_days for row in report("heat_waves", "--option", "threshold_c=28.5")] == [3]
+    for winter_only, total in (("true", 2), ("False", 5)):
+        assert report("snowfall_by_year", "--option", f"winter_only={winter_only}")[0].total_snowfall == total
+
+
+def test_a_source_option_drains_the_topic_in_several_batches(spark, command, ask, awkward_dir, tmp_path):
+    topic = ["--topic-folder", str(tmp_path / "topic")]
+    for _ in range(2):
+        main(["publish", f"{awkward_dir}/api_polls.parquet", *topic])
+    command("live", *topic, "--once", "--topic-option", "maxFilesPerTrigger=2", "--streams", "batched_readings")
+    [(n_stored, n_batches)] = ask("SELECT count(*), count(DISTINCT batch_id) FROM batched_readings")
+    assert n_stored == spark.read.parquet(topic[1]).count() and n_batches > 1

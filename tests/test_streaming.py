@@ -1,6 +1,8 @@
 """Streams over several batches: restarts, replays, disorder, lateness and failures."""
 
+import os
 import random
+from collections import Counter
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from meteo_spark.plans.history import read_history
 from meteo_spark.sources.datasets import read_cities, read_observations, stream_messages
 from meteo_spark.sources.messages import ARRIVAL_ORDER
+from meteo_spark.sources.topic import FolderTopic
 from meteo_spark.streaming import (
     alerts,
     alerts_sql,
@@ -24,10 +27,13 @@ from meteo_spark.streaming import (
     hourly_history_sql,
     live,
     live_sql,
+    retention,
+    retention_sql,
     row_tables,
     row_tables_sql,
     windows,
 )
+from meteo_spark.streaming.consumer import consume_topic
 from meteo_spark.streaming.inbox import start_inbox
 from meteo_spark.streaming.replay import replay
 from meteo_spark.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, StreamGroup, start_appending
@@ -192,11 +198,12 @@ def test_a_late_reading_reaches_only_its_open_windows(spark, warehouse):
     assert last_batch.stateOperators[0].numRowsTotal == 5
 
 
-def test_a_reading_on_a_quarter_hour_opens_a_window_and_one_from_before_1970_is_late(spark, tmp_path):
-    values = (reading("Town", f"{day} 02:00", temp_c=1.0) for day in ("2024-03-31", "1969-07-20"))
+def test_a_reading_on_a_quarter_hour_opens_four_windows_in_any_year(spark, tmp_path):
+    days = ("0001-01-01", "1969-07-20", "2024-03-31", "9999-12-31")
+    values = (reading("Town", f"{day} 02:00", temp_c=1.0) for day in days)
     found = windows.run_stream_avg_temp(spark, write_tables(tmp_path, topic_messages=messages(*values)))
     starts = sorted(row.window_start for row in found.collect())
-    assert starts == [at(f"2024-03-31 {time}") for time in ("01:15", "01:30", "01:45", "02:00")]
+    assert starts == [at(f"{day} {time}") for day in days for time in ("01:15", "01:30", "01:45", "02:00")]
 
 
 def test_a_change_log_refuses_a_stream_with_another_checkpoint(spark, warehouse, awkward_dir):
@@ -224,16 +231,58 @@ def test_starting_a_stream_leaves_the_sessions_settings(spark, awkward_dir):
     assert spark.conf.getAll == before
 
 
-def test_the_inbox_loads_each_file_once(warehouse, tmp_path):
+def test_the_inbox_loads_each_file_once_however_old(warehouse, tmp_path):
     deliveries = [
         ("city=AA/first.csv", "time,rain (mm)\n2000-01-01T00:00,1\n"),
         ("city=AA/same again.csv", "time,rain (mm)\n2000-01-01T00:00,1\n"),
         ("stray.csv", "time,rain (mm)\n2000-01-01T00:00,9\n"),
         ("city=BB/2025/other.csv", "rain (mm),time\n2,2000-01-01T00:00\n"),
     ]
-    for name, text in deliveries:
+    for months_old, (name, text) in enumerate(deliveries):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
+        modified = (tmp_path / name).stat().st_mtime - months_old * 31 * 86_400
+        os.utime(tmp_path / name, (modified, modified))
         start_inbox(str(tmp_path), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
         forget_last_commit(warehouse)
     assert tuples(read_history(warehouse).select("city", "rain_mm")) == [("AA", 1), ("AA", 1), ("BB", 2)]
+
+
+def test_a_shard_that_is_four_days_behind_is_counted(spark, warehouse, tmp_path):
+    ahead, behind = messages(b"", b"", b"", arrived_at="2025-01-05"), messages(b"", arrived_at="2025-01-01", shard_id=1)
+    consume_in_instalments(spark, warehouse, tmp_path, windows.start_feed_volume, [ahead[:2], ahead[2:] + behind])
+    assert tuples(windows.shard_volumes(warehouse)) == [(0, at("2025-01-05"), 3), (1, at("2025-01-01"), 1)]
+
+
+def test_the_reading_log_shows_which_run_stored_each_message(spark, warehouse, tmp_path):
+    for run_no, count in ((1, 2), (2, 1), (3, 0)):
+        add_rows(tmp_path, "topic_messages", messages(*[b"{}"] * count, shard_id=run_no))
+        subscribed = stream_messages(spark, str(tmp_path))
+        row_tables.start_reading_log(subscribed, warehouse, run_no, UNTIL_CAUGHT_UP).awaitTermination()
+    stored = warehouse.read(row_tables.READING_LOG).select("shard_id", "message_offset", "run_no")
+    assert tuples(stored) == [(1, 0, 1), (1, 1, 1), (2, 0, 2)]
+
+
+def test_a_backlog_is_worked_off_in_order_and_within_the_limit(spark, warehouse, tmp_path):
+    backlog = messages(*[b"{}"] * 25) + messages(*[None] * 6, shard_id=1)
+    topic = FolderTopic(str(tmp_path), {"maxOffsetsPerTrigger": "9"}, file_messages=2)
+    topic.restore(frame(spark, "topic_messages", backlog[::-1]))
+    consume_topic(topic, warehouse, ["batched_readings", "message_archive"], UNTIL_CAUGHT_UP).await_termination()
+    assert tuples(warehouse.read(row_tables.MESSAGE_ARCHIVE)) == tuples(frame(spark, "topic_messages", backlog))
+    stored = sorted(warehouse.read("batched_readings").select("shard_id", "batch_id", "message_offset").collect())
+    assert [row.message_offset for row in stored] == [*range(25), *range(6)]
+    assert Counter(row.batch_id for row in stored) == {0: 8, 1: 8, 2: 8, 3: 7}
+
+
+def test_archiving_can_be_stopped_and_takes_in_latecomers(spark, warehouse, tmp_path, monkeypatch):
+    days = [messages(b"{}", None, arrived_at=f"2025-01-0{day}", shard_id=n) for n, day in enumerate([1, 2, 3, 1])]
+    consume_in_instalments(spark, warehouse, write_tables(tmp_path), retention.start_raw_by_day, [sum(days[:3], [])])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "empty_partition", Mock(side_effect=OSError("the application was killed")))
+        retention.archive_finished_days(warehouse)
+    retention.archive_finished_days(warehouse)
+    consume_in_instalments(spark, warehouse, tmp_path, retention.start_raw_by_day, days[3:])
+    retention.archive_finished_days(warehouse)
+    shown = ("shard_id", "message_offset", "arrival_date", "stored_in", "location_name", "last_updated", "temp_c")
+    stored = retention.all_raw_readings(warehouse).select(*shown)
+    assert_matches_sql(stored, tmp_path, retention_sql.ARCHIVE_RAW_READINGS)

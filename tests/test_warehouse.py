@@ -1,16 +1,18 @@
 """Loads and builds: what they leave untouched, and that they can be repeated after a crash."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteo_spark import storage
-from meteo_spark.plans import build, history, reports, summaries
+from meteo_spark.plans import analyses, build, history, reports, summaries
 from meteo_spark.plans.adhoc import expose_tables
 from meteo_spark.session import temporary_settings
-from meteo_spark.sources.csv_files import delivered_rows
-from meteo_spark.sources.datasets import read_csv_lines, read_observations
+from meteo_spark.sources.csv_files import delivered_rows, read_city_files
+from meteo_spark.sources.datasets import read_cities, read_csv_lines, read_observations
 from meteo_spark.sources.warehouse import Warehouse
 from tests.tables import assert_same_rows, csv_file, frame, observation, tuples
 
@@ -41,9 +43,9 @@ def delivered(spark):
     return delivered_rows(frame(spark, "csv_lines", DELIVERY))
 
 
-@pytest.fixture(params=[False, True], ids=["by_city", "by_city_and_year"])
-def stocked(spark, warehouse, request):
-    history.import_history(warehouse, frame(spark, "observations", STORED), by_year=request.param)
+@pytest.fixture
+def stocked(spark, warehouse):
+    history.import_history(warehouse, frame(spark, "observations", STORED))
     return warehouse
 
 
@@ -100,9 +102,8 @@ def test_what_the_tasks_of_a_killed_append_left_behind_is_not_stored(stocked, de
 
 def test_files_that_the_catalog_never_heard_of_count_as_loaded(spark, stocked, delivered):
     history.append_delivery(stocked, delivered)
-    partition = "city = 'AA', year = 2001" if "year" in stocked.partitioning("data") else "city = 'AA'"
-    spark.sql(f"ALTER TABLE {stocked.qualified('data')} DROP PARTITION ({partition})")
-    history.append_delivery(stocked, delivered)
+    spark.sql(f"ALTER TABLE {stocked.qualified('data')} DROP PARTITION (city = 'AA', year = 2001)")
+    history.append_delivery(Warehouse(spark, str(stocked.folder), stocked.database), delivered)
     assert temperatures(stocked) == LOADS[0][1]
 
 
@@ -123,6 +124,77 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(stocked, deli
     assert temperatures(restarted) == LOADS[2][1]
 
 
+def test_a_new_file_under_an_old_name_is_loaded_whole_and_an_unchanged_one_not_again(spark, warehouse, tmp_path):
+    path = tmp_path / "ab.csv"
+    for values in ([1, 2], [3, 4, 5], None):
+        if values:
+            path.write_text("\n".join([HEADER, *(f"2000-01-01T00:00,{value}" for value in values)]), encoding="utf-8")
+        history.append_delivery(warehouse, delivered_rows(read_city_files(spark, [("AB", str(path))])))
+    assert temperatures(warehouse) == [1, 2, 3, 4, 5]
+
+
+def test_a_write_that_fails_in_its_last_stage_leaves_the_old_rows(stocked, delivered, monkeypatch):
+    def failing(rows, _partition_by):
+        return rows.repartition(2).withColumn("rain_mm", F.raise_error("the disk is full").cast("double"))
+
+    monkeypatch.setattr("meteo_spark.sources.warehouse._by_partition", failing)
+    for load in (history.reload_cities, history.upsert_delivery, history.import_history):
+        with pytest.raises(Exception, match="the disk is full"):
+            load(stocked, delivered)
+        assert temperatures(reopened(stocked)) == [1, 2, 2, 3, 4, 5]
+
+
+def test_a_reload_that_dies_between_two_renames_is_completed(stocked, delivered, monkeypatch):
+    move_to = storage.SharedPath.move_to
+
+    def die_before_moving_in(path, target):
+        if str(target).endswith("/data/city=AA"):
+            raise OSError("the application was killed")
+        move_to(path, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage.SharedPath, "move_to", die_before_moving_in)
+        history.reload_cities(stocked, delivered)
+    restarted = reopened(stocked)
+    restarted.recover(history.HISTORY)
+    assert temperatures(restarted) == LOADS[1][1]
+
+
+def test_an_upsert_leaves_other_years_alone_and_lists_no_partitions_again(stocked, delivered, monkeypatch):
+    others = set(local(stocked).glob("data/city=AA/year=1999/*.parquet"))
+    monkeypatch.setattr(Warehouse, "_sync_partitions", broken)
+    history.upsert_delivery(stocked, delivered)
+    assert temperatures(stocked) == LOADS[2][1]
+    assert others and set(local(stocked).glob("data/city=AA/year=1999/*.parquet")) == others
+
+
+def test_a_log_gains_a_partition_a_day_and_ignores_a_replay(spark, warehouse):
+    warehouse.create_log("log", spark.range(2).schema)
+    for batch_id in (0, 1, 1, 1439, 1440):
+        warehouse.write_batch("log", spark.range(2), batch_id)
+    assert dict(warehouse.read("log").groupBy("batch_id").count().collect()) == {0: 2, 1: 2, 1439: 2, 1440: 2}
+    assert spark.sql(f"SHOW PARTITIONS {warehouse.qualified('log')}").count() == 2
+
+
+def test_reports_since_a_year_skip_the_earlier_partitions(stocked):
+    for name in ("cloud_cover_by_city", "sunniest_cities"):
+        plan = analyses.analyse(stocked, name)._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^]]*year#\d+ >= ", plan)
+
+
+@pytest.fixture(scope="module")
+def with_register(spark, awkward_dir):
+    warehouse = history.scratch_history(spark, awkward_dir)
+    warehouse.replace(analyses.CITIES, read_cities(spark, awkward_dir))
+    return warehouse
+
+
+@pytest.mark.parametrize("name", sorted(analyses.ANALYSES.keys() - reports.STANDARD_REPORTS.keys()))
+def test_every_analysis_runs_on_the_stored_history(with_register, name):
+    result = analyses.analyse(with_register, name)
+    assert len(set(result.columns)) == len(result.columns) and result.head(1)
+
+
 def test_append_goes_by_column_name_and_replace_leaves_nothing_old(spark, warehouse):
     warehouse.replace("pairs", spark.createDataFrame([(1, 2)], "a int, b int"), ["a"])
     warehouse.append("pairs", spark.createDataFrame([(4, 3)], "b int, a int"))
@@ -198,7 +270,7 @@ def test_reports_from_stored_tables_equal_those_from_the_observations(spark, awk
     build.build_warehouse(warehouse, delivered.limit(0))
     for name in reports.STANDARD_REPORTS:
         direct = getattr(reports, f"run_{name}")(spark, awkward_dir)
-        assert_same_rows(reports.stored_report(warehouse, name).collect(), direct.collect())
+        assert_same_rows(analyses.analyse(warehouse, name).collect(), direct.collect())
 
 
 def test_intermediate_results_go_to_the_shared_folder_and_end_with_their_scope(spark):
