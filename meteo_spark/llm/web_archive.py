@@ -87,7 +87,9 @@ def _read_records(lines: DataFrame, folder_uri: str, index: CaptureIndex) -> Dat
 
     details = F.from_json(F.split("line", " ", 3)[2], "filename string, offset bigint, length bigint")
     places = lines.select(F.inline(F.array(details)))
-    stretches = places.repartition("filename", F.floor(F.col("offset") / MEGABYTE))
+    # The places are tiny beside their records. Without a number of tasks, Spark would merge them into a few.
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = places.repartition(n_tasks, "filename", F.floor(F.col("offset") / MEGABYTE))
     return map_rows(stretches.sortWithinPartitions("filename", "offset"), read_places, CAPTURES)
 
 
