@@ -4,7 +4,6 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
