@@ -72,8 +72,9 @@ def gumbel_ranks(docs: DataFrame, log_ratios: np.ndarray, seed: int = 0) -> Data
 
 def resample(docs: DataFrame, target: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """``k`` of the documents, or all if there are fewer, drawn so that they resemble ``target``."""
-    drawn = gumbel_ranks(docs, fit_log_ratios(docs, target), seed).where(F.col("rank") < k)
-    joined = join_decisions(docs, row_key("text"), drawn.groupBy("key").agg(F.count("*").alias("n_drawn")))
+    ranks = gumbel_ranks(docs, fit_log_ratios(docs, target), seed)
+    drawn = ranks.groupBy("key").agg(F.count_if(F.col("rank") < k).alias("n_drawn"), F.count("*").alias("n_rows"))
+    joined = join_decisions(docs, row_key("text"), drawn.where("n_drawn > 0"))
     return joined.where(F.col("repeat") < F.col("n_drawn")).select("row.*")
 
 

@@ -33,12 +33,14 @@ def _sketches(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFr
     return materialize(docs.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*"))
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """A link from each document ``a`` to the least one ``b`` with the same ``digest``, if that is another."""
-    sets = sketches.groupBy("digest").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
-    members = sketches.select(F.col("doc_id").alias("a"), "digest")
-    joined = join_matching_nulls(members, sets.where("b < last"), ["digest"])
-    return materialize(joined.where("a > b").select("a", "b", "digest"))
+def split_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One sketch for each ``digest``, that of its least id ``b``, and a link to it from every other id ``a``."""
+    sets = sketches.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("n_rows"))
+    repeated = broadcast_if_small(sets.where("n_rows > 1").drop("n_rows"))
+    members = join_matching_nulls(sketches, repeated, ["digest"])
+    leaders = materialize(members.where("doc_id = b").drop("b").distinct())
+    links = materialize(members.where("doc_id > b").select(F.col("doc_id").alias("a"), "b"))
+    return join_matching_nulls(sketches, repeated, ["digest"], "left_anti").unionByName(leaders), links
 
 
 def _unsettled(crowded: DataFrame, components: DataFrame, forest: Forest) -> DataFrame:
@@ -50,16 +52,15 @@ def _unsettled(crowded: DataFrame, components: DataFrame, forest: Forest) -> Dat
 
 
 def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
-    copies = _copies(sketches)
-    represented = broadcast_if_small(copies.select(F.col("a").alias("doc_id"), "digest"))
-    candidates = materialize(forest.candidates(sketches.join(represented, ["doc_id", "digest"], "left_anti")))
+    representatives, copies = split_copies(sketches)
+    candidates = materialize(forest.candidates(representatives))
     texts = materialize(docs.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi").distinct())
 
     proposed = candidates.select("doc_id", F.explode("partners").alias("partner"))
     pairs = proposed.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b"))
-    components = components_of(copies.select("a", "b"), confirm(pairs.distinct(), texts, similarity))
+    components = components_of(copies, confirm(pairs.distinct(), texts, similarity))
 
-    crowded = sketches.join(candidates.where("crowded"), "doc_id", "left_semi")
+    crowded = representatives.join(candidates.where("crowded"), "doc_id", "left_semi")
     unsettled = broadcast_if_small(_unsettled(crowded, components, forest))
     if unsettled.isEmpty():
         return components

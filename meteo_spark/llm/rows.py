@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteo_spark.operators.joins import join_matching_nulls
+from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls
 from meteo_spark.storage import materialize
 
+# The rows of one key are numbered in one task up to this many, and by several tasks beyond.
+REPEATS_PER_TASK = 1000
+
 
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random, but follows from the seed and the columns."""
@@ -32,8 +35,12 @@ def with_running_totals(
     This is a window that no group has to fit into one task. The rows are cut into ranges of the order,
     each range is summed by itself, and what came before it is added. At most one group runs on into a
     range, so those carries are no more than there are partitions. A sum has the type of its amount.
+
+    Rows that tie come in any order. A range may end among them, between those of two input partitions,
+    which a retried task sees alike in whatever order it gets its rows.
     """
-    ranged = materialize(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    sourced = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*within, *order, "_range")
+    ranged = materialize(sourced.withColumn("_range", F.spark_partition_id()))
     ranged, cell = ranged.withColumns(amounts), ["_range", *within]
 
     def sum_before(name: str, window: Window) -> Column:
@@ -55,9 +62,21 @@ def one_per_row() -> Column:
 
 
 def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
-    """Bring what was decided on narrow rows, one per ``key``, back to the whole rows in one shuffle.
+    """Bring what was decided on narrow rows, one per ``key`` with its ``n_rows``, back to the whole rows.
 
-    The whole row is the struct ``row``, and ``repeat`` counts the rows of a key from 0.
+    The whole row is the struct ``row``, and ``repeat`` counts the rows of a key from 0. That takes one
+    shuffle. Only the rows of keys with more than ``REPEATS_PER_TASK`` are set aside and numbered by ranges.
     """
-    joined = docs.select(key.alias("key"), F.struct("*").alias("row")).join(decisions, "key")
-    return joined.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1)
+
+    def numbered_in_one_task(rows: DataFrame) -> DataFrame:
+        repeat = F.row_number().over(Window.partitionBy("key").orderBy("key")) - one_per_row()
+        return rows.join(decisions, "key").withColumn("repeat", repeat)
+
+    keyed, decisions = docs.select(key.alias("key"), F.struct("*").alias("row")), materialize(decisions)
+    frequent = decisions.where(F.col("n_rows") > REPEATS_PER_TASK)
+    if frequent.isEmpty():
+        return numbered_in_one_task(keyed)
+    hashes = broadcast_if_small(frequent.select(F.xxhash64("key").alias("hash")))
+    hot, others = (keyed.join(hashes, F.xxhash64("key") == F.col("hash"), how) for how in ("left_semi", "left_anti"))
+    spread = with_running_totals(hot, ["key"], ["key"], repeat=one_per_row())
+    return numbered_in_one_task(others).unionByName(join_matching_nulls(spread, decisions, ["key"]))

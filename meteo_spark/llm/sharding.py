@@ -146,7 +146,8 @@ def plan_shards(docs: DataFrame, n_shards: int = 40, page_bytes: int = 1 << 19)
 
 def with_shards(docs: DataFrame, n_shards: int = 40) -> DataFrame:
     """The documents with the ``shard`` and ``slot`` that :func:`plan_shards` gives them."""
-    places = plan_shards(docs, n_shards).groupBy("key").agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
+    first_place = F.min("shard").alias("shard"), F.min("slot").alias("slot")
+    places = plan_shards(docs, n_shards).groupBy("key").agg(*first_place, F.count("*").alias("n_rows"))
     placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot") + F.col("repeat"))
     return join_decisions(docs, row_key("text"), places).select(placed.alias("row")).select("row.*")
 
