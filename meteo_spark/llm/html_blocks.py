@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import filterfalse
 
 # HTML elements by how they are laid out.
 BLOCK_TAGS = (
@@ -42,6 +43,10 @@ CUE_BITS = {cue: 1 << place for place, cue in enumerate(CUE_WORDS, len(BLOCK_TAG
 PATH_BITS = len(TAG_BITS) + len(CUE_BITS)
 _WORD_BITS = {word: CUE_BITS[cue] for cue, words in CUE_WORDS.items() for word in words.split()}
 
+# A class that tells an element's state or topic rather than its purpose, such as "has-sidebar" or "comments-open".
+_STATE_CLASS = re.compile(
+    r"(?:has|is|no|with|without|show|hide|tag|category)[-_].*|.*[-_](?:open|closed|enabled|disabled)", re.IGNORECASE
+)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
@@ -89,7 +94,8 @@ class Block:
 def _cue(tag: str, attributes: dict[str, str | None]) -> int:
     bits = _WORD_BITS.get(tag, 0)
     if attributes and tag not in ("html", "body"):
-        for part in _NAME_PART.findall(" ".join(attributes.get(name) or "" for name in ("class", "id", "role"))):
+        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
+        for part in _NAME_PART.findall(" ".join(filterfalse(_STATE_CLASS.fullmatch, names))):
             bits |= _WORD_BITS.get(part.lower(), 0)
     return bits
 

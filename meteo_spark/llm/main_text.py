@@ -66,7 +66,7 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     return np.hstack([bits.reshape(len(blocks), -1), shapes, bags / (words.counts[:, None] + 2)], dtype=np.float32)
 
 
-def train_labeller(pages: Sequence[LabelledPage], width: int = 24, steps: int = 400, seed: int = 0) -> Weights:
+def train_labeller(pages: Sequence[LabelledPage], width: int = 24, steps: int = 900, seed: int = 0) -> Weights:
     """Fit the network to labelled pages, 16 at a time, with a falling learning rate."""
     lengths = np.array([len(blocks) for blocks, _ in pages])
     features = block_vectors([block for blocks, _ in pages for block in blocks])
@@ -83,7 +83,7 @@ def train_labeller(pages: Sequence[LabelledPage], width: int = 24, steps: int =
 
 
 def fit_labeller(
-    pages: DataFrame, n_sampled: int = 300, max_page_bytes: int = 200_000, n_composed: int = 1200, seed: int = 0
+    pages: DataFrame, n_sampled: int = 300, max_page_bytes: int = 200_000, n_composed: int = 3000, seed: int = 0
 ) -> Weights:
     """Train on at most ``n_sampled`` pages of at most ``max_page_bytes``, and on pages composed from their text.
 

@@ -20,6 +20,9 @@ _MARK = "\ue000"
 _BOILERPLATE_BITS = sum(bit for cue, bit in CUE_BITS.items() if cue not in ("article", "main"))
 _SEMANTIC_TAGS = {cue: cue for cue in ("article", "main", "header", "footer")} | {"menu": "nav", "sidebar": "aside"}
 
+# How often a page of each style uses semantic tags, and how often telling names.
+_STYLES = [(1, 1), (1, 1), (1, 0.5), (1, 0), (0.5, 0.8), (0, 1), (0, 1), (0, 0.6), (0, 0.3), (0, 0)]
+
 # Stock phrases of web pages.
 _PHRASES = {
     "notice": ("We use cookies to improve your experience. By using this site you accept our privacy policy.",),
@@ -49,7 +52,7 @@ class _Composer:
 
     def __init__(self, paragraphs: Sequence[str], random: Random):
         self._paragraphs, self._random = paragraphs, random
-        self._semantic, self._named = random.choice([(1, 1), (1, 1), (1, 0.5), (0.5, 0.8), (0, 1), (0, 0.6), (0, 0)])
+        self._semantic, self._named = random.choice(_STYLES)
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
@@ -74,7 +77,7 @@ class _Composer:
         name = self._pick(*CUE_WORDS[cue].split()) if named else "box"
         if named and CUE_BITS[cue] & _BOILERPLATE_BITS and self._chance(0.15):
             name += self._pick("-content", " post", "-main")
-        tag = tag or ("form" if cue == "form" else self._pick("div", "div", "section"))
+        tag = tag or ("form" if cue == "form" else self._pick(*["div"] * 8, *["section"] * 3, "center"))
         return f"<{tag} class='{name}'>{inner}</{tag}>"
 
     def _line(self, inner: str) -> str:
@@ -90,20 +93,27 @@ class _Composer:
         return self._box(cue, self._pick(text, text, self._line(text), self._line(text) + self._line(self._text(8))))
 
     def _heading(self, cue: str) -> str:
-        return self._pick("", "<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>").format(self._text(3, cue))
+        return self._pick("", "<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>", "<h5>{}</h5>").format(self._text(3, cue))
 
     def _sidebar(self) -> str:
         shell = self._pick("<div>{}</div>", "<article>{}</article>" if self._semantic else "{}")
         teasers = "".join(shell.format(f"<h3>{self._link(8)}</h3><p>{self._text(40)}</p>") for _ in self._several(3))
         inner = self._pick(self._links(9), teasers, self._line(self._text(80)) + self._links(4))
-        return self._box("sidebar", self._heading("sidebar") + inner)
+        contents = (self._pick(self._line(self._text(80)), self._links(4)) for _ in self._several(3))
+        cards = "".join(f"<div>{self._heading('sidebar')}{content}</div>" for content in contents)
+        headed = self._pick(*[self._heading("sidebar") + inner] * 3, cards)
+        unmarked = teasers in headed and self._chance(0.3)
+        return f"<section>{headed}</section>" if unmarked else self._box("sidebar", headed)
 
     def _comments(self) -> str:
         tag = self._pick("div", "div", "li", "article" if self._semantic else "div")
         author = self._pick("<div>{}</div>", "<b>{}</b>", "<p><a href='/'>{}</a></p>", "<h4>{}</h4>", "")
         body = self._pick("<p>{}</p>", "<p>{}</p>", " {}", "{}" if self._semantic else self._box("main", "<p>{}</p>"))
         reply = self._pick("", "", "<a href='/'>Reply</a>")
-        posts = (author.format(self._text(3)) + body.format(self._text(150)) + reply for _ in self._several(7))
+        posts = (
+            author.format(self._text(3)) + "".join(body.format(self._text(150)) for _ in self._several(2)) + reply
+            for _ in self._several(self._pick(4, 7, 14))
+        )
         listed = "".join(f"<{tag}>{post}</{tag}>" for post in posts)
         return self._box("comments", self._heading("comments") + (f"<ol>{listed}</ol>" if tag == "li" else listed))
 
@@ -129,13 +139,21 @@ class _Composer:
         )
 
     def _story(self) -> str:
-        paragraph = self._pick(*["<p>{}</p>"] * 6, "<div>{}</div>", "{}<br><br>")
-        body = "".join(self._body_part(paragraph) for _ in self._several(self._pick(2, 8, 16)))
+        boxed = self._pick("<div><p>{}</p></div>", "<div><div><p>{}</p></div></div>")
+        paragraph = self._pick(*["<p>{}</p>"] * 6, "<div>{}</div>", "{}<br><br>", boxed)
+        body, sequel = (
+            "".join(self._body_part(paragraph) for _ in self._several(most)) for most in (self._pick(2, 8, 16), 3)
+        )
         title = self._pick(*["<h1>{}</h1>"] * 6, "<h2>{}</h2>", "").format(_MARK + self._text(12))
         if self._semantic == 1 and "<h1>" in title and self._chance(0.2):
             title = f"<header>{title}{self._pick('', self._note('byline'))}</header>"
-        if self._chance(0.25):
-            body = f"<div class='{'entry-content' if self._chance(self._named) else 'box'}'>{body}</div>"
+        elif self._chance(0.2):
+            title = f"<div>{title}</div>"
+        if self._chance(0.3):
+            part = f"<div class='{'entry-content' if self._chance(0.6 * self._named) else 'box'}'>{{}}</div>"
+            body = part.format(body)
+            if self._named > 0.7 and self._chance(0.4):
+                body += self._note("advert") + part.format(sequel)
         if self._named == 1 and self._chance(0.25):
             body += self._pick(self._note("footer"), self._box("byline", self._links(2)), self._comments())
         return f"<hr>{title}{body}"
@@ -153,7 +171,7 @@ class _Composer:
         top = self._some((0.3, self._note("notice")), (0.6, header), (0.6, menu), (0.4, self._note("advert")))
         after = self._some((0.2, self._note("advert")), (0.2, self._sidebar()), (0.45, self._comments()))
         story, after = self._story(), after + self._some((0.2, self._note("form")))
-        column = (story if self._chance(0.06) else self._box(self._pick("article", "article", "main"), story)) + after
+        column = (story if self._chance(0.1) else self._box(self._pick("article", "article", "main"), story)) + after
         column = self._pick(column, column, f"<div>{column}</div>", self._box("main", column))
         left = self._some((0.2, self._sidebar()), (0.1, self._links(3)))
         right = self._some((0.4, self._sidebar()), (0.1, self._note("sidebar")), (0.1, self._links(6)))
@@ -167,7 +185,10 @@ class _Composer:
         legal = self._line(self._text(40, "footer"))
         footer = self._pick(self._note("footer"), self._box("footer", self._links(2) + self._pick(legal, legal, "")))
         bottom = self._some((0.85, footer), (0.2, self._note("notice")))
-        return self._pick("<html><body>{}</body></html>", "<html><body><div>{}", "{}").format(top + middle + bottom)
+        rows = (self._pick(top, name), f"{self._links(2)}<td>{story}", self._pick(bottom, self._text(12, "footer")))
+        as_table = "<table>" + "".join(f"<tr><td>{cells}" for cells in rows) + "</table>"
+        frame = self._pick(*["<html><body>{}</body></html>", "<html><body><div>{}", "{}"] * 6, "<form>{}</form>")
+        return frame.format(as_table if self._chance(0.05) else top + middle + bottom)
 
 
 def compose_page(paragraphs: Sequence[str], random: Random) -> LabelledPage:

@@ -16,6 +16,7 @@ from meteo_spark.llm.bilstm import SequencePass, initial_weights
 from meteo_spark.llm.html_blocks import read_blocks
 from meteo_spark.llm.main_text import extract, fit_labeller, run_main_text, with_main_text
 from meteo_spark.llm.tables import read_table
+from tests.llm import layouts
 from tests.llm.corpus import prose, table
 from tests.llm.gradients import assert_gradients_match, randomised
 
@@ -89,6 +90,14 @@ def test_article_is_found_in_other_layouts(labeller, layout):
     assert extract(labeller, [LAYOUTS[layout]]) == [ARTICLE]
 
 
+@pytest.mark.parametrize("pages", [layouts.PAGES, layouts.HELD_OUT_PAGES], ids=["known styles", "held out"])
+def test_blocks_are_labelled_right_in_the_styles_of_publishing_systems(labeller, pages):
+    wanted = set(layouts.ARTICLE.split("\n"))
+    found = [text.splitlines() for text in extract(labeller, list(pages.values()))]
+    n_right = sum(len(wanted.intersection(lines)) for lines in found)
+    assert n_right >= 0.9 * len(wanted) * len(pages) and n_right >= 0.85 * sum(map(len, found))
+
+
 def test_held_out_pages_give_their_article(spark, large_dir, labeller):
     for row in with_main_text(read_table(spark, large_dir, "pages"), labeller).collect():
         parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", row.html, re.DOTALL)[1])
