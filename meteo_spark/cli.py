@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -77,15 +78,23 @@ def _import_history(options: argparse.Namespace) -> None:
     history.import_history(warehouse, observations)
 
 
+def _lines(warehouse: Warehouse, options: argparse.Namespace) -> AbstractContextManager[DataFrame]:
+    if not options.inbox:
+        return nullcontext(read_city_files(warehouse.spark, options.city))
+    # A reload, an upsert and the quarantine tables each depend on all files together.
+    if options.mode != "append" or options.quarantine:
+        return nullcontext(read_inbox(warehouse.spark, options.inbox))
+    return history.unfinished_lines(warehouse, options.inbox)
+
+
 def _build(options: argparse.Namespace) -> None:
     """Load city CSV files into the history and rebuild its summary tables."""
     warehouse = _warehouse(options)
-    spark = warehouse.spark
-    lines = read_inbox(spark, options.inbox) if options.inbox else read_city_files(spark, options.city)
-    if options.quarantine:
-        quarantine_lines(warehouse, lines)
-    rows = warehouse.read(ACCEPTED_LINES) if options.quarantine else delivered_rows(lines)
-    build_warehouse(warehouse, rows, LOADS[options.mode], options.incremental)
+    with _lines(warehouse, options) as lines:
+        if options.quarantine:
+            quarantine_lines(warehouse, lines)
+        rows = warehouse.read(ACCEPTED_LINES) if options.quarantine else delivered_rows(lines)
+        build_warehouse(warehouse, rows, LOADS[options.mode], options.incremental)
 
 
 def _import_cities(options: argparse.Namespace) -> None:

@@ -6,6 +6,9 @@ concerns. Beside the observation and its ``year``, each row says where it came f
 it finished or died, with the same outcome.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,11 +16,13 @@ from pyspark.sql.types import StructType
 from meteo_spark.operators.joins import join_matching_nulls
 from meteo_spark.operators.rows import not_null
 from meteo_spark.schemas import OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
-from meteo_spark.sources.csv_files import delivered_rows
+from meteo_spark.sources.csv_files import delivered_rows, list_files, read_inbox
 from meteo_spark.sources.datasets import read_csv_lines, read_observations
 from meteo_spark.sources.warehouse import Warehouse
+from meteo_spark.storage import materialize
 
 HISTORY = "data"
+FINISHED_FILES = "finished_files"
 
 _PARTITIONS = ["city", "year"]
 _STORED_SCHEMA = f"{OBSERVATIONS_SCHEMA}, source_file string, line_no bigint, origin string, year int"
@@ -38,6 +43,8 @@ def _as_stored(rows: DataFrame, origin: str) -> DataFrame:
 def import_history(warehouse: Warehouse, observations: DataFrame) -> None:
     """Start the history afresh from observations that were loaded elsewhere (origin ``kept``)."""
     unsourced = observations.withColumns({"file_id": F.lit(None), "line_no": F.lit(None)})
+    if warehouse.exists(FINISHED_FILES):
+        warehouse.replace(FINISHED_FILES, warehouse.read(FINISHED_FILES).limit(0))
     warehouse.replace(HISTORY, _as_stored(unsourced, "kept"), _PARTITIONS)
 
 
@@ -54,14 +61,28 @@ def read_history(warehouse: Warehouse) -> DataFrame:
 def append_delivery(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Add the delivered rows whose line of their file the history doesn't hold yet.
 
-    The history itself is the record of what is loaded, so no separate ledger can disagree with it
-    after a crash, even one that left a file half stored. Equal rows from different lines all stay.
+    The history itself says which lines are loaded, so this holds even after a crash that left a file
+    half stored. Equal rows from different lines all stay.
     A line whose row a reload or upsert has since removed counts as not loaded.
     """
     create_history(warehouse)
     warehouse.append_missing(HISTORY, _as_stored(delivered, "appended"), _SOURCE_LINE)
 
 
+@contextmanager
+def unfinished_lines(warehouse: Warehouse, inbox: str) -> Iterator[DataFrame]:
+    """The lines of those files in ``inbox`` that no earlier ``with`` block has seen through to its end.
+
+    The others aren't opened, so loading an inbox that keeps its old files costs what is new in it. A block
+    that fails leaves its files unfinished. The ids fetched are among those that Spark lists to plan the scan.
+    """
+    files = list_files(warehouse.spark, inbox)
+    warehouse.create(FINISHED_FILES, files.schema)
+    unfinished = materialize(files.join(warehouse.read(FINISHED_FILES), "file_id", "left_anti"))
+    yield read_inbox(warehouse.spark, inbox, [file_id for file_id, in unfinished.collect()])
+    warehouse.append(FINISHED_FILES, unfinished)
+
+
 def reload_cities(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Replace the whole history of every city that has a delivered row. Other cities aren't touched."""
     create_history(warehouse)

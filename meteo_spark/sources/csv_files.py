@@ -46,10 +46,19 @@ def tag_city(rows: DataFrame, city: str | Column) -> DataFrame:
     return rows.withColumn("city", F.lit(city))
 
 
-def _text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def _file_id() -> Column:
     version = F.col("_metadata.file_size"), F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws("#", "_metadata.file_path", *(number.cast("string") for number in version)).alias("file_id")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` of every file below a folder. None is opened."""
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(_file_id())
+
+
+def _text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     return reader.text(path, recursiveFileLookup=True).select(
-        F.concat_ws("#", "_metadata.file_path", *(number.cast("string") for number in version)).alias("file_id"),
+        _file_id(),
         F.col("_metadata.file_block_start").alias("block_start"),
         as_wall_clock("_metadata.file_modification_time").alias("delivered_at"),
         F.col("value").alias("line_text"),
@@ -76,9 +85,10 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of all files below the ``city=<code>`` folders of ``inbox``."""
-    return number_lines(inbox_text(spark.read, inbox))
+def read_inbox(spark: SparkSession, inbox: str, file_ids: Sequence[str] | None = None) -> DataFrame:
+    """The lines of the files below the ``city=<code>`` folders of ``inbox``. Given ids, no other file is opened."""
+    text = inbox_text(spark.read, inbox)
+    return number_lines(text if file_ids is None else text.where(F.col("file_id").isin(list(file_ids))))
 
 
 def read_city_files(spark: SparkSession, paths: Iterable[tuple[str, str]]) -> DataFrame:

@@ -20,20 +20,27 @@ from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, start_folding
 CURRENT_CONDITIONS = "current_conditions"
 WINDIEST_LOCATIONS = "windiest_locations"
 
+# Stored rows keep their bucket, so another number needs a new table.
+_LOCATION_BUCKETS = 16
 _CONDITIONS = ("temp_c", "wind_kph", "wind_dir", "precip_mm", "humidity", "condition_text")
 
 
 def _newest_per_location(rows: DataFrame) -> DataFrame:
     newest = F.max(F.struct("event_time", *ARRIVAL_ORDER, *_CONDITIONS)).alias("newest")
-    return rows.groupBy("location_name").agg(newest).select("location_name", "newest.*")
+    return rows.groupBy("location_name", "bucket").agg(newest).select("location_name", "newest.*", "bucket")
 
 
 def start_current_conditions(
     messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Keep one row per location: its reading with the newest event time, of equals the last to arrive."""
+    """Keep one row per location: its reading with the newest event time, of equals the last to arrive.
+
+    The table is partitioned by a ``bucket`` of locations. A batch swaps in only the buckets that it has
+    readings for, once their new files are complete, so the dashboard's table is never deleted for a rewrite.
+    """
     rows = located_readings(messages, *_CONDITIONS).select("location_name", "event_time", *ARRIVAL_ORDER, *_CONDITIONS)
-    return start_folding(rows, warehouse, CURRENT_CONDITIONS, _newest_per_location, trigger)
+    rows = rows.withColumn("bucket", F.pmod(F.hash("location_name"), F.lit(_LOCATION_BUCKETS)))
+    return start_folding(rows, warehouse, CURRENT_CONDITIONS, _newest_per_location, trigger, ["bucket"])
 
 
 def start_windiest_locations(
@@ -61,7 +68,7 @@ def start_windiest_locations(
 def run_stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into a table of every location's latest weather."""
     warehouse = consume_archive(spark, data_dir, start_current_conditions)
-    return warehouse.read(CURRENT_CONDITIONS).drop(*ARRIVAL_ORDER)
+    return warehouse.read(CURRENT_CONDITIONS).drop(*ARRIVAL_ORDER, "bucket")
 
 
 def run_stream_windiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def table(name, *hidden):
         (row_tables.start_raw, table(row_tables.RAW), row_tables_sql.STREAM_RAW),
         (
             boards.start_current_conditions,
-            table(boards.CURRENT_CONDITIONS, *ARRIVAL_ORDER),
+            table(boards.CURRENT_CONDITIONS, *ARRIVAL_ORDER, "bucket"),
             boards_sql.STREAM_CURRENT_CONDITIONS,
         ),
         (
