@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from meteo_spark.llm.adam import RowGradient, Weights
-from meteo_spark.llm.tree_softmax import FAN_OUT, MAX_LOGIT, Descent, TokenTree, runs
+from meteo_spark.llm.tree_softmax import FAN_OUT, MAX_LOGIT, Descent, TokenTree, exponentiate, runs, sum_runs
 
 _PENALTY_PER_TOKEN = 0.5
 
@@ -21,6 +21,11 @@ def _causal_mask(length: int, dtype: np.dtype) -> np.ndarray:
     return (np.exp(-(_PENALTY_PER_TOKEN * distance).clip(0, MAX_LOGIT)) * (distance >= 0)).astype(dtype)
 
 
+def _project(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """One product for the whole batch, where ``@`` would make one per window."""
+    return (vectors.reshape(-1, vectors.shape[-1]) @ matrix).reshape(*vectors.shape[:-1], -1)
+
+
 def _summed_outer_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
 
@@ -52,7 +57,9 @@ class AttentionNetwork:
     def log_probabilities(self, windows: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The natural log probability of each scored token, and 0 for the others."""
         forward, result = _Pass(self, windows, scored), np.zeros(scored.shape)
-        result.ravel()[forward.positions] = forward.descent.log_probabilities()
+        asked = np.zeros(forward.askers.shape[:2])
+        asked.ravel()[forward.positions] = forward.descent.log_probabilities()
+        result[:, forward.n_silent :] = asked
         return result
 
     def gradients(self, windows: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray | RowGradient]:
@@ -63,62 +70,62 @@ class AttentionNetwork:
 class _Pass:
     """The activations for one batch, by window, token and feature.
 
-    Sums along a short axis are written as products with a matrix of ones, which is several times faster.
+    The first ``n_silent`` tokens are only context in every window, so just the ``askers`` behind them attend.
     """
 
     def __init__(self, network: AttentionNetwork, windows: np.ndarray, scored: np.ndarray):
         self.weights = weights = network.weights
-        self.tokens = windows[:, :-1]
+        self.tokens, self.n_silent = windows[:, :-1], scored.any(axis=0).argmax()
         self.inputs = weights["embedding"].take(self.tokens, axis=0)
-        self.ones = np.ones(self.inputs.shape[1:], self.inputs.dtype)
-        self.queries, self.keys = self.inputs @ weights["query"], np.ascontiguousarray(self.inputs.mT)
+        self.askers = np.ascontiguousarray(self.inputs[:, self.n_silent :])
+        self.queries = _project(self.askers, weights["query"])
 
-        logits = self.queries @ self.keys
-        self.attention = np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
-        self.attention *= _causal_mask(scored.shape[1], logits.dtype)
-        self.sums = self.attention @ self.ones
+        length, dtype = scored.shape[1], self.inputs.dtype
+        self.attention = exponentiate(self.queries @ self.inputs.mT)
+        self.attention *= _causal_mask(length, dtype)[self.n_silent :]
+        self.attention *= 1 / _project(self.attention, np.ones(length, dtype))
         self.context = self.attention @ self.inputs
-        self.context /= self.sums
 
-        self.values, self.gate = self.context @ weights["value"], self.inputs + 1
-        states = self.values * self.gate
-        states += self.inputs
+        self.values = _project(self.context, weights["value"])
+        states = self.values * self.askers
+        states += self.values
+        states += self.askers
         states[..., 0] = 1
 
-        positions = np.flatnonzero(scored)
-        targets = windows[:, 1:].take(positions)
+        positions = np.flatnonzero(scored[:, self.n_silent :])
+        targets = windows[:, self.n_silent + 1 :].take(positions)
         order = np.argsort(targets, kind="stable")
         self.positions = positions.take(order)
-        states = states.reshape(scored.size, -1).take(self.positions, axis=0)
-        self.descent = Descent(network.tree, weights["nodes"], states, targets.take(order).astype(np.int64))
+        states, targets = states.reshape(-1, states.shape[-1]), targets.take(order).astype(np.int64)
+        self.descent = Descent(network.tree, weights["nodes"], states, self.positions, targets)
 
     def backward(self) -> dict[str, np.ndarray | RowGradient]:
         by_target, d_nodes = self.descent.gradients()
-        sources = np.full(self.tokens.shape, -1)
+        sources = np.full(self.askers.shape[:2], -1)
         sources.ravel()[self.positions] = np.arange(len(by_target))
-        d_inputs = by_target.take(sources, axis=0)
-        d_inputs[sources < 0] = d_inputs[..., 0] = 0
-        d_values = d_inputs * self.gate
-        d_inputs += d_inputs * self.values
-
-        d_context = d_values @ np.ascontiguousarray(self.weights["value"].T)
-        d_context /= self.sums
-        d_inputs += self.attention.mT @ d_context
-        d_logits = d_context @ self.keys
-        d_context *= self.context
-        d_logits -= d_context @ self.ones.reshape(self.keys.shape[1:])
+        d_askers = by_target.take(sources, axis=0)
+        d_askers[sources < 0] = d_askers[..., 0] = 0
+        d_values = d_askers * self.askers
+        d_values += d_askers
+        d_askers += d_askers * self.values
+
+        d_context = _project(d_values, self.weights["value"].T)
+        d_inputs = self.attention.mT @ d_context
+        d_logits = d_context @ self.inputs.mT
+        d_logits -= np.einsum("wtf,wtf->wt", d_context, self.context)[..., None]
         d_logits *= self.attention
         d_queries = d_logits @ self.inputs
+        d_askers += _project(d_queries, self.weights["query"].T)
         d_inputs += d_logits.mT @ self.queries
-        d_inputs += d_queries @ np.ascontiguousarray(self.weights["query"].T)
+        d_inputs[:, self.n_silent :] += d_askers
 
         order = np.argsort(self.tokens, axis=None, kind="stable")
         tokens = self.tokens.take(order)
         starts = runs(tokens)
-        by_token = np.add.reduceat(d_inputs.reshape(len(order), -1).take(order, axis=0), starts)
+        by_token = sum_runs(d_inputs.reshape(len(order), -1).take(order, axis=0), starts)
         return {
             "embedding": RowGradient(tokens[starts], by_token),
-            "query": _summed_outer_products(self.inputs, d_queries),
+            "query": _summed_outer_products(self.askers, d_queries),
             "value": _summed_outer_products(self.context, d_values),
             "nodes": d_nodes,
         }

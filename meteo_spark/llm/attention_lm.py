@@ -12,19 +12,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteo_spark.llm.adam import Adam, Weights
 from meteo_spark.llm.attention import AttentionNetwork
-from meteo_spark.llm.batches import MEGABYTE, Chunk, as_chunk, as_lists, count_keys, fetch_totals, text_function
+from meteo_spark.llm.batches import MEGABYTE, Chunk, as_chunk, as_lists, fetch_totals, text_function, totals_by_key
 from meteo_spark.llm.rows import is_held_out, uniform
 from meteo_spark.llm.subwords import ID_TYPE, ContextWindows, Subwords
 from meteo_spark.llm.tables import read_table
-from meteo_spark.llm.unigram_lm import with_unigram_score
+from meteo_spark.llm.unigram_lm import add_rare_words, score_frequent_words
 from meteo_spark.llm.vocabulary import read_pieces
 from meteo_spark.storage import materialize, scratch_scope
 
+_CHUNK_BYTES = 4 * MEGABYTE
+_SCORES = "n_subwords bigint, score double"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -43,8 +46,23 @@ class Settings:
     seed: int = 0
 
 
-def _stored_ids(stored: Chunk) -> np.ndarray:
-    return np.frombuffer(b"".join(stored), ID_TYPE)
+def _packed_ids(subwords: Subwords) -> Column:
+    """The subword ids of ``text``, as bytes."""
+
+    def pack(texts: Chunk) -> dict:
+        ids, counts = subwords.encode(texts)
+        return {"ids": [text.tobytes() for text in np.split(ids, np.cumsum(counts)[:-1])]}
+
+    return text_function(pack, "ids binary", _CHUNK_BYTES)("text")["ids"].alias("ids")
+
+
+def _unpack(packed: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(packed), ID_TYPE), np.array([len(ids) for ids in packed]) // ID_TYPE.itemsize
+
+
+def _tally_ids(packed: Chunk, _group: None) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.bincount(_unpack(packed)[0])
+    return np.flatnonzero(counts), counts[counts > 0]
 
 
 def _as_rows(weights: Weights, width: int) -> list[np.ndarray]:
@@ -65,11 +83,15 @@ class AttentionModel:
 
     def score(self, texts: Chunk) -> dict:
         """The number of subwords of each text, its end included, and their log10 probability."""
-        ids, counts = self.subwords.encode(texts)
+        return self.score_ids(*self.subwords.encode(texts))
+
+    def score_ids(self, ids: np.ndarray, counts: np.ndarray) -> dict:
+        """Like :meth:`score`, for texts that are already spelt as ``counts`` ids each."""
         windows = self._windows(ids, counts, self.settings.overlap)
-        batches = windows.batches(self.settings.batch_windows)
+        order = windows.openings_first()
+        batches = windows.batches(self.settings.batch_windows, order)
         by_window = np.concatenate([self.network.log_probabilities(*batch).sum(axis=1) for batch in batches])
-        return {"n_subwords": counts, "score": np.bincount(windows.texts, by_window) / np.log(10)}
+        return {"n_subwords": counts, "score": np.bincount(windows.texts[order], by_window) / np.log(10)}
 
     def train_copy(self, batches: Iterator[pa.RecordBatch], rate: float) -> Iterator[pa.RecordBatch]:
         """Train a copy on batches of stored ids, and give the ``change`` of each ``row`` of weights that moved."""
@@ -77,10 +99,9 @@ class AttentionModel:
         weights = {name: array.copy() for name, array in self.network.weights.items()}
         copy, optimiser = AttentionNetwork(self.network.tree, weights), Adam(weights)
         random = np.random.default_rng(settings.seed)
-        for stored in (as_chunk(batch["text"]) for batch in batches):
-            counts = np.array([len(ids) for ids in stored]) // ID_TYPE.itemsize
-            n_tokens += counts.sum()
-            for batch in self._windows(_stored_ids(stored), counts, 0).batches(settings.batch_windows, random):
+        for ids, counts in (_unpack(as_chunk(batch["text"])) for batch in batches):
+            windows, n_tokens = self._windows(ids, counts, 0), n_tokens + len(ids)
+            for batch in windows.batches(settings.batch_windows, random.permutation(len(windows.texts))):
                 optimiser.step(copy.gradients(*batch), rate)
         after, before = (np.vstack(_as_rows(each, settings.width)) for each in (weights, self.network.weights))
         moved = np.flatnonzero((after != before).any(axis=1))
@@ -102,24 +123,11 @@ def _train_phase(model: AttentionModel, encoded: DataFrame, rate: float) -> None
         part += change
 
 
-def fit_attention_model(
-    docs: DataFrame, vocabulary: str | None = None, settings: Settings = Settings()
-) -> AttentionModel:
-    """Train on every subword of every text. Without texts, all subwords are equally probable.
-
-    The model's size follows from the vocabulary and the width alone: about 8 MB by default.
-    """
-    subwords = Subwords(read_pieces(vocabulary))
-
-    def store(texts: Chunk) -> dict:
-        ids, counts = subwords.encode(texts)
-        return {"ids": [text.tobytes() for text in np.split(ids, np.cumsum(counts)[:-1])]}
-
-    ids = text_function(store, "ids binary", 4 * MEGABYTE)("text")["ids"]
-    phase = F.floor(F.log2(1 + uniform(settings.seed, "doc_id", "text") * (2**settings.phases - 1)))
+def _fit_on_ids(spelt: DataFrame, subwords: Subwords, settings: Settings) -> AttentionModel:
+    phase = F.floor(F.log2(1 + uniform(settings.seed, "doc_id", "ids") * (2**settings.phases - 1)))
     with scratch_scope():
-        encoded = materialize(docs.select(phase.alias("phase"), ids.alias("text")))
-        counts = fetch_totals(count_keys(encoded, _stored_ids), subwords.end + 1) + 0.01
+        encoded = materialize(spelt.select(phase.alias("phase"), F.col("ids").alias("text")))
+        counts = fetch_totals(totals_by_key(encoded, _tally_ids), subwords.end + 1) + 0.01
         by_count = np.argsort(-counts, kind="stable")
         network = AttentionNetwork.untrained(counts[by_count], settings.width, settings.seed)
         model = AttentionModel(subwords, np.argsort(by_count).astype(ID_TYPE), network, settings)
@@ -129,20 +137,39 @@ def fit_attention_model(
     return model
 
 
+def fit_attention_model(
+    docs: DataFrame, vocabulary: str | None = None, settings: Settings = Settings()
+) -> AttentionModel:
+    """Train on every subword of every text. Without texts, all subwords are about equally probable.
+
+    The model's size follows from the vocabulary and the width alone: about 8 MB by default.
+    """
+    subwords = Subwords(read_pieces(vocabulary))
+    return _fit_on_ids(docs.select("doc_id", _packed_ids(subwords)), subwords, settings)
+
+
 def with_attention_score(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """Add ``n_subwords`` and ``score``, the log10 probability of the whole text and its end.
 
     An empty text is only its end. A score doesn't depend on the other rows.
     """
-    scored = text_function(model.score, "n_subwords bigint, score double", 4 * MEGABYTE)("text")
+    scored = text_function(model.score, _SCORES, _CHUNK_BYTES)("text")
     return docs.withColumns({name: scored[name] for name in ("n_subwords", "score")})
 
 
 def run_language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from six sevenths of the documents, and score all by attention and by a word unigram baseline."""
+    """Learn from six sevenths of the documents, and score all by attention and by a word unigram baseline.
+
+    Each text is spelt once: the baseline stores its rows, and the ids among them serve training and scoring.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", is_held_out(7).alias("held_out"), "text")
-    training = docs.where(~F.col("held_out"))
-    scored = with_unigram_score(with_attention_score(docs, fit_attention_model(training)), training)
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
+    subwords = Subwords(read_pieces())
+    spelt, word_counts = score_frequent_words(docs.select("*", _packed_ids(subwords)), docs.where("NOT held_out"))
+    model = _fit_on_ids(spelt.select("row.*").where("NOT held_out"), subwords, Settings())
+
+    scores = text_function(lambda packed: model.score_ids(*_unpack(packed)), _SCORES, _CHUNK_BYTES)("row.ids")
+    scored = spelt.withColumn("row", F.col("row").withField("attention", scores).dropFields("ids"))
+    baseline = "n_tokens", "n_known", "train_tokens", "base_score"
+    return add_rare_words(scored, word_counts).select(
+        "doc_id", "held_out", *baseline, "attention.score", "attention.n_subwords"
     )

@@ -63,9 +63,13 @@ class ContextWindows:
         self._first, self._end = overlap * (skipped > 0), counts[self.texts] - skipped
         self._view = sliding_window_view(np.pad(tokens, (1, length), constant_values=start), length + 1)
 
-    def batches(self, size: int, random: np.random.Generator | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """``size`` windows at a time with the mask of their scored tokens, in order or shuffled."""
-        order = random.permutation(len(self.texts)) if random else np.arange(len(self.texts))
+    def openings_first(self) -> np.ndarray:
+        """An order in which nearly every batch has windows with equally many tokens of context."""
+        return np.argsort(self._first, kind="stable")
+
+    def batches(self, size: int, order: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``size`` windows at a time with the mask of their scored tokens, in the given order or that of the texts."""
+        order = np.arange(len(self.texts)) if order is None else order
         place = np.arange(self._view.shape[1] - 1)
         for rows in np.split(order, range(size, len(order), size)):
             yield self._view[self._starts[rows]], (place >= self._first[rows, None]) & (place < self._end[rows, None])

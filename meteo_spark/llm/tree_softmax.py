@@ -5,6 +5,7 @@ of all tokens sum to 1, yet a token costs two or three choices among 16 instead
 """
 
 import heapq
+import math
 
 import numpy as np
 
@@ -40,6 +41,30 @@ def runs(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
 
 
+def sum_runs(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of the rows from each start to the next. Pairs of columns are added as complex numbers, at once."""
+    if rows.shape[-1] % 2:
+        return np.add.reduceat(rows, starts)
+    return np.add.reduceat(rows.view(np.result_type(rows, np.complex64)), starts).view(rows.dtype)
+
+
+def exponentiate(logits: np.ndarray) -> np.ndarray:
+    """Positive odds for the logits, which are overwritten.
+
+    In single precision the odds run straight from one power of two to the next, at most 6.2 % above ``exp``
+    (Schraudolph, "A Fast, Compact Approximation of the Exponential Function", 1999). They are divided by
+    their own sum afterwards, in training as in scoring, so the model is still a proper distribution.
+    """
+    logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits, out=logits)
+    # Read as a float, a number with 23 binary places is an exponent with a bias of 127, and a mantissa.
+    logits *= 2**23 / math.log(2)
+    bits = logits.astype(np.int32)
+    bits += 127 << 23
+    return bits.view(np.float32)
+
+
 class TokenTree:
     """The canonical Huffman tree of tokens that are numbered by falling positive ``counts``.
 
@@ -66,27 +91,30 @@ class TokenTree:
 
 
 class Descent:
-    """The way of some ``states`` down the tree to their sorted ``targets``; a node has a matrix of weights."""
-
-    def __init__(self, tree: TokenTree, nodes: np.ndarray, states: np.ndarray, targets: np.ndarray):
-        self._firsts = np.searchsorted(targets, tree.firsts)
-        levels = zip(tree.branches, tree.firsts, self._firsts)
-        branches = np.concatenate([level.take(targets[start:] - first) for level, first, start in levels])
+    """The way of some ``rows`` of ``states`` down the tree to their sorted ``targets``; a node has a matrix."""
+
+    def __init__(self, tree: TokenTree, nodes: np.ndarray, states: np.ndarray, rows: np.ndarray, targets: np.ndarray):
+        self._firsts, starts = np.searchsorted(targets, tree.firsts), runs(targets)
+        tokens, counts = targets[starts], np.diff(starts, append=len(targets))
+        levels = list(zip(tree.branches, tree.firsts, np.searchsorted(tokens, tree.firsts)))
+        branches = np.concatenate([level.take(tokens[start:] - first) for level, first, start in levels])
+        counts = np.concatenate([counts[start:] for *_, start in levels])
         visited = branches // FAN_OUT
         starts = runs(visited)
-        sizes = np.diff(starts, append=len(visited))
+        sizes = np.add.reduceat(counts, starts)
         self._nodes, self._n_tiles = visited[starts], (sizes - 1) // _TILE + 1
-        slots = ranges(_TILE * (np.cumsum(self._n_tiles) - self._n_tiles), sizes)
-        self._taken = (slots - visited) * FAN_OUT + branches
-        self._slots, self._level_slots = slots, np.split(slots, np.cumsum(len(targets) - self._firsts)[:-1])
+        first_slots = _TILE * (np.cumsum(self._n_tiles) - self._n_tiles)
+        self._slots = ranges(first_slots, sizes)
+        self._padding = ranges(first_slots + sizes, -sizes % _TILE)
+        self._taken = self._slots * FAN_OUT + np.repeat(branches % FAN_OUT, counts)
 
         sources = np.zeros(_TILE * self._n_tiles.sum(), np.int64)
-        sources[slots] = ranges(self._firsts, len(targets) - self._firsts)
+        sources[self._slots] = np.concatenate([rows[first:] for first in self._firsts])
         self._states = states.take(sources, axis=0).reshape(-1, _TILE, states.shape[1])
         self._weights = nodes.take(np.repeat(self._nodes, self._n_tiles), axis=0)
-        logits = (self._states @ self._weights).reshape(-1, FAN_OUT)
-        self._odds = np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+        self._odds = exponentiate((self._states @ self._weights).reshape(-1, FAN_OUT))
         self._totals = self._odds @ np.ones(FAN_OUT, states.dtype)
+        self._level_slots = np.split(self._slots, np.cumsum(len(targets) - self._firsts)[:-1])
 
     def log_probabilities(self) -> np.ndarray:
         """The natural log of each target's probability."""
@@ -96,13 +124,13 @@ class Descent:
 
     def gradients(self) -> tuple[np.ndarray, RowGradient]:
         """Those of the summed negative log probabilities: for the states, and for the nodes' weights."""
-        scale = np.zeros_like(self._totals)
-        scale[self._slots] = 1
-        errors = self._odds * (scale / self._totals)[:, None]
+        scale = 1 / self._totals
+        scale[self._padding] = 0
+        errors = np.einsum("sb,s->sb", self._odds, scale)
         errors.ravel()[self._taken] -= 1
         errors = errors.reshape(-1, _TILE, FAN_OUT)
-        by_slot = (errors @ np.ascontiguousarray(self._weights.mT)).reshape(len(scale), -1)
-        by_node = np.add.reduceat(self._states.mT @ errors, np.cumsum(self._n_tiles) - self._n_tiles)
+        by_slot = (errors @ self._weights.mT).reshape(len(scale), -1)
+        by_node = sum_runs(self._states.mT @ errors, np.cumsum(self._n_tiles) - self._n_tiles)
         return self._summed_over_levels(by_slot), RowGradient(self._nodes, by_node)
 
     def _summed_over_levels(self, by_slot: np.ndarray) -> np.ndarray:

@@ -18,8 +18,10 @@ from meteo_spark.llm.batches import Chunk, as_lists, count_keys, text_function
 from meteo_spark.llm.words import LOWER_CASE, Words, owners
 from meteo_spark.storage import materialize
 
+MAX_FREQUENT = 4_000_000
+
 _END = 0
-_PARTIAL = "n_tokens bigint, n_frequent bigint, log_counts double, rare array<bigint>"
+_PARTIAL = "n_tokens bigint, n_frequent bigint, score double, rare array<bigint>"
 
 
 def _tokens(texts: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -27,11 +29,13 @@ def _tokens(texts: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes().view(np.int64), np.cumsum(words.counts), _END), words.counts + 1
 
 
-def with_unigram_score(docs: DataFrame, training: DataFrame, max_frequent: int = 4_000_000) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``, its log10 probability.
+def score_frequent_words(
+    docs: DataFrame, training: DataFrame, max_frequent: int = MAX_FREQUENT
+) -> tuple[DataFrame, DataFrame]:
+    """The stored documents, each a ``row`` without its text and a ``partial`` score, and the counts of all words.
 
     A word is frequent if it makes up one in ``max_frequent`` of the tokens, so tasks get at most that many
-    words at 16 bytes each. Without training texts no token is known, and every score is 0.
+    words at 16 bytes each.
     """
     vocabulary = materialize(count_keys(training, lambda texts: _tokens(texts)[0]).select("key", "total"))
     n_all, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("total")), F.count("*")).first()
@@ -46,21 +50,32 @@ def with_unigram_score(docs: DataFrame, training: DataFrame, max_frequent: int =
         return {
             "n_tokens": counts,
             "n_frequent": counts - n_rare,
-            "log_counts": np.bincount(text, log_counts[places]),
+            "score": np.bincount(text, log_counts[places]) - counts * math.log10(n_all + n_distinct + 1),
             "rare": as_lists(tokens[rare], n_rare),
         }
 
     partial = text_function(look_up, _PARTIAL)("text").alias("partial")
     row = F.struct("*").withField("train_tokens", F.lit(n_all).cast("bigint")).dropFields("text").alias("row")
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("number"), row, partial))
+    return materialize(docs.select(F.monotonically_increasing_id().alias("number"), row, partial)), vocabulary
+
+
+def add_rare_words(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Complete the scores that :func:`score_frequent_words` began, and unpack each ``row``."""
     rare = rows.select("number", F.explode("partial.rare").alias("key")).join(vocabulary, "key")
     found = rare.groupBy("number").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("total") + 1)).alias("logs"))
 
-    log_total = F.col("partial.n_tokens") * math.log10(n_all + n_distinct + 1)
     scored = (
         F.col("row")
         .withField("n_tokens", F.col("partial.n_tokens"))
         .withField("n_known", F.col("partial.n_frequent") + F.zeroifnull("n_rare"))
-        .withField("base_score", F.col("partial.log_counts") + F.zeroifnull("logs") - log_total)
+        .withField("base_score", F.col("partial.score") + F.zeroifnull("logs"))
     )
     return rows.join(found, "number", "left").select(scored.alias("row")).select("row.*")
+
+
+def with_unigram_score(docs: DataFrame, training: DataFrame, max_frequent: int = MAX_FREQUENT) -> DataFrame:
+    """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``, its log10 probability.
+
+    Without training texts no token is known, and every score is 0.
+    """
+    return add_rare_words(*score_frequent_words(docs, training, max_frequent))

@@ -11,6 +11,7 @@ from meteo_spark.llm.attention import AttentionNetwork
 from meteo_spark.llm.attention_lm import Settings, fit_attention_model, run_language_model_scores, with_attention_score
 from meteo_spark.llm.subwords import ContextWindows, Subwords
 from meteo_spark.llm.tables import read_table
+from meteo_spark.llm.tree_softmax import MAX_LOGIT, exponentiate
 from meteo_spark.llm.unigram_lm import with_unigram_score
 from meteo_spark.llm.vocabulary import read_pieces
 from tests.llm.corpus import by_id, lower_words_of, stored
@@ -44,9 +45,28 @@ def test_probabilities_sum_to_one_and_ignore_later_tokens(network):
     assert np.ptp(log_probabilities[:, :2], axis=0) == pytest.approx(0) and np.ptp(log_probabilities[:, 3]) > 0
 
 
-def test_gradients_match_finite_differences(network):
+def test_single_precision_odds_are_near_exact_and_still_sum_to_one(network):
+    logits = np.linspace(-MAX_LOGIT, MAX_LOGIT, 10_001, dtype=np.float32)
+    ratios = exponentiate(logits.copy()) / np.exp(logits)
+    assert 0.9999 < ratios.min() and ratios.max() < 1.062
+    single = AttentionNetwork(network.tree, {name: each.astype(np.float32) for name, each in network.weights.items()})
+    windows = np.array([[5, 200, 17, token] for token in range(N_TOKENS)])
+    last = single.log_probabilities(windows, np.ones((N_TOKENS, 3), bool))[:, 2]
+    assert np.exp(last).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_tokens_that_are_only_context_count_as_much(network):
+    windows, scored = np.random.default_rng(0).integers(N_TOKENS, size=(9, 7)), np.ones((9, 6), bool)
+    later = scored & (np.arange(6) >= 2)
+    expected = network.log_probabilities(windows, scored) * later
+    assert network.log_probabilities(windows, later) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("n_context", [0, 2])
+def test_gradients_match_finite_differences(network, n_context):
     random = np.random.default_rng(0)
     windows, scored = random.zipf(1.3, (30, 7)) % N_TOKENS, random.random((30, 6)) < 0.8
+    scored[:, :n_context] = False
 
     def loss(weights):
         return -AttentionNetwork(network.tree, weights).log_probabilities(windows, scored).sum()
