@@ -28,7 +28,7 @@ CUE_WORDS = {
     "main": "main content primary",
     "menu": "nav navigation navbar menu breadcrumb breadcrumbs pagination pager toc links skip",
     "header": "header masthead banner topbar logo branding",
-    "footer": "footer foot copyright contentinfo legal colophon",
+    "footer": "footer foot copyright contentinfo legal colophon address",
     "sidebar": "aside sidebar side widget complementary related recommended popular trending teaser rail",
     "notice": "dialog cookie cookies consent gdpr notice alert modal popup overlay paywall disclaimer",
     "advert": "ad ads adv advert advertisement advertising sponsor sponsored promo promotion",
@@ -37,11 +37,19 @@ CUE_WORDS = {
     "byline": "byline meta share sharing social tags",
 }
 
+# Words for a place or a container, which names run together with a cue word, as in "topnav" or "commentlist".
+_LAYOUT_WORDS = (
+    "area bar block body bottom box container inner item left list outer page panel right section site text top "
+    "wrap wrapper"
+).split()
+
 # A path is a set of tags and cues, held as the bits of an integer.
 TAG_BITS = {tag: 1 << place for place, tag in enumerate(BLOCK_TAGS)}
 CUE_BITS = {cue: 1 << place for place, cue in enumerate(CUE_WORDS, len(BLOCK_TAGS))}
 PATH_BITS = len(TAG_BITS) + len(CUE_BITS)
 _WORD_BITS = {word: CUE_BITS[cue] for cue, words in CUE_WORDS.items() for word in words.split()}
+_WORD_BITS |= dict.fromkeys(_LAYOUT_WORDS, 0)
+_TWO_WORDS = re.compile("({0})({0})".format("|".join(_WORD_BITS)))
 
 # A class that tells an element's state or topic rather than its purpose, such as "has-sidebar" or "comments-open".
 _STATE_CLASS = re.compile(
@@ -91,12 +99,20 @@ class Block:
     fork_depth: int
 
 
+def _name_bits(name: str) -> int:
+    """The cues of a known word, or of two in a row. So "commentary" and "research" have none."""
+    if name in _WORD_BITS:
+        return _WORD_BITS[name]
+    compound = _TWO_WORDS.fullmatch(name)
+    return _WORD_BITS[compound[1]] | _WORD_BITS[compound[2]] if compound else 0
+
+
 def _cue(tag: str, attributes: dict[str, str | None]) -> int:
     bits = _WORD_BITS.get(tag, 0)
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
         for part in _NAME_PART.findall(" ".join(filterfalse(_STATE_CLASS.fullmatch, names))):
-            bits |= _WORD_BITS.get(part.lower(), 0)
+            bits |= _name_bits(part.lower())
     return bits
 
 

@@ -58,6 +58,10 @@ PAGES = {
         <td>{_H1}<font>{ONE}<br><br>{TWO}<br><br>{THREE}</font></td></tr></table><center>{_LEGAL}</center>""",
     "rows of a table": f"""<table><tr><td colspan="2">Example Press</td></tr><tr><td>{_LINKS}</td>
         <td>{_H1}{_TEXT}</td></tr><tr><td colspan="2">{_LEGAL}</td></tr></table>""",
+    "nested replies": f"""<nav>{_LINKS}</nav><div class="entry">{_H1}{_TEXT}</div><ul class="commentlist"><li>
+        <cite>Kim</cite><p>{OTHER}</p><ul class="children"><li><cite>Sam</cite><p>{ANOTHER}</p></ul></ul>""",
+    "flat": f"""<body><p><a href="/">Home</a> &gt; <a href="/">News</a></p>{_H1}{_TEXT}<hr>
+        <address>{_LEGAL}</address></body>""",
 }
 
 # The layouts that the labeller is trained on were composed without regard to these.
@@ -76,10 +80,14 @@ HELD_OUT_PAGES = {
     "german names": f"""<div id="kopf"><a href="/">Beispiel</a></div><div id="leiste">{_LINKS}</div><div id="inhalt">
         {_H1}{_TEXT}</div><div id="kommentare"><h3>Kommentare</h3><div><i>Kim</i><p>{OTHER}</p></div>
         <div><i>Sam</i><p>{ANOTHER}</p></div></div><div id="fuss">{_LEGAL}</div>""",
-    "nested replies": f"""<nav>{_LINKS}</nav><div class="entry">{_H1}{_TEXT}</div><ul class="commentlist"><li>
-        <cite>Kim</cite><p>{OTHER}</p><ul class="children"><li><cite>Sam</cite><p>{ANOTHER}</p></ul></ul>""",
-    "flat": f"""<body><p><a href="/">Home</a> &gt; <a href="/">News</a></p>{_H1}{_TEXT}<hr>
-        <address>{_LEGAL}</address></body>""",
     "author box": f"""<header>{_LINKS}</header><section class="single"><div class="single__text">{_H1}{_TEXT}</div>
         <div class="author-bio"><h4>About the author</h4><p>{OTHER}</p></div></section><footer>{_LINKS}</footer>""",
+    "shop": f"""<div class="strip">Free delivery this week</div><div class="hdr">{_LINKS}</div><div class="cms">
+        {_H1}<div class="rte">{_TEXT}</div></div><div class="ftr">{_LINKS}<p>{_LEGAL}</p></div>""",
+    "survey in the article": f"""<nav>{_LINKS}</nav><article>{_H1}<p>{ONE}</p><form><p>{OTHER}</p><input></form>
+        <p>{TWO}</p><p>{THREE}</p></article><div class="feedback"><h3>Reactions</h3><div><p>{ANOTHER}</p></div></div>""",
+    "capital tags": f"""<BODY><DIV ID=NAV>{_LINKS}</DIV><DIV ID=STORY><H1>{TITLE}</H1><P>{ONE}<P>{TWO}<P>{THREE}</DIV>
+        <DIV CLASS=SIDEBAR><P>{OTHER}</DIV><DIV ID=FOOTER>{_LEGAL}</DIV>""",
+    "sidebar first": f"""<div class="k1">{_LINKS}</div><div class="k2"><h4>Elsewhere</h4>{_LINKS}<p>{OTHER}</p></div>
+        <div class="k3">{_H1}{_TEXT}</div><div class="k4"><p>{_LEGAL}</p></div>""",
 }

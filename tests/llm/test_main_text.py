@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meteo_spark.llm.bilstm import SequencePass, initial_weights
-from meteo_spark.llm.html_blocks import read_blocks
+from meteo_spark.llm.html_blocks import CUE_BITS, read_blocks
 from meteo_spark.llm.main_text import extract, fit_labeller, run_main_text, with_main_text
 from meteo_spark.llm.tables import read_table
 from tests.llm import layouts
@@ -59,6 +59,16 @@ def test_blocks(page, texts):
     assert [block.text for block in read_blocks(page)] == texts
 
 
+@pytest.mark.parametrize(
+    ("name", "cues"),
+    [("commentlist", ["comments"]), ("topnav", ["menu"]), ("mainmenu", ["main", "menu"]), ("sidebar", ["sidebar"])]
+    + [(name, []) for name in ("commentary", "research", "history", "navy", "leftbox")],
+)
+def test_names_that_run_two_words_together_give_their_cues(name, cues):
+    (block,) = read_blocks(f"<div class='{name}'>text</div>")
+    assert [cue for cue, bit in CUE_BITS.items() if block.cue & bit] == cues
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_can_be_read(labeller, parts):
@@ -98,6 +108,11 @@ def test_blocks_are_labelled_right_in_the_styles_of_publishing_systems(labeller,
     assert n_right >= 0.9 * len(wanted) * len(pages) and n_right >= 0.85 * sum(map(len, found))
 
 
+@pytest.mark.parametrize("style", ["nested replies", "flat"])
+def test_comment_lists_and_address_lines_are_left_out(labeller, style):
+    assert extract(labeller, [layouts.PAGES[style]]) == [layouts.ARTICLE]
+
+
 def test_held_out_pages_give_their_article(spark, large_dir, labeller):
     for row in with_main_text(read_table(spark, large_dir, "pages"), labeller).collect():
         parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", row.html, re.DOTALL)[1])
