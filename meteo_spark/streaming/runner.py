@@ -4,10 +4,10 @@ Every stream keeps a checkpoint with its tables, so starting it again resumes wh
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meteo_spark.session import runs_on_one_machine, temporary_settings
@@ -38,6 +38,15 @@ _LOCAL_DISK_SETTINGS = {
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_OFF_THE_HEAP = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
+
+def uncounted_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started inside the ``with`` block don't count their rows in RocksDB, unless the session asks for it.
+
+    The count is only for ``numRowsTotal`` in the progress report, and costs a lookup for every row written or removed.
+    """
+    return temporary_settings(spark, {_COUNT_STATE_ROWS: spark.conf.get(_COUNT_STATE_ROWS, "false")})
 
 
 def _settings_for(warehouse: Warehouse) -> dict[str, str]:

@@ -18,7 +18,7 @@ from meteo_spark.sources.messages import timed_readings
 from meteo_spark.sources.warehouse import Warehouse
 from meteo_spark.storage import kept_for_reuse
 from meteo_spark.streaming.replay import HALF_DAY_HOURS, consume_archive, replay_archive
-from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, require_checkpoint, start_batches
+from meteo_spark.streaming.runner import EVERY_MINUTE, Trigger, require_checkpoint, start_batches, uncounted_state
 
 # The live windows' length, the time between their starts, and how long they wait for late readings.
 WINDOW_SIZE = "1 hour"
@@ -153,7 +153,8 @@ def start_counted_precipitation(
     """Keep the precipitation windows with the number of readings that came in time for each."""
     counted = F.count("*").alias("n_readings"), WINDOW_TABLES["total_prec"].aggregate()
     updates = windowed(timed_readings(messages, "precip_mm"), *counted, lateness=lateness)
-    return start_change_log(updates, warehouse, COUNTED_PRECIPITATION, trigger)
+    with uncounted_state(warehouse.spark):
+        return start_change_log(updates, warehouse, COUNTED_PRECIPITATION, trigger)
 
 
 def start_gust_percentiles(

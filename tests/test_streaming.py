@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meteo_spark.plans.history import read_history
+from meteo_spark.session import temporary_settings
 from meteo_spark.sources.datasets import read_cities, read_observations, stream_messages
 from meteo_spark.sources.messages import ARRIVAL_ORDER
 from meteo_spark.sources.topic import FolderTopic
@@ -32,6 +33,7 @@ from meteo_spark.streaming import (
     row_tables,
     row_tables_sql,
     windows,
+    windows_sql,
 )
 from meteo_spark.streaming.consumer import consume_topic
 from meteo_spark.streaming.inbox import start_inbox
@@ -45,6 +47,7 @@ from tests.tables import (
     frame,
     messages,
     reading,
+    run_sql,
     stored_rows,
     tuples,
     write_tables,
@@ -198,6 +201,59 @@ def test_a_late_reading_reaches_only_its_open_windows(spark, warehouse):
     assert last_batch.stateOperators[0].numRowsTotal == 5
 
 
+@pytest.fixture
+def unruly_topic(tmp_path):
+    """Three batches with late, repeated, nameless and valueless readings. The broken ones are made up for the test."""
+
+    def measured(name, time, value):
+        return reading(name, f"2025-01-01 {time}", temp_c=value, precip_mm=value)
+
+    batches = [
+        [measured("Town", "08:05", 1.0), measured("Town", "08:05", 1.0), measured(None, "08:05", None), None, b""],
+        [measured("Town", "09:30", 2.0), measured(None, "08:20", 4.0), measured("Town", "never", 8.0), b'{"cut'],
+        [measured("Town", "08:50", 16.0), measured("Town", "07:30", 32.0), measured("", "09:30", None)],
+    ]
+    arrivals = (messages(*batch, arrived_at=f"2025-01-0{day}", shard_id=day) for day, batch in enumerate(batches, 1))
+    return write_tables(tmp_path, topic_messages=sum(arrivals, []))
+
+
+@pytest.fixture
+def cluster_state(monkeypatch):
+    """Start change logs with a cluster's settings. Call it for what the last one's state reported in each batch."""
+    started, start_change_log = [], windows.start_change_log
+
+    def start(*arguments):
+        started.append(start_change_log(*arguments))
+        return started[-1]
+
+    monkeypatch.setattr("meteo_spark.streaming.runner.runs_on_one_machine", lambda _: False)
+    monkeypatch.setattr(windows, "start_change_log", start)
+    return lambda: [progress.stateOperators[0] for progress in started[-1].recentProgress if progress.numInputRows]
+
+
+def test_late_data_looks_a_window_up_once_per_batch_and_still_drops_it(spark, unruly_topic, cluster_state):
+    settings = spark.conf.getAll
+    assert_matches_sql(windows.run_stream_late_data(spark, unruly_topic), unruly_topic, windows_sql.STREAM_LATE_DATA)
+    n_touched = len(run_sql(unruly_topic, windows_sql.STREAM_UPDATE_LOG))
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in cluster_state()) == n_touched
+    assert [state.numRowsRemoved for state in cluster_state()] == [0, 0, 9]
+    assert spark.conf.getAll == settings
+
+
+def test_a_session_can_switch_the_count_of_state_rows_between_runs(spark, warehouse, tmp_path, cluster_state):
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    for shard, (time, settings) in enumerate([("10:00", counting), ("10:15", {}), ("10:30", counting)]):
+        wet = reading("Town", f"2025-01-01 {time}", precip_mm=1.0)
+        add_rows(tmp_path, "topic_messages", messages(wet, shard_id=shard))
+        with temporary_settings(spark, settings):
+            subscribed = stream_messages(spark, str(tmp_path))
+            windows.start_counted_precipitation(subscribed, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    assert cluster_state()[-1].numRowsTotal == 6
+    stored = windows.latest_rows(warehouse.read(windows.COUNTED_PRECIPITATION))
+    shown = stored.select(*windows.WINDOW_KEY, "n_readings", "total_precip_mm")
+    assert_matches_sql(shown, tmp_path, windows_sql.STREAM_LATE_DATA)
+
+
 def test_a_reading_on_a_quarter_hour_opens_four_windows_in_any_year(spark, tmp_path):
     days = ("0001-01-01", "1969-07-20", "2024-03-31", "9999-12-31")
     values = (reading("Town", f"{day} 02:00", temp_c=1.0) for day in days)
