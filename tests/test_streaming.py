@@ -240,6 +240,12 @@ def test_late_data_looks_a_window_up_once_per_batch_and_still_drops_it(spark, un
     assert spark.conf.getAll == settings
 
 
+def test_the_update_log_looks_a_window_up_once_for_each_version(spark, unruly_topic, cluster_state):
+    log = windows.run_stream_update_log(spark, unruly_topic)
+    assert_matches_sql(log, unruly_topic, windows_sql.STREAM_UPDATE_LOG)
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in cluster_state()) == log.count()
+
+
 def test_a_session_can_switch_the_count_of_state_rows_between_runs(spark, warehouse, tmp_path, cluster_state):
     counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
     for shard, (time, settings) in enumerate([("10:00", counting), ("10:15", {}), ("10:30", counting)]):
