analyse_stored_history: share passes over the history

Symptom: analyse_stored_history read 18,977,745 rows for a stored history of 2,147,267.
Evidence: The three summaries, four analyses and the list of city-years each listed and scanned the history by themselves: eight scans, four of which grouped it by the same city and day.
Fix: A full rebuild and the yearly digest each reduce the history to daily totals once, in the shared folder. The same summaries and analyses then run on those totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2111 -> 1534 s, shuffle 2.68 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 3.81 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6678 -> 4704 s, shuffle 16.04 -> 16.20 GB, spill 0.00 -> 0.00 GB, read 32.96 -> 22.57 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 2054 -> 1434 s, shuffle 2.68 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 3.81 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -10,6 +10,7 @@ from meteo_spark.operators.periods import by_date, by_month
 from meteo_spark.operators.ranking import MEAN_DECIMALS, SUM_DECIMALS
 from meteo_spark.operators.rows import not_null
 from meteo_spark.operators.series import as_spans, merge_spans
+from meteo_spark.operators.totals import Totals, contribution
 from meteo_spark.sources.datasets import read_observations
 
 TEMPERATURE = "temperature_2m_c"
@@ -78,9 +79,15 @@ def warming_trend(months: DataFrame) -> DataFrame:
     )
 
 
+def heat_totals() -> Totals:
+    """The daily totals that :func:`heat_waves` can take in place of the observations."""
+    return {"highest": F.max(TEMPERATURE)}
+
+
 def heat_waves(observations: DataFrame, threshold_c: float = 30.0, min_days: int = 3) -> DataFrame:
     """Runs of at least ``min_days`` consecutive dates on which a city reached ``threshold_c``."""
-    hot_days = by_date(observations.where(F.col(TEMPERATURE) >= threshold_c), F.max(TEMPERATURE).alias("highest"))
+    reached = contribution(observations, "highest", TEMPERATURE)
+    hot_days = by_date(observations.where(reached >= threshold_c), **heat_totals())
     runs = merge_spans(
         as_spans(hot_days, F.unix_date("obs_date")),
         ["city"],

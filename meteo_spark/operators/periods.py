@@ -7,8 +7,9 @@ rows a city has, what is left of it is bounded by the calendar.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteo_spark.functions.calendar import HOURS_PER_DAY, calendar_date, hour_number
+from meteo_spark.functions.calendar import HOURS_PER_DAY, hour_number
 from meteo_spark.operators.rows import not_null, with_calendar
+from meteo_spark.operators.totals import per_day
 
 
 def by_hour(observations: DataFrame, *aggregates: Column) -> DataFrame:
@@ -16,9 +17,9 @@ def by_hour(observations: DataFrame, *aggregates: Column) -> DataFrame:
     return not_null(observations, "time").groupBy("city", hour_number("time").alias("hour")).agg(*aggregates)
 
 
-def by_date(observations: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregates per ``city`` and ``obs_date``, over the rows that have a time."""
-    return not_null(observations, "time").groupBy("city", calendar_date("time").alias("obs_date")).agg(*aggregates)
+def by_date(observations: DataFrame, *aggregates: Column, **totals: Column) -> DataFrame:
+    """Aggregates per ``city`` and ``obs_date``, over the rows that have a time. See :func:`per_day` for ``totals``."""
+    return per_day(not_null(observations, "time"), *aggregates, **totals).withColumnRenamed("day", "obs_date")
 
 
 def by_month(observations: DataFrame, *aggregates: Column) -> DataFrame:

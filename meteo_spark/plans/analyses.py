@@ -7,6 +7,7 @@ from meteo_spark.climate import covariation, extremes, grid, precipitation, temp
 from meteo_spark.models import breaks, day_types, felt_temperature, forecasts, outliers, wind_distribution
 from meteo_spark.operators.joins import side_by_side
 from meteo_spark.operators.ranking import top_n
+from meteo_spark.operators.totals import daily_totals, sums_and_counts
 from meteo_spark.plans import dashboards
 from meteo_spark.plans.build import build_warehouse
 from meteo_spark.plans.history import HISTORY, scratch_history
@@ -75,10 +76,15 @@ ANALYSES = {
 }
 
 
-def analyse(warehouse: Warehouse, name: str, **options: object) -> DataFrame:
-    """One of ``ANALYSES`` with its keyword options. The stored tables are only read."""
+def analyse(warehouse: Warehouse, name: str, totals: DataFrame | None = None, **options: object) -> DataFrame:
+    """One of ``ANALYSES`` with its keyword options. The stored tables are only read.
+
+    To share one pass over the stored history, give its :func:`daily_totals`. They must hold what the analysis needs.
+    """
 
     def stored(table: str) -> DataFrame:
+        if table == HISTORY and totals is not None:
+            return totals
         rows = warehouse.read(table)
         return rows.select(*OBSERVATION_COLUMNS, "year") if table == HISTORY else rows
 
@@ -96,13 +102,15 @@ def yearly_digest(warehouse: Warehouse) -> DataFrame:
     def per_year(rows: DataFrame, time: str, aggregate: str) -> DataFrame:
         return rows.groupBy("city", F.year(time).alias("year")).agg(F.expr(aggregate))
 
+    measures = sums_and_counts("temperature_2m_c", "snowfall_cm")
+    days = daily_totals(warehouse.read(HISTORY), {**measures, **temperature.heat_totals(), **archive.coverage_totals()})
     windiest = analyse(warehouse, "windiest_winter_days", scope="global")
-    snowfall = analyse(warehouse, "snowfall_by_year", winter_only=True)
+    snowfall = analyse(warehouse, "snowfall_by_year", days, winter_only=True)
     parts = [
-        warehouse.read(HISTORY).select("city", "year").dropna().distinct(),
-        per_year(analyse(warehouse, "heat_waves"), "start_date", "count(*) AS n_heat_waves"),
-        per_year(analyse(warehouse, "coverage_gaps"), "gap_end", "sum(missing_hours) AS missing_hours"),
-        analyse(warehouse, "yearly_avg_temperature", since=1980),
+        days.select("city", F.year("time").alias("year")).dropna().distinct(),
+        per_year(analyse(warehouse, "heat_waves", days), "start_date", "count(*) AS n_heat_waves"),
+        per_year(analyse(warehouse, "coverage_gaps", days), "gap_end", "sum(missing_hours) AS missing_hours"),
+        analyse(warehouse, "yearly_avg_temperature", days, since=1980),
         snowfall.selectExpr("city", "year", "total_snowfall AS winter_snowfall"),
         per_year(top_n(windiest, ["rank_windiest_days", "city", "day"], 3), "day", "count(*) AS n_windiest_days"),
     ]

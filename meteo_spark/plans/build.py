@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from meteo_spark.operators.joins import side_by_side
 from meteo_spark.plans.adhoc import expose_tables
 from meteo_spark.plans.history import HISTORY, append_delivery, reload_cities, scratch_history
-from meteo_spark.plans.summaries import REPORT_TABLES, rebuild_summary, refresh_summary, touched_days
+from meteo_spark.plans.summaries import REPORT_TABLES, rebuild_summary, refresh_summary, report_totals, touched_days
 from meteo_spark.sources.csv_files import delivered_rows
 from meteo_spark.sources.datasets import read_csv_lines
 from meteo_spark.sources.warehouse import Warehouse
+from meteo_spark.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -55,14 +56,19 @@ def _attempt(stage: str, work: Callable[[], object]) -> StageResult:
 
 
 def _update_report_tables(warehouse: Warehouse, touched: DataFrame | None) -> list[StageResult]:
-    """The summaries read different columns and don't depend on each other, so they run at once."""
+    """The summaries don't depend on each other, so they run at once. Rebuilds share one pass over the history."""
     history = warehouse.read(HISTORY)
     update = rebuild_summary if touched is None else partial(refresh_summary, touched=touched)
-    with ThreadPoolExecutor(len(REPORT_TABLES)) as pool:
+    with scratch_scope(), ThreadPoolExecutor(len(REPORT_TABLES)) as pool:
+        try:
+            rows = report_totals(history) if touched is None else history
+        except Exception as error:
+            log.exception("reading the history for the summaries failed")
+            return [StageResult(name, "failed", error=error) for name in REPORT_TABLES]
         running = []
         for name in REPORT_TABLES:
             attempt_in_callers_job_group = inheritable_thread_target(warehouse.spark)(_attempt)
-            running.append(pool.submit(attempt_in_callers_job_group, name, partial(update, warehouse, name, history)))
+            running.append(pool.submit(attempt_in_callers_job_group, name, partial(update, warehouse, name, rows)))
     return [stage.result() for stage in running]
 
 

@@ -14,6 +14,7 @@ from meteo_spark.functions.calendar import day_key, winter_flag
 from meteo_spark.functions.units import seconds_to_hours
 from meteo_spark.operators.ranking import MEAN_DECIMALS, SUM_DECIMALS, top_k, top_k_of_many, top_n, with_rank
 from meteo_spark.operators.rows import in_months, not_null, since_year, with_calendar
+from meteo_spark.operators.totals import mean_of, sum_of
 from meteo_spark.plans.history import HISTORY
 from meteo_spark.plans.summaries import cloudy_season, wind_by_date
 from meteo_spark.sources.datasets import read_observations
@@ -25,7 +26,8 @@ def _by_city_and_year(observations: DataFrame) -> GroupedData:
 
 def yearly_avg_temperature(observations: DataFrame, since: int | None = None) -> DataFrame:
     """The mean temperature of every city in every year."""
-    return _by_city_and_year(since_year(observations, since)).agg(F.avg("temperature_2m_c").alias("avg_temp_yearly"))
+    recent = since_year(observations, since)
+    return _by_city_and_year(recent).agg(mean_of(recent, "temperature_2m_c").alias("avg_temp_yearly"))
 
 
 def windiest_winter_days(wind: DataFrame, n: int = 3, scope: Literal["list", "city", "global"] = "list") -> DataFrame:
@@ -92,7 +94,8 @@ def temperature_radiation_trend(observations: DataFrame) -> DataFrame:
 
 def _yearly_snowfall(observations: DataFrame, winter_only: bool, *aggregates: Column) -> DataFrame:
     counted = in_months(observations) if winter_only else observations
-    return _by_city_and_year(not_null(counted, "city")).agg(*aggregates, F.sum("snowfall_cm").alias("total_snowfall"))
+    snowfall = sum_of(counted, "snowfall_cm").alias("total_snowfall")
+    return _by_city_and_year(not_null(counted, "city")).agg(*aggregates, snowfall)
 
 
 def snowfall_by_year(observations: DataFrame, winter_only: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from meteo_spark.functions.calendar import calendar_date, day_key, winter_flag
 from meteo_spark.functions.compass import compass_sector, sector_label
 from meteo_spark.functions.units import count_above, hours_to_days
 from meteo_spark.operators.joins import broadcast_if_small, join_matching_nulls
+from meteo_spark.operators.totals import Totals, daily_totals, mean_of, per_day, sums_and_counts
 from meteo_spark.sources.csv_files import delivered_rows
 from meteo_spark.sources.datasets import read_csv_lines, read_observations
 from meteo_spark.sources.warehouse import Warehouse, in_partitions_of
@@ -35,15 +36,17 @@ def winter_summary(observations: DataFrame) -> DataFrame:
     A year's winter months are its own January, February and December.
     """
     return observations.groupBy("city", F.year("time").alias("year"), winter_flag("time").alias("winter")).agg(
-        *(F.avg(measure).alias(name) for name, measure in _WINTER_MEANS.items())
+        *(mean_of(observations, measure).alias(name) for name, measure in _WINTER_MEANS.items())
     )
 
 
+def _wind_totals() -> Totals:
+    return {f"avg_{measure}": F.avg(measure) for measure in _WIND_MEASURES}
+
+
 def wind_by_date(observations: DataFrame) -> DataFrame:
     """Mean gust and wind speeds per city and ``day``, which is a date."""
-    return observations.groupBy("city", calendar_date("time").alias("day")).agg(
-        *(F.avg(measure).alias(f"avg_{measure}") for measure in _WIND_MEASURES)
-    )
+    return per_day(observations, **_wind_totals())
 
 
 def daily_wind(observations: DataFrame) -> DataFrame:
@@ -51,6 +54,14 @@ def daily_wind(observations: DataFrame) -> DataFrame:
     return wind_by_date(observations).withColumn("day", day_key("day"))
 
 
+def _cloud_totals(threshold: int) -> Totals:
+    return {
+        f"cloudier_than_{threshold}": count_above("cloud_cover_percent", threshold),
+        "sum_precipitation_mm": F.sum("precipitation_mm"),
+        "n_rows": F.count("*"),
+    }
+
+
 def cloudy_season(
     observations: DataFrame, threshold: int = CLOUDY_ABOVE_PERCENT, true_total: bool = False
 ) -> DataFrame:
@@ -61,11 +72,7 @@ def cloudy_season(
     once for every row of that day, so hourly data gives 24 times the real amount; ``true_total``
     gives the plain sum instead.
     """
-    days = observations.groupBy("city", calendar_date("time").alias("day")).agg(
-        count_above("cloud_cover_percent", threshold).alias("cloudy_rows"),
-        F.sum("precipitation_mm").alias("day_total"),
-        F.count("*").alias("n_rows"),
-    )
+    days = per_day(observations, **_cloud_totals(threshold)).toDF("city", "day", "cloudy_rows", "day_total", "n_rows")
     counted = F.col("day_total") if true_total else F.col("day_total") * F.col("n_rows")
     return days.groupBy("city", F.year("day").alias("year")).agg(
         hours_to_days(F.sum("cloudy_rows")).alias("cloudy_days"),
@@ -103,6 +110,12 @@ SUMMARIES = {
 REPORT_TABLES = ("winter", "wind", "cloudy_season")
 
 
+def report_totals(observations: DataFrame) -> DataFrame:
+    """The daily totals that can stand in for the observations when any of ``REPORT_TABLES`` is rebuilt."""
+    totals = {**sums_and_counts(*_WINTER_MEANS.values()), **_wind_totals(), **_cloud_totals(CLOUDY_ABOVE_PERCENT)}
+    return daily_totals(observations, totals)
+
+
 def rebuild_summary(warehouse: Warehouse, name: str, observations: DataFrame) -> DataFrame:
     """Replace one of ``SUMMARIES`` in full, and return it as stored."""
     summary = SUMMARIES[name]

@@ -13,6 +13,7 @@ from meteo_spark.operators.proximity import NEIGHBOUR_RADIUS_KM, neighbourhoods,
 from meteo_spark.operators.ranking import SUM_DECIMALS
 from meteo_spark.operators.rows import not_null
 from meteo_spark.operators.series import block_of, with_earlier_max
+from meteo_spark.operators.totals import Totals
 from meteo_spark.schemas import MEASURES
 from meteo_spark.sources.datasets import read_cities, read_observations
 from meteo_spark.sources.warehouse import Warehouse
@@ -87,12 +88,17 @@ def _with_previous_hour(hours: DataFrame, value: Column) -> DataFrame:
     return with_earlier_max(hours, "previous", value, ["city"], ["hour"], block_of("hour"))
 
 
+def coverage_totals() -> Totals:
+    """The daily totals that :func:`coverage_gaps` can take in place of the observations."""
+    return {"covered": F.expr("bit_or(shiftleft(2, hour(time)))")}
+
+
 def _edges_of_coverage(observations: DataFrame) -> DataFrame:
     """The first (``opens``) and last ``hour`` of each run of covered hours within a city's day.
 
     A day's hours are shuffled as the bits of one number, and a complete day leaves two rows.
     """
-    days = by_date(observations, F.expr("bit_or(shiftleft(2, hour(time))) AS covered"))
+    days = by_date(observations, **coverage_totals())
     hour = F.col("hour_of_day")
     before, this, after = (F.getbit("covered", hour + offset) == 1 for offset in range(3))
     return (

@@ -273,6 +273,65 @@ def test_reports_from_stored_tables_equal_those_from_the_observations(spark, awk
         assert_same_rows(analyses.analyse(warehouse, name).collect(), direct.collect())
 
 
+# Made up for the test: days of unequal size, repeats, and rows without a city, a time or values.
+UNEVEN = [
+    observation("AA", "1979-12-30 23:00", temperature_2m_c=30.0, snowfall_cm=1.0, wind_speed_10m_kmh=5.0),
+    observation("AA", "1979-12-31 00:30", temperature_2m_c=31.0, cloud_cover_percent=51, precipitation_mm=1.5),
+    *[observation("AA", "1980-01-01 00:00", temperature_2m_c=32.0, snowfall_cm=2.0, precipitation_mm=1.0)] * 2,
+    observation("AA", "1980-01-01 02:00", temperature_2m_c=2.0),
+    observation("AA", "1980-01-01 03:00"),
+    observation("AA", "1980-01-02 03:00", temperature_2m_c=6.0),
+    observation("AA", None, temperature_2m_c=40.0, snowfall_cm=8.0, wind_speed_10m_kmh=99.0),
+    observation("BB", "2000-06-01"),
+    observation("CC", None),
+    observation(None, "2000-01-01", temperature_2m_c=1.0),
+    observation(None, "1500-06-01", temperature_2m_c=1.0),
+]
+UNEVEN_DIGEST = [
+    ("AA", 1979, 1, 0, None, 1.0, 1),
+    ("AA", 1980, 0, 47, 18.0, 4.0, 0),
+    ("BB", 2000, 0, 0, None, None, 0),
+    (None, 2000, 0, 4_379_279, 1.0, None, 0),
+]
+
+
+@pytest.mark.parametrize(("rows", "digest"), [(UNEVEN, UNEVEN_DIGEST), ([], [])], ids=["uneven", "empty"])
+def test_summaries_and_digest_count_every_observation_alike(spark, warehouse, delivered, rows, digest):
+    history.import_history(warehouse, frame(spark, "observations", rows))
+    build.build_warehouse(warehouse, delivered.limit(0))
+    for name in summaries.REPORT_TABLES:
+        direct = summaries.SUMMARIES[name].derive(history.read_history(warehouse))
+        assert warehouse.read(name).dtypes == direct.dtypes
+        assert tuples(warehouse.read(name)) == tuples(direct)
+    assert tuples(analyses.yearly_digest(warehouse)) == digest
+
+
+def filter_history(monkeypatch, warehouse, condition):
+    read, conditions = warehouse.read, {history.HISTORY: condition}
+    monkeypatch.setattr(warehouse, "read", lambda name: read(name).where(conditions.get(name, "true")))
+
+
+def test_the_summaries_and_the_digest_each_take_one_pass_over_the_history(spark, stocked, delivered, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+    filter_history(monkeypatch, stocked, F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()())
+    build.build_warehouse(stocked, delivered, load=Mock())
+    after_build = rows_read.value
+    analyses.yearly_digest(stocked).collect()
+    assert (after_build, rows_read.value - after_build) == (len(STORED), len(STORED))
+
+
+def test_daily_totals_are_not_grouped_by_day_again(stocked):
+    wind = summaries.daily_wind(summaries.report_totals(stocked.read(history.HISTORY)))
+    assert not re.search("Aggregate|Exchange", wind._jdf.queryExecution().executedPlan().toString())
+
+
+def test_an_unreadable_history_fails_every_summary(stocked, delivered, monkeypatch):
+    filter_history(monkeypatch, stocked, F.assert_true(F.col("temperature_2m_c") < 5).isNull())
+    with pytest.raises(build.BuildFailed) as failure:
+        build.build_warehouse(stocked, delivered, load=Mock())
+    assert str(failure.value) == "load succeeded, winter failed, wind failed, cloudy_season failed"
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_end_with_their_scope(spark):
     shared = Path(str(storage.shared_folder(spark)).removeprefix("file:"))
     lasting = storage.materialize(spark.range(5))
